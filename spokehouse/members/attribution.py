@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import month_of
@@ -16,13 +16,14 @@ from spokehouse.functions.measures import total, total_or_zero
 from spokehouse.operators.joins import join_as_of, join_dimension, valid_at
 from spokehouse.reports.billing import completed
 
+VERSION_ATTRIBUTES = ("membership_id", "plan_type", "discount_pct", "registration_city")
+
 
 def rides_with_user_version(rides: DataFrame, history: DataFrame) -> DataFrame:
     """Every ride, once, with the membership and plan its user had when it started."""
-    attributes = ["valid_from", "membership_id", "plan_type", "discount_pct", "registration_city"]
     return join_as_of(
         rides.select("ride_id", "user_id", "started_at"),
-        history.select("user_id", "valid_to", *attributes),
+        history.select("user_id", "valid_from", "valid_to", *VERSION_ATTRIBUTES),
         "user_id",
         F.col("started_at"),
     ).drop("valid_to")
@@ -30,14 +31,13 @@ def rides_with_user_version(rides: DataFrame, history: DataFrame) -> DataFrame:
 
 def revenue_by_plan(payments: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly completed revenue by the plan held on the payment day and by the plan held now."""
-    open_plan = F.when(F.isnull("valid_to"), F.col("plan_type"))
-    plans = history.select(
-        "user_id",
+    versions = history.select(
+        F.col("user_id").alias("member"),
+        F.col("plan_type").alias("plan_then"),
         "valid_from",
         "valid_to",
-        F.col("plan_type").alias("plan_then"),
-        F.max(open_plan).over(Window.partitionBy("user_id")).alias("plan_now"),
     )
+    open_plans = history.where(F.isnull("valid_to")).selectExpr("user_id", "plan_type AS plan_now")
     # A row per user and day leaves even a shared account with only as many rows as there are days.
     daily = (
         completed(payments)
@@ -47,7 +47,8 @@ def revenue_by_plan(payments: DataFrame, history: DataFrame) -> DataFrame:
     same_user = F.col("user_id") == F.col("member")
     at_midnight = valid_at(F.col("payment_date").cast("timestamp_ntz"))
     return (
-        daily.join(plans.withColumnRenamed("user_id", "member"), same_user & at_midnight, "left")
+        daily.join(versions, same_user & at_midnight, "left")
+        .join(open_plans, "user_id", "left")
         .groupBy(month_of("payment_date").alias("month"), "plan_then", "plan_now")
         .agg(
             F.sum("payments").alias("payments"),

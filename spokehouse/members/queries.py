@@ -20,6 +20,11 @@ def _history(data: DataFolder) -> DataFrame:
     return exports.user_history(*_archive(data))
 
 
+def _stored_history(data: DataFolder, *attributes: str) -> DataFrame:
+    """The history computed once, for jobs that read it twice or need its size to join it."""
+    return materialize(_history(data).select("user_id", "valid_from", "valid_to", *attributes))
+
+
 def snapshot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each snapshot inserted, changed, ignored, missed and rejected, user by user."""
     return exports.change_set(*_archive(DataFolder(spark, data_dir)))
@@ -44,7 +49,8 @@ def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every ride the user version that was valid when it started."""
     data = DataFolder(spark, data_dir)
-    return attribution.rides_with_user_version(data.rides(), _history(data))
+    history = _stored_history(data, *attribution.VERSION_ATTRIBUTES)
+    return attribution.rides_with_user_version(data.rides(), history)
 
 
 def revenue_by_plan_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +62,7 @@ def revenue_by_plan_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         by=["payment_date", "user_id"],
         amounts=["plan_discount_usd", "net_price_usd"],
     )
-    return attribution.revenue_by_plan(payments, _history(data))
+    return attribution.revenue_by_plan(payments, _stored_history(data, "plan_type"))
 
 
 def membership_break_even(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
@@ -68,5 +74,5 @@ def membership_break_even(spark: SparkSession, data_dir: str, year: int = 2022)
 def dim_user_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the riders that the user history omits and the former members it shows as current."""
     data = DataFolder(spark, data_dir)
-    history = _history(data).select("user_id", "membership_id", "valid_from", "valid_to")
-    return attribution.coverage(data.rides(), data.read("stg_users"), materialize(history))
+    history = _stored_history(data, "membership_id")
+    return attribution.coverage(data.rides(), data.read("stg_users"), history)

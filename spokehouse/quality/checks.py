@@ -1,9 +1,9 @@
 """Four kinds of check, evaluated together.
 
-A suite is not run check by check. Each table is scanned at most twice, once for the checks that
-look at single rows and once for its keys, and all key checks share one shuffle. There are no
-joins: a key's own rows and the rows that point at it are counted side by side, so a hot value is
-reduced on the map side.
+A suite is not run check by check. Each table is scanned at most twice, once for nulls and once for
+the columns whose values are checked, and all value checks share one shuffle. There are no joins: a
+key's own rows and the rows that point at it are counted side by side, so a hot value is reduced on
+the map side.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def quality_report(read: Reader, checks: Sequence[Check]) -> DataFrame:
     distinct failing values.
     """
     found = _findings(read, checks)
-    tallies = found.groupBy("check_no").agg(
+    tallies = found.groupBy("check").agg(
         F.count("*").alias("values"), F.sum("occurrences").alias("rows")
     )
     counts_rows = F.col("kind").isin(NOT_NULL, RELATIONSHIPS)
@@ -104,9 +105,9 @@ def quality_report(read: Reader, checks: Sequence[Check]) -> DataFrame:
     status = F.when(failures == 0, PASS).otherwise(F.col("severity"))
     return (
         _declarations(found, checks)
-        .join(tallies, "check_no", "left")
+        .join(tallies, "check", "left")
         .withColumns({"failures": failures, "status": status})
-        .drop("check_no", "values", "rows")
+        .drop("check", "values", "rows")
     )
 
 
@@ -119,83 +120,95 @@ def quality_gate(report: DataFrame) -> Gate:
 def failing_values(read: Reader, checks: Sequence[Check]) -> DataFrame:
     """Every value that fails a check, as text, with the number of rows that carry it."""
     found = _findings(read, checks)
-    return found.join(_declarations(found, checks), "check_no").drop("check_no")
+    return found.join(_declarations(found, checks), "check").drop("check")
 
 
-def failing_rows(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The rows of `df`, once for each single-row check they fail, with its `column_name`."""
-    return _failures(df, {text_literal(check.column): check for check in checks}, "column_name")
-
-
-def _failures(df: DataFrame, checks: Mapping[str, Check], name: str) -> DataFrame:
-    """Failing rows; `checks` maps the SQL for the value of the new column `name` to its check."""
-    # The filter reaches the scan, so Parquet statistics can skip row groups without a failure.
-    suspects = df.where(" OR ".join(check.row_failure for check in checks.values()))
-    cases = (f"IF({check.row_failure}, {value}, NULL)" for value, check in checks.items())
-    exploded = suspects.selectExpr("*", f"explode(array({', '.join(cases)})) AS {name}")
-    return exploded.where(F.isnotnull(name))
+def null_rows(df: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The rows of `df`, once for each `required` column that is null, with its `column_name`."""
+    # The filter reaches the scan, so Parquet statistics can skip row groups without a null.
+    suspects = df.where(" OR ".join(f"`{name}` IS NULL" for name in required))
+    missing = ", ".join(f"IF(`{name}` IS NULL, {text_literal(name)}, NULL)" for name in required)
+    return (
+        suspects.withColumn("column_name", F.expr(f"array({missing})"))
+        .withColumn("column_name", F.explode("column_name"))
+        .where(F.isnotnull("column_name"))
+    )
 
 
 def _declarations(like: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return literal_table(
         like.sparkSession,
-        [(no, c.table, c.column, c.kind, c.severity) for no, c in enumerate(checks)],
-        "check_no int, table_name string, column_name string, kind string, severity string",
+        [(check.name, check.table, check.column, check.kind, check.severity) for check in checks],
+        "check string, table_name string, column_name string, kind string, severity string",
     )
 
 
 def _findings(read: Reader, checks: Sequence[Check]) -> DataFrame:
-    """Rows of `check_no`, `value` and `occurrences`, where `check_no` indexes `checks`."""
-    if not checks:
-        raise ValueError("There are no checks to run.")
-    on_rows = {no: check for no, check in enumerate(checks) if check.row_failure}
-    on_keys = {no: check for no, check in enumerate(checks) if not check.row_failure}
-    groups = ((_row_findings, on_rows), (_key_findings, on_keys))
+    """The name of a `check`, a `value` that fails it, and that value's `occurrences`."""
+    if not checks or len({check.name for check in checks}) < len(checks):
+        raise ValueError("Give at least one check, and at most one of a kind per column.")
+    read = cache(read)
+    on_nulls = [check for check in checks if check.kind == NOT_NULL]
+    on_values = [check for check in checks if check.kind != NOT_NULL]
+    groups = ((_null_findings, on_nulls), (_value_findings, on_values))
     return union_all(find(read, group) for find, group in groups if group)
 
 
-def _row_findings(read: Reader, checks: Mapping[int, Check]) -> DataFrame:
-    by_table = defaultdict(dict)
-    for no, check in checks.items():
-        finding = f"struct({no} AS check_no, CAST(`{check.column}` AS STRING) AS value)"
-        by_table[check.table][finding] = check
-    findings = union_all(
-        _failures(read(table), cases, "_finding").select("_finding.*")
-        for table, cases in by_table.items()
+def _null_findings(read: Reader, checks: Sequence[Check]) -> DataFrame:
+    required = defaultdict(list)
+    for check in checks:
+        required[check.table].append(check.column)
+    nulls = union_all(
+        null_rows(read(table), columns).select(F.lit(table).alias("table_name"), "column_name")
+        for table, columns in required.items()
+    )
+    return (
+        nulls.groupBy("table_name", "column_name")
+        .count()
+        .select(
+            F.concat_ws(".", "table_name", "column_name", F.lit(NOT_NULL)).alias("check"),
+            F.lit(None).cast("string").alias("value"),
+            F.col("count").alias("occurrences"),
+        )
     )
-    return findings.groupBy("check_no", "value").agg(F.count("*").alias("occurrences"))
 
 
-def _key_findings(read: Reader, checks: Mapping[int, Check]) -> DataFrame:
-    # Each key has slots: the key column itself in slot 0, then every column that points at it.
-    slots: dict[tuple[str, str], list[tuple[str, str]]] = {}
+def _value_findings(read: Reader, checks: Sequence[Check]) -> DataFrame:
+    # Values are counted per domain. Slot 0 of a domain is a key column, and the other slots are
+    # the columns that must stay within it. Unlisted values are orphans of a domain without a key.
+    domains: dict[object, list[tuple[str, str] | None]] = {}
     verdicts = []
-    for no, check in checks.items():
-        key = check.parent or (check.table, check.column)
-        columns = slots.setdefault(key, [key])
-        if check.kind == UNIQUE:
-            slot, fails = 0, "rows_0 > 1"
+    for check in checks:
+        column = f"`{check.column}`"
+        if check.kind == ACCEPTED_VALUES:
+            key = check
+            domains[key] = [None, (check.table, f"IF({check.row_failure}, {column}, NULL)")]
         else:
-            slot, fails = len(columns), f"rows_0 = 0 AND rows_{len(columns)} > 0"
-            columns.append((check.table, check.column))
-        finding = f"struct({no} AS check_no, value, rows_{slot} AS occurrences)"
-        verdicts.append(f"IF(key_no = {list(slots).index(key)} AND {fails}, {finding}, NULL)")
+            key = check.parent or (check.table, check.column)
+            domains.setdefault(key, [(key[0], f"`{key[1]}`")])
+            if check.parent:
+                domains[key].append((check.table, column))
+        slot = 0 if check.kind == UNIQUE else len(domains[key]) - 1
+        fails = f"rows_0 = 0 AND rows_{slot} > 0" if slot else "rows_0 > 1"
+        finding = f"struct({text_literal(check.name)} AS check, value, rows_{slot} AS occurrences)"
+        verdicts.append(f"IF(domain = {list(domains).index(key)} AND {fails}, {finding}, NULL)")
 
     cells = defaultdict(list)
-    for key_no, columns in enumerate(slots.values()):
-        for slot, (table, column) in enumerate(columns):
-            value = f"CAST(`{column}` AS STRING) AS value"
-            cells[table].append(f"struct({key_no} AS key_no, {slot} AS slot, {value})")
+    for domain, slots in enumerate(domains.values()):
+        for slot, source in enumerate(slots):
+            if source:
+                table, value = source
+                cells[table].append(f"({domain}, {slot}, CAST({value} AS STRING))")
     values = union_all(
-        read(table).selectExpr(f"inline(array({', '.join(structs)}))")
-        for table, structs in cells.items()
+        read(table).selectExpr(f"inline(array({', '.join(rows)})) AS (domain, slot, value)")
+        for table, rows in cells.items()
     )
-    width = max(map(len, slots.values()))
+    width = max(map(len, domains.values()))
     return (
         values.where("value IS NOT NULL")
-        .groupBy("key_no", "value")
+        .groupBy("domain", "value")
         .agg(*[F.expr(f"count_if(slot = {slot}) AS rows_{slot}") for slot in range(width)])
         .where("rows_0 <> 1")
         .selectExpr(f"inline(array({', '.join(verdicts)}))")
-        .where("check_no IS NOT NULL")
+        .where("check IS NOT NULL")
     )

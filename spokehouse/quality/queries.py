@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.models.registry import DataFolder
-from spokehouse.operators.projection import union_all
 from spokehouse.quality import checks, freshness
 from spokehouse.quality.quarantine import quarantine
 from spokehouse.quality.suites import BRONZE_CHECKS, SILVER_CHECKS, SUITES, select
@@ -45,16 +44,17 @@ def quality_report_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw rides and payments that lack a required value, once per missing column."""
-    data = DataFolder(spark, data_dir)
-    return union_all(
-        checks.failing_rows(data.read(table), select(BRONZE_CHECKS, table, checks.NOT_NULL)).select(
+
+    def nulls(table: str, record_id: str) -> DataFrame:
+        required = [check.column for check in select(BRONZE_CHECKS, table, checks.NOT_NULL)]
+        return checks.null_rows(DataFolder(spark, data_dir).read(table), required).select(
             F.lit(table).alias("table_name"),
             "column_name",
             F.col(record_id).alias("record_id"),
             "loaded_at",
         )
-        for table, record_id in (("raw_rides", "ride_id"), ("raw_payments", "payment_id"))
-    )
+
+    return nulls("raw_rides", "ride_id").union(nulls("raw_payments", "payment_id"))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
