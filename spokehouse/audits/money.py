@@ -80,7 +80,7 @@ def fare_discrepancies(
 ) -> DataFrame:
     """One row per ride and price that is off by more than `tolerance`.
 
-    The raw tables are read, since tariffs have fractions of a cent that Silver rounds away.
+    The raw tables are read, since tariffs have fractions of a cent that Silver drops.
     """
     bike_type = F.upper("rideable_type").alias("bike_type_id")
     tariffs = raw_bikes.groupBy(bike_type).agg(

@@ -1 +1 @@
-"""Predictive models, fitted with Spark ML on earlier data and judged on later data."""
+"""Predictive models, fitted with Spark ML on earlier data and evaluated on later data."""

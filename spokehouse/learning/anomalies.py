@@ -53,7 +53,7 @@ def score_rides(
     peer_norms = readings.groupBy("peers").agg(
         *[F.percentile_approx(s, [0.25, 0.5, 0.75], 1000).alias(f"{s}_quartiles") for s in SIGNALS]
     )
-    # With fewer than three rides, a median would be the very ride that it is to judge.
+    # With fewer than three rides, a median would be the very ride being scored.
     route_norms = (
         readings.groupBy("route")
         .agg(

@@ -28,7 +28,7 @@ def has_plausible_length() -> Column:
 
 def ride_features(rides: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the model's inputs, none of which is measured at the ride's end."""
-    km = F.zeroifnull("straight_km")
+    km = F.round(F.zeroifnull("straight_km"), 2)
     route_kind = (
         F.when(F.col("start_station_id") == F.col("end_station_id"), "round trip")
         .when(F.isnull("straight_km"), "unmapped")
@@ -54,21 +54,17 @@ def train_and_score(
     scale aims at the typical ride rather than at a mean that a few long ones drag upwards.
     """
     usable = rides.dropna(subset=["started_at", "start_station_id", "end_station_id"])
-    examples = materialize(
-        ride_features(usable.where(has_plausible_length()), stations).select(
-            "ride_id",
-            "started_at",
-            F.col("ride_length_mins").alias("actual_minutes"),
-            *FEATURES.numbers,
-            *FEATURES.categories,
-        )
+    examples = ride_features(usable.where(has_plausible_length()), stations).withColumnRenamed(
+        "ride_length_mins", "actual_minutes"
     )
     is_held_out = F.col("started_at") >= time_literal(held_out_from)
     training = examples.where(~is_held_out).withColumn("label", F.log("actual_minutes"))
     model = fit_regression(training, FEATURES, output_dir)
     minutes = F.least(F.greatest(F.exp("log_minutes"), F.lit(SHORTEST_MINUTES)), F.lit(LONGEST_MINUTES))
-    scored = predict(model, examples.where(is_held_out), "log_minutes").select(
-        "ride_id", "started_at", "actual_minutes", minutes.alias("predicted_minutes")
+    scored = materialize(
+        predict(model, examples.where(is_held_out), "log_minutes").select(
+            "ride_id", "started_at", "actual_minutes", minutes.alias("predicted_minutes")
+        )
     )
     # There are only 180 different lengths, so the exact median needs next to no memory.
     baseline = training.agg(F.median("actual_minutes")).scalar()

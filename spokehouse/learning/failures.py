@@ -41,8 +41,10 @@ def train_and_score(
     is_held_out = F.col("payment_date") >= held_out_from
     training = examples.where(~is_held_out).withColumn("label", F.col("failed").cast("double"))
     model = fit_classifier(training, FEATURES, output_dir)
-    scored = predict(model, examples.where(is_held_out), "failure_probability").select(
-        "payment_id", "ride_id", "payment_date", "failed", "failure_probability"
+    scored = materialize(
+        predict(model, examples.where(is_held_out), "failure_probability").select(
+            "payment_id", "ride_id", "payment_date", "failed", "failure_probability"
+        )
     )
     report_classifier(scored, "failed", "failure_probability", output_dir)
     return scored

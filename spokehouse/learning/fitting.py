@@ -1,5 +1,8 @@
 """What the supervised models share: encoding features, storing the model, and reporting quality.
 
+Examples with equal features are merged into one weighted row before fitting. A linear model cannot
+tell the difference, and its iterations then run over a table that does not grow with the rides.
+
 A job leaves two things in its `output_dir`: `model`, which `PipelineModel.load` reads, and the
 table `quality`. A stored model is never overwritten, so give each training its own folder.
 """
@@ -18,6 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import publish
 
 # Categories are hashed, so dirty or unseen values need no dictionary and cannot fail the scoring.
@@ -31,15 +35,23 @@ class Features:
     numbers: Sequence[str]
     categories: Sequence[str]
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.numbers, *self.categories]
+
 
 def fit_regression(examples: DataFrame, features: Features, output_dir: str) -> PipelineModel:
-    """Fit and store a ridge regression of `label`, solved exactly from one pass over the data."""
-    return _fit(examples, features, LinearRegression(solver="normal", regParam=0.001), output_dir)
+    """Fit and store a ridge regression of `label`."""
+    cells = examples.groupBy(*features.columns).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    learner = LinearRegression(weightCol="weight", solver="normal", regParam=0.001)
+    return _fit(cells, features, learner, output_dir)
 
 
 def fit_classifier(examples: DataFrame, features: Features, output_dir: str) -> PipelineModel:
     """Fit and store a logistic regression of `label`, which is 0 or 1."""
-    return _fit(examples, features, LogisticRegression(regParam=0.002, tol=1e-5), output_dir)
+    cells = examples.groupBy(*features.columns, "label").agg(F.count("*").alias("weight"))
+    learner = LogisticRegression(weightCol="weight", regParam=0.002, tol=1e-5)
+    return _fit(cells, features, learner, output_dir)
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -63,10 +75,9 @@ def report_classifier(scored: DataFrame, outcome: str, probability: str, output_
     publish(quality, f"{output_dir}/quality")
 
 
-def _fit(
-    examples: DataFrame, features: Features, learner: Estimator, output_dir: str
-) -> PipelineModel:
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+def _fit(cells: DataFrame, features: Features, learner: Estimator, output_dir: str) -> PipelineModel:
+    cells = materialize(cells)
+    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         # With no examples, or one label only, there is nothing to learn but a constant.
         stages = [SQLTransformer(statement=f"SELECT *, {lowest or 0}D AS prediction FROM __THIS__")]
@@ -76,6 +87,6 @@ def _fit(
         )
         assembler = VectorAssembler(inputCols=[*features.numbers, "hashed"], outputCol="features")
         stages = [hasher, assembler, learner]
-    model = Pipeline(stages=stages).fit(examples)
+    model = Pipeline(stages=stages).fit(cells)
     model.save(f"{output_dir}/model")
     return model

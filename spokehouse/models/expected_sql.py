@@ -19,6 +19,19 @@ _ACCOUNT = """upper(user_id) user_id, upper(membership_id) membership_id,
 _PLAN = """upper(membership_id) membership_id, upper(user_id) user_id, upper(tipo_plan) plan_type,
     precio_mensual_usd::DECIMAL(18, 2) monthly_price_usd, descuento_pct discount_pct"""
 
+
+def versions_of(source: str) -> str:
+    """The user history left by one snapshot per `exported_at` of `source`."""
+    return f"""
+    SELECT * EXCLUDE exported_at, md5(user_id || '|' || exported_at) scd_id,
+        exported_at updated_at, exported_at valid_from,
+        lead(exported_at) OVER (PARTITION BY user_id ORDER BY exported_at) valid_to
+    FROM (
+        FROM (FROM {source} QUALIFY count(user_id) OVER (PARTITION BY user_id, exported_at) = 1)
+        QUALIFY {_TRACKED} IS DISTINCT FROM
+            lag({_TRACKED}) OVER (PARTITION BY user_id ORDER BY exported_at))"""
+
+
 _MODELS = f"""
 rides AS (
     SELECT upper(ride_id) ride_id, upper(user_id) user_id, upper(rideable_type) bike_type_id,
@@ -96,15 +109,7 @@ snapshot_source AS (
     SELECT u.* EXCLUDE exported_at, m.* EXCLUDE (membership_id, user_id)
     FROM exported_users u JOIN exported_plans m
         ON u.membership_id = m.membership_id AND u.exported_at = m.exported_at),
-history AS (
-    SELECT * EXCLUDE exported_at, md5(user_id || '|' || exported_at) scd_id,
-        exported_at updated_at, exported_at valid_from,
-        lead(exported_at) OVER (PARTITION BY user_id ORDER BY exported_at) valid_to
-    FROM (
-        FROM (FROM snapshot_source
-              QUALIFY count(user_id) OVER (PARTITION BY user_id, exported_at) = 1)
-        QUALIFY {_TRACKED} IS DISTINCT FROM
-            lag({_TRACKED}) OVER (PARTITION BY user_id ORDER BY exported_at)))
+history AS ({versions_of("snapshot_source")})
 """
 
 

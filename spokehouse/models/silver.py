@@ -164,12 +164,27 @@ STATION = {
 }
 
 
+def price_columns(whole_units: bool = False) -> Columns:
+    return {name: round_decimal(raw, whole_units) for name, raw in PRICES.items()}
+
+
+# Each raw table and all the Silver columns that are cleaned from it.
+CLEANED_FROM = {
+    "raw_rides": {**ride_columns(), **price_columns()},
+    "raw_payments": PAYMENT_ATTEMPT,
+    "raw_users": USER,
+    "raw_memberships": membership_columns(),
+    "raw_stations": {**STATION, **ZONE},
+    "raw_bikes": bike_columns(),
+    "raw_weather": WEATHER,
+    "raw_dates": DATE,
+}
+
+
 def clean_rides(raw_rides: DataFrame, whole_units: bool = False) -> DataFrame:
     """Every delivered ride, cleaned, still with its prices and load time."""
-    prices = {name: round_decimal(raw, whole_units) for name, raw in PRICES.items()}
-    return project_rename(
-        raw_rides, {**ride_columns(whole_units), **prices, "loaded_at": "loaded_at"}
-    )
+    columns = {**ride_columns(whole_units), **price_columns(whole_units), "loaded_at": "loaded_at"}
+    return project_rename(raw_rides, columns)
 
 
 def clean_payments(raw_payments: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 A table's only state is its own rows: a load appends what is strictly later than everything
 stored. That makes a rerun harmless, and it also skips rows that arrive late or tie with the mark.
-`spokehouse.audits.loading` lists those, and a full refresh recovers them.
+`rows_skipped` finds those again within a look-back window, and a full refresh finds them all.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from spokehouse.functions.clock import time_literal
 from spokehouse.sources.tables import ParquetTable
 
+# The label of an append of `rows_skipped`, which lies wholly below the mark.
+RECOVERY = "recovery"
+
 
 @dataclass(frozen=True)
 class Mark:
@@ -34,17 +37,33 @@ class Mark:
 
 
 def high_water_mark(table: ParquetTable, cursor: str) -> Mark:
-    """The mark of a table that has only been loaded with `rows_above_mark`.
+    """The mark of a table that is loaded only through this module.
 
-    Every such append is later than all before it, so only the newest batch with rows is scanned.
+    Every regular append is later than all before it, so only the newest one with rows is scanned.
     """
     for batch in reversed(table.batches()):
-        rows, latest = table.read_batch(batch).agg(F.count("*"), F.max(cursor)).first()
-        if rows:
-            return Mark(is_empty=False, latest=latest)
+        if batch.label != RECOVERY:
+            rows, latest = table.read_batch(batch).agg(F.count("*"), F.max(cursor)).first()
+            if rows:
+                return Mark(is_empty=False, latest=latest)
     return Mark()
 
 
 def rows_above_mark(source: DataFrame, target: ParquetTable, cursor: str) -> DataFrame:
     """The rows of `source` to append to `target`: all of them if it is missing or empty."""
     return source.where(high_water_mark(target, cursor).admits(cursor))
+
+
+def rows_skipped(
+    source: DataFrame, target: ParquetTable, cursor: str, look_back: timedelta
+) -> DataFrame:
+    """The rows of `source` that `target` lacks, from `look_back` before its mark up to the mark.
+
+    There is no key, so whole rows are compared and repeats are counted. Only the window is
+    shuffled. Append the result under the label `RECOVERY`.
+    """
+    latest = high_water_mark(target, cursor).latest
+    if latest is None:
+        return source.where(F.lit(False))
+    in_window = F.col(cursor).between(time_literal(latest - look_back), time_literal(latest))
+    return source.where(in_window).exceptAll(target.read().where(in_window))

@@ -14,18 +14,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: the largest dimension to broadcast, in stored bytes. -1 turns broadcasting off.
-BROADCAST_LIMIT = "spark.spokehouse.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
-
 # A key is hot if it holds more than one in this many fact rows, which also bounds their number.
 MAX_HOT_KEYS = 200
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether `df` is within the broadcast limit, going by the sizes of the files it reads."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether `df`, sized from the files it reads, is within `autoBroadcastJoinThreshold`."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def join_dimension(
@@ -38,7 +34,7 @@ def join_dimension(
 ) -> DataFrame:
     """Equi-join on the same-named columns `on`, and on `condition` if given.
 
-    `how` is inner, left, left_semi or left_anti. A dimension within the broadcast limit is
+    `how` is inner, left, left_semi or left_anti. A dimension within the session's limit is
     broadcast. Otherwise the fact rows of hot keys are dealt over all shuffle partitions, and only
     those keys' dimension rows are copied to meet them. Finding the hot keys takes a pass over
     `facts`, or over `key_source` if that has the same keys and is cheaper to compute.

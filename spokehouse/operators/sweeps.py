@@ -29,10 +29,10 @@ def aggregate_earlier(
     block: Column,
     aggregates: Mapping[str, Aggregate],
 ) -> DataFrame:
-    """Add to each row aggregates over all strictly earlier rows of its key; null for the first.
+    """Add to each row aggregates over all earlier rows of its key; null for the first.
 
-    `aggregates` maps a new column to `F.sum`, `F.min` or `F.max` and the column it reads. `df`
-    must hold one row per key and non-null `order` value, and `block` must not decrease with it.
+    `aggregates` maps a new column to `F.sum`, `F.min` or `F.max` and the column it reads. `order`
+    must not be null, and `block` must not decrease with it. Rows that tie come in any order.
     """
 
     def over(window: WindowSpec) -> dict[str, Column]:
@@ -90,22 +90,47 @@ def count_overlaps(df: DataFrame, keys: Sequence[str], start: str, end: str) ->
     No pairs are formed. An interval meets those that start before its end, less those that have
     ended by its start, less itself. Rows must be distinct, with `start` before `end`.
     """
-    edges = df.select("*", F.posexplode(F.array(start, end)).alias("_closes", "_at"))
-    instants = edges.groupBy(*keys, "_at").agg(
-        F.sum(1 - F.col("_closes")).alias("_starts"), F.sum("_closes").alias("_ends")
-    )
-    tallies = aggregate_earlier(
-        instants,
-        keys,
-        "_at",
-        hour_of("_at"),
-        {"_started": (F.sum, "_starts"), "_ended": (F.sum, "_ends")},
-    )
-    term = F.when(F.col("_closes") == 1, F.col("_started")).otherwise(
-        -F.zeroifnull("_ended") - F.col("_ends")
+    # At one instant ends sort before starts, so intervals that only touch do not meet.
+    edges = df.select("*", F.posexplode(F.array(end, start)).alias("_opens", "_at")).select(
+        *df.columns,
+        F.struct("_at", "_opens").alias("_edge"),
+        F.col("_opens").cast("long").alias("_started"),
+        (1 - F.col("_opens")).cast("long").alias("_ended"),
     )
+    counts = {name: (F.sum, name) for name in ("_started", "_ended")}
+    term = F.when(F.col("_edge._opens") == 1, -F.col("_ended")).otherwise(F.col("_started"))
     return (
-        edges.join(tallies, [*keys, "_at"])
+        aggregate_earlier(edges, keys, "_edge", hour_of("_edge._at"), counts)
         .groupBy(*df.columns)
         .agg((F.sum(term) - 1).alias("overlap_count"))
     )
+
+
+def hourly_balances(
+    events: DataFrame, keys: Sequence[str], time: str, sums: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce events that each move a balance by `step` to one row per key and `hour`.
+
+    The events of one instant apply together. Counted from zero at the start of the hour, the
+    balance ends at `step`, falls as far as `low`, and first reaches its `high` at `high_at`.
+    `first_at` is the hour's first event, and `sums` are further columns to add up.
+    """
+    totals = [F.sum(name).alias(name) for name in ("step", *sums)]
+    so_far = Window.partitionBy(*keys, "hour").orderBy(time)
+    balance = F.col("balance")
+    is_record = ~(balance <= F.max(balance).over(_earlier_rows([*keys, "hour"], time)))
+    return (
+        events.groupBy(*keys, time)
+        .agg(*totals)
+        .withColumn("hour", hour_of(time))
+        .withColumn("balance", F.sum("step").over(so_far))
+        .withColumn("record_at", F.when(is_record, F.col(time)))
+        .groupBy(*keys, "hour")
+        .agg(
+            *totals,
+            F.min(balance).alias("low"),
+            F.max(balance).alias("high"),
+            F.coalesce(F.max("record_at"), F.min(time)).alias("high_at"),
+            F.min(time).alias("first_at"),
+        )
+    )

@@ -13,17 +13,17 @@ from dataclasses import dataclass
 from datetime import datetime
 from fnmatch import filter as matching
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import time_literal
+from spokehouse.operators.projection import union_all
 from spokehouse.plans.layers import run_marts, run_silver
 from spokehouse.plans.snapshot import run_snapshot, snapshot_times
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.quality.checks import ERROR, Gate, quality_gate, quality_report, with_severities
 from spokehouse.quality.suites import SUITES
-from spokehouse.session import concurrently
-
-CHECK_RESULTS = "check_results"
+from spokehouse.session import background, concurrently
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def build(
     full_refresh: bool = False,
     loaded_before: datetime | None = None,
 ) -> BuildResult:
-    """Bring all 18 relations up to date from Bronze and record every check in `check_results`.
+    """Bring all 18 relations up to date from Bronze and record the result of every check.
 
     Args:
         run_at: The time of the user snapshot. Restart a stopped build with the same one.
@@ -67,12 +67,14 @@ def build(
         "gold": [lambda: run_marts(warehouse, **options), snapshot],
     }
     gates = {}
-    for layer, jobs in steps.items():
-        concurrently(warehouse.spark, lambda job: job(), jobs)
-        gates[layer] = run_checks(warehouse, layer, run_at, severities)
-        if stop_on_error and gates[layer].outcome == ERROR:
-            break
-    return BuildResult(gates)
+    # Unless they are to stop it, a layer's checks run while the next layer is being written.
+    with background(warehouse.spark) as submit:
+        for layer, jobs in steps.items():
+            concurrently(warehouse.spark, lambda job: job(), jobs)
+            gates[layer] = submit(run_checks, warehouse, layer, run_at, severities)
+            if stop_on_error and gates[layer].result().outcome == ERROR:
+                break
+    return BuildResult({layer: gate.result() for layer, gate in gates.items()})
 
 
 def run_checks(
@@ -82,7 +84,7 @@ def run_checks(
     severities: Mapping[str, str] | None = None,
     tables: Collection[str] | None = None,
 ) -> Gate:
-    """Check a layer, or only its `tables`, and append the results to `check_results`."""
+    """Check a layer, or only its `tables`, and record the results."""
     severities = severities or {}
     names = [check.name for suite in SUITES.values() for check in suite]
     if unmatched := [pattern for pattern in severities if not matching(names, pattern)]:
@@ -90,4 +92,14 @@ def run_checks(
     checks = [check for check in SUITES[layer] if tables is None or check.table in tables]
     report = quality_report(warehouse.read, with_severities(checks, severities))
     results = report.select(time_literal(run_at).alias("run_at"), F.lit(layer).alias("layer"), "*")
-    return quality_gate(warehouse.append(CHECK_RESULTS, results))
+    return quality_gate(warehouse.append(_results_table(layer), results))
+
+
+def check_results(warehouse: Warehouse) -> DataFrame:
+    """Every check result recorded so far, with its `run_at` and `layer`."""
+    tables = [warehouse.table(_results_table(layer)) for layer in SUITES]
+    return union_all(table.read() for table in [t for t in tables if t.exists()] or tables)
+
+
+def _results_table(layer: str) -> str:
+    return f"{layer}_check_results"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from spokehouse.models.expected_sql import over_models, union_of
+from spokehouse.models.expected_sql import over_models, union_of, versions_of
 from spokehouse.quality.expected_sql import LAYER_REPORTS
 from spokehouse.sources.schemas import RIDE_RECORD
 
@@ -89,6 +89,12 @@ DIM_PROMOTION = over_models("FROM dim_promotion")
 DIM_STATION = over_models("FROM dim_station")
 DIM_USER_FIRST_RUN = over_models("FROM dim_user")
 DIM_USER_SNAPSHOT = over_models("FROM history")
+DIM_USER = over_models(
+    versions_of("all_runs"),
+    all_runs="""
+        FROM snapshot_source WHERE exported_at < '2023-02-01'
+        UNION ALL SELECT * EXCLUDE (scd_id, updated_at, valid_to) FROM dim_user""",
+)
 FCT_RIDES = over_models("FROM fct_rides_3", **runs(THREE_RUNS))
 FCT_PAYMENTS = over_models("FROM fct_payments_3", **runs(THREE_RUNS))
 
@@ -139,16 +145,29 @@ GOLD_CATCH_UP = over_models(
     **runs(THREE_RUNS, gold_misses=2),
 )
 
-WAREHOUSE_FULL_REFRESH = over_models(
-    union_of(
-        f"""SELECT 'fct_{feed}' relation, date_trunc('month', {cursor})::DATE "month",
-            count(*) FILTER (NOT refreshed) rows_before, count(*) FILTER (refreshed) rows_after,
-            rows_after - rows_before rows_recovered
-        FROM (SELECT *, false refreshed FROM fct_{feed}_3 UNION ALL SELECT *, true FROM stg_{feed})
-        GROUP BY 2"""
-        for feed, (_, cursor) in FEEDS.items()
-    ),
-    **runs(THREE_RUNS),
+
+def _recovered(rows_after: str) -> str:
+    return over_models(
+        union_of(
+            f"""SELECT 'fct_{feed}' relation, date_trunc('month', {cursor})::DATE "month",
+                count(*) FILTER (NOT is_after) rows_before, count(*) FILTER (is_after) rows_after,
+                rows_after - rows_before rows_recovered
+            FROM (SELECT *, false is_after FROM fct_{feed}_3
+                  UNION ALL SELECT *, true FROM ({rows_after.format(feed=feed, cursor=cursor)}))
+            GROUP BY 2"""
+            for feed, (_, cursor) in FEEDS.items()
+        ),
+        **runs(THREE_RUNS),
+    )
+
+
+WAREHOUSE_FULL_REFRESH = _recovered("FROM stg_{feed}")
+
+_IS_RECENT = "({cursor} >= (SELECT max({cursor}) - INTERVAL 120 DAYS FROM fct_{feed}_3))"
+
+LATE_EVENT_RECOVERY = _recovered(
+    f"FROM stg_{{feed}} WHERE {_IS_RECENT} "
+    f"UNION ALL FROM fct_{{feed}}_3 WHERE {_IS_RECENT} IS NOT TRUE"
 )
 
 _OFF_CALENDAR = """count(start_date) FILTER (

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import time_literal
 from spokehouse.models.registry import INCREMENTAL, MART_MODELS, MODELS, SILVER_MODELS, VIEW
-from spokehouse.operators.incremental import rows_above_mark
+from spokehouse.operators.incremental import RECOVERY, rows_above_mark, rows_skipped
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import concurrently
 
@@ -44,13 +44,8 @@ def run_models(
     if unknown := set(names) - set(MODELS):
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
 
-    def read(name: str) -> DataFrame:
-        df = warehouse.read(name)
-        return delivered(df, before=loaded_before) if "loaded_at" in df.columns else df
-
     def store(name: str) -> None:
-        model = MODELS[name]
-        rows = model.definition(warehouse.whole_units)(*map(read, model.inputs))
+        model, rows = MODELS[name], _offered_rows(warehouse, name, loaded_before)
         if model.kind == INCREMENTAL and not full_refresh:
             warehouse.append(name, rows_above_mark(rows, warehouse.table(name), model.cursor))
         else:
@@ -73,3 +68,30 @@ def run_silver(warehouse: Warehouse, **options) -> None:
 def run_marts(warehouse: Warehouse, **options) -> None:
     """Write five dimensions and two facts from the published Silver; `dim_user` is left alone."""
     run_models(warehouse, MART_MODELS, **options)
+
+
+def recover_late_events(warehouse: Warehouse, look_back: timedelta) -> None:
+    """Append the events that were skipped as late or tied within `look_back` of each mark.
+
+    This costs as much as the window holds, where a full refresh rewrites the whole history.
+    """
+
+    def recover(name: str) -> None:
+        offered, cursor = _offered_rows(warehouse, name), MODELS[name].cursor
+        skipped = rows_skipped(offered, warehouse.table(name), cursor, look_back)
+        warehouse.append(name, skipped, RECOVERY)
+
+    for layer in (SILVER_MODELS, MART_MODELS):
+        concurrently(warehouse.spark, recover, [n for n in layer if layer[n].kind == INCREMENTAL])
+
+
+def _offered_rows(
+    warehouse: Warehouse, name: str, loaded_before: datetime | None = None
+) -> DataFrame:
+    """A stored model computed from its inputs as they stand."""
+    model = MODELS[name]
+    inputs = [
+        delivered(df, before=loaded_before) if "loaded_at" in df.columns else df
+        for df in map(warehouse.read, model.inputs)
+    ]
+    return model.definition(warehouse.whole_units)(*inputs)

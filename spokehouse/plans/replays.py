@@ -22,11 +22,11 @@ from spokehouse.members.exports import export_times
 from spokehouse.models.registry import MODELS, DataFolder, with_upstream
 from spokehouse.operators.projection import union_all
 from spokehouse.plans.bronze import load_ride_lines
-from spokehouse.plans.build import CHECK_RESULTS, build
+from spokehouse.plans.build import build, check_results
 from spokehouse.plans.keyed import CurrentRides
-from spokehouse.plans.layers import delivered, run_models
+from spokehouse.plans.layers import delivered, recover_late_events, run_models
 from spokehouse.plans.queries import DEFAULT_RUN_AT
-from spokehouse.plans.snapshot import snapshot_exports
+from spokehouse.plans.snapshot import run_snapshot, snapshot_exports
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.quality.checks import RELATIONSHIPS
 from spokehouse.session import concurrently
@@ -96,28 +96,22 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Count, month by month, the skipped events that a full refresh recovers."""
     warehouse = replay(spark, data_dir, FACTS, cutoffs)
+    before = _fact_months(warehouse)
+    run_models(warehouse, with_upstream(*FACTS), full_refresh=True)
+    return _recovered(before, _fact_months(warehouse))
 
-    def stored(refreshed: bool) -> DataFrame:
-        return union_all(
-            warehouse.read(fact).select(
-                F.lit(fact).alias("relation"),
-                month_of(MODELS[fact].cursor).alias("month"),
-                F.lit(refreshed).alias("refreshed"),
-            )
-            for fact in FACTS
-        )
 
-    before = stored(refreshed=False)
-    run_models(warehouse, with_upstream(*FACTS), full_refresh=True)
-    return (
-        before.unionByName(stored(refreshed=True))
-        .groupBy("relation", "month")
-        .agg(
-            F.count_if(~F.col("refreshed")).alias("rows_before"),
-            F.count_if("refreshed").alias("rows_after"),
-        )
-        .withColumn("rows_recovered", F.col("rows_after") - F.col("rows_before"))
-    )
+def late_event_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
+    look_back: timedelta = timedelta(days=120),
+) -> DataFrame:
+    """Count, month by month, the skipped events that a look-back recovers without any rewrite."""
+    warehouse = replay(spark, data_dir, FACTS, cutoffs)
+    before = _fact_months(warehouse)
+    recover_late_events(warehouse, look_back)
+    return _recovered(before, _fact_months(warehouse))
 
 
 def warehouse_incremental_build(
@@ -241,6 +235,17 @@ def dim_user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("dim_user")
 
 
+def dim_user(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Backfill the user history from all earlier exports at once, then snapshot today's accounts."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark, bronze_dir=data_dir)
+    users, memberships = data.read("user_exports"), data.read("membership_exports")
+    if earlier := [time for time in export_times(users) if time < as_of]:
+        snapshot_exports(warehouse, users, memberships, earlier)
+    run_models(warehouse, ["stg_users", "stg_memberships"])
+    run_snapshot(warehouse, as_of)
+    return warehouse.read("dim_user")
+
+
 def _deliver(
     data: DataFolder, warehouse: Warehouse, tables: Iterable[str], **period: datetime | None
 ) -> None:
@@ -264,8 +269,31 @@ def _extents(warehouse: Warehouse, names: Sequence[str]) -> dict[str, Row]:
     return dict(zip(names, concurrently(warehouse.spark, measure, names), strict=True))
 
 
+def _fact_months(warehouse: Warehouse) -> DataFrame:
+    """The `relation` and `month` of every row that the facts hold at this moment."""
+    return union_all(
+        warehouse.read(fact).select(
+            F.lit(fact).alias("relation"), month_of(MODELS[fact].cursor).alias("month")
+        )
+        for fact in FACTS
+    )
+
+
+def _recovered(before: DataFrame, after: DataFrame) -> DataFrame:
+    return (
+        before.withColumn("is_after", F.lit(False))
+        .unionByName(after.withColumn("is_after", F.lit(True)))
+        .groupBy("relation", "month")
+        .agg(
+            F.count_if(~F.col("is_after")).alias("rows_before"),
+            F.count_if("is_after").alias("rows_after"),
+        )
+        .withColumn("rows_recovered", F.col("rows_after") - F.col("rows_before"))
+    )
+
+
 def _calendar_warnings(warehouse: Warehouse, run_at: datetime) -> dict[str, int]:
-    results = warehouse.read(CHECK_RESULTS).where(
+    results = check_results(warehouse).where(
         (F.col("run_at") == time_literal(run_at))
         & (F.col("column_name") == "start_date")
         & (F.col("kind") == RELATIONSHIPS)

@@ -22,7 +22,7 @@ LAYER_SCHEMAS = {"bronze": "RAW", "silver": "STAGING", "gold": "MARTS"}
 
 
 def layer_of(relation: str) -> str | None:
-    """Bronze, Silver or Gold; None for bookkeeping tables such as `check_results`."""
+    """Bronze, Silver or Gold; None for bookkeeping tables such as check results."""
     return LAYER_BY_PREFIX.get(relation.partition("_")[0])
 
 

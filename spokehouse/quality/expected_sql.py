@@ -182,6 +182,12 @@ QUALITY_REPORT_BRONZE = LAYER_REPORTS["bronze"]
 QUALITY_REPORT_SILVER = over_models(LAYER_REPORTS["silver"])
 QUALITY_REPORT_GOLD = over_models(LAYER_REPORTS["gold"])
 
+QUALITY_BY_TABLE = over_models(f"""
+    SELECT table_name, count(*) FILTER (status = 'pass') passed,
+        count(*) FILTER (status = 'warn') warned, count(*) FILTER (status = 'error') errored,
+        arg_max(status, list_position(['pass', 'warn', 'error'], status)) outcome
+    FROM ({union_of(LAYER_REPORTS.values())}) GROUP BY table_name""")
+
 CHECK_NOT_NULL = union_of(
     f"""
     SELECT '{table}' table_name, name column_name, record_id, loaded_at FROM (

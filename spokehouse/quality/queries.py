@@ -42,6 +42,23 @@ def quality_report_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_report(spark, data_dir, "gold")
 
 
+def quality_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all 284 checks in one pass, and show which tables would hold up which gate."""
+    every_check = [check for suite in SUITES.values() for check in suite]
+    report = checks.quality_report(DataFolder(spark, data_dir).read, every_check)
+    tallies = {"passed": checks.PASS, "warned": checks.WARN, "errored": checks.ERROR}
+    outcome = (
+        F.when(F.col("errored") > 0, checks.ERROR)
+        .when(F.col("warned") > 0, checks.WARN)
+        .otherwise(checks.PASS)
+    )
+    return (
+        report.groupBy("table_name")
+        .agg(*[F.count_if(F.col("status") == value).alias(name) for name, value in tallies.items()])
+        .withColumn("outcome", outcome)
+    )
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw rides and payments that lack a required value, once per missing column."""
 

@@ -1,48 +1,36 @@
-"""How many bikes and docks the system needs, and where."""
+"""How many bikes and docks the system needs, and where.
+
+Both reports follow a running balance. It is swept hour by hour, and the hours are then chained by
+the balance each one opened with, so no task sees more than an hour of a station or bike type.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import day_of, hour_of
+from spokehouse.functions.clock import day_of
 from spokehouse.functions.ordering import first_row
-from spokehouse.operators.sweeps import aggregate_earlier
+from spokehouse.operators.sweeps import hourly_balances
 
 
 def station_daily_flow(rides: DataFrame) -> DataFrame:
-    """Each station's departures and arrivals per day, and the stock it needed to serve them.
-
-    The running balance is swept hour by hour. The day's extremes then follow from each hour's own
-    extremes and the balance it opened with, so a busy station's day is spread over 24 tasks.
-    """
-    counts = [F.sum(name).alias(name) for name in ("departures", "arrivals")]
-    net_flow = F.col("arrivals") - F.col("departures")
-    instants = (
-        rides.selectExpr(
-            "stack(2, start_station_id, started_at, 1, 0, end_station_id, ended_at, 0, 1) "
-            "AS (station_id, at, departures, arrivals)"
-        )
-        .dropna()
-        .groupBy("station_id", "at")
-        .agg(*counts)
-    )
-    in_hour = Window.partitionBy("station_id", "hour").orderBy("at")
-    hours = (
-        instants.withColumn("hour", hour_of("at"))
-        .withColumn("balance", F.sum(net_flow).over(in_hour))
-        .groupBy("station_id", "hour")
-        .agg(*counts, F.min("balance").alias("low"), F.max("balance").alias("high"))
-    )
-    in_day = Window.partitionBy("station_id", "flow_date").orderBy("hour")
+    """Each station's departures and arrivals per day, and the stock it needed to serve them."""
+    events = rides.selectExpr(
+        "stack(2, start_station_id, started_at, -1, 1, 0, end_station_id, ended_at, 1, 0, 1) "
+        "AS (station_id, at, step, departures, arrivals)"
+    ).dropna()
+    day_so_far = Window.partitionBy("station_id", "flow_date").orderBy("hour")
     opening = F.col("opening")
     return (
-        hours.withColumn("flow_date", day_of("hour"))
-        .withColumn("opening", F.sum(net_flow).over(in_day) - net_flow)
+        hourly_balances(events, ["station_id"], "at", ["departures", "arrivals"])
+        .withColumn("flow_date", day_of("hour"))
+        .withColumn("opening", F.sum("step").over(day_so_far) - F.col("step"))
         .groupBy("station_id", "flow_date")
         .agg(
-            *counts,
-            F.sum(net_flow).alias("net_flow"),
+            F.sum("departures").alias("departures"),
+            F.sum("arrivals").alias("arrivals"),
+            F.sum("step").alias("net_flow"),
             F.greatest(-F.min(opening + F.col("low")), F.lit(0)).alias("bikes_needed"),
             F.greatest(F.max(opening + F.col("high")), F.lit(0)).alias("docks_needed"),
         )
@@ -50,31 +38,26 @@ def station_daily_flow(rides: DataFrame) -> DataFrame:
 
 
 def peak_concurrency(rides: DataFrame) -> DataFrame:
-    """The most rides in progress at once, per bike type and day, and when that was first reached."""
-    spans = rides.where(F.col("ended_at") > F.col("started_at"))
-    changes = spans.selectExpr("bike_type_id", "stack(2, started_at, 1, ended_at, -1) AS (at, step)")
-    # An event without effect at each midnight that a ride crosses opens that day's readings.
-    midnights = (
-        spans.select("bike_type_id", day_of("started_at").alias("first"), day_of("ended_at").alias("last"))
-        .where(F.col("last") > F.col("first"))
-        .distinct()
-        .select("bike_type_id", F.explode(F.sequence(F.date_add("first", 1), "last")).alias("day"))
-        .select("bike_type_id", F.col("day").cast("timestamp_ntz").alias("at"), F.lit(0).alias("step"))
+    """The most rides in progress at once per bike type and day, and when it was first reached."""
+    events = rides.where(F.col("ended_at") > F.col("started_at")).selectExpr(
+        "bike_type_id", "stack(2, started_at, 1, ended_at, -1) AS (at, step)"
     )
-    instants = (
-        changes.unionByName(midnights)
-        .groupBy("bike_type_id", "at")
-        .agg(F.sum("step").alias("step"))
+    so_far = Window.partitionBy("bike_type_id").orderBy("hour")
+    hours = hourly_balances(events, ["bike_type_id"], "at").withColumns(
+        {"closing": F.sum("step").over(so_far), "next_event": F.lead("first_at").over(so_far)}
     )
-    levels = aggregate_earlier(
-        instants, ["bike_type_id"], "at", hour_of("at"), {"before": (F.sum, "step")}
-    ).select(
-        "bike_type_id",
-        (F.zeroifnull("before") + F.col("step")).alias("peak_rides"),
-        F.col("at").alias("peak_at"),
+    closing, next_event = F.col("closing"), F.col("next_event")
+    # Rides still under way after an hour's last event also count at every midnight until the next.
+    days = F.when(closing > 0, F.sequence(day_of("hour"), day_of(next_event))).otherwise(F.array())
+    midnights = F.filter(
+        days.cast("array<timestamp_ntz>"), lambda at: (at > F.col("hour")) & (at < next_event)
     )
+    high = closing - F.col("step") + F.col("high")
+    in_progress = F.when(F.col("peak_at") == F.col("high_at"), high).otherwise(closing)
     return (
-        levels.where(F.col("peak_rides") > 0)
+        hours.withColumn("peak_at", F.explode(F.array_append(midnights, F.col("high_at"))))
+        .withColumn("peak_rides", in_progress)
+        .where(F.col("peak_rides") > 0)
         .groupBy("bike_type_id", day_of("peak_at").alias("ride_date"))
         .agg(*first_row([-F.col("peak_rides"), "peak_at"], ["peak_rides", "peak_at"]))
     )

@@ -1,7 +1,7 @@
 """Reading the star along its financial and its operational axis.
 
-Facts are totalled by their foreign keys before they meet a dimension, so the joins see thousands
-of rows rather than every ride. Repeated keys multiply rows as they would in a plain join.
+Facts are totalled by their foreign keys before they meet a dimension, so those joins see one
+row per combination of keys rather than every ride. Repeated keys multiply as in a plain join.
 """
 
 from __future__ import annotations
@@ -29,50 +29,40 @@ def revenue(
     sums = [F.sum(name).alias(name) for name in ("payments", "net_price_usd")]
     keys = ["start_date", "start_station_id", "bike_type_id"]
     paid = completed(payments).groupBy("ride_id").agg(*sums)
-    report = (
-        join_dimension(rides.select("ride_id", *keys).dropna(), paid, "ride_id", "inner")
+    return (
+        join_dimension(rides.select("ride_id", *keys), paid, "ride_id", "inner")
         .groupBy(*keys)
         .agg(*sums)
+        .join(dates, F.col("start_date") == F.col("date_id"))
+        .join(_zone_at(stations, "start"), "start_station_id")
+        .join(bikes, "bike_type_id")
+        .groupBy("year", "month_number", F.col("start_zone").alias("zone_name"), "bike_type_id")
+        .agg(F.sum("payments").alias("rides"), total("net_price_usd").alias("net_revenue_usd"))
     )
-    dimensions = [
-        dates.select(F.col("date_id").alias("start_date"), "year", "month_number"),
-        _zone_at(stations, "start"),
-        bikes.select("bike_type_id"),
-    ]
-    for key, dimension in zip(keys, dimensions, strict=True):
-        report = join_dimension(report, dimension, key, "inner")
-    return report.groupBy(
-        "year", "month_number", F.col("start_zone").alias("zone_name"), "bike_type_id"
-    ).agg(F.sum("payments").alias("rides"), total("net_price_usd").alias("net_revenue_usd"))
 
 
 def traffic(
     rides: DataFrame, stations: DataFrame, weather: DataFrame, promotions: DataFrame
 ) -> DataFrame:
     """Rides, minutes and distance by start zone, end zone, weather and optional promotion."""
-    dimensions = {
-        "start_station_id": (_zone_at(stations, "start"), "inner"),
-        "end_station_id": (_zone_at(stations, "end"), "inner"),
-        "weather_id": (weather, "inner"),
-        "ridden_with": (promotions.withColumn("ridden_with", F.col("promo_code")), "left"),
-    }
-    report = (
-        rides.withColumnRenamed("promo_code", "ridden_with")
-        .groupBy(*dimensions)
+    return (
+        rides.groupBy("start_station_id", "end_station_id", "weather_id", "promo_code")
         .agg(
             F.count("*").alias("rides"),
             F.sum("ride_length_mins").alias("minutes"),
             F.sum("distance_km").alias("km"),
         )
-    )
-    for key, (dimension, how) in dimensions.items():
-        report = join_dimension(report, dimension, key, how)
-    return report.groupBy(
-        "start_zone", "end_zone", "season_year", "temp_category", "promo_code", "promo_discount_pct"
-    ).agg(
-        F.sum("rides").alias("rides"),
-        F.sum("minutes").alias("total_minutes"),
-        total("km").alias("total_km"),
+        .withColumnRenamed("promo_code", "ridden_with")
+        .join(_zone_at(stations, "start"), "start_station_id")
+        .join(_zone_at(stations, "end"), "end_station_id")
+        .join(weather, "weather_id")
+        .join(promotions, F.col("ridden_with") == F.col("promo_code"), "left")
+        .groupBy("start_zone", "end_zone", "season_year", "temp_category", *promotions.columns)
+        .agg(
+            F.sum("rides").alias("rides"),
+            F.sum("minutes").alias("total_minutes"),
+            total("km").alias("total_km"),
+        )
     )
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,14 +35,23 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a `submit(job, *args)` for Spark jobs, and wait for all of them on leaving.
+
+    The jobs keep the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        yield lambda job, *args: pool.submit(inheritable_thread_target(spark)(job), *args)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit `job` for every item at once, so that small tables do not queue behind big ones.
+    """Run `job` for every item at once, so that small tables do not queue behind big ones.
 
-    All jobs run to their end before the first failure, if any, is raised. They keep the caller's
-    job group and scheduler pool.
+    All jobs run to their end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with background(spark) as submit:
+        futures = [submit(job, item) for item in items]
     return [future.result() for future in futures]

@@ -66,12 +66,11 @@ def station_demand(
     return merging(departures, table, lambda batch, label: upsert(table, batch, keys, sums, label))
 
 
-def quality_monitor(
-    raw_rides: DataFrame, raw_users: DataFrame, raw_dates: DataFrame, path: str
-) -> StreamJob:
+def quality_monitor(raw_rides: DataFrame, read: checks.Reader, path: str) -> StreamJob:
     """Keep a report that grades each load of rides before any build reads it.
 
     Missing, unlisted and unknown-user values are errors; rides off the calendar are a warning.
+    `read` is asked for `raw_users` and `raw_dates` afresh for each batch.
     """
     errors = ["null_rows", "unlisted_rows", "unknown_user_rows"]
     counts = ["row_count", *errors, "off_calendar_rows"]
@@ -85,15 +84,15 @@ def quality_monitor(
         .otherwise(checks.PASS)
     )
     combine = [*[F.sum(name).alias(name) for name in counts], status.alias("status")]
-    calendar = raw_dates.select(F.substring("fecha", 1, 10).alias("day"))
 
     def fails_any(kind: str) -> Column:
         return F.expr(" OR ".join(c.row_failure for c in select(BRONZE_CHECKS, "raw_rides", kind)))
 
     def grade(batch: DataFrame, label: str) -> None:
+        calendar = read("raw_dates").select(F.substring("fecha", 1, 10).alias("day"))
         rides = batch.withColumn("day", F.substring("fecha_inicio", 1, 10))
         rides = flag_matches(rides, calendar, "day", "in_calendar")
-        rides = flag_matches(rides, raw_users, "user_id", "is_user")
+        rides = flag_matches(rides, read("raw_users"), "user_id", "is_user")
         tallies = rides.groupBy("loaded_at", month_of("loaded_at").alias("month")).agg(
             F.count("*").alias("row_count"),
             F.count_if(fails_any(checks.NOT_NULL)).alias("null_rows"),
