@@ -14,10 +14,10 @@ from spokehouse.models import registry
 from spokehouse.plans import bronze, layers
 from spokehouse.plans.build import BuildResult, build, run_checks
 from spokehouse.plans.snapshot import run_snapshot
-from spokehouse.plans.warehouse import Warehouse, layer_of
+from spokehouse.plans.warehouse import Warehouse
 from spokehouse.quality.checks import WARN, quality_gate
 from spokehouse.quality.freshness import EVENT_CLOCKS, grade_freshness
-from spokehouse.quality.suites import SUITES
+from spokehouse.quality.suites import SUITES, graded_suites
 from spokehouse.session import build_session
 from spokehouse.sources.csv_files import read_lines
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
@@ -28,11 +28,11 @@ from spokehouse.streaming.runner import StreamJob, read_arrivals, read_arrived
 MODEL_GROUPS = {"silver": registry.SILVER_MODELS, "marts": registry.MART_MODELS}
 CHECKED_TABLES = sorted({check.table for suite in SUITES.values() for check in suite})
 STREAMS = (
-    "ride_log",
+    "stg_ride_log",
     "first_arrivals",
     "station_demand",
     "load_quality",
-    "matched_payments",
+    "stg_matched_payments",
     "payment_statuses",
     "dim_user",
 )
@@ -110,13 +110,10 @@ def _snapshot(args: Namespace) -> None:
 def _check(args: Namespace) -> int:
     """Run and record the checks of chosen layers or tables."""
     chosen = {*args.targets, *(registry.with_downstream(*args.targets) if args.downstream else [])}
-    tables = [table for table in CHECKED_TABLES if chosen & {table, layer_of(table)}]
-    warehouse, severities = _warehouse(args), dict.fromkeys(args.warn, WARN)
-    gates = {
-        layer: run_checks(warehouse, layer, args.run_at, severities, tables)
-        for layer in SUITES
-        if layer in map(layer_of, tables)
-    }
+    warehouse, gates = _warehouse(args), {}
+    for layer, suite in graded_suites(dict.fromkeys(args.warn, WARN)).items():
+        if checks := [check for check in suite if chosen & {layer, check.table}]:
+            gates[layer] = run_checks(warehouse, layer, checks, args.run_at)
     return _report(BuildResult(gates))
 
 
@@ -144,20 +141,20 @@ def _stream_job(name: str, warehouse: Warehouse, folder: str) -> StreamJob:
     def memberships() -> DataFrame:
         return read_arrived(warehouse.spark, f"{folder}/membership_exports", "membership_exports")
 
-    path = warehouse.table(name).path
+    target = warehouse.table(name)
     match name:
-        case "ride_log":
-            return rides.append_rides(arrivals("raw_rides"), path)
+        case "stg_ride_log":
+            return rides.append_rides(arrivals("raw_rides"), target)
         case "first_arrivals":
-            return rides.first_arrivals(arrivals("raw_rides"), path)
+            return rides.first_arrivals(arrivals("raw_rides"), target)
         case "station_demand":
-            return rides.station_demand(arrivals("raw_rides"), path)
+            return rides.station_demand(arrivals("raw_rides"), target)
         case "load_quality":
-            return rides.quality_monitor(arrivals("raw_rides"), warehouse.read, path)
-        case "matched_payments":
-            return payments.match_payments(arrivals("raw_payments"), arrivals("raw_rides"), path)
+            return rides.quality_monitor(arrivals("raw_rides"), warehouse.read, target)
+        case "stg_matched_payments":
+            return payments.match_payments(arrivals("raw_payments"), arrivals("raw_rides"), target)
         case "payment_statuses":
-            return payments.payment_statuses(arrivals("raw_payments"), path)
+            return payments.payment_statuses(arrivals("raw_payments"), target)
         case _:
             return accounts.user_snapshots(arrivals("user_exports"), memberships, warehouse)
 

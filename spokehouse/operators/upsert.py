@@ -7,20 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.sources.tables import PartitionedTable
+from spokehouse.sources.tables import ParquetTable
 
 
 def upsert(
-    table: PartitionedTable,
+    table: ParquetTable,
     changes: DataFrame,
     keys: Sequence[str],
     combine: Sequence[Column],
+    partition: str,
     label: str,
 ) -> None:
     """Insert the new keys of `changes` and update the known ones, once per `label`.
 
     `changes` may have any number of rows per non-null key. `combine` holds an aggregate for every
-    column of the table but the keys and the partition column, and reduces a key's stored and
+    column of the table but `keys` and the date column `partition`, and reduces a key's stored and
     incoming rows to one. Being aggregates, they collapse a hot key before the shuffle.
 
     A key stays in the partition it was inserted into, and only partitions that gain a key or hold
@@ -28,9 +29,8 @@ def upsert(
     """
     if table.has_label(label):
         return
-    partition = table.column
     rows = changes.withColumn("_stored_in", F.lit(None))
-    if table.folders():
+    if table.exists():
         known = table.read().join(changes.select(*keys).distinct(), list(keys), "left_semi")
         touched = known.select(partition).union(changes.select(partition)).distinct().collect()
         stored = table.read_partitions(row[partition] for row in touched)
@@ -38,4 +38,4 @@ def upsert(
             rows, allowMissingColumns=True
         )
     home = F.coalesce(F.min("_stored_in"), F.min(partition)).alias(partition)
-    table.replace_partitions(rows.groupBy(*keys).agg(*combine, home), label)
+    table.replace_partitions(rows.groupBy(*keys).agg(*combine, home), partition, label)

@@ -38,7 +38,7 @@ def land_sources(
         return warehouse.table(name).stage(rows, REPLACE)
 
     for name, batch in zip(tables, concurrently(warehouse.spark, stage, tables), strict=True):
-        warehouse.commit(name, batch)
+        warehouse.table(name).commit(batch)
 
 
 def load_ride_lines(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime) -> None:

@@ -8,10 +8,9 @@ Every step commits on its own and can be repeated, so a build that stopped is si
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from fnmatch import filter as matching
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ from spokehouse.operators.projection import union_all
 from spokehouse.plans.layers import run_marts, run_silver
 from spokehouse.plans.snapshot import run_snapshot, snapshot_times
 from spokehouse.plans.warehouse import Warehouse
-from spokehouse.quality.checks import ERROR, Gate, quality_gate, quality_report, with_severities
-from spokehouse.quality.suites import SUITES
+from spokehouse.quality.checks import ERROR, Check, Gate, quality_gate, quality_report
+from spokehouse.quality.suites import SUITES, graded_suites
 from spokehouse.session import background, concurrently
 
 
@@ -66,33 +65,23 @@ def build(
         "silver": [lambda: run_silver(warehouse, **options)],
         "gold": [lambda: run_marts(warehouse, **options), snapshot],
     }
-    gates = {}
+    suites, gates = graded_suites(severities or {}), {}
     # Unless they are to stop it, a layer's checks run while the next layer is being written.
     with background(warehouse.spark) as submit:
         for layer, jobs in steps.items():
             concurrently(warehouse.spark, lambda job: job(), jobs)
-            gates[layer] = submit(run_checks, warehouse, layer, run_at, severities)
+            gates[layer] = submit(run_checks, warehouse, layer, suites[layer], run_at)
             if stop_on_error and gates[layer].result().outcome == ERROR:
                 break
     return BuildResult({layer: gate.result() for layer, gate in gates.items()})
 
 
-def run_checks(
-    warehouse: Warehouse,
-    layer: str,
-    run_at: datetime,
-    severities: Mapping[str, str] | None = None,
-    tables: Collection[str] | None = None,
-) -> Gate:
-    """Check a layer, or only its `tables`, and record the results."""
-    severities = severities or {}
-    names = [check.name for suite in SUITES.values() for check in suite]
-    if unmatched := [pattern for pattern in severities if not matching(names, pattern)]:
-        raise ValueError(f"No check is named like {', '.join(unmatched)}")
-    checks = [check for check in SUITES[layer] if tables is None or check.table in tables]
-    report = quality_report(warehouse.read, with_severities(checks, severities))
+def run_checks(warehouse: Warehouse, layer: str, checks: Sequence[Check], run_at: datetime) -> Gate:
+    """Run checks on a layer and record the results."""
+    report = quality_report(warehouse.read, checks)
     results = report.select(time_literal(run_at).alias("run_at"), F.lit(layer).alias("layer"), "*")
-    return quality_gate(warehouse.append(_results_table(layer), results))
+    table = warehouse.table(_results_table(layer))
+    return quality_gate(table.read_batch(table.append(results)))
 
 
 def check_results(warehouse: Warehouse) -> DataFrame:

@@ -2,94 +2,72 @@
 
 They are the alternative to the append-only facts: late rows and corrections land, and repeats
 collapse. Each rule for choosing between deliveries is a total order, so the result does not
-depend on how the deliveries are cut into batches or on the order of the batches.
+depend on how the deliveries are cut into batches or on the order of the batches. A batch is
+known by its name, and merging it again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spokehouse.functions.clock import month_of
 from spokehouse.functions.ordering import first_row, latest_first
 from spokehouse.models.silver import PENDING, clean_payments
 from spokehouse.operators.upsert import upsert
-from spokehouse.sources.schemas import BRONZE_SCHEMAS
-from spokehouse.sources.tables import ParquetTable, PartitionedTable
+from spokehouse.sources.tables import ParquetTable
 
 
-class CurrentRides:
-    """The latest delivery of each ride id, as a raw row with its number of `deliveries`."""
+def merge_rides(
+    table: ParquetTable, keyless: ParquetTable, raw_rides: DataFrame, batch_name: str
+) -> None:
+    """Keep each ride id's winning raw row, with its `deliveries`; rows without id go to `keyless`.
 
-    def __init__(self, spark: SparkSession, path: str):
-        raw = BRONZE_SCHEMAS["raw_rides"]
-        schema = StructType(list(raw)).add("deliveries", "long").add("load_month", "date")
-        self.table = PartitionedTable(spark, f"{path}/rides", "load_month", schema)
-        self.keyless = ParquetTable(spark, f"{path}/rides_without_id", raw)
+    The latest load wins; within a load, the smallest price, distance and start time.
+    """
+    if not keyless.has_label(batch_name):
+        keyless.append(raw_rides.where(F.isnull("ride_id")), batch_name)
+    changes = raw_rides.where(F.isnotnull("ride_id")).withColumns(
+        {"ride_id": F.upper("ride_id"), "deliveries": F.lit(1), "load_month": month_of("loaded_at")}
+    )
+    order = [latest_first("loaded_at"), "precio_neto_usd", "distancia_km", "started_at"]
+    combine = [
+        *first_row(order, raw_rides.drop("ride_id").columns),
+        F.sum("deliveries").alias("deliveries"),
+    ]
+    upsert(table, changes, ["ride_id"], combine, "load_month", batch_name)
 
-    def merge(self, raw_rides: DataFrame, batch_name: str) -> None:
-        """Merge a batch, unless one of this name has been merged. Rows without id are set aside.
 
-        The latest load wins; within a load, the smallest price, distance and start time.
-        """
-        if not self.keyless.has_label(batch_name):
-            self.keyless.append(raw_rides.where(F.isnull("ride_id")), batch_name)
-        changes = raw_rides.where(F.isnotnull("ride_id")).withColumns(
+def merge_payments(table: ParquetTable, raw_payments: DataFrame, batch_name: str) -> None:
+    """Keep each payment id's latest status, and whether it was ever pending.
+
+    The latest load wins; within a load, the first status in the alphabet, then the latest date,
+    then the largest amount. Rows without id are dropped.
+    """
+    changes = (
+        clean_payments(raw_payments)
+        .where(F.isnotnull("payment_id"))
+        .withColumns(
             {
-                "ride_id": F.upper("ride_id"),
-                "deliveries": F.lit(1).cast("long"),
+                "first_loaded_at": F.col("loaded_at"),
+                "last_loaded_at": F.col("loaded_at"),
+                "deliveries": F.lit(1),
+                "was_pending": F.col("payment_status").eqNullSafe(PENDING),
                 "load_month": month_of("loaded_at"),
             }
         )
-        values = [name for name in BRONZE_SCHEMAS["raw_rides"].names if name != "ride_id"]
-        order = [latest_first("loaded_at"), "precio_neto_usd", "distancia_km", "started_at"]
-        combine = [*first_row(order, values), F.sum("deliveries").alias("deliveries")]
-        upsert(self.table, changes, ["ride_id"], combine, batch_name)
-
-
-class CurrentPayments:
-    """The latest status of each payment id, and whether it was ever pending."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        schema = StructType.fromDDL(
-            "payment_id string, payment_status string, payment_date date, "
-            "amount_usd decimal(18,4), first_loaded_at timestamp_ntz, "
-            "last_loaded_at timestamp_ntz, deliveries bigint, was_pending boolean, load_month date"
-        )
-        self.table = PartitionedTable(spark, path, "load_month", schema)
-
-    def merge(self, raw_payments: DataFrame, batch_name: str) -> None:
-        """Merge a batch, unless one of this name has been merged. Rows without id are dropped.
-
-        The latest load wins; within a load, the first status in the alphabet, then the latest
-        date, then the largest amount.
-        """
-        changes = (
-            clean_payments(raw_payments)
-            .where(F.isnotnull("payment_id"))
-            .select(
-                "payment_id",
-                "payment_status",
-                "payment_date",
-                "amount_usd",
-                F.col("loaded_at").alias("first_loaded_at"),
-                F.col("loaded_at").alias("last_loaded_at"),
-                F.lit(1).cast("long").alias("deliveries"),
-                F.col("payment_status").eqNullSafe(PENDING).alias("was_pending"),
-                month_of("loaded_at").alias("load_month"),
-            )
-        )
-        order = [
-            latest_first("last_loaded_at"),
-            "payment_status",
-            latest_first("payment_date"),
-            -F.col("amount_usd"),
-        ]
-        combine = [
-            *first_row(order, ["payment_status", "payment_date", "amount_usd", "last_loaded_at"]),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.sum("deliveries").alias("deliveries"),
-            F.bool_or("was_pending").alias("was_pending"),
-        ]
-        upsert(self.table, changes, ["payment_id"], combine, batch_name)
+    )
+    order = [
+        latest_first("last_loaded_at"),
+        "payment_status",
+        latest_first("payment_date"),
+        -F.col("amount_usd"),
+    ]
+    combine = [
+        *first_row(order, ["payment_status", "payment_date", "amount_usd"]),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+        F.sum("deliveries").alias("deliveries"),
+        F.bool_or("was_pending").alias("was_pending"),
+    ]
+    upsert(table, changes, ["payment_id"], combine, "load_month", batch_name)

@@ -23,7 +23,7 @@ from spokehouse.models.registry import MODELS, DataFolder, with_upstream
 from spokehouse.operators.projection import union_all
 from spokehouse.plans.bronze import load_ride_lines
 from spokehouse.plans.build import build, check_results
-from spokehouse.plans.keyed import CurrentRides
+from spokehouse.plans.keyed import merge_rides
 from spokehouse.plans.layers import delivered, recover_late_events, run_models
 from spokehouse.plans.queries import DEFAULT_RUN_AT
 from spokehouse.plans.snapshot import run_snapshot, snapshot_exports
@@ -31,7 +31,7 @@ from spokehouse.plans.warehouse import Warehouse
 from spokehouse.quality.checks import RELATIONSHIPS
 from spokehouse.session import concurrently
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
-from spokehouse.sources.scratch import literal_table, materialize, scratch_dir
+from spokehouse.sources.scratch import literal_table, materialize
 
 MIDYEAR, NEW_YEAR = datetime(2022, 7, 1), datetime(2023, 1, 1)
 DEFAULT_CUTOFFS = (MIDYEAR, NEW_YEAR)
@@ -213,10 +213,10 @@ def rides_upsert(
 ) -> DataFrame:
     """Merge the ride deliveries batch by batch into a table with one row per ride."""
     raw_rides = DataFolder(spark, data_dir).read("raw_rides")
-    current = CurrentRides(spark, scratch_dir(spark, "current-rides"))
+    current, keyless = map(Warehouse.scratch(spark).table, ("current_rides", "rides_without_id"))
     for number, (since, before) in enumerate(pairwise((None, *cutoffs, None)), start=1):
-        current.merge(delivered(raw_rides, since, before), f"delivery-{number}")
-    return current.table.read().selectExpr(
+        merge_rides(current, keyless, delivered(raw_rides, since, before), f"delivery-{number}")
+    return current.read().selectExpr(
         "ride_id",
         "started_at",
         "loaded_at",

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.functions.cleaning import text_literal
 from spokehouse.models.registry import MODELS, RELATION_KINDS, VIEW
 from spokehouse.sources import files
-from spokehouse.sources.schemas import BRONZE_SCHEMAS, read_source, source_path
+from spokehouse.sources.schemas import BRONZE_SCHEMAS, SCHEMAS, read_source, source_path
 from spokehouse.sources.scratch import scratch_dir
-from spokehouse.sources.tables import APPEND, REPLACE, Batch, ParquetTable
+from spokehouse.sources.tables import APPEND, REPLACE, ParquetTable
 
 # A relation's name says which layer it belongs to, and each layer has one schema.
 LAYER_BY_PREFIX = {"raw": "bronze", "stg": "silver", "dim": "gold", "fct": "gold"}
@@ -94,10 +94,12 @@ class Warehouse:
         return Destination(f"{self.environment}_{layer.upper()}_DB", LAYER_SCHEMAS[layer])
 
     def table(self, name: str) -> ParquetTable:
-        """The storage of a relation, whether or not it has been written yet."""
+        """The storage of a relation, written yet or not. Each commit updates the catalog."""
+        if self._is_external(name):
+            raise ValueError(f"{name} is read from {self.bronze_dir} and cannot be written.")
         place = self.destination(name)
         path = f"{self.root}/{place.database.lower()}/{place.schema.lower()}/{name}"
-        table = ParquetTable(self.spark, path, BRONZE_SCHEMAS.get(name))
+        table = ParquetTable(self.spark, path, SCHEMAS.get(name), lambda: self._register(name))
         return self._tables.setdefault(name, table)
 
     def read(self, name: str) -> DataFrame:
@@ -130,30 +132,15 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, label: str = "") -> None:
         """Create a table, or replace it in full."""
-        self.commit(name, self._writable(name).stage(rows, REPLACE, label))
-
-    def append(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
-        """Create a table or add to it, and return the added rows as stored."""
-        batch = self._writable(name).stage(rows, APPEND, label)
-        self.commit(name, batch)
-        return self.table(name).read_batch(batch)
-
-    def commit(self, name: str, batch: Batch) -> None:
-        """Make a staged write part of its table, for DataFrame and SQL readers alike."""
-        table = self._writable(name)
-        table.commit(batch)
-        only_grew = [past.mode for past in table.history()[-2:]] == [APPEND, APPEND]
-        with self._catalog_lock:
-            self._register(name, keep_definition=only_grew)
+        self.table(name).replace(rows, label)
+
+    def append(self, name: str, rows: DataFrame, label: str = "") -> None:
+        """Create a table, or add to it."""
+        self.table(name).append(rows, label)
 
     def _is_external(self, name: str) -> bool:
         return bool(self.bronze_dir) and name in BRONZE_SCHEMAS
 
-    def _writable(self, name: str) -> ParquetTable:
-        if self._is_external(name):
-            raise ValueError(f"{name} is read from {self.bronze_dir} and cannot be written.")
-        return self.table(name)
-
     def _database(self, name: str) -> str:
         place = self.destination(name)
         return f"{self.catalog_prefix}{place.database}__{place.schema}".lower()
@@ -166,27 +153,30 @@ class Warehouse:
     def _qualified(self, name: str) -> str:
         return f"`{self._database(name)}`.`{name}`"
 
-    def _register(self, name: str, keep_definition: bool = False) -> None:
+    def _register(self, name: str) -> None:
         """Point an external catalog table at the committed files.
 
-        A table that is appended to gets one partition per write, and so a column `batch_no`.
+        A table that is written piece by piece shows its folders as a partition column `part`.
         """
-        table, target = self.table(name), self._qualified(name)
         columns = ", ".join(f"`{column}` {kind}" for column, kind in self.read(name).dtypes)
-        partitions = []
         if self._is_external(name):
-            layout = f"LOCATION {text_literal(source_path(self.bronze_dir, name))}"
-        elif any(batch.mode == APPEND for batch in table.history()):
-            layout = f"PARTITIONED BY (batch_no INT) LOCATION {text_literal(table.path)}"
-            partitions = [
-                f"PARTITION (batch_no = {b.number}) LOCATION {text_literal(table.location(b))}"
-                for b in table.batches()
-            ]
+            modes, parts = [], {"": source_path(self.bronze_dir, name)}
         else:
-            layout = f"LOCATION {text_literal(table.folders()[0])}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database_clause(name)}")
-        if not keep_definition:
-            self.spark.sql(f"DROP TABLE IF EXISTS {target}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({columns}) USING parquet {layout}")
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {' '.join(partitions)}")
+            modes, parts = [b.mode for b in self.table(name).history()], self.table(name).parts()
+        target = self._qualified(name)
+        create = f"CREATE TABLE IF NOT EXISTS {target} ({columns}) USING parquet"
+        statements = [f"CREATE DATABASE IF NOT EXISTS {self._database_clause(name)}"]
+        if modes[-2:] != [APPEND, APPEND]:
+            statements.append(f"DROP TABLE IF EXISTS {target}")
+        locations = {part: f"LOCATION {text_literal(folder)}" for part, folder in parts.items()}
+        if set(modes) <= {REPLACE}:
+            statements += [f"{create} {location}" for location in locations.values()]
+        else:
+            root = text_literal(self.table(name).path)
+            statements.append(f"{create} PARTITIONED BY (part STRING) LOCATION {root}")
+            partitions = [f"PARTITION (part = '{part}') {at}" for part, at in locations.items()]
+            if partitions:
+                statements.append(f"ALTER TABLE {target} ADD IF NOT EXISTS {' '.join(partitions)}")
+        with self._catalog_lock:
+            for statement in statements:
+                self.spark.sql(statement)

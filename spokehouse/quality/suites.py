@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from fnmatch import filter as matching
 
 from spokehouse.functions.cleaning import YES
 from spokehouse.models import silver
@@ -210,3 +211,11 @@ GOLD_CHECKS = [
 ]
 
 SUITES = {"bronze": BRONZE_CHECKS, "silver": SILVER_CHECKS, "gold": GOLD_CHECKS}
+
+
+def graded_suites(severities: Mapping[str, str]) -> dict[str, list[Check]]:
+    """Each layer's checks under severity overrides. A pattern that names no check is refused."""
+    names = [check.name for suite in SUITES.values() for check in suite]
+    if unmatched := [pattern for pattern in severities if not matching(names, pattern)]:
+        raise ValueError(f"No check is named like {', '.join(unmatched)}")
+    return {layer: with_severities(suite, severities) for layer, suite in SUITES.items()}

@@ -18,7 +18,8 @@ from spokehouse.operators.joins import join_dimension
 from spokehouse.operators.projection import project_rename
 from spokehouse.sources.scratch import materialize
 
-DIALECT = {"quote": '"', "escape": '"'}
+DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+MAX_FIELDS = 2048
 
 # How a value of each type must be written.
 SPELLINGS = {
@@ -33,8 +34,11 @@ def read_delivery(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
     """A folder of CSV files with headers, value for value; anything that does not fit fails.
 
     An empty field is null and `""` is empty text. Quoted values may span lines, so each file is
-    read by one task: deliver a large table as many files.
+    read by one task: deliver a large table as many files, all with the same line ending.
     """
+    # Left to guess the line ending, Spark rewrites the line breaks inside quoted values.
+    header = spark.read.text(folder, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     text = spark.read.csv(
         folder,
         _all_text(schema.names),
@@ -42,6 +46,7 @@ def read_delivery(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
         enforceSchema=False,
         mode="FAILFAST",
         multiLine=True,
+        lineSep=line_end,
         # Spark turns `""` into null unless the null marker is some other text that never occurs.
         nullValue=uuid.uuid4().hex,
         **DIALECT,
@@ -69,7 +74,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     numbered = join_dimension(lines, materialize(splits), ["file_name", "split"])
     line_no = F.col("position") + F.col("offset")
-    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
+    # Spark reports names percent-encoded, in which a plus sign is not a space.
+    file_name = F.expr("url_decode(replace(file_name, '+', '%2B')) AS file_name")
+    return numbered.select(file_name, line_no.alias("line_no"), "line_text")
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -79,10 +86,13 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     says what is wrong with it. Empty fields, quoted or not, become null.
     """
     record = F.regexp_replace("line_text", r"\r\z", "")
+    # Spark fails the job on a record of very many fields, so such a line is parsed as a short one.
+    separators = F.regexp_count(F.regexp_replace(record, '(?<![^,])("[^"]*")++', ""), F.lit(","))
+    is_flooded = (F.length(record) >= MAX_FIELDS) & (separators >= len(schema))
     fields = F.from_csv(
-        record,
+        F.when(is_flooded, ",").otherwise(record),
         _all_text([*schema.names, "_malformed"]).toDDL(),
-        {**DIALECT, "columnNameOfCorruptRecord": "_malformed"},
+        {**DIALECT, "maxColumns": str(MAX_FIELDS), "columnNameOfCorruptRecord": "_malformed"},
     )
     # Unpacking with a generator keeps later filters from copying the parse once per field.
     split = lines.where((F.col("line_no") > 1) & (record != "")).select(

@@ -17,10 +17,11 @@ the rows the table had when it was read. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,7 +50,7 @@ class Batch:
     @classmethod
     def from_marker(cls, marker: str) -> Batch:
         number, *rest = marker.split(".", 3)
-        return cls(int(number), *rest)
+        return cls(int(number), *map(unquote, rest))
 
     @property
     def folder(self) -> str:
@@ -57,16 +58,27 @@ class Batch:
 
     @property
     def marker(self) -> str:
-        return f"{self.folder}.{self.label}" if self.label else self.folder
+        return f"{self.folder}.{quote(self.label, safe='')}" if self.label else self.folder
 
 
 class ParquetTable:
-    """A table that is appended to or replaced in full."""
+    """A table that is replaced in full and appended to, or else kept by partition.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    `on_commit` is called after every write that has become visible.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        on_commit: Callable[[], None] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._schema = schema
+        self._declared_schema = schema
+        self._written_schemas: dict[str, StructType] = {}
+        self._on_commit = on_commit
 
     def history(self) -> list[Batch]:
         """Every committed write, oldest first."""
@@ -88,22 +100,34 @@ class ParquetTable:
     def location(self, batch: Batch) -> str:
         return f"{self.path}/{batch.folder}"
 
-    def folders(self) -> list[str]:
-        """The plain Parquet folders that hold the current rows, for any other tool to read."""
-        return [self.location(batch) for batch in self.batches()]
+    def parts(self) -> dict[str, str]:
+        """The plain Parquet folders that hold the current rows, for any tool to read.
+
+        Each is named by its batch number or, in a partitioned table, by its partition value.
+        """
+        parts = {}
+        for batch in self.batches():
+            whole = {str(batch.number): self.location(batch)}
+            parts |= self._partitions(batch) if batch.mode == PATCH else whole
+        return parts
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which a retention policy may remove between runs."""
-        live = {folder.removeprefix(f"{self.path}/").split("/")[0] for folder in self.folders()}
+        live = set(map(self._batch_of, self._folders()))
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name[0].isdigit() and name not in live]
 
     def read(self) -> DataFrame:
-        return self._read(self.folders())
+        return self._read(self._folders())
 
     def read_batch(self, batch: Batch) -> DataFrame:
         return self._read([self.location(batch)])
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        parts = self.parts()
+        folders = [parts[name] for name in map(str, values) if name in parts]
+        return self._read(folders) if folders else self.read().where(F.lit(False))
+
     def append(self, rows: DataFrame, label: str = "") -> Batch:
         return self.commit(self.stage(rows, APPEND, label))
 
@@ -111,67 +135,61 @@ class ParquetTable:
         """Swap in new contents. `rows` may be computed from this very table."""
         return self.commit(self.stage(rows, REPLACE, label))
 
+    def replace_partitions(self, rows: DataFrame, by: str, label: str = "") -> Batch:
+        """Replace the rows of each value of the non-null date column `by` that `rows` has.
+
+        This is dynamic partition overwrite made atomic: a partition is read from the newest
+        committed write that holds it.
+        """
+        batch = self._next_batch(rows, PATCH, label)
+        rows.withColumn("part", F.col(by)).write.parquet(self.location(batch), partitionBy="part")
+        if not self._partitions(batch):
+            # Without any partition Spark writes no file, which would leave the schema unknown.
+            rows.where(F.lit(False)).write.parquet(self.location(batch), mode="append")
+        return self.commit(batch)
+
     def stage(self, rows: DataFrame, mode: str, label: str = "") -> Batch:
         """Write rows that no reader sees until they are committed."""
-        batch = Batch(len(self.history()) + 1, mode, uuid.uuid4().hex[:8], label)
-        self._writer(rows).parquet(self.location(batch))
-        self._schema = self._schema or rows.schema
+        batch = self._next_batch(rows, mode, label)
+        rows.write.parquet(self.location(batch))
         return batch
 
     def commit(self, batch: Batch) -> Batch:
         if batch.number != len(self.history()) + 1:
             raise ConcurrentWrite(f"{self.path} changed during the write; run the job again.")
         files.create_marker(self.spark, f"{self.path}/_commits/{batch.marker}")
+        if self._on_commit:
+            self._on_commit()
         return batch
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders and not self.exists():
-            raise MissingTable(f"Nothing has been written to {self.path}.")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
-
-
-class PartitionedTable(ParquetTable):
-    """A table split by a non-null date column, whose partitions are replaced one by one.
-
-    This is dynamic partition overwrite made atomic: each partition is read from the newest
-    committed write that holds it.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, column: str, schema: StructType | None = None
-    ):
-        super().__init__(spark, path, schema)
-        self.column = column
-
-    def folders(self) -> list[str]:
-        return list(self._partitions().values())
-
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        stored = self._partitions()
-        return self._read([stored[name] for name in map(str, values) if name in stored])
-
-    def replace_partitions(self, rows: DataFrame, label: str = "") -> Batch:
-        """Replace the partitions that occur in `rows` and keep the others."""
-        return self.commit(self.stage(rows, PATCH, label))
-
-    def append(self, rows: DataFrame, label: str = "") -> Batch:
-        raise TypeError("A partitioned table is changed with replace_partitions.")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.withColumn("part", F.col(self.column)).write.partitionBy("part")
+    def _next_batch(self, rows: DataFrame, mode: str, label: str) -> Batch:
+        history = self.history()
+        if history and (history[-1].mode == PATCH) != (mode == PATCH):
+            raise ValueError(f"{self.path} must be written by partition either always or never.")
+        batch = Batch(len(history) + 1, mode, uuid.uuid4().hex[:8], label)
+        self._written_schemas[batch.folder] = rows.schema
+        return batch
 
-    def _partitions(self) -> dict[str, str]:
+    def _partitions(self, batch: Batch) -> dict[str, str]:
         return {
             name.removeprefix("part="): f"{self.location(batch)}/{name}"
-            for batch in self.batches()
             for name in files.list_names(self.spark, self.location(batch))
             if name.startswith("part=")
         }
 
+    def _folders(self) -> list[str]:
+        return list(self.parts().values()) or [self.location(b) for b in self.history()[-1:]]
+
+    def _batch_of(self, folder: str) -> str:
+        return folder.removeprefix(f"{self.path}/").partition("/")[0]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            raise MissingTable(f"Nothing has been written to {self.path}.")
+        # A known schema saves the job that would read it from a file.
+        schema = self._declared_schema or self._written_schemas.get(self._batch_of(folders[-1]))
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows`, and read it back."""

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import as_instant, seconds_between
 from spokehouse.models.silver import PAYMENT_COLUMNS, PRICES, clean_payments, clean_rides
-from spokehouse.plans.keyed import CurrentPayments
-from spokehouse.streaming.runner import StreamJob, appending, merging
+from spokehouse.plans.keyed import merge_payments
+from spokehouse.sources.tables import ParquetTable
+from spokehouse.streaming.runner import StreamJob, appending
 
 
 def match_payments(
     raw_payments: DataFrame,
     raw_rides: DataFrame,
-    path: str,
+    table: ParquetTable,
     within: timedelta = timedelta(days=30),
     disorder: timedelta = timedelta(days=1),
 ) -> StreamJob:
@@ -46,10 +48,9 @@ def match_payments(
     matches = clocked(payments, "payment").join(
         clocked(fares, "ride"), (F.col("ride_id") == F.col("fare_id")) & in_reach
     )
-    return appending(matches.where(apart <= within.total_seconds()).select(*PAYMENT_COLUMNS), path)
+    return appending(matches.where(apart <= within.total_seconds()).select(*PAYMENT_COLUMNS), table)
 
 
-def payment_statuses(raw_payments: DataFrame, path: str) -> StreamJob:
+def payment_statuses(raw_payments: DataFrame, table: ParquetTable) -> StreamJob:
     """Keep one row per payment with its current status, as pending payments settle."""
-    current = CurrentPayments(raw_payments.sparkSession, path)
-    return merging(raw_payments, current.table, current.merge)
+    return StreamJob(raw_payments, table, partial(merge_payments, table))

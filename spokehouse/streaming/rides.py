@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spokehouse.functions.clock import hour_of, later_by, month_of
 from spokehouse.functions.ordering import first_row
@@ -15,16 +14,16 @@ from spokehouse.operators.joins import flag_matches
 from spokehouse.operators.upsert import upsert
 from spokehouse.quality import checks
 from spokehouse.quality.suites import BRONZE_CHECKS, select
-from spokehouse.sources.tables import ParquetTable, PartitionedTable
-from spokehouse.streaming.runner import StreamJob, appending, merging
+from spokehouse.sources.tables import ParquetTable
+from spokehouse.streaming.runner import StreamJob, appending
 
 
-def append_rides(raw_rides: DataFrame, path: str) -> StreamJob:
+def append_rides(raw_rides: DataFrame, table: ParquetTable) -> StreamJob:
     """Clean every arriving ride into a Silver table, late and repeated ones included."""
-    return appending(stg_rides(raw_rides), path)
+    return appending(stg_rides(raw_rides), table)
 
 
-def first_arrivals(raw_rides: DataFrame, path: str) -> StreamJob:
+def first_arrivals(raw_rides: DataFrame, table: ParquetTable) -> StreamJob:
     """Append each ride id once, as first delivered. Loads must arrive whole and in order.
 
     A copy may come any time later, so no id can ever be forgotten. The table itself is the
@@ -32,7 +31,6 @@ def first_arrivals(raw_rides: DataFrame, path: str) -> StreamJob:
     """
     values = ["user_id", "started_at", "loaded_at"]
     rides = clean_rides(raw_rides).where(F.isnotnull("ride_id")).select("ride_id", *values)
-    table = ParquetTable(raw_rides.sparkSession, path, rides.schema)
 
     def append_unseen(batch: DataFrame, label: str) -> None:
         if table.has_label(label):
@@ -45,28 +43,31 @@ def first_arrivals(raw_rides: DataFrame, path: str) -> StreamJob:
             arrivals = arrivals.join(seen, "ride_id", "left_anti")
         table.append(arrivals, label)
 
-    return merging(rides, table, append_unseen)
+    return StreamJob(rides, table, append_unseen)
 
 
 def station_demand(
-    raw_rides: DataFrame, path: str, late_after: timedelta = timedelta(hours=24)
+    raw_rides: DataFrame, table: ParquetTable, late_after: timedelta = timedelta(hours=24)
 ) -> StreamJob:
     """Keep departures per station and hour, correcting an hour however late its rides arrive."""
     keys = ["start_station_id", "window_start"]
     departures = raw_rides.dropna(subset=["start_station_id", "started_at"]).select(
         "start_station_id",
         hour_of("started_at").alias("window_start"),
-        F.lit(1).cast("long").alias("rides"),
+        F.lit(1).alias("rides"),
         F.col("ride_length_mins").alias("total_minutes"),
         (F.col("loaded_at") > later_by("started_at", late_after)).cast("long").alias("late_rides"),
         month_of("started_at").alias("month"),
     )
-    table = PartitionedTable(raw_rides.sparkSession, path, "month", departures.schema)
     sums = [F.sum(name).alias(name) for name in ("rides", "total_minutes", "late_rides")]
-    return merging(departures, table, lambda batch, label: upsert(table, batch, keys, sums, label))
 
+    def add(batch: DataFrame, label: str) -> None:
+        upsert(table, batch, keys, sums, "month", label)
 
-def quality_monitor(raw_rides: DataFrame, read: checks.Reader, path: str) -> StreamJob:
+    return StreamJob(departures, table, add)
+
+
+def quality_monitor(raw_rides: DataFrame, read: checks.Reader, table: ParquetTable) -> StreamJob:
     """Keep a report that grades each load of rides before any build reads it.
 
     Missing, unlisted and unknown-user values are errors; rides off the calendar are a warning.
@@ -74,10 +75,6 @@ def quality_monitor(raw_rides: DataFrame, read: checks.Reader, path: str) -> Str
     """
     errors = ["null_rows", "unlisted_rows", "unknown_user_rows"]
     counts = ["row_count", *errors, "off_calendar_rows"]
-    schema = StructType.fromDDL(
-        f"loaded_at timestamp_ntz, {' long, '.join(counts)} long, status string, month date"
-    )
-    table = PartitionedTable(raw_rides.sparkSession, path, "month", schema)
     status = (
         F.when(sum(map(F.sum, errors)) > 0, checks.ERROR)
         .when(F.sum("off_calendar_rows") > 0, checks.WARN)
@@ -100,6 +97,6 @@ def quality_monitor(raw_rides: DataFrame, read: checks.Reader, path: str) -> Str
             F.count_if(F.isnotnull("user_id") & ~F.col("is_user")).alias("unknown_user_rows"),
             F.count_if(F.isnotnull("day") & ~F.col("in_calendar")).alias("off_calendar_rows"),
         )
-        upsert(table, tallies, ["loaded_at"], combine, label)
+        upsert(table, tallies, ["loaded_at"], combine, "month", label)
 
-    return merging(raw_rides, table, grade)
+    return StreamJob(raw_rides, table, grade)
