@@ -30,6 +30,8 @@ LOST_RIDES_AUDIT = over_models(
     **runs(THREE_RUNS),
 )
 
+_PAYMENT_IS_LOADED = _is_ever_loaded("stg_payments", "payment_date", "greatest(loaded_at, ride_at)")
+
 LOST_PAYMENTS_AUDIT = over_models(
     f"""
     SELECT * EXCLUDE ride_at,
@@ -40,7 +42,7 @@ LOST_PAYMENTS_AUDIT = over_models(
     FROM (SELECT payment_id, ride_id, payment_date, amount_usd, ride_at,
               {_first_run_and_mark("stg_payments", "payment_date")}
           FROM awaiting
-          WHERE NOT ({_is_ever_loaded("stg_payments", "payment_date", "greatest(loaded_at, ride_at)")}))""",
+          WHERE NOT ({_PAYMENT_IS_LOADED}))""",
     **runs(THREE_RUNS),
     awaiting="""
         SELECT *, (SELECT coalesce(min(r.loaded_at), 'infinity') FROM rides r
@@ -73,7 +75,8 @@ PAYMENT_RECONCILIATION = over_models(
     WHERE ride_id NOTNULL AND issue NOTNULL""",
     billed="""
         SELECT upper(ride_id) ride_id,
-            first(precio_neto_usd::DECIMAL(18, 2) ORDER BY loaded_at DESC, precio_neto_usd) billed_usd
+            first(precio_neto_usd ORDER BY loaded_at DESC, precio_neto_usd)::DECIMAL(18, 2)
+                billed_usd
         FROM raw_rides GROUP BY 1""",
     charged="""
         SELECT ride_id, count(*) n, sum(cents) amount
@@ -118,7 +121,8 @@ RIDE_CONSISTENCY_AUDIT = """
                       abs(ride_length_mins * 60 - epoch(ended_at - started_at)) > 60,
                       hora_inicio <> hour(started_at),
                       fecha_inicio[:10] <> strftime(started_at, '%Y-%m-%d'),
-                      (start_station_id = end_station_id) <> (lower(es_ida_vuelta) = 'sí')]) is_broken
+                      (start_station_id = end_station_id) <> (lower(es_ida_vuelta) = 'sí')
+              ]) is_broken
           FROM raw_rides)
     GROUP BY ALL"""
 
@@ -145,3 +149,10 @@ OVERLAPPING_RIDES = over_models(
         SELECT DISTINCT user_id, ride_id, started_at, ended_at FROM rides
         WHERE ride_id NOTNULL AND ended_at > started_at""",
 )
+
+CALENDAR_GAPS = over_models("""
+    SELECT trim(fecha_inicio)[:10]::DATE date_id, count(*) rides,
+        sum(round(precio_neto_usd, 2))::DECIMAL(28, 2) net_billed_usd
+    FROM raw_rides
+    WHERE date_id NOTNULL AND date_id NOT IN (SELECT date_id FROM dim_date WHERE date_id NOTNULL)
+    GROUP BY 1""")

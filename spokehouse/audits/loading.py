@@ -62,7 +62,11 @@ def delivery_lag(feeds: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     `feeds` maps a name to the feed's rows and its cursor column.
     """
     rows = union_all(
-        df.select(F.lit(name).alias("feed"), "loaded_at", F.col(cursor).cast("timestamp_ntz").alias("cursor"))
+        df.select(
+            F.lit(name).alias("feed"),
+            "loaded_at",
+            F.col(cursor).cast("timestamp_ntz").alias("cursor"),
+        )
         for name, (df, cursor) in feeds.items()
     ).where(F.isnotnull("cursor"))
     loads = rows.groupBy("feed", "loaded_at").agg(F.max("cursor").alias("latest"))

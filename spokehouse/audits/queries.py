@@ -67,3 +67,9 @@ def membership_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rides that overlap others of the same account, a sign of sharing or dock faults."""
     return records.overlapping_rides(DataFolder(spark, data_dir).rides())
+
+
+def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days to add to the calendar, with the rides and fares that wait for them."""
+    data = DataFolder(spark, data_dir)
+    return records.calendar_gaps(data.rides(), data.read("dim_date"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.cleaning import YES
 from spokehouse.functions.clock import day_of, month_of, seconds_between
+from spokehouse.functions.measures import total
 from spokehouse.operators.joins import flag_matches
 from spokehouse.operators.sweeps import count_overlaps
 
@@ -84,3 +85,13 @@ def overlapping_rides(rides: DataFrame) -> DataFrame:
     )
     counted = count_overlaps(distinct_rides, ["user_id"], "started_at", "ended_at")
     return counted.where(F.col("overlap_count") > 0)
+
+
+def calendar_gaps(rides: DataFrame, dates: DataFrame) -> DataFrame:
+    """The days that rides start on but the calendar lacks, with what reports by date leave out."""
+    return (
+        rides.where(F.isnotnull("start_date"))
+        .groupBy(F.col("start_date").alias("date_id"))
+        .agg(F.count("*").alias("rides"), total("net_price_usd").alias("net_billed_usd"))
+        .join(dates, "date_id", "left_anti")
+    )

@@ -1,8 +1,7 @@
-"""The command line. The exit status is 1 if a check of severity error failed, else 0."""
+"""Load, check and query the warehouse. The exit status is 1 if an error check failed."""
 
 from __future__ import annotations
 
-import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -172,8 +171,7 @@ def _query(args: Namespace) -> None:
 
 def _jobs(_args: Namespace) -> None:
     """List the jobs that `query` can run."""
-    for name, job in folder_jobs().items():
-        print(f"{name:<29}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:<29}{job.__doc__}" for name, job in folder_jobs().items()))
 
 
 def _parser() -> ArgumentParser:

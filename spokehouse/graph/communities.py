@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import join_dimension
@@ -20,7 +20,8 @@ from spokehouse.sources.scratch import materialize
 
 MOVING_SHARE = 0.7
 
-# A move counts if it gains this much modularity times the number of nodes, or MAX_IGNORED_GAIN.
+# Nodes have settled when no move gains more than this fraction of an average node's share of the
+# graph, and never while one gains more than MAX_IGNORED_GAIN.
 IGNORED_GAIN_PER_NODE = 0.05
 MAX_IGNORED_GAIN = 0.0002
 
@@ -31,18 +32,19 @@ class Division:
 
     nodes: DataFrame
     modularity: float
-    best_gain: float
-    best_mover: int | None
+    best_gain: float = 0.0
+    best_mover: int | None = None
 
 
 class Network:
     """An undirected graph: links (`source`, `target`, `weight`) between whole-number nodes."""
 
     def __init__(self, links: DataFrame):
+        both_ways = "source, target, weight, target, source, weight"
         # Every node also gets a weightless edge to itself, which stands for staying where it is.
-        ends = "source, target, weight, target, source, weight, source, source, 0L, target, target, 0L"
+        loops = "source, source, 0L, target, target, 0L"
         self._edges = materialize(
-            links.selectExpr(f"stack(4, {ends}) AS (node, neighbour, weight)")
+            links.selectExpr(f"stack(4, {both_ways}, {loops}) AS (node, neighbour, weight)")
             .groupBy("node", "neighbour")
             .agg(F.sum("weight").alias("weight"))
         )
@@ -53,32 +55,25 @@ class Network:
 
     def divide(self, assignment: DataFrame) -> Division:
         """Evaluate a `community` for each row of `nodes`, and find every node's best move."""
-        volumes = assignment.groupBy("community").agg(F.sum("degree").cast("double").alias("volume"))
-        neighbours = assignment.select(F.col("node").alias("neighbour"), "community")
+        at_home = F.isnotnull("own_weight")
+        # A node takes its own loop and degree along wherever it goes, so they exert no pull.
+        own_excess = F.zeroifnull(self._excess("own_weight", "degree"))
         ties = (
-            join_dimension(self._edges, neighbours, "neighbour", "inner")
-            .groupBy("node", "community")
-            .agg(
-                F.sum("weight").alias("weight"),
-                F.expr("sum(weight) FILTER (WHERE node = neighbour) AS own_weight"),
-            )
-            .join(volumes, "community")
-            .join(assignment.select("node", "degree"), "node")
+            self._ties(assignment)
+            .withColumn("excess", self._excess("weight", "volume"))
+            .withColumn("pull", F.col("excess") - own_excess)
         )
-        # Weight into a community beyond what chance would give, times the graph's volume.
-        excess = f"({self._volume}D * weight - degree * volume)"
-        own_excess = f"coalesce({self._volume}D * own_weight - pow(degree, 2), 0)"
-        pull, at_home = f"{excess} - {own_excess}", "FILTER (WHERE own_weight IS NOT NULL)"
+        advantage = F.max("pull") - F.max(F.when(at_home, F.col("pull")))
         nodes = materialize(
             ties.groupBy("node", "degree").agg(
-                F.expr(f"max(community) {at_home} AS community"),
-                F.expr(f"max(struct({pull}, community)).community AS choice"),
-                (F.expr(f"2 * (max({pull}) - max({pull}) {at_home})") / self._volume**2).alias("gain"),
-                F.expr(f"max({excess}) {at_home} AS excess"),
+                F.max(F.when(at_home, F.col("community"))).alias("community"),
+                F.max(F.when(at_home, F.col("excess"))).alias("excess"),
+                F.max(F.struct("pull", "community"))["community"].alias("choice"),
+                (2 * advantage / self._volume**2).alias("gain"),
             )
         )
-        total, best = nodes.agg(F.sum("excess"), F.max(F.struct("gain", "node"))).first()
-        return Division(nodes, (total or 0.0) / self._volume**2, *(best or (0.0, None)))
+        excess, best = nodes.agg(F.sum("excess"), F.max(F.struct("gain", "node"))).first()
+        return Division(nodes, excess / self._volume**2, *best) if best else Division(nodes, 0.0)
 
     def singletons(self) -> Division:
         """Every node in a community of its own."""
@@ -97,6 +92,28 @@ class Network:
             members = division.nodes.selectExpr("node", "degree", "community AS former")
             division = self.divide(materialize(join_dimension(members, mergers, "former")))
 
+    def _ties(self, assignment: DataFrame) -> DataFrame:
+        """Each node's edge `weight` into each community it touches, with that one's `volume`."""
+        volumes = assignment.groupBy("community").agg(F.sum("degree").alias("volume"))
+        neighbours = assignment.selectExpr("node AS neighbour", "community")
+        return (
+            join_dimension(self._edges, neighbours, "neighbour", "inner")
+            .groupBy("node", "community")
+            .agg(
+                F.sum("weight").alias("weight"),
+                F.expr("sum(weight) FILTER (WHERE node = neighbour) AS own_weight"),
+            )
+            .join(volumes, "community")
+            .join(assignment.select("node", "degree"), "node")
+        )
+
+    def _excess(self, weight: str, volume: str) -> Column:
+        """A node's `weight` into a group beyond what chance would give a group of that `volume`.
+
+        It is scaled by the graph's volume, which keeps it a whole number and its sums exact.
+        """
+        return self._volume * F.col(weight) - F.col("degree").cast("double") * F.col(volume)
+
     def _settle(self, division: Division) -> Division:
         share = MOVING_SHARE
         for attempt in count():

@@ -40,4 +40,5 @@ def all_shortest_paths(links: DataFrame) -> DataFrame:
         )
         candidates = best.unionByName(extended.where(F.col("source") != F.col("target")))
         best = materialize(candidates.groupBy("source", "target").agg(F.min("cost").alias("cost")))
-    return best.select("source", "target", F.expr(f"cost DIV {HOP_RANGE} AS length"), hops.alias("hops"))
+    length = F.expr(f"cost DIV {HOP_RANGE}")
+    return best.select("source", "target", length.alias("length"), hops.alias("hops"))

@@ -36,7 +36,8 @@ def rank(rides: DataFrame) -> DataFrame:
     """Each station's traffic, and the long-run share of bikes that drift to it."""
     routes = materialize(_route_counts(_trips(rides)))
     traffic = (
-        routes.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)")
+        routes.selectExpr("stack(2, source, weight, 0L, target, 0L, weight)")
+        .toDF("node", "outgoing", "incoming")
         .groupBy("node")
         .agg(F.sum("outgoing").alias("departures"), F.sum("incoming").alias("arrivals"))
     )

@@ -69,12 +69,12 @@ def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_rides(spark: SparkSession, data_dir: str, cutoff: datetime = NEW_YEAR) -> DataFrame:
-    """Show the rides that the next run would append to a Silver table last loaded at a cutoff."""
+    """Show the rides that the next run would append to a Silver table loaded at a cutoff."""
     return _pending(spark, data_dir, "stg_rides", cutoff)
 
 
 def pending_payments(spark: SparkSession, data_dir: str, cutoff: datetime = NEW_YEAR) -> DataFrame:
-    """Show the payments that the next run would append to a Silver table last loaded at a cutoff."""
+    """Show the payments that the next run would append to a Silver table loaded at a cutoff."""
     return _pending(spark, data_dir, "stg_payments", cutoff)
 
 

@@ -1,13 +1,15 @@
 """Rides that are unlike the others on their route and bike type.
 
 Three signals are compared on a log scale: minutes, distance and speed. Normal is learnt with
-medians and quartiles, which the faults being looked for cannot drag along. Most routes have few
-rides, so a route's own median is blended with that of its *peers*, the rides of the same bike type
-over a similar straight-line distance, and the peers also give the spread.
+quantiles, which the rare faults being looked for cannot drag along. Most routes have few rides, so
+a route's own median is blended with that of its *peers*, the rides of the same bike type over a
+similar straight-line distance, and the peers also give the spread.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,11 @@ ROUTE_PRIOR_RIDES = 5
 
 # No spread is taken to be under 5%, so that near-identical rides make no outlier of a tiny change.
 MIN_SPREAD = 0.05
-QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+
+# Riders often pause, so one tail is far longer than the quartiles suggest. With enough peers, each
+# side's spread is widened until its own tail quantile is where a normal curve would have it.
+QUANTILES = (0.02, 0.25, 0.5, 0.75, 0.98)
+MIN_RIDES_FOR_TAILS = 200
 
 
 def score_rides(
@@ -50,8 +56,9 @@ def score_rides(
     anomaly, and `reason`, such as `speed_high`, names the signal and its direction.
     """
     readings = materialize(_readings(rides, stations, bikes))
-    peer_norms = readings.groupBy("peers").agg(
-        *[F.percentile_approx(s, [0.25, 0.5, 0.75], 1000).alias(f"{s}_quartiles") for s in SIGNALS]
+    peer_norms = readings.groupBy("peer").agg(
+        F.count("*").alias("peer_rides"),
+        *[F.percentile_approx(s, QUANTILES, 1000).alias(f"{s}_quantiles") for s in SIGNALS],
     )
     # With fewer than three rides, a median would be the very ride being scored.
     route_norms = (
@@ -63,8 +70,8 @@ def score_rides(
         .where(F.isnotnull("route") & (F.col("route_rides") >= 3))
     )
     scored = readings
-    for key, name, norms in (("peers", "peer_norms", peer_norms), ("route", "route_norms", route_norms)):
-        stored = publish(norms, f"{output_dir}/{name}")
+    for key, norms in (("peer", peer_norms), ("route", route_norms)):
+        stored = publish(norms, f"{output_dir}/{key}_norms")
         scored = join_dimension(scored, stored, key, key_source=readings)
 
     deviations = {signal: F.col(f"{signal}_deviation") for signal in SIGNALS}
@@ -84,7 +91,7 @@ def score_rides(
 
 
 def _readings(rides: DataFrame, stations: DataFrame, bikes: DataFrame) -> DataFrame:
-    """Each ride's signals with its `peers` and `route` keys. Unlisted bike types are pooled."""
+    """Each ride's signals with its `peer` and `route` keys. Unlisted bike types are pooled."""
     located = with_straight_km(rides.select(*RIDE_COLUMNS), stations)
     listed = flag_matches(located, bikes, "bike_type_id", "is_listed")
     bike = F.when(F.col("is_listed"), F.col("bike_type_id")).otherwise("unlisted")
@@ -93,11 +100,12 @@ def _readings(rides: DataFrame, stations: DataFrame, bikes: DataFrame) -> DataFr
     reach = F.when(F.col("start_station_id") == F.col("end_station_id"), "round trip").otherwise(
         F.coalesce(band, F.lit("unmapped"))
     )
+    route = F.concat_ws("|", bike, "start_station_id", "end_station_id")
     has_route = F.isnotnull("start_station_id") & F.isnotnull("end_station_id")
     return listed.select(
         *RIDE_COLUMNS,
-        F.concat_ws("|", bike, reach).alias("peers"),
-        F.when(has_route, F.concat_ws("|", bike, "start_station_id", "end_station_id")).alias("route"),
+        F.concat_ws("|", bike, reach).alias("peer"),
+        F.when(has_route, route).alias("route"),
         *[
             F.log(F.when(F.col(column) < 0, 0).otherwise(F.col(column)) + offset).alias(signal)
             for signal, (column, offset) in SIGNALS.items()
@@ -106,8 +114,16 @@ def _readings(rides: DataFrame, stations: DataFrame, bikes: DataFrame) -> DataFr
 
 
 def _deviation(signal: str) -> Column:
-    lower, peer_median, upper = (F.col(f"{signal}_quartiles")[at] for at in range(3))
+    quantiles = F.col(f"{signal}_quantiles")
+    lowest, lower, peer_median, upper, highest = (quantiles[at] for at in range(len(QUANTILES)))
     trust = F.col("route_rides") / (F.col("route_rides") + ROUTE_PRIOR_RIDES)
     normal = peer_median + F.zeroifnull(trust * (F.col(f"{signal}_median") - peer_median))
-    spread = F.greatest((upper - lower) / QUARTILE_RANGE_IN_DEVIATIONS, F.lit(MIN_SPREAD))
-    return ((F.col(signal) - normal) / spread).alias(f"{signal}_deviation")
+    offset = F.col(signal) - normal
+    quartile_z, tail_z = map(NormalDist().inv_cdf, QUANTILES[-2:])
+    tail = F.when(offset > 0, highest - peer_median).otherwise(peer_median - lowest)
+    spread = F.greatest(
+        (upper - lower) / (2 * quartile_z),
+        F.when(F.col("peer_rides") >= MIN_RIDES_FOR_TAILS, tail / tail_z),
+        F.lit(MIN_SPREAD),
+    )
+    return (offset / spread).alias(f"{signal}_deviation")

@@ -27,7 +27,8 @@ def member_features(members: DataFrame, rides: DataFrame, times: Sequence[dateti
     exported_at = F.col("exported_at")
     recent = (
         rides.withColumn("exported_at", F.explode(time_array(times)))
-        .where((F.col("started_at") < exported_at) & (later_by("started_at", LOOK_BACK) >= exported_at))
+        .where(F.col("started_at") < exported_at)
+        .where(later_by("started_at", LOOK_BACK) >= exported_at)
         .groupBy("user_id", "exported_at")
         .agg(F.count("*").alias("recent_rides"))
     )
@@ -51,7 +52,8 @@ def train_and_score(
     """
     times = export_times(user_exports)
     states = account_states(user_exports, membership_exports)
-    next_as_member = F.lead("exported_at").over(Window.partitionBy("user_id").orderBy("exported_at"))
+    timeline = Window.partitionBy("user_id").orderBy("exported_at")
+    next_as_member = F.lead("exported_at").over(timeline)
     members = with_next_export(states.where(F.isnotnull("membership_id")), times).withColumn(
         "churned", ~next_as_member.eqNullSafe(F.col("next_export"))
     )

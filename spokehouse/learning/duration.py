@@ -60,7 +60,8 @@ def train_and_score(
     is_held_out = F.col("started_at") >= time_literal(held_out_from)
     training = examples.where(~is_held_out).withColumn("label", F.log("actual_minutes"))
     model = fit_regression(training, FEATURES, output_dir)
-    minutes = F.least(F.greatest(F.exp("log_minutes"), F.lit(SHORTEST_MINUTES)), F.lit(LONGEST_MINUTES))
+    at_least_shortest = F.greatest(F.exp("log_minutes"), F.lit(SHORTEST_MINUTES))
+    minutes = F.least(at_least_shortest, F.lit(LONGEST_MINUTES))
     scored = materialize(
         predict(model, examples.where(is_held_out), "log_minutes").select(
             "ride_id", "started_at", "actual_minutes", minutes.alias("predicted_minutes")

@@ -42,7 +42,9 @@ class Features:
 
 def fit_regression(examples: DataFrame, features: Features, output_dir: str) -> PipelineModel:
     """Fit and store a ridge regression of `label`."""
-    cells = examples.groupBy(*features.columns).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    cells = examples.groupBy(*features.columns).agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
+    )
     learner = LinearRegression(weightCol="weight", solver="normal", regParam=0.001)
     return _fit(cells, features, learner, output_dir)
 
@@ -75,7 +77,9 @@ def report_classifier(scored: DataFrame, outcome: str, probability: str, output_
     publish(quality, f"{output_dir}/quality")
 
 
-def _fit(cells: DataFrame, features: Features, learner: Estimator, output_dir: str) -> PipelineModel:
+def _fit(
+    cells: DataFrame, features: Features, learner: Estimator, output_dir: str
+) -> PipelineModel:
     cells = materialize(cells)
     lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:

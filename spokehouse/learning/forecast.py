@@ -40,7 +40,8 @@ def forecast_departures(
     Writes the tables `forecast` and `quality` under `output_dir`.
     """
     daily = materialize(
-        rides.groupBy(F.col("start_station_id").alias("station_id"), day_of("started_at").alias("day"))
+        rides.withColumnRenamed("start_station_id", "station_id")
+        .groupBy("station_id", day_of("started_at").alias("day"))
         .agg(F.count("*").alias("rides"))
         .dropna()
     )
@@ -117,8 +118,9 @@ def _station_shares(history: DataFrame, first_day: date) -> DataFrame:
     overall = F.zeroifnull(F.try_divide("weight", F.lit(totals.weight)))
 
     def share(kind: str) -> Column:
-        expected = F.zeroifnull(F.try_divide(F.lit(totals[kind]), F.lit(totals.weight)))
-        habit = (F.col(kind) + WEEKEND_PRIOR_RIDES * expected) / (F.col("weight") + WEEKEND_PRIOR_RIDES)
-        return (overall * F.coalesce(F.try_divide(habit, expected), F.lit(1.0))).alias(f"{kind}_share")
+        usual = F.zeroifnull(F.try_divide(F.lit(totals[kind]), F.lit(totals.weight)))
+        own = (F.col(kind) + WEEKEND_PRIOR_RIDES * usual) / (F.col("weight") + WEEKEND_PRIOR_RIDES)
+        leaning = F.coalesce(F.try_divide(own, usual), F.lit(1.0))
+        return (overall * leaning).alias(f"{kind}_share")
 
     return stations.select("station_id", "past_rides", share("weekend"), share("workday"))

@@ -44,7 +44,7 @@ def fit_segments(habits: DataFrame, segments: int) -> DataFrame:
     the trait's `mean` and `deviation`.
     """
     moments = habits.selectExpr(
-        *[f"struct(avg({value}), stddev_pop({value})) AS {trait}" for trait, value in TRAITS.items()]
+        *[f"struct(avg({sql}), stddev_pop({sql})) AS {trait}" for trait, sql in TRAITS.items()]
     ).first()
     centres = []
     if not habits.isEmpty():
@@ -74,13 +74,16 @@ def assign_segments(habits: DataFrame, model: DataFrame) -> DataFrame:
     for row in sorted(model.collect()):
         offset = _in_standard_units(row.trait, row.mean, row.deviation) - row.centre
         distances[row.segment] += offset * offset
-    options = [F.struct(d.alias("distance"), F.lit(s).alias("segment")) for s, d in distances.items()]
+    options = [
+        F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+        for segment, distance in distances.items()
+    ]
     nearest = F.array_min(F.array(*options))["segment"] if options else F.lit(None)
     return habits.withColumn("segment", nearest.cast("long"))
 
 
 def segment_riders(rides: DataFrame, segments: int, output_dir: str) -> DataFrame:
-    """Fit segments, store them as the table `centres` under `output_dir`, and assign every rider."""
+    """Fit segments, store them as the table `centres` in `output_dir`, and assign every rider."""
     habits = materialize(rider_habits(rides))
     return assign_segments(habits, publish(fit_segments(habits, segments), f"{output_dir}/centres"))
 

@@ -25,7 +25,8 @@ SNAPSHOT_CHANGE_SET = over_models(
     concerned="""
         SELECT exported_at run_at, user_id FROM snapshot_source WHERE user_id NOTNULL
         UNION SELECT exported_at, user_id
-        FROM history JOIN (SELECT DISTINCT exported_at FROM user_exports) ON valid_from < exported_at""",
+        FROM history
+        JOIN (SELECT DISTINCT exported_at FROM user_exports) ON valid_from < exported_at""",
 )
 
 DIM_USER_COLUMN_CHANGES = over_models(
@@ -79,6 +80,18 @@ USER_FULL_HISTORY = over_models(
         GROUP BY ALL""",
 )
 
+MEMBERSHIP_HISTORY = over_models(
+    """
+    SELECT * EXCLUDE (exported_at, terms), md5(membership_id || '|' || exported_at) scd_id,
+        exported_at updated_at, exported_at valid_from,
+        lead(exported_at) OVER (PARTITION BY membership_id ORDER BY exported_at) valid_to
+    FROM (FROM listed_once QUALIFY terms IS DISTINCT FROM
+              lag(terms) OVER (PARTITION BY membership_id ORDER BY exported_at))""",
+    listed_once="""
+        SELECT *, (user_id, plan_type, monthly_price_usd, discount_pct) terms FROM exported_plans
+        QUALIFY count(membership_id) OVER (PARTITION BY membership_id, exported_at) = 1""",
+)
+
 PLAN_TRANSITIONS = """
     WITH exports AS (
         SELECT exported_at, lag(exported_at) OVER (ORDER BY exported_at) previous
@@ -145,5 +158,6 @@ DIM_USER_COVERAGE = over_models(
         FROM (SELECT user_id FROM history UNION SELECT user_id FROM stg_users
               UNION SELECT user_id FROM rides) i
         WHERE user_id NOTNULL""",
-    uncovered="FROM rides r ANTI JOIN history h ON r.user_id = h.user_id AND valid_from <= started_at",
+    uncovered="""
+        FROM rides r ANTI JOIN history h ON r.user_id = h.user_id AND valid_from <= started_at""",
 )

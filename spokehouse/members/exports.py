@@ -18,6 +18,7 @@ from spokehouse.functions.clock import time_array, time_literal
 from spokehouse.functions.measures import total_or_zero
 from spokehouse.functions.ordering import first_row, smallest
 from spokehouse.models import gold, silver
+from spokehouse.operators.history import Versioning
 from spokehouse.operators.joins import join_dimension
 from spokehouse.sources.scratch import literal_table
 
@@ -33,6 +34,21 @@ def user_history(user_exports: DataFrame, membership_exports: DataFrame) -> Data
     return gold.USER_VERSIONING.versions(gold.accepted_members(sightings))
 
 
+def membership_history(membership_exports: DataFrame) -> DataFrame:
+    """The type 2 history of every membership: its owner, plan, fee and discount.
+
+    A membership that an export lists more than once keeps its version until that is resolved.
+    """
+    attributes = ("user_id", *gold.PLAN_COLUMNS)
+    observations = (
+        silver.stg_memberships(membership_exports)
+        .groupBy("membership_id", F.col("exported_at").alias("run_at"))
+        .agg(*smallest(*attributes), F.count("membership_id").alias("rows"))
+        .where(F.col("rows") == 1)
+    )
+    return Versioning("membership_id", attributes).versions(observations.drop("rows"))
+
+
 def change_set(user_exports: DataFrame, membership_exports: DataFrame) -> DataFrame:
     """What each snapshot did with each user.
 

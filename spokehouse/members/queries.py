@@ -41,6 +41,11 @@ def user_full_history(spark: SparkSession, data_dir: str, output_dir: str = "")
     return publish(history, output_dir or scratch_dir(spark, "user-full-history"))
 
 
+def membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version every membership by owner, plan and price, also those no account points at."""
+    return exports.membership_history(DataFolder(spark, data_dir).read("membership_exports"))
+
+
 def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count joins, plan changes and departures between exports, with their recurring revenue."""
     return exports.plan_transitions(DataFolder(spark, data_dir).read("membership_exports"))

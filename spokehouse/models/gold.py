@@ -51,7 +51,8 @@ def exported_member_rows(
     """`member_rows` of raw archived exports, each taken as a snapshot at its export time."""
     users = stg_users(user_exports)
     memberships = stg_memberships(membership_exports, whole_units)
-    return member_rows(*(df.withColumnRenamed("exported_at", "run_at") for df in (users, memberships)))
+    as_run = {"exported_at": "run_at"}
+    return member_rows(users.withColumnsRenamed(as_run), memberships.withColumnsRenamed(as_run))
 
 
 def member_sightings(rows: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ WAREHOUSE_GATED_BUILD = over_models(
         CASE WHEN blocked THEN 'skipped' WHEN e > 0 THEN 'error' WHEN w > 0 THEN 'warn'
             ELSE 'pass' END outcome,
         if(blocked, 0, p) passed, if(blocked, 0, w) warned, if(blocked, 0, e) errored
-    FROM (SELECT *, EXISTS (FROM gates b WHERE b.policy = g.policy AND b.n < g.n AND b.e > 0) blocked
+    FROM (SELECT *,
+              EXISTS (FROM gates b WHERE b.policy = g.policy AND b.n < g.n AND b.e > 0) blocked
           FROM gates g)""",
     results=union_of(
         f"SELECT {n} n, '{layer}' layer, status FROM ({report})"
@@ -129,7 +130,8 @@ WAREHOUSE_GATED_BUILD = over_models(
     gates="""
         SELECT policy, n, layer, count(*) FILTER (status = 'pass') p,
             count(*) FILTER (status = 'error' AND n > lowered) e, count(*) - p - e w
-        FROM results, (VALUES ('declared', 0), ('bronze_warn', 1), ('all_warn', 3)) v(policy, lowered)
+        FROM results,
+            (VALUES ('declared', 0), ('bronze_warn', 1), ('all_warn', 3)) v(policy, lowered)
         GROUP BY policy, n, layer""",
 )
 

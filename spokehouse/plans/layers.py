@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import time_literal
+from spokehouse.functions.clock import day_of, time_literal
 from spokehouse.models.registry import INCREMENTAL, MART_MODELS, MODELS, SILVER_MODELS, VIEW
 from spokehouse.operators.incremental import RECOVERY, rows_above_mark, rows_skipped
 from spokehouse.plans.warehouse import Warehouse
@@ -47,9 +47,10 @@ def run_models(
     def store(name: str) -> None:
         model, rows = MODELS[name], _offered_rows(warehouse, name, loaded_before)
         if model.kind == INCREMENTAL and not full_refresh:
-            warehouse.append(name, rows_above_mark(rows, warehouse.table(name), model.cursor))
+            new_rows = rows_above_mark(rows, warehouse.table(name), model.cursor)
+            warehouse.append(name, _laid_out(name, new_rows))
         else:
-            warehouse.replace(name, rows)
+            warehouse.replace(name, _laid_out(name, rows))
 
     for layer in (SILVER_MODELS, MART_MODELS):
         selected = [name for name in layer if name in names]
@@ -79,7 +80,7 @@ def recover_late_events(warehouse: Warehouse, look_back: timedelta) -> None:
     def recover(name: str) -> None:
         offered, cursor = _offered_rows(warehouse, name), MODELS[name].cursor
         skipped = rows_skipped(offered, warehouse.table(name), cursor, look_back)
-        warehouse.append(name, skipped, RECOVERY)
+        warehouse.append(name, _laid_out(name, skipped), RECOVERY)
 
     for layer in (SILVER_MODELS, MART_MODELS):
         concurrently(warehouse.spark, recover, [n for n in layer if layer[n].kind == INCREMENTAL])
@@ -95,3 +96,15 @@ def _offered_rows(
         for df in map(warehouse.read, model.inputs)
     ]
     return model.definition(warehouse.whole_units)(*inputs)
+
+
+def _laid_out(name: str, rows: DataFrame) -> DataFrame:
+    """Cluster a Gold fact by day, so that a report on a period skips the other row groups.
+
+    Unlike a repartition, the rebalance splits a busy day and merges quiet ones into even files.
+    """
+    cursor = MODELS[name].cursor
+    if name not in MART_MODELS or cursor is None:
+        return rows
+    by_day = rows.withColumn("_day", day_of(cursor)).hint("rebalance", "_day").drop("_day")
+    return by_day.sortWithinPartitions(cursor)

@@ -236,7 +236,7 @@ def dim_user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_user(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_AT) -> DataFrame:
-    """Backfill the user history from all earlier exports at once, then snapshot today's accounts."""
+    """Backfill the user history from all earlier exports, then snapshot today's accounts."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark, bronze_dir=data_dir)
     users, memberships = data.read("user_exports"), data.read("membership_exports")
     if earlier := [time for time in export_times(users) if time < as_of]:

@@ -48,9 +48,9 @@ class Check:
         if self.severity not in (WARN, ERROR):
             raise ValueError(f"Severity must be {WARN!r} or {ERROR!r}, not {self.severity!r}")
         if bool(self.accepted) != (self.kind == ACCEPTED_VALUES):
-            raise ValueError(f"{self.name}: `accepted` goes with {ACCEPTED_VALUES} and no other kind")
+            raise ValueError(f"{self.name}: `accepted` goes with {ACCEPTED_VALUES} and only that")
         if bool(self.parent) != (self.kind == RELATIONSHIPS):
-            raise ValueError(f"{self.name}: `parent` goes with {RELATIONSHIPS} and no other kind")
+            raise ValueError(f"{self.name}: `parent` goes with {RELATIONSHIPS} and only that")
 
     @property
     def name(self) -> str:

@@ -74,7 +74,10 @@ def _report(required: dict, keys: tuple, lists: dict, parents: dict) -> str:
         ),
         *(tally(key, "unique", "count(*)", _repeated(key)) for key in keys),
         *(tally(c, "accepted_values", "count(*)", _unlisted(c, v)) for c, v in lists.items()),
-        *(tally(c, "relationships", "sum(occurrences)", _orphans(c, p)) for c, p in parents.items()),
+        *(
+            tally(child, "relationships", "sum(occurrences)", _orphans(child, parent))
+            for child, parent in parents.items()
+        ),
     ]
     return f"""
         SELECT table_name, column_name, kind,

@@ -36,7 +36,8 @@ def label_failures(read: Reader, table: str, checks: Sequence[Check]) -> DataFra
         labels[f"{check.column}:{check.kind}"] = fails
     failed = F.concat_ws(",", *[F.when(labels[label], label) for label in sorted(labels)])
     labelled = rows.select(*columns, failed.alias("failed_checks"))
-    return labelled.withColumn("failure_count", F.regexp_count("failed_checks", F.lit(":")).cast("long"))
+    count = F.size(F.split("failed_checks", ":")) - 1
+    return labelled.withColumn("failure_count", count.cast("long"))
 
 
 def quarantine(

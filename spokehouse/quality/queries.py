@@ -23,7 +23,8 @@ def _stored_report(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
 
 
 def _failing_raw_values(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    found = checks.failing_values(DataFolder(spark, data_dir).read, select(BRONZE_CHECKS, kind=kind))
+    read = DataFolder(spark, data_dir).read
+    found = checks.failing_values(read, select(BRONZE_CHECKS, kind=kind))
     return found.select("table_name", "column_name", "value", "occurrences")
 
 

@@ -67,7 +67,9 @@ def table_checks(
     ]
 
 
-def select(checks: Iterable[Check], table: str | None = None, kind: str | None = None) -> list[Check]:
+def select(
+    checks: Iterable[Check], table: str | None = None, kind: str | None = None
+) -> list[Check]:
     """The checks of one table, of one kind, or both."""
     return [c for c in checks if table in (None, c.table) and kind in (None, c.kind)]
 

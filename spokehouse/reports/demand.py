@@ -16,7 +16,10 @@ def by_hour(rides: DataFrame, users: DataFrame) -> DataFrame:
     """Each member type's rides by weekday and start hour, as counts and as shares."""
     member_types = users.groupBy("user_id").agg(*smallest("member_type"))
     timed = rides.where(F.isnotnull("started_at")).select(
-        "user_id", weekday_of("started_at").alias("weekday_number"), "start_hour", "ride_length_mins"
+        "user_id",
+        weekday_of("started_at").alias("weekday_number"),
+        "start_hour",
+        "ride_length_mins",
     )
     keys = ["member_type", "weekday_number", "start_hour"]
     share = F.col("rides") / F.sum("rides").over(Window.partitionBy("member_type"))
@@ -30,9 +33,9 @@ def by_hour(rides: DataFrame, users: DataFrame) -> DataFrame:
 
 def by_weather(rides: DataFrame, weather: DataFrame) -> DataFrame:
     """Volume, exact median length and profitable share of rides per weather and bike type."""
-    ride_keys = ["weather_id", "bike_type_id"]
+    ride_keys = ["weather_id", "bike_type_id", "ride_length_mins"]
     keys = ["season_year", "temp_category", "bike_type_id"]
-    histogram = rides.groupBy(*ride_keys, day_of("started_at").alias("day"), "ride_length_mins").agg(
+    histogram = rides.groupBy(*ride_keys, day_of("started_at").alias("day")).agg(
         F.count("*").alias("rides"), F.count_if("is_profitable").alias("profitable")
     )
     labelled = join_dimension(histogram, weather, "weather_id", "inner")

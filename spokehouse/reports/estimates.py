@@ -63,7 +63,8 @@ def ride_quantiles(raw_rides: DataFrame) -> DataFrame:
         for measure, column in RIDE_MEASURES.items()
     ]
     return (
-        raw_rides.withColumns({"month": month_of("started_at"), "bike_type_id": F.upper("rideable_type")})
+        raw_rides.withColumn("month", month_of("started_at"))
+        .withColumn("bike_type_id", F.upper("rideable_type"))
         .groupBy(*keys)
         .agg(F.array(*summaries).alias("summaries"))
         .select(*keys, F.inline("summaries"))

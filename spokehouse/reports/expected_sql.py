@@ -93,7 +93,8 @@ PROMOTION_RESULTS = over_models(
             FROM rides r WHERE r.user_id = f.user_id AND r.started_at > f.started_at
                 AND r.started_at <= f.started_at + INTERVAL 720 HOURS) came_back
         FROM (FROM rides WHERE user_id NOTNULL AND started_at NOTNULL
-              QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY started_at, promo_code) = 1) f""",
+              QUALIFY 1 = row_number() OVER (
+                  PARTITION BY user_id ORDER BY started_at, promo_code)) f""",
 )
 
 HOURLY_DEMAND = over_models("""
@@ -134,7 +135,8 @@ STATION_DAILY_FLOW = """
         UNION ALL SELECT end_station_id, ended_at, 1 FROM raw_rides)
     SELECT station_id, instant::DATE flow_date, count(*) FILTER (step < 0) departures,
         count(*) FILTER (step > 0) arrivals, sum(step)::BIGINT net_flow,
-        greatest(-min(balance), 0)::BIGINT bikes_needed, greatest(max(balance), 0)::BIGINT docks_needed
+        greatest(-min(balance), 0)::BIGINT bikes_needed,
+        greatest(max(balance), 0)::BIGINT docks_needed
     FROM (SELECT *, sum(step) OVER (PARTITION BY station_id, instant::DATE ORDER BY instant) balance
           FROM moves WHERE station_id NOTNULL AND instant NOTNULL)
     GROUP BY ALL"""
@@ -212,6 +214,6 @@ SORTED_RIDE_MEASURES = """
     SELECT "month", bike_type_id, measure, list(reading ORDER BY reading) readings
     FROM (SELECT date_trunc('month', started_at)::DATE "month", upper(rideable_type) bike_type_id,
               unnest(['minutes', 'km', 'kmh']) measure,
-              unnest([ride_length_mins::DOUBLE, distancia_km::DOUBLE, velocidad_kmh::DOUBLE]) reading
+              unnest([ride_length_mins, distancia_km, velocidad_kmh])::DOUBLE reading
           FROM raw_rides)
     WHERE reading NOTNULL GROUP BY ALL"""

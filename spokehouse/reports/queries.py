@@ -29,7 +29,8 @@ def star_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rides, minutes and distance by start zone, end zone, weather and promotion."""
     data = DataFolder(spark, data_dir)
-    return star.traffic(*map(data.read, ("fct_rides", "dim_station", "dim_weather", "dim_promotion")))
+    relations = map(data.read, ("fct_rides", "dim_station", "dim_weather", "dim_promotion"))
+    return star.traffic(*relations)
 
 
 def star_wide_extract(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -115,7 +116,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rider_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every paying rider on recency, frequency and spend against all other riders."""
-    return riders.value_scores(_net_payments(DataFolder(spark, data_dir), "payment_date", "user_id"))
+    payments = _net_payments(DataFolder(spark, data_dir), "payment_date", "user_id")
+    return riders.value_scores(payments)
 
 
 def approx_active_riders(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -135,6 +137,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     def profile(table: str) -> DataFrame:
         raw = DataFolder(spark, data_dir).read(table)
         monthly = raw.withColumn("load_month", month_of("loaded_at")).drop("loaded_at")
-        return approximate_profile(monthly, "load_month").select(F.lit(table).alias("table_name"), "*")
+        figures = approximate_profile(monthly, "load_month")
+        return figures.select(F.lit(table).alias("table_name"), "*")
 
     return union_all(map(profile, ("raw_rides", "raw_payments")))

@@ -21,6 +21,7 @@ def match_payments(
     table: ParquetTable,
     within: timedelta = timedelta(days=30),
     disorder: timedelta = timedelta(days=1),
+    spread: int = 1,
 ) -> StreamJob:
     """Append Silver payments, holding a payment or a ride until its counterpart arrives.
 
@@ -28,6 +29,10 @@ def match_payments(
     Watermarks follow the load time, not the event's own, so an old ride that is delivered late
     still matches, and the slower feed sets the pace. Each feed's files must arrive in load order,
     give or take `disorder`.
+
+    If one ride id may flood the payments, a `spread` above 1 deals each id's payments over that
+    many state partitions, at the price of holding each ride as many times. It is part of the
+    state's layout, so it must stay the same for the life of the table.
     """
 
     def clocked(rows: DataFrame, name: str) -> DataFrame:
@@ -35,19 +40,23 @@ def match_payments(
         renamed = timed.withColumnRenamed("loaded_at", f"{name}_loaded_at")
         return renamed.withWatermark(f"{name}_clock", f"{disorder.total_seconds():.0f} seconds")
 
-    payments = clean_payments(raw_payments).drop("amount_usd")
+    lane = F.pmod(F.hash("payment_id", "loaded_at"), F.lit(spread))
+    payments = clean_payments(raw_payments).drop("amount_usd").withColumn("lane", lane)
     fares = clean_rides(raw_rides).select(
-        F.col("ride_id").alias("fare_id"), "user_id", *PRICES, "loaded_at"
+        F.col("ride_id").alias("fare_id"),
+        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("fare_lane"),
+        "user_id",
+        *PRICES,
+        "loaded_at",
     )
+    same_ride = (F.col("ride_id") == F.col("fare_id")) & (F.col("lane") == F.col("fare_lane"))
     # Spark evicts state by this range. It adds intervals in the session's time zone, so the range
     # has slack for a clock change, and the exact limit is applied to the wall-clock times.
     reach = F.lit(within + timedelta(hours=2))
     ride_clock = F.col("ride_clock")
     in_reach = F.col("payment_clock").between(ride_clock - reach, ride_clock + reach)
     apart = F.abs(seconds_between("ride_loaded_at", "payment_loaded_at"))
-    matches = clocked(payments, "payment").join(
-        clocked(fares, "ride"), (F.col("ride_id") == F.col("fare_id")) & in_reach
-    )
+    matches = clocked(payments, "payment").join(clocked(fares, "ride"), same_ride & in_reach)
     return appending(matches.where(apart <= within.total_seconds()).select(*PAYMENT_COLUMNS), table)
 
 

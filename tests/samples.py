@@ -8,7 +8,9 @@ from datetime import datetime, timedelta
 from spokehouse.sources.schemas import RIDE_RECORD
 
 
-def ride(ride_id: str | None = "r1", started_at: str | None = "2022-06-01 10:00", **changes) -> dict:
+def ride(
+    ride_id: str | None = "r1", started_at: str | None = "2022-06-01 10:00", **changes
+) -> dict:
     """A ride that passes every check, unless changed."""
     return {
         "ride_id": ride_id,
@@ -109,7 +111,12 @@ def clean_tables() -> dict[str, list[dict]]:
             }
         ],
         "raw_weather": [
-            {"weather_id": 1, "estacion_anio": "otoño", "categoria_temp": "frío", "temp_media_c": "-2.5"}
+            {
+                "weather_id": 1,
+                "estacion_anio": "otoño",
+                "categoria_temp": "frío",
+                "temp_media_c": "-2.5",
+            }
         ],
         "raw_dates": [
             {
@@ -160,7 +167,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def spoiled(rows: list[dict]) -> list[dict]:
         clocks = ("loaded_at", "exported_at")
-        rows = [{c: v for c, v in row.items() if c in clocks or rng.random() > 0.06} for row in rows]
+        rows = [{c: row[c] for c in row if c in clocks or rng.random() > 0.06} for row in rows]
         return rows + rng.sample(rows, len(rows) // 10)
 
     days = ["2022-01-01", "2022-03-13", "2022-06-01", "2022-07-01", "2022-10-01", "2022-11-06"]
@@ -171,7 +178,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return pick(days) + timedelta(minutes=minutes, microseconds=pick([0, 0, 0, 1]))
 
     def load_time(event: datetime) -> datetime:
-        return pick([pick(days), *[event.replace(minute=0) + timedelta(days=d) for d in (0, 1, 30)]])
+        delayed = [event.replace(minute=0) + timedelta(days=lag) for lag in (0, 1, 30)]
+        return pick([pick(days), *delayed])
 
     def a_ride() -> dict:
         start, minutes = moment(), pick([-15, 0, 15, 15, 15, 30, 60, 4320])

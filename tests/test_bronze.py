@@ -15,7 +15,8 @@ from tests.support import arrow_table, raw, setting, values
 
 NOW = datetime(2023, 3, 1)
 WEATHER_HEADER = "weather_id,estacion_anio,categoria_temp,temp_media_c"
-HARD_TEXTS = ["", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#x", "null", "🚲\t"]
+HARD_TEXTS = ["", " ", " a ", '"', '""', "a,b", "#x", "null", "🚲\t"]
+HARD_TEXTS += ["a\nb", "a\r\nb", "\r", "\\", '\\"', '\0"']
 
 
 def deliver(folder, table, text):
@@ -41,7 +42,9 @@ def test_landing_changes_no_value(spark, warehouse, tmp_path, line_end):
     for name, schema in BRONZE_SCHEMAS.items():
         (tmp_path / name).mkdir()
         with open(tmp_path / name / "part.csv", "w", encoding="utf-8", newline="") as file:
-            writer = csv.DictWriter(file, schema.names, quoting=csv.QUOTE_NOTNULL, lineterminator=line_end)
+            writer = csv.DictWriter(
+                file, schema.names, quoting=csv.QUOTE_NOTNULL, lineterminator=line_end
+            )
             writer.writeheader()
             writer.writerows(arrow_table(name, tables[name]).to_pylist())
     land_sources(warehouse, str(tmp_path))
@@ -64,8 +67,9 @@ def test_landing_changes_no_value(spark, warehouse, tmp_path, line_end):
 )
 def test_one_misfit_fails_the_whole_landing(warehouse, tmp_path, text):
     deliver(tmp_path, "raw_bikes", ",".join(BRONZE_SCHEMAS["raw_bikes"].names))
+    folder = deliver(tmp_path, "raw_weather", text)
     with pytest.raises(Exception, match="does not fit|FAILED_READ_FILE"):
-        land_sources(warehouse, deliver(tmp_path, "raw_weather", text), ["raw_bikes", "raw_weather"])
+        land_sources(warehouse, folder, ["raw_bikes", "raw_weather"])
     assert not warehouse.table("raw_bikes").exists()
 
 
@@ -76,7 +80,8 @@ def test_byte_order_mark_is_not_part_of_the_header(warehouse, tmp_path):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    files = {"big.csv": [f"line {n}\r" if n % 7 else "" for n in range(1, 900)], "s+m all%.csv": ["x"]}
+    many = [f"line {n}\r" if n % 7 else "" for n in range(1, 900)]
+    files = {"big.csv": many, "s+m all%.csv": ["x"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):

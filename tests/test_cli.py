@@ -23,7 +23,8 @@ def run(site, *words):
 
 
 def test_exit_status_follows_the_gates(site, tmp_path, capsys):
-    bronze = ["--bronze-dir", write_folder(tmp_path, **clean_tables() | {"raw_rides": [ride()] * 2})]
+    tables = clean_tables() | {"raw_rides": [ride(), ride()]}
+    bronze = ["--bronze-dir", write_folder(tmp_path, **tables)]
     assert run(site, "build", *bronze) == 1
     assert capsys.readouterr().out == "bronze: error (95 passed, 0 warned, 1 errored)\n"
     assert run(site, "build", *bronze, "--warn", "*.unique") == 0
@@ -52,7 +53,8 @@ def test_every_stream_maintains_a_warehouse_table(site, tmp_path, table):
     for name, rows in (clean_tables() | exports).items():
         (tmp_path / name).mkdir()
         pq.write_table(arrow_table(name, rows), tmp_path / name / "part.parquet")
-    assert run(site, "stream", table, tmp_path, "--bronze-dir", write_folder(tmp_path / "bronze")) == 0
+    bronze = write_folder(tmp_path / "bronze")
+    assert run(site, "stream", table, tmp_path, "--bronze-dir", bronze) == 0
     assert site.read(table).count() == 1
 
 

@@ -37,7 +37,8 @@ def test_ride_quantiles(spark, folder):
         assert count == len(readings)
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            positions = range(bisect_left(readings, estimate) + 1, bisect_right(readings, estimate) + 1)
+            below, through = bisect_left(readings, estimate), bisect_right(readings, estimate)
+            positions = range(below + 1, through + 1)
             assert min(abs(at - share * count) for at in positions) <= 0.002 * count + 1
 
 
@@ -52,5 +53,6 @@ def test_column_profile(spark, folder):
                 FROM {table} GROUP BY 2"""
             exact |= keyed(query(folder, profile).fetchall(), 3)
     assert keyed(queries.approx_column_profile(spark, folder).collect(), 3) == {
-        key: (*counts, pytest.approx(distinct, rel=0.04)) for key, (*counts, distinct) in exact.items()
+        key: (*counts, pytest.approx(distinct, rel=0.04))
+        for key, (*counts, distinct) in exact.items()
     }

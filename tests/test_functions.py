@@ -76,7 +76,9 @@ def test_first_row_sorts_nulls_last_and_keeps_the_row_together(spark):
     assert values(winner) == [(5, None)]
 
 
-@pytest.mark.parametrize(("latitude", "longitude", "km"), [(0, 0, 0), (90, 0, 10007.543), (0, 180, 20015.087)])
+@pytest.mark.parametrize(
+    ("latitude", "longitude", "km"), [(0, 0, 0), (90, 0, 10007.543), (0, 180, 20015.087)]
+)
 def test_great_circle(spark, latitude, longitude, km):
     def place(*degrees):
         return F.struct(*map(F.lit, degrees)).cast("struct<latitude double, longitude double>")

@@ -19,6 +19,7 @@ from tests.support import given_tables, query, values, write_folder
 ROUTES = """
     SELECT start_station_id a, end_station_id b, count(*) FROM raw_rides
     WHERE a NOTNULL AND b NOTNULL GROUP BY ALL"""
+ZONES = "SELECT station_id, min(upper(zona)) FROM raw_stations GROUP BY 1"
 
 
 def matrix(links):
@@ -48,7 +49,8 @@ def test_station_rank_is_the_stationary_distribution(spark, folders):
     ranked = queries.station_rank(spark, folders["typical"])
     nodes, weights = matrix(links)
     assert dict(values(ranked, "station_id", "score")) == exact_scores(links)
-    assert values(ranked.drop("score")) == list(zip(nodes, weights.sum(axis=1), weights.sum(axis=0)))
+    departures, arrivals = weights.sum(axis=1), weights.sum(axis=0)
+    assert values(ranked.drop("score")) == list(zip(nodes, departures, arrivals))
 
 
 @pytest.mark.parametrize(
@@ -70,7 +72,8 @@ def test_components_of_long_chains_and_a_star(spark):
     groups = [list(range(200)), shuffled, list(range(2000, 2100))]
     edges = [*pairwise(groups[0]), *pairwise(shuffled), *((2050, leaf) for leaf in groups[2])]
     found = {}
-    for node, component in values(connected_components(literal_table(spark, edges, "source long, target long"))):
+    components = connected_components(literal_table(spark, edges, "source long, target long"))
+    for node, component in values(components):
         found.setdefault(component, []).append(node)
     assert list(found.values()) == list(map(sorted, groups))
 
@@ -92,12 +95,13 @@ def test_shortest_paths_prefer_less_time_and_then_fewer_hops(spark):
 @pytest.mark.parametrize("tables", ["awkward", "sf0.01"])
 def test_communities_are_a_local_optimum_that_beats_the_zones(spark, folders, tables):
     folder = folders.get(tables) or given_tables(tables)
-    nodes, weights = matrix([link for link in query(folder, ROUTES).fetchall() if link[0] != link[1]])
+    nodes, weights = matrix(query(folder, f"FROM ({ROUTES}) WHERE a <> b").fetchall())
     weights += weights.T
-    zones = dict(query(folder, "SELECT station_id, min(upper(zona)) FROM raw_stations GROUP BY 1").fetchall())
+    zones = dict(query(folder, ZONES).fetchall())
     by_zone = [f"alone {node}" if zones.get(node) is None else zones[node] for node in nodes]
 
-    ids, degrees, labels, scores, zone_scores = map(list, zip(*values(queries.station_communities(spark, folder))))
+    rows = values(queries.station_communities(spark, folder))
+    ids, degrees, labels, scores, zone_scores = map(list, zip(*rows))
     assert (ids, degrees) == (nodes, weights.sum(axis=1).tolist())
     assert all(ids[labels.index(label)] == label for label in labels)
     assert scores == pytest.approx([modularity(weights, labels)] * len(ids))
@@ -105,7 +109,8 @@ def test_communities_are_a_local_optimum_that_beats_the_zones(spark, folders, ta
     assert scores[0] >= max(zone_scores[0], 0)
     for at in range(len(ids)):
         for other in set(labels):
-            assert modularity(weights, [*labels[:at], other, *labels[at + 1 :]]) <= scores[0] + 0.001
+            moved = [*labels[:at], other, *labels[at + 1 :]]
+            assert modularity(weights, moved) <= scores[0] + 0.001
 
 
 def test_communities_are_found_inside_a_single_zone(spark, tmp_path):

@@ -40,8 +40,8 @@ def results(request, spark, folders):
     def run(job: str, tables: str):
         return JOBS[job](spark, folders[tables]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    cases = [(params["job"], params["tables"]) for params in selected]
+    selected = [item.callspec for item in request.session.items if item.module is request.module]
+    cases = [(case.params["job"], case.params["tables"]) for case in selected]
     with background(spark) as submit:
         yield {case: submit(run, *case) for case in cases}
 

@@ -50,11 +50,13 @@ def assert_unaffected(job, original, altered, column, tmp_path):
 def test_duration_model_beats_the_median_and_can_be_reloaded(spark, large, tmp_path):
     scored = queries.ride_duration_model(spark, large, str(tmp_path)).toPandas()
     quality = stored(spark, tmp_path, "quality").first()
-    assert quality.model_mae == pytest.approx((scored.predicted_minutes - scored.actual_minutes).abs().mean())
+    errors = (scored.predicted_minutes - scored.actual_minutes).abs()
+    assert quality.model_mae == pytest.approx(errors.mean())
     assert quality.model_mae < 0.6 * quality.baseline_mae
 
     data, example = DataFolder(spark, large), scored.iloc[0]
-    inputs = duration.ride_features(data.rides().where(F.col("ride_id") == example.ride_id), data.stations())
+    its_ride = data.rides().where(F.col("ride_id") == example.ride_id)
+    inputs = duration.ride_features(its_ride, data.stations())
     again = predict(PipelineModel.load(f"{tmp_path}/model"), inputs, "log_minutes").first()
     assert np.exp(again.log_minutes) == pytest.approx(example.predicted_minutes)
 
@@ -101,7 +103,8 @@ def test_churn_model_labels_and_ranks_leavers(spark, large, tmp_path):
 
 def test_the_last_export_does_not_reach_the_churn_model(awkward, tmp_path):
     def job(users, output):
-        return churn.train_and_score(users, awkward.read("membership_exports"), awkward.rides(), output)
+        plans = awkward.read("membership_exports")
+        return churn.train_and_score(users, plans, awkward.rides(), output)
 
     users = awkward.read("user_exports")
     everyone_leaves = F.expr("IF(exported_at < '2023-01-01', membership_id, NULL)")

@@ -26,7 +26,8 @@ def skewed(spark):
 @pytest.fixture
 def intervals():
     rng = random.Random(0)
-    starts = [datetime(2022, 3, 12, 22) + timedelta(minutes=5 * rng.randrange(600)) for _ in range(300)]
+    first = datetime(2022, 3, 12, 22)
+    starts = [first + timedelta(minutes=5 * rng.randrange(600)) for _ in range(300)]
     return [
         (rng.choice("aab"), number, start, start + timedelta(minutes=rng.choice([5] * 20 + [200])))
         for number, start in enumerate(starts)
@@ -38,7 +39,8 @@ INTERVAL = "key string, n long, start timestamp_ntz, end timestamp_ntz"
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, without_broadcast, how):
-    dimension = literal_table(spark, [(0, "a"), (0, "b"), (4, "c"), (None, "d")], "key long, v string")
+    rows = [(0, "a"), (0, "b"), (4, "c"), (None, "d")]
+    dimension = literal_table(spark, rows, "key long, v string")
     joined = join_dimension(skewed, dimension, "key", how)
     assert "_salt" in plan_of(joined)
     assert values(joined) == values(skewed.join(dimension, "key", how).select(joined.columns))
@@ -101,7 +103,8 @@ def test_histogram_quantiles_are_exact(spark):
         histogram.groupBy("g").agg(quantiles.median("x"), quantiles.percentile("x", 50))
     ):
         xs = [x for x in groups[group] if x is not None]
-        assert (median, lower) == ((statistics.median(xs), statistics.median_low(xs)) if xs else (None, None))
+        assert median == (statistics.median(xs) if xs else None)
+        assert lower == (statistics.median_low(xs) if xs else None)
 
 
 def test_tiles_count_strictly_smaller_values(spark):

@@ -58,7 +58,8 @@ def test_three_runs(warehouse, exports):
 def test_change_set_explains_every_version(exports):
     actions = change_set(*exports)
     openings = actions.where("action IN ('inserted', 'changed')")
-    assert values(openings, "user_id", "run_at") == values(user_history(*exports), "user_id", "valid_from")
+    versions = values(user_history(*exports), "user_id", "valid_from")
+    assert values(openings, "user_id", "run_at") == versions
     assert values(actions.where("action IN ('absent', 'untracked_only')"), "user_id", "run_at") == [
         ("AGEING", T2),
         ("LEAVER", T2),
@@ -80,7 +81,8 @@ def test_ambiguous_rows_are_set_aside_once_and_a_stop_keeps_the_history(
     snapshot_exports(warehouse, *exports, [T1])
     before = values(warehouse.read("dim_user"))
     users = [user(name, exported_at=T2) for name in ("twice", "twice", "two_plans", None, "fine")]
-    plans = [membership(n, exported_at=T2) for n in ("twice", "two_plans", "two_plans", None, "fine")]
+    owners = ("twice", "two_plans", "two_plans", None, "fine")
+    plans = [membership(name, exported_at=T2) for name in owners]
     second = raw(spark, "user_exports", *users), raw(spark, "membership_exports", *plans)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(warehouse.table("dim_user"), "commit", lambda batch: 1 / 0)

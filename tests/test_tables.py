@@ -37,7 +37,7 @@ def test_appends_add_up_until_a_replacement(spark, table):
 
 def test_failed_write_changes_nothing(spark, table):
     table.replace(spark.range(1))
-    fails_late = spark.range(100, numPartitions=4).selectExpr("IF(id < 99, id, raise_error('x')) id")
+    fails_late = spark.range(0, 100, 1, 4).selectExpr("IF(id < 99, id, raise_error('x')) AS id")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.replace(fails_late)
     assert values(table.read(), "id") == [0]

@@ -7,7 +7,13 @@ from decimal import Decimal
 
 import pytest
 
-from spokehouse.models.registry import RELATION_KINDS, DataFolder, with_downstream, with_upstream
+from spokehouse.models.registry import (
+    MART_MODELS,
+    RELATION_KINDS,
+    DataFolder,
+    with_downstream,
+    with_upstream,
+)
 from spokehouse.operators.incremental import rows_above_mark
 from spokehouse.plans.build import build, check_results
 from spokehouse.plans.keyed import merge_rides
@@ -27,6 +33,10 @@ def deliver(warehouse, **tables):
         warehouse.append(name, raw(warehouse.spark, name, *rows))
 
 
+def deliver_paid_ride(warehouse, ride_id, day):
+    deliver(warehouse, raw_rides=[ride(ride_id, day)], raw_payments=[payment(ride_id, day)])
+
+
 def load(warehouse, *rides, **options):
     deliver(warehouse, raw_rides=rides)
     run_models(warehouse, with_upstream("fct_rides"), **options)
@@ -42,10 +52,10 @@ def reopened(warehouse):
 def test_rides_beyond_the_calendar_load_with_a_warning(warehouse):
     deliver(warehouse, **clean_tables())
     first = build(warehouse, FIRST_RUN)
-    assert first.gates == {"bronze": Gate(96, 0, 0), "silver": Gate(107, 0, 0), "gold": Gate(81, 0, 0)}
+    assert list(first.gates.values()) == [Gate(96, 0, 0), Gate(107, 0, 0), Gate(81, 0, 0)]
     history, files = values(warehouse.read("dim_user")), warehouse.read("fct_rides").inputFiles()
 
-    deliver(warehouse, raw_rides=[ride("r2", "2023-01-02")], raw_payments=[payment("r2", "2023-01-02")])
+    deliver_paid_ride(warehouse, "r2", "2023-01-02")
     assert build(warehouse, SECOND_RUN).succeeded
     failed = check_results(warehouse).where("failures > 0")
     assert values(failed, "run_at", "table_name", "column_name", "status") == [
@@ -91,7 +101,7 @@ def test_each_layer_can_run_without_touching_the_other(warehouse):
     run_marts(reopened(warehouse))
     changed = {name for name, count in commits().items() if count > after_silver[name]}
     assert all(name.startswith("stg_") for name, count in after_silver.items() if count)
-    assert changed == {name for name in RELATION_KINDS if not name.startswith("stg_")} - {"dim_user"}
+    assert changed == set(MART_MODELS)
 
 
 def test_late_tied_and_untimed_rides_wait_for_a_full_refresh(warehouse):
@@ -112,7 +122,7 @@ def test_an_empty_table_takes_all_and_one_without_times_takes_the_timed(warehous
 
 
 def test_recovery_fills_its_window_once_and_does_not_lower_the_mark(warehouse):
-    deliver(warehouse, raw_rides=[ride("a", "2022-06-10")], raw_payments=[payment("a", "2022-06-10")])
+    deliver_paid_ride(warehouse, "a", "2022-06-10")
     run_models(warehouse, EVENTS)
     deliver(
         warehouse,
@@ -134,7 +144,8 @@ def test_the_mark_is_pushed_into_the_bronze_scan(spark, tmp_path):
         ("stg_rides", "started_at", "started_at"),
         ("stg_payments", "payment_date", "fecha_pago"),
     ]:
-        pending = rows_above_mark(DataFolder(spark, folder).read(name), warehouse.table(name), cursor)
+        offered = DataFolder(spark, folder).read(name)
+        pending = rows_above_mark(offered, warehouse.table(name), cursor)
         assert f"GreaterThan({raw_cursor},2022-06-01" in plan_of(pending)
 
 
@@ -142,7 +153,7 @@ def test_the_mark_is_pushed_into_the_bronze_scan(spark, tmp_path):
 def test_a_stopped_build_is_simply_run_again(warehouse, monkeypatch, stopped_at):
     deliver(warehouse, **clean_tables())
     run_models(warehouse, EVENTS)
-    deliver(warehouse, raw_rides=[ride("r2", "2022-06-02")], raw_payments=[payment("r2", "2022-06-02")])
+    deliver_paid_ride(warehouse, "r2", "2022-06-02")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(warehouse.table(stopped_at), "commit", lambda batch: 1 / 0)
         build(warehouse, FIRST_RUN)
@@ -156,7 +167,8 @@ def test_a_stopped_build_is_simply_run_again(warehouse, monkeypatch, stopped_at)
 
 
 def test_environments_share_nothing(spark, tmp_path):
-    dev, pro = (Warehouse(spark, name, str(tmp_path), catalog_prefix="twin_") for name in (" dev", "Pro"))
+    dev = Warehouse(spark, " dev", str(tmp_path), catalog_prefix="twin_")
+    pro = Warehouse(spark, "Pro", str(tmp_path), catalog_prefix="twin_")
     assert load(dev, ride("a")) == ["A"]
     assert load(pro, ride("b")) == ["B"]
     assert values(spark.table("twin_dev_gold_db__marts.fct_rides"), "ride_id") == ["A"]
@@ -185,7 +197,11 @@ def test_amounts_keep_cents_unless_whole_units_are_asked_for(spark, whole_units,
     warehouse = Warehouse.scratch(spark, whole_units=whole_units)
     deliver(warehouse, **clean_tables())
     run_silver(warehouse)
-    amounts = {"stg_payments": "net_price_usd", "stg_rides": "distance_km", "stg_bikes": "price_per_min_usd"}
+    amounts = {
+        "stg_payments": "net_price_usd",
+        "stg_rides": "distance_km",
+        "stg_bikes": "price_per_min_usd",
+    }
     found = [warehouse.read(name).first()[column] for name, column in amounts.items()]
     assert found == list(map(Decimal, expected))
 
