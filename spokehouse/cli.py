@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from spokehouse.jobs import folder_jobs
+from spokehouse.jobs import folder_jobs, job_options, parse_options
 from spokehouse.models import registry
 from spokehouse.plans import bronze, layers
 from spokehouse.plans.build import BuildResult, build, run_checks
@@ -160,8 +160,10 @@ def _stream_job(name: str, warehouse: Warehouse, folder: str) -> StreamJob:
 
 def _query(args: Namespace) -> None:
     """Run a report, audit or other job over a folder of raw tables."""
+    job = folder_jobs()[args.job]
+    options = parse_options(job, args.set)
     spark = build_session()
-    result = folder_jobs()[args.job](spark, args.folder)
+    result = job(spark, args.folder, **options)
     if args.output:
         table = ParquetTable(spark, args.output)
         print(table.location(table.replace(result)))
@@ -171,7 +173,11 @@ def _query(args: Namespace) -> None:
 
 def _jobs(_args: Namespace) -> None:
     """List the jobs that `query` can run."""
-    print("\n".join(f"{name:<29}{job.__doc__}" for name, job in folder_jobs().items()))
+    lines = []
+    for name, job in folder_jobs().items():
+        options = f" Options: {', '.join(job_options(job))}." if job_options(job) else ""
+        lines.append(f"{name:<29}{job.__doc__}{options}")
+    print("\n".join(lines))
 
 
 def _parser() -> ArgumentParser:
@@ -232,5 +238,8 @@ def _parser() -> ArgumentParser:
     sub.add_argument("job", choices=folder_jobs(), metavar="job", help="see the jobs command")
     sub.add_argument("folder", help="holds <table>.parquet for each raw table the job reads")
     sub.add_argument("--output", help="store the result here instead of showing its first rows")
+    sub.add_argument(
+        "--set", action="append", default=[], metavar="OPTION=VALUE", help="may be repeated"
+    )
     add(_jobs)
     return parser

@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import join_dimension
+from spokehouse.operators.joins import Lookup, join_dimension, join_dimensions
 from spokehouse.sources.scratch import materialize
 
 MOVING_SHARE = 0.7
@@ -130,8 +130,11 @@ class Network:
         return division
 
     def _links_between_communities(self, division: Division) -> DataFrame:
-        links = once = self._edges.where(F.col("node") < F.col("neighbour"))
-        for node, end in (("node", "source"), ("neighbour", "target")):
-            labels = division.nodes.select("node", "community").toDF(node, end)
-            links = join_dimension(links, labels, node, key_source=once)
-        return links
+        labels = division.nodes.select("node", "community")
+        return join_dimensions(
+            self._edges.where(F.col("node") < F.col("neighbour")),
+            [
+                Lookup(labels.toDF("node", "source"), "node"),
+                Lookup(labels.toDF("neighbour", "target"), "neighbour"),
+            ],
+        )

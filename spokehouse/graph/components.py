@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import join_dimension
+from spokehouse.operators.joins import Lookup, join_dimensions
 from spokehouse.sources.scratch import materialize
 
 
@@ -25,11 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(levels)))
         levels.append(leaders)
-        edges = _undirected(_follow(_follow(edges, "source", leaders), "target", leaders, edges))
+        edges = _undirected(_follow(edges, leaders, "source", "target"))
     # Joining from the smallest level outwards touches each level once.
     labels = levels.pop() if levels else edges
     for leaders in reversed(levels):
-        labels = materialize(_follow(leaders, "leader", labels))
+        labels = materialize(_follow(leaders, labels, "leader"))
     return labels.toDF("node", "component")
 
 
@@ -48,9 +48,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy(F.col("source").alias("node")).agg(first["node"].alias("leader"))
 
 
-def _follow(
-    df: DataFrame, column: str, leaders: DataFrame, key_source: DataFrame | None = None
-) -> DataFrame:
-    """Replace each node in `column` with its leader, if it has one."""
-    joined = join_dimension(df, leaders.toDF(column, "_leader"), column, key_source=key_source)
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _follow(df: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace each node in `columns` with its leader, if it has one."""
+    joined = join_dimensions(df, [Lookup(leaders.toDF(name, f"_{name}"), name) for name in columns])
+    replaced = joined.withColumns({name: F.coalesce(f"_{name}", name) for name in columns})
+    return replaced.select(df.columns)

@@ -35,7 +35,7 @@ def all_shortest_paths(links: DataFrame) -> DataFrame:
         onward = best.where(hops == 1).toDF("via", "target", "step")
         # The join multiplies rows, so its input is spread over more tasks than its size suggests.
         spread = frontier.repartition(tasks, "source")
-        extended = join_dimension(spread, onward, "via", "inner", key_source=frontier).selectExpr(
+        extended = join_dimension(spread, onward, "via", "inner").selectExpr(
             "source", "target", "cost + step AS cost"
         )
         candidates = best.unionByName(extended.where(F.col("source") != F.col("target")))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,38 @@ def folder_jobs() -> dict[str, Job]:
     }
 
 
+def job_options(job: Job) -> dict[str, object]:
+    """A job's further parameters, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if p.default is not p.empty}
+
+
+def parse_options(job: Job, assignments: Iterable[str]) -> dict[str, object]:
+    """Read `name=value` texts as a job's options.
+
+    Times are in ISO format, spans are in days, and lists are separated by commas.
+    """
+    defaults, options = job_options(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no option {name!r}, only {list(defaults)}")
+        options[name] = _parse_like(defaults[name], text)
+    return options
+
+
+def _parse_like(default: object, text: str) -> object:
+    match default:
+        case tuple():
+            return tuple(_parse_like(default[0], item) for item in text.split(","))
+        case date():
+            return default.fromisoformat(text)
+        case timedelta():
+            return timedelta(days=float(text))
+        case _:
+            return type(default)(text)
+
+
 def _is_job(function: object) -> bool:
     if not inspect.isfunction(function):
         return False

@@ -13,7 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import flag_matches, join_dimension
+from spokehouse.operators.joins import Lookup, flag_matches, join_dimensions
 from spokehouse.reports.demand import with_straight_km
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import publish
@@ -69,10 +69,10 @@ def score_rides(
         )
         .where(F.isnotnull("route") & (F.col("route_rides") >= 3))
     )
-    scored = readings
-    for key, norms in (("peer", peer_norms), ("route", route_norms)):
-        stored = publish(norms, f"{output_dir}/{key}_norms")
-        scored = join_dimension(scored, stored, key, key_source=readings)
+    norms = {"peer": peer_norms, "route": route_norms}
+    scored = join_dimensions(
+        readings, [Lookup(publish(norms[key], f"{output_dir}/{key}_norms"), key) for key in norms]
+    )
 
     deviations = {signal: F.col(f"{signal}_deviation") for signal in SIGNALS}
     score = F.greatest(*map(F.abs, deviations.values()), F.lit(0.0))

@@ -16,12 +16,20 @@ VIEW, TABLE, INCREMENTAL, SNAPSHOT = "view", "table", "incremental", "snapshot"
 
 @dataclass(frozen=True)
 class Model:
-    """`define` maps input DataFrames to a DataFrame or, for a view, input names to SQL."""
+    """How a relation is made.
+
+    Attributes:
+        define: Maps input DataFrames to a DataFrame or, for a view, input names to SQL.
+        cursor: The column by which an incremental table tells new rows from old.
+        feed_cursor: Its name in the first input, if the model joins that input to others.
+        has_amounts: Whether `define` takes the option `whole_units`.
+    """
 
     kind: str
     inputs: tuple[str, ...]
     define: Callable = gold.as_in_silver
     cursor: str | None = None
+    feed_cursor: str | None = None
     has_amounts: bool = False
 
     def definition(self, whole_units: bool = False) -> Callable:
@@ -46,6 +54,7 @@ SILVER_MODELS = {
         ("raw_payments", "raw_rides"),
         silver.stg_payments,
         cursor="payment_date",
+        feed_cursor="fecha_pago",
         has_amounts=True,
     ),
 }

@@ -207,8 +207,8 @@ def stg_payments(
 ) -> DataFrame:
     """Each payment with the user and prices of its ride; payments without a ride are dropped.
 
-    Both sides are shuffled as they are, which lets adaptive execution split a hot ride id, or
-    broadcast the payments when an incremental load has only a few.
+    Both sides are joined as they are, which lets adaptive execution split a ride id that is hot
+    on either side.
     """
     fares = clean_rides(raw_rides, whole_units).select("ride_id", "user_id", *PRICES)
     return clean_payments(raw_payments).join(fares, "ride_id").select(*PAYMENT_COLUMNS)

@@ -1,13 +1,19 @@
 """Fact-to-dimension joins that stay balanced when one key holds much of the fact.
 
 Adaptive execution splits a skewed join only if both sides are fresh shuffles, which they are not
-when the dimension has just been aggregated by the join key. So skew is handled here instead.
+when the dimension has just been aggregated by the join key. So skew is handled here instead:
+
+1. A dimension within the session's broadcast limit is broadcast.
+2. Otherwise one pass over the fact's key column looks for hot keys.
+3. The fact rows of hot keys are dealt over all shuffle partitions, and only those keys' dimension
+   rows are copied to meet them. Without hot keys the join is a plain one.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -17,49 +23,58 @@ from pyspark.sql import functions as F
 # A key is hot if it holds more than one in this many fact rows, which also bounds their number.
 MAX_HOT_KEYS = 200
 
+# Salts are hashed to partitions, so there must be several per partition for an even load.
+SALTS_PER_PARTITION = 4
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether `df`, sized from the files it reads, is within `autoBroadcastJoinThreshold`."""
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+@dataclass(frozen=True)
+class Lookup:
+    """An equi-join on the same-named columns `on`, and on `condition` if given.
+
+    `how` is inner, left, left_semi or left_anti.
+    """
+
+    dimension: DataFrame
+    on: str | Sequence[str]
+    how: str = "left"
+    condition: Column | None = None
+
+    @classmethod
+    def presence(cls, candidates: DataFrame, key: str, marker: str) -> Lookup:
+        """Adds `marker`: true if any of `candidates` has the fact's key, and otherwise null."""
+        return cls(candidates.select(key).distinct().withColumn(marker, F.lit(True)), key)
+
+
+def join_dimensions(facts: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+    """Apply `lookups`, whose keys are all columns of `facts`, one after another."""
+    joined = facts
+    for lookup in lookups:
+        dimension, keys = lookup.dimension, [lookup.on] if isinstance(lookup.on, str) else lookup.on
+        if fits_broadcast(dimension):
+            dimension = F.broadcast(dimension)
+        elif (is_hot := _hot_key_test(facts, keys)) is not None:
+            joined, dimension = _salted(joined, dimension, is_hot)
+            keys = [*keys, "_salt"]
+        twins = {key: f"_dimension_{key}" for key in keys}
+        terms = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+        if lookup.condition is not None:
+            terms.append(lookup.condition)
+        joined = joined.join(dimension.withColumnsRenamed(twins), reduce(and_, terms), lookup.how)
+        joined = joined.drop("_salt", *twins.values())
+    return joined.drop("_origin")
 
 
 def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    condition: Column | None = None,
-    key_source: DataFrame | None = None,
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Equi-join on the same-named columns `on`, and on `condition` if given.
+    """`join_dimensions` with a single lookup."""
+    return join_dimensions(facts, [Lookup(dimension, on, how)])
 
-    `how` is inner, left, left_semi or left_anti. A dimension within the session's limit is
-    broadcast. Otherwise the fact rows of hot keys are dealt over all shuffle partitions, and only
-    those keys' dimension rows are copied to meet them. Finding the hot keys takes a pass over
-    `facts`, or over `key_source` if that has the same keys and is cheaper to compute.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
-        dimension = F.broadcast(dimension)
-    elif (is_hot := _hot_key_test(key_source or facts, keys)) is not None:
-        facts, dimension = _salted(facts, dimension, is_hot)
-        keys.append("_salt")
-    twins = {key: f"_dimension_{key}" for key in keys}
-    terms = [F.col(key) == F.col(twin) for key, twin in twins.items()]
-    if condition is not None:
-        terms.append(condition)
-    joined = facts.join(dimension.withColumnsRenamed(twins), reduce(and_, terms), how)
-    return joined.drop("_salt", *twins.values())
-
-
-def flag_matches(
-    facts: DataFrame, candidates: DataFrame, on: str | Sequence[str], flag: str
-) -> DataFrame:
+
+def flag_matches(facts: DataFrame, candidates: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether any row of `candidates` has the fact's key."""
-    keys = [on] if isinstance(on, str) else list(on)
-    known = candidates.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return join_dimension(facts, known, keys).withColumn(flag, F.isnotnull(flag))
+    marked = join_dimensions(facts, [Lookup.presence(candidates, key, flag)])
+    return marked.withColumn(flag, F.isnotnull(flag))
 
 
 def valid_at(time: Column) -> Column:
@@ -69,7 +84,13 @@ def valid_at(time: Column) -> Column:
 
 def join_as_of(facts: DataFrame, history: DataFrame, key: str, time: Column) -> DataFrame:
     """Add to each fact the version of its key that is valid at `time`, or nulls."""
-    return join_dimension(facts, history, key, "left", valid_at(time))
+    return join_dimensions(facts, [Lookup(history, key, "left", valid_at(time))])
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether `df`, sized from the files it reads, is within `autoBroadcastJoinThreshold`."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -93,9 +114,11 @@ def _hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The salt is the map task's number rather than a random draw: a task that is run again must
-    # send its rows to the same reducers, and identical rows must be spread too.
-    salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
+    # The salt comes from the number of the task that a row started in, not from a random draw: a
+    # task that is run again must send its rows the same way, and identical rows must be spread too.
+    if "_origin" not in facts.columns:
+        facts = facts.withColumn("_origin", F.spark_partition_id())
+    ways = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.when(is_hot, F.col("_origin") % ways).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     return facts.withColumn("_salt", salt), dimension.withColumn("_salt", F.explode(salts))

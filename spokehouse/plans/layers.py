@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import day_of, time_literal
 from spokehouse.models.registry import INCREMENTAL, MART_MODELS, MODELS, SILVER_MODELS, VIEW
-from spokehouse.operators.incremental import RECOVERY, rows_above_mark, rows_skipped
+from spokehouse.operators.incremental import RECOVERY, high_water_mark, rows_skipped
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import concurrently
+from spokehouse.sources.scratch import materialize
 
 
 def delivered(
@@ -45,12 +46,11 @@ def run_models(
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
 
     def store(name: str) -> None:
-        model, rows = MODELS[name], _offered_rows(warehouse, name, loaded_before)
-        if model.kind == INCREMENTAL and not full_refresh:
-            new_rows = rows_above_mark(rows, warehouse.table(name), model.cursor)
-            warehouse.append(name, _laid_out(name, new_rows))
+        inputs = _inputs(warehouse, name, loaded_before)
+        if MODELS[name].kind == INCREMENTAL and not full_refresh:
+            warehouse.append(name, _laid_out(name, _new_rows(warehouse, name, inputs)))
         else:
-            warehouse.replace(name, _laid_out(name, rows))
+            warehouse.replace(name, _laid_out(name, _compute(warehouse, name, inputs)))
 
     for layer in (SILVER_MODELS, MART_MODELS):
         selected = [name for name in layer if name in names]
@@ -78,24 +78,35 @@ def recover_late_events(warehouse: Warehouse, look_back: timedelta) -> None:
     """
 
     def recover(name: str) -> None:
-        offered, cursor = _offered_rows(warehouse, name), MODELS[name].cursor
-        skipped = rows_skipped(offered, warehouse.table(name), cursor, look_back)
+        offered = _compute(warehouse, name, _inputs(warehouse, name))
+        skipped = rows_skipped(offered, warehouse.table(name), MODELS[name].cursor, look_back)
         warehouse.append(name, _laid_out(name, skipped), RECOVERY)
 
     for layer in (SILVER_MODELS, MART_MODELS):
         concurrently(warehouse.spark, recover, [n for n in layer if layer[n].kind == INCREMENTAL])
 
 
-def _offered_rows(
+def _inputs(
     warehouse: Warehouse, name: str, loaded_before: datetime | None = None
-) -> DataFrame:
-    """A stored model computed from its inputs as they stand."""
-    model = MODELS[name]
-    inputs = [
+) -> list[DataFrame]:
+    return [
         delivered(df, before=loaded_before) if "loaded_at" in df.columns else df
-        for df in map(warehouse.read, model.inputs)
+        for df in map(warehouse.read, MODELS[name].inputs)
     ]
-    return model.definition(warehouse.whole_units)(*inputs)
+
+
+def _compute(warehouse: Warehouse, name: str, inputs: Sequence[DataFrame]) -> DataFrame:
+    return MODELS[name].definition(warehouse.whole_units)(*inputs)
+
+
+def _new_rows(warehouse: Warehouse, name: str, inputs: Sequence[DataFrame]) -> DataFrame:
+    model, (feed, *others) = MODELS[name], inputs
+    mark = high_water_mark(warehouse.table(name), model.cursor)
+    if model.feed_cursor and not mark.is_empty:
+        # Spark sizes a filtered scan as the whole table. Once the new rows are stored it can tell
+        # whether they are few enough to broadcast, which spares shuffling all of the other side.
+        feed = materialize(feed.where(mark.admits(model.feed_cursor)))
+    return _compute(warehouse, name, [feed, *others]).where(mark.admits(model.cursor))
 
 
 def _laid_out(name: str, rows: DataFrame) -> DataFrame:

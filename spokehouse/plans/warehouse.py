@@ -9,12 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.functions.cleaning import text_literal
 from spokehouse.models.registry import MODELS, RELATION_KINDS, VIEW
-from spokehouse.sources import files
+from spokehouse.sources import catalog, files
 from spokehouse.sources.schemas import BRONZE_SCHEMAS, SCHEMAS, read_source, source_path
 from spokehouse.sources.scratch import scratch_dir
-from spokehouse.sources.tables import APPEND, REPLACE, ParquetTable
+from spokehouse.sources.tables import PATCH, REPLACE, ParquetTable
 
 # A relation's name says which layer it belongs to, and each layer has one schema.
 LAYER_BY_PREFIX = {"raw": "bronze", "stg": "silver", "dim": "gold", "fct": "gold"}
@@ -127,7 +126,7 @@ class Warehouse:
             for source in filter(self._is_external, model.inputs):
                 self._register(source)
             query = model.definition(self.whole_units)(*map(self.sql_name, model.inputs))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database_clause(name)}")
+            self._create_database(name)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
 
     def replace(self, name: str, rows: DataFrame, label: str = "") -> None:
@@ -145,38 +144,35 @@ class Warehouse:
         place = self.destination(name)
         return f"{self.catalog_prefix}{place.database}__{place.schema}".lower()
 
-    def _database_clause(self, name: str) -> str:
+    def _create_database(self, name: str) -> None:
         # No data lies under a database's own location, so dropping the database loses none.
-        location = f"{self.root}/_catalog/{self._database(name)}"
-        return f"`{self._database(name)}` LOCATION {text_literal(location)}"
+        database = self._database(name)
+        catalog.create_database(self.spark, f"`{database}`", f"{self.root}/_catalog/{database}")
 
     def _qualified(self, name: str) -> str:
         return f"`{self._database(name)}`.`{name}`"
 
     def _register(self, name: str) -> None:
-        """Point an external catalog table at the committed files.
+        """Bring a table's catalog entry in line with its committed files.
 
         A table that is written piece by piece shows its folders as a partition column `part`.
         """
-        columns = ", ".join(f"`{column}` {kind}" for column, kind in self.read(name).dtypes)
-        if self._is_external(name):
-            modes, parts = [], {"": source_path(self.bronze_dir, name)}
-        else:
-            modes, parts = [b.mode for b in self.table(name).history()], self.table(name).parts()
-        target = self._qualified(name)
-        create = f"CREATE TABLE IF NOT EXISTS {target} ({columns}) USING parquet"
-        statements = [f"CREATE DATABASE IF NOT EXISTS {self._database_clause(name)}"]
-        if modes[-2:] != [APPEND, APPEND]:
-            statements.append(f"DROP TABLE IF EXISTS {target}")
-        locations = {part: f"LOCATION {text_literal(folder)}" for part, folder in parts.items()}
-        if set(modes) <= {REPLACE}:
-            statements += [f"{create} {location}" for location in locations.values()]
-        else:
-            root = text_literal(self.table(name).path)
-            statements.append(f"{create} PARTITIONED BY (part STRING) LOCATION {root}")
-            partitions = [f"PARTITION (part = '{part}') {at}" for part, at in locations.items()]
-            if partitions:
-                statements.append(f"ALTER TABLE {target} ADD IF NOT EXISTS {' '.join(partitions)}")
+        spark, target, schema = self.spark, self._qualified(name), self.read(name).schema
         with self._catalog_lock:
-            for statement in statements:
-                self.spark.sql(statement)
+            self._create_database(name)
+            if self._is_external(name):
+                catalog.define_table(spark, target, schema, source_path(self.bronze_dir, name))
+                return
+            table = self.table(name)
+            history = table.history()
+            modes = [batch.mode for batch in history]
+            if set(modes) == {REPLACE}:
+                catalog.define_table(spark, target, schema, table.location(history[-1]))
+                return
+            starts_over = len(modes) == 1 or REPLACE in modes[-2:]
+            if starts_over or not spark.catalog.tableExists(target):
+                catalog.define_table(spark, target, schema, table.path, in_parts=True)
+            # The write before the last is included, in case its job stopped before getting here.
+            parts, recent = table.parts(), tuple(map(table.location, history[-2:]))
+            moved = [part for part in parts if PATCH in modes and parts[part].startswith(recent)]
+            catalog.update_parts(spark, target, parts, moved)

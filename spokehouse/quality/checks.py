@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.cleaning import text_literal
@@ -80,6 +80,11 @@ class Gate:
         return ERROR if self.errored else WARN if self.warned else PASS
 
 
+def outcome(errors: Column, warnings: Column) -> Column:
+    """`Gate.outcome` for counts that are columns."""
+    return F.when(errors > 0, ERROR).when(warnings > 0, WARN).otherwise(PASS)
+
+
 def with_severities(checks: Sequence[Check], overrides: Mapping[str, str]) -> list[Check]:
     """Regrade checks by patterns over `table.column.kind`, such as `{"raw_*": "warn"}`.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import flag_matches
+from spokehouse.operators.joins import Lookup, join_dimensions
 from spokehouse.quality.checks import UNIQUE, Check, Reader
 from spokehouse.session import concurrently
 from spokehouse.sources.scratch import materialize
@@ -16,28 +16,29 @@ from spokehouse.sources.tables import publish
 
 def label_failures(read: Reader, table: str, checks: Sequence[Check]) -> DataFrame:
     """Every row of `table` with `failed_checks`, such as `ride_id:unique`, and `failure_count`."""
-    rows = read(table)
-    columns = rows.columns
+    rows, lookups = read(table), []
     labels: dict[str, Column] = {}
     for number, check in enumerate(checks):
-        flag = f"_matched_{number}"
+        marker = f"_matched_{number}"
         if check.row_failure:
             fails = F.expr(check.row_failure)
         elif check.kind == UNIQUE:
             # Repeats are usually few. Stored, they can be seen to be, and are then broadcast.
-            repeated = read(table).groupBy(check.column).count().where(F.col("count") > 1)
-            rows = flag_matches(rows, materialize(repeated), check.column, flag)
-            fails = F.col(flag)
+            repeated = rows.groupBy(check.column).count().where(F.col("count") > 1)
+            lookups.append(Lookup.presence(materialize(repeated), check.column, marker))
+            fails = F.isnotnull(marker)
         else:
             parent, key = check.parent
             keys = read(parent).select(F.col(key).alias(check.column))
-            rows = flag_matches(rows, keys, check.column, flag)
-            fails = F.isnotnull(check.column) & ~F.col(flag)
+            lookups.append(Lookup.presence(keys, check.column, marker))
+            fails = F.isnotnull(check.column) & F.isnull(marker)
         labels[f"{check.column}:{check.kind}"] = fails
     failed = F.concat_ws(",", *[F.when(labels[label], label) for label in sorted(labels)])
-    labelled = rows.select(*columns, failed.alias("failed_checks"))
-    count = F.size(F.split("failed_checks", ":")) - 1
-    return labelled.withColumn("failure_count", count.cast("long"))
+    return (
+        join_dimensions(rows, lookups)
+        .select(*rows.columns, failed.alias("failed_checks"))
+        .withColumn("failure_count", F.regexp_count("failed_checks", F.lit(":")).cast("long"))
+    )
 
 
 def quarantine(

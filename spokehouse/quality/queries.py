@@ -48,15 +48,10 @@ def quality_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     every_check = [check for suite in SUITES.values() for check in suite]
     report = checks.quality_report(DataFolder(spark, data_dir).read, every_check)
     tallies = {"passed": checks.PASS, "warned": checks.WARN, "errored": checks.ERROR}
-    outcome = (
-        F.when(F.col("errored") > 0, checks.ERROR)
-        .when(F.col("warned") > 0, checks.WARN)
-        .otherwise(checks.PASS)
-    )
     return (
         report.groupBy("table_name")
         .agg(*[F.count_if(F.col("status") == value).alias(name) for name, value in tallies.items()])
-        .withColumn("outcome", outcome)
+        .withColumn("outcome", checks.outcome(F.col("errored"), F.col("warned")))
     )
 
 

@@ -9,7 +9,7 @@ from spokehouse.functions.clock import day_of, weekday_of
 from spokehouse.functions.measures import great_circle_km
 from spokehouse.functions.ordering import smallest
 from spokehouse.operators import quantiles
-from spokehouse.operators.joins import join_dimension
+from spokehouse.operators.joins import Lookup, join_dimension, join_dimensions
 
 
 def by_hour(rides: DataFrame, users: DataFrame) -> DataFrame:
@@ -59,10 +59,8 @@ def with_straight_km(routes: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("station_id")
         .agg(F.min(F.struct("latitude", "longitude")))
     )
-    located = routes
-    for end in ("start", "end"):
-        key = f"{end}_station_id"
-        located = join_dimension(located, positions.toDF(key, f"_{end}"), key, key_source=routes)
+    ends = {"start_station_id": "_start", "end_station_id": "_end"}
+    located = join_dimensions(routes, [Lookup(positions.toDF(key, ends[key]), key) for key in ends])
     distance = great_circle_km(F.col("_start"), F.col("_end"))
     return located.select(*routes.columns, distance.alias("straight_km"))
 

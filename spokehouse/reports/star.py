@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.measures import total
 from spokehouse.functions.ordering import smallest
 from spokehouse.models.silver import COMPLETED
-from spokehouse.operators.joins import join_dimension
+from spokehouse.operators.joins import Lookup, join_dimension, join_dimensions
 from spokehouse.reports.billing import completed
 
 
@@ -87,9 +87,7 @@ def wide_extract(
             F.bool_or(F.col("payment_status") == COMPLETED).alias("is_paid"),
         ),
     }
-    extract = rides.select(*lookups, "started_at", "net_price_usd")
-    for key, lookup in lookups.items():
-        extract = join_dimension(extract, lookup, key, key_source=rides)
+    extract = join_dimensions(rides, [Lookup(table, key) for key, table in lookups.items()])
     return extract.select(
         "ride_id",
         "started_at",

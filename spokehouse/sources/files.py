@@ -5,11 +5,17 @@ There is deliberately no way to delete or rename here.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,12 +25,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; empty if there is no such folder."""
-    file_system, location = _open(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted paths under `folder` that match a glob, relative to it."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, glob = _open(spark, f"{literal}/{pattern}")
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(glob))
+    # Fetched as one text, "{path,path}", since fetching thousands one by one takes seconds.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    found = re.split(r",(?=[\w+.-]+:/)", listing) if listing else []
+    depth = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

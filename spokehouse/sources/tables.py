@@ -82,7 +82,7 @@ class ParquetTable:
 
     def history(self) -> list[Batch]:
         """Every committed write, oldest first."""
-        markers = files.list_names(self.spark, f"{self.path}/_commits")
+        markers = files.find(self.spark, f"{self.path}/_commits")
         return [Batch.from_marker(marker) for marker in markers]
 
     def batches(self) -> list[Batch]:
@@ -105,17 +105,22 @@ class ParquetTable:
 
         Each is named by its batch number or, in a partitioned table, by its partition value.
         """
-        parts = {}
-        for batch in self.batches():
-            whole = {str(batch.number): self.location(batch)}
-            parts |= self._partitions(batch) if batch.mode == PATCH else whole
-        return parts
+        batches = self.batches()
+        if all(batch.mode != PATCH for batch in batches):
+            return {str(batch.number): self.location(batch) for batch in batches}
+        committed = {batch.folder for batch in batches}
+        # The paths come in batch order, so the newest version of each partition is kept.
+        return {
+            path.partition("/part=")[2]: f"{self.path}/{path}"
+            for path in files.find(self.spark, self.path, f"*.{PATCH}.*/part=*")
+            if self._batch_of(path) in committed
+        }
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which a retention policy may remove between runs."""
         live = set(map(self._batch_of, self._folders()))
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name[0].isdigit() and name not in live]
+        written = files.find(self.spark, self.path, "[0-9]*.{append,replace,patch}.*")
+        return [f"{self.path}/{name}" for name in written if name not in live]
 
     def read(self) -> DataFrame:
         return self._read(self._folders())
@@ -143,7 +148,7 @@ class ParquetTable:
         """
         batch = self._next_batch(rows, PATCH, label)
         rows.withColumn("part", F.col(by)).write.parquet(self.location(batch), partitionBy="part")
-        if not self._partitions(batch):
+        if not files.find(self.spark, self.location(batch), "part=*"):
             # Without any partition Spark writes no file, which would leave the schema unknown.
             rows.where(F.lit(False)).write.parquet(self.location(batch), mode="append")
         return self.commit(batch)
@@ -170,13 +175,6 @@ class ParquetTable:
         self._written_schemas[batch.folder] = rows.schema
         return batch
 
-    def _partitions(self, batch: Batch) -> dict[str, str]:
-        return {
-            name.removeprefix("part="): f"{self.location(batch)}/{name}"
-            for name in files.list_names(self.spark, self.location(batch))
-            if name.startswith("part=")
-        }
-
     def _folders(self) -> list[str]:
         return list(self.parts().values()) or [self.location(b) for b in self.history()[-1:]]
 

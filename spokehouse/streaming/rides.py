@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.clock import hour_of, later_by, month_of
 from spokehouse.functions.ordering import first_row
 from spokehouse.models.silver import clean_rides, stg_rides
-from spokehouse.operators.joins import flag_matches
+from spokehouse.operators.joins import Lookup, join_dimensions
 from spokehouse.operators.upsert import upsert
 from spokehouse.quality import checks
 from spokehouse.quality.suites import BRONZE_CHECKS, select
@@ -75,11 +75,7 @@ def quality_monitor(raw_rides: DataFrame, read: checks.Reader, table: ParquetTab
     """
     errors = ["null_rows", "unlisted_rows", "unknown_user_rows"]
     counts = ["row_count", *errors, "off_calendar_rows"]
-    status = (
-        F.when(sum(map(F.sum, errors)) > 0, checks.ERROR)
-        .when(F.sum("off_calendar_rows") > 0, checks.WARN)
-        .otherwise(checks.PASS)
-    )
+    status = checks.outcome(sum(map(F.sum, errors)), warnings=F.sum("off_calendar_rows"))
     combine = [*[F.sum(name).alias(name) for name in counts], status.alias("status")]
 
     def fails_any(kind: str) -> Column:
@@ -87,15 +83,19 @@ def quality_monitor(raw_rides: DataFrame, read: checks.Reader, table: ParquetTab
 
     def grade(batch: DataFrame, label: str) -> None:
         calendar = read("raw_dates").select(F.substring("fecha", 1, 10).alias("day"))
-        rides = batch.withColumn("day", F.substring("fecha_inicio", 1, 10))
-        rides = flag_matches(rides, calendar, "day", "in_calendar")
-        rides = flag_matches(rides, read("raw_users"), "user_id", "is_user")
+        rides = join_dimensions(
+            batch.withColumn("day", F.substring("fecha_inicio", 1, 10)),
+            [
+                Lookup.presence(calendar, "day", "known_day"),
+                Lookup.presence(read("raw_users"), "user_id", "known_user"),
+            ],
+        )
         tallies = rides.groupBy("loaded_at", month_of("loaded_at").alias("month")).agg(
             F.count("*").alias("row_count"),
             F.count_if(fails_any(checks.NOT_NULL)).alias("null_rows"),
             F.count_if(fails_any(checks.ACCEPTED_VALUES)).alias("unlisted_rows"),
-            F.count_if(F.isnotnull("user_id") & ~F.col("is_user")).alias("unknown_user_rows"),
-            F.count_if(F.isnotnull("day") & ~F.col("in_calendar")).alias("off_calendar_rows"),
+            F.count_if(F.isnotnull("user_id") & F.isnull("known_user")).alias("unknown_user_rows"),
+            F.count_if(F.isnotnull("day") & F.isnull("known_day")).alias("off_calendar_rows"),
         )
         upsert(table, tallies, ["loaded_at"], combine, "month", label)
 

@@ -34,8 +34,6 @@ def start_spark(folder: Path) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Tests are many short jobs, for which the optimizing JIT costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from spokehouse.cli import STREAMS, main
-from spokehouse.jobs import folder_jobs
+from spokehouse.jobs import folder_jobs, parse_options
 from spokehouse.plans.build import check_results
 from spokehouse.plans.warehouse import Warehouse
 from tests.samples import clean_tables, csv_line, membership, ride, user
@@ -69,3 +70,13 @@ def test_query_stores_its_result_as_plain_parquet(spark, tmp_path, capsys):
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(folder_jobs())
+
+
+def test_job_options_are_read_as_their_types():
+    job = folder_jobs()["late_event_recovery"]
+    assert parse_options(job, ["cutoffs=2024-01-01,2024-02-01T06:00", "look_back=7"]) == {
+        "cutoffs": (datetime(2024, 1, 1), datetime(2024, 2, 1, 6)),
+        "look_back": timedelta(days=7),
+    }
+    with pytest.raises(ValueError, match="no option 'days'"):
+        parse_options(job, ["days=7"])

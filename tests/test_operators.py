@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import statistics
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.operators import quantiles
-from spokehouse.operators.joins import join_dimension
+from spokehouse.operators.joins import Lookup, join_dimension, join_dimensions
 from spokehouse.operators.sweeps import aggregate_earlier, count_overlaps, merge_intervals
 from spokehouse.sources.scratch import literal_table
 from tests.support import plan_of, setting, values
@@ -46,12 +47,14 @@ def test_salted_join_equals_a_plain_join(spark, skewed, without_broadcast, how):
     assert values(joined) == values(skewed.join(dimension, "key", how).select(joined.columns))
 
 
-def test_hot_keys_are_spread_over_the_tasks(spark, skewed, without_broadcast):
-    dimension = spark.range(3000).groupBy(F.col("id").alias("key")).count()
+@pytest.mark.parametrize("joins", [1, 5])
+def test_hot_keys_stay_spread_over_the_tasks(spark, skewed, without_broadcast, joins):
+    markers = [f"found_{number}" for number in range(joins)]
+    lookups = [Lookup.presence(spark.range(3000).toDF("key"), "key", name) for name in markers]
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        tasks = join_dimension(skewed, dimension, "key").groupBy(F.spark_partition_id())
-        sizes = values(tasks.agg(F.count("*").alias("rows"), F.sum("count")))
-    assert max(rows for _, rows, _ in sizes) < 0.3 * 3000
+        rows = join_dimensions(skewed, lookups).withColumn("task", F.spark_partition_id()).collect()
+    assert list(rows[0].asDict()) == ["id", "key", *markers, "task"]
+    assert max(Counter(row.task for row in rows).values()) < 0.3 * 3000
 
 
 def test_only_a_small_dimension_is_broadcast(spark, skewed):

@@ -16,7 +16,7 @@ JANUARY, FEBRUARY, MARCH = (date(2022, month, 1) for month in (1, 2, 3))
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return ParquetTable(spark, str(tmp_path / "a table"))
+    return ParquetTable(spark, str(tmp_path / "a table, really"))
 
 
 def test_missing_table_cannot_be_read(table):
