@@ -17,6 +17,7 @@ from spokehouse.plans.warehouse import Warehouse
 from spokehouse.quality.checks import WARN, quality_gate
 from spokehouse.quality.freshness import EVENT_CLOCKS, grade_freshness
 from spokehouse.quality.suites import SUITES, graded_suites
+from spokehouse.reports.gold import GOLD_REPORTS, publish_reports
 from spokehouse.session import build_session
 from spokehouse.sources.csv_files import read_lines
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
@@ -52,7 +53,7 @@ def _warehouse(args: Namespace) -> Warehouse:
     )
 
 
-def _report(result: BuildResult) -> int:
+def _conclude(result: BuildResult) -> int:
     for layer, gate in result.gates.items():
         counts = f"{gate.passed} passed, {gate.warned} warned, {gate.errored} errored"
         print(f"{layer}: {gate.outcome} ({counts})")
@@ -80,7 +81,7 @@ def _build(args: Namespace) -> int:
         full_refresh=args.full_refresh,
         loaded_before=args.loaded_before,
     )
-    return _report(result)
+    return _conclude(result)
 
 
 def _run(args: Namespace) -> None:
@@ -113,7 +114,7 @@ def _check(args: Namespace) -> int:
     for layer, suite in graded_suites(dict.fromkeys(args.warn, WARN)).items():
         if checks := [check for check in suite if chosen & {layer, check.table}]:
             gates[layer] = run_checks(warehouse, layer, checks, args.run_at)
-    return _report(BuildResult(gates))
+    return _conclude(BuildResult(gates))
 
 
 def _freshness(args: Namespace) -> int:
@@ -121,7 +122,12 @@ def _freshness(args: Namespace) -> int:
     warehouse = _warehouse(args)
     warehouse.replace("freshness", grade_freshness(warehouse.read, EVENT_CLOCKS, args.run_at))
     warehouse.read("freshness").show(truncate=False)
-    return _report(BuildResult({"freshness": quality_gate(warehouse.read("freshness"))}))
+    return _conclude(BuildResult({"freshness": quality_gate(warehouse.read("freshness"))}))
+
+
+def _report(args: Namespace) -> None:
+    """Store reports on the built star as the Gold tables rpt_<name>."""
+    publish_reports(_warehouse(args), args.only)
 
 
 def _stream(args: Namespace) -> None:
@@ -230,6 +236,8 @@ def _parser() -> ArgumentParser:
     sub.add_argument("targets", nargs="+", choices=[*SUITES, *CHECKED_TABLES])
     sub.add_argument("--downstream", **switch, help="also check the models that read them")
     add(_freshness, place, clock)
+    sub = add(_report, place)
+    sub.add_argument("--only", nargs="+", choices=GOLD_REPORTS, default=list(GOLD_REPORTS))
     sub = add(_stream, place)
     sub.add_argument("table", choices=STREAMS)
     sub.add_argument("folder")

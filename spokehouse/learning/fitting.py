@@ -12,12 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +25,10 @@ from spokehouse.sources.tables import publish
 # Categories are hashed, so dirty or unseen values need no dictionary and cannot fail the scoring.
 CATEGORY_BUCKETS = 512
 
+# Coefficients are pulled towards zero with the force of this many examples, which keeps a rare
+# category from being fitted exactly and hardly touches a common one.
+PRIOR_EXAMPLES = 2
+
 
 @dataclass(frozen=True)
 class Features:
@@ -41,27 +43,18 @@ class Features:
 
 
 def fit_regression(examples: DataFrame, features: Features, output_dir: str) -> PipelineModel:
-    """Fit and store a ridge regression of `label`."""
-    cells = examples.groupBy(*features.columns).agg(
-        F.avg("label").alias("label"), F.count("*").alias("weight")
-    )
-    learner = LinearRegression(weightCol="weight", solver="normal", regParam=0.001)
-    return _fit(cells, features, learner, output_dir)
+    """Fit and store a linear regression of `label`."""
+    return _fit(examples, features, "gaussian", output_dir)
 
 
 def fit_classifier(examples: DataFrame, features: Features, output_dir: str) -> PipelineModel:
     """Fit and store a logistic regression of `label`, which is 0 or 1."""
-    cells = examples.groupBy(*features.columns, "label").agg(F.count("*").alias("weight"))
-    learner = LogisticRegression(weightCol="weight", regParam=0.002, tol=1e-5)
-    return _fit(cells, features, learner, output_dir)
+    return _fit(examples, features, "binomial", output_dir)
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the column `name`: the predicted value, or the probability that the label is 1."""
-    scored = model.transform(rows)
-    is_classifier = "probability" in scored.columns
-    value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-    return scored.select(*rows.columns, value.alias(name))
+    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
 
 
 def report_classifier(scored: DataFrame, outcome: str, probability: str, output_dir: str) -> None:
@@ -77,19 +70,21 @@ def report_classifier(scored: DataFrame, outcome: str, probability: str, output_
     publish(quality, f"{output_dir}/quality")
 
 
-def _fit(
-    cells: DataFrame, features: Features, learner: Estimator, output_dir: str
-) -> PipelineModel:
-    cells = materialize(cells)
-    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
+def _fit(examples: DataFrame, features: Features, family: str, output_dir: str) -> PipelineModel:
+    figures = F.avg("label").alias("label"), F.count("*").alias("weight")
+    cells = materialize(examples.groupBy(*features.columns).agg(*figures))
+    size, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if lowest == highest:
-        # With no examples, or one label only, there is nothing to learn but a constant.
+        # With no examples, or the same label everywhere, only a constant can be learnt.
         stages = [SQLTransformer(statement=f"SELECT *, {lowest or 0}D AS prediction FROM __THIS__")]
     else:
         hasher = FeatureHasher(
             inputCols=list(features.categories), outputCol="hashed", numFeatures=CATEGORY_BUCKETS
         )
         assembler = VectorAssembler(inputCols=[*features.numbers, "hashed"], outputCol="features")
+        learner = GeneralizedLinearRegression(
+            family=family, weightCol="weight", regParam=PRIOR_EXAMPLES / size
+        )
         stages = [hasher, assembler, learner]
     model = Pipeline(stages=stages).fit(cells)
     model.save(f"{output_dir}/model")

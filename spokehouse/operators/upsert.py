@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import ParquetTable
 
 
@@ -24,18 +25,27 @@ def upsert(
     column of the table but `keys` and the date column `partition`, and reduces a key's stored and
     incoming rows to one. Being aggregates, they collapse a hot key before the shuffle.
 
-    A key stays in the partition it was inserted into, and only partitions that gain a key or hold
-    a changed one are rewritten.
+    A key stays in the partition it was inserted into. Only partitions that gain a key or hold a
+    changed one are rewritten, and their other rows are copied without being aggregated.
     """
     if table.has_label(label):
         return
-    rows = changes.withColumn("_stored_in", F.lit(None))
-    if table.exists():
-        known = table.read().join(changes.select(*keys).distinct(), list(keys), "left_semi")
-        touched = known.select(partition).union(changes.select(partition)).distinct().collect()
-        stored = table.read_partitions(row[partition] for row in touched)
-        rows = stored.withColumn("_stored_in", F.col(partition)).unionByName(
-            rows, allowMissingColumns=True
-        )
-    home = F.coalesce(F.min("_stored_in"), F.min(partition)).alias(partition)
-    table.replace_partitions(rows.groupBy(*keys).agg(*combine, home), partition, label)
+    keys = list(keys)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        home = F.coalesce(F.min("_stored_in"), F.min(partition)).alias(partition)
+        return rows.groupBy(*keys).agg(*combine, home)
+
+    incoming = changes.withColumn("_stored_in", F.lit(None))
+    if not table.exists():
+        table.replace_partitions(merged(incoming), partition, label)
+        return
+    # Updates are usually few. Stored, they can be seen to be, and are then broadcast.
+    updated = materialize(
+        table.read().select(*keys, partition).join(changes.select(keys).distinct(), keys, "semi")
+    )
+    touched = updated.select(partition).union(changes.select(partition)).distinct().collect()
+    stored = table.read_partitions(row[partition] for row in touched)
+    previous = stored.join(updated, keys, "semi").withColumn("_stored_in", F.col(partition))
+    rows = merged(previous.unionByName(incoming, allowMissingColumns=True))
+    table.replace_partitions(rows.unionByName(stored.join(updated, keys, "anti")), partition, label)

@@ -13,10 +13,10 @@ from spokehouse.models.registry import MODELS, RELATION_KINDS, VIEW
 from spokehouse.sources import catalog, files
 from spokehouse.sources.schemas import BRONZE_SCHEMAS, SCHEMAS, read_source, source_path
 from spokehouse.sources.scratch import scratch_dir
-from spokehouse.sources.tables import PATCH, REPLACE, ParquetTable
+from spokehouse.sources.tables import ParquetTable
 
 # A relation's name says which layer it belongs to, and each layer has one schema.
-LAYER_BY_PREFIX = {"raw": "bronze", "stg": "silver", "dim": "gold", "fct": "gold"}
+LAYER_BY_PREFIX = {"raw": "bronze", "stg": "silver", "dim": "gold", "fct": "gold", "rpt": "gold"}
 LAYER_SCHEMAS = {"bronze": "RAW", "silver": "STAGING", "gold": "MARTS"}
 
 
@@ -105,9 +105,13 @@ class Warehouse:
         """A table as it is now, or a view, which follows Bronze."""
         if self._is_external(name):
             return read_source(self.spark, self.bronze_dir, name)
-        if RELATION_KINDS.get(name) == VIEW:
-            return self.spark.table(self.sql_name(name))
-        return self.table(name).read()
+        if RELATION_KINDS.get(name) != VIEW:
+            return self.table(name).read()
+        view = self.sql_name(name)
+        # Spark remembers a table's files, and another system may have added to them since.
+        for source in filter(self._is_external, MODELS[name].inputs):
+            self.spark.catalog.refreshTable(self._qualified(source))
+        return self.spark.table(view)
 
     def sql_name(self, name: str) -> str:
         """The name to query a relation by in SQL. It is put in the catalog if it is not there."""
@@ -123,7 +127,7 @@ class Warehouse:
         """Define a Silver view over the current Bronze tables."""
         model = MODELS[name]
         with self._catalog_lock:
-            for source in filter(self._is_external, model.inputs):
+            for source in BRONZE_SCHEMAS.keys() & model.inputs:
                 self._register(source)
             query = model.definition(self.whole_units)(*map(self.sql_name, model.inputs))
             self._create_database(name)
@@ -153,26 +157,11 @@ class Warehouse:
         return f"`{self._database(name)}`.`{name}`"
 
     def _register(self, name: str) -> None:
-        """Bring a table's catalog entry in line with its committed files.
-
-        A table that is written piece by piece shows its folders as a partition column `part`.
-        """
-        spark, target, schema = self.spark, self._qualified(name), self.read(name).schema
+        target = self._qualified(name)
         with self._catalog_lock:
             self._create_database(name)
             if self._is_external(name):
-                catalog.define_table(spark, target, schema, source_path(self.bronze_dir, name))
-                return
-            table = self.table(name)
-            history = table.history()
-            modes = [batch.mode for batch in history]
-            if set(modes) == {REPLACE}:
-                catalog.define_table(spark, target, schema, table.location(history[-1]))
-                return
-            starts_over = len(modes) == 1 or REPLACE in modes[-2:]
-            if starts_over or not spark.catalog.tableExists(target):
-                catalog.define_table(spark, target, schema, table.path, in_parts=True)
-            # The write before the last is included, in case its job stopped before getting here.
-            parts, recent = table.parts(), tuple(map(table.location, history[-2:]))
-            moved = [part for part in parts if PATCH in modes and parts[part].startswith(recent)]
-            catalog.update_parts(spark, target, parts, moved)
+                folder = source_path(self.bronze_dir, name)
+                catalog.define_table(self.spark, target, SCHEMAS[name], folder)
+            else:
+                catalog.mirror(self.table(name), target)

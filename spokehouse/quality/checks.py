@@ -9,7 +9,7 @@ the map side.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import cache
@@ -182,42 +182,62 @@ def _null_findings(read: Reader, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _value_findings(read: Reader, checks: Sequence[Check]) -> DataFrame:
-    # Values are counted per domain. Slot 0 of a domain is a key column, and the other slots are
-    # the columns that must stay within it. Unlisted values are orphans of a domain without a key.
-    domains: dict[object, list[tuple[str, str] | None]] = {}
-    verdicts = []
-    for check in checks:
-        column = f"`{check.column}`"
-        if check.kind == ACCEPTED_VALUES:
-            key = check
-            domains[key] = [None, (check.table, f"IF({check.row_failure}, {column}, NULL)")]
-        else:
-            key = check.parent or (check.table, check.column)
-            domains.setdefault(key, [(key[0], f"`{key[1]}`")])
-            if check.parent:
-                domains[key].append((check.table, column))
-        slot = 0 if check.kind == UNIQUE else len(domains[key]) - 1
-        fails = f"rows_0 = 0 AND rows_{slot} > 0" if slot else "rows_0 > 1"
-        finding = f"struct({text_literal(check.name)} AS check, value, rows_{slot} AS occurrences)"
-        verdicts.append(f"IF(domain = {list(domains).index(key)} AND {fails}, {finding}, NULL)")
+@dataclass(frozen=True)
+class _Slot:
+    """A column whose values are counted, and the check, if any, that those counts decide.
+
+    Columns that are compared share a `domain`. Its key column has `number` 0, and the columns that
+    point at the key are numbered from 1.
+    """
+
+    domain: int
+    number: int
+    table: str
+    value: str
+    check: Check | None
 
+    @property
+    def cell(self) -> str:
+        return f"({self.domain}, {self.number}, CAST({self.value} AS STRING))"
+
+    @property
+    def finding(self) -> str:
+        rows = f"rows_{self.number}"
+        fails = f"rows_0 = 0 AND {rows} > 0" if self.number else "rows_0 > 1"
+        found = f"struct({text_literal(self.check.name)} AS check, value, {rows} AS occurrences)"
+        return f"IF(domain = {self.domain} AND {fails}, {found}, NULL)"
+
+
+def _slots(checks: Sequence[Check]) -> Iterator[_Slot]:
+    unique = {(check.table, check.column): check for check in checks if check.kind == UNIQUE}
+    keys = sorted({*unique, *(check.parent for check in checks if check.parent)})
+    for domain, (table, column) in enumerate(keys):
+        yield _Slot(domain, 0, table, f"`{column}`", unique.get((table, column)))
+        children = [check for check in checks if check.parent == (table, column)]
+        for number, child in enumerate(children, start=1):
+            yield _Slot(domain, number, child.table, f"`{child.column}`", child)
+    # Unlisted values are counted as the orphans of a domain that has no key.
+    for domain, check in enumerate([check for check in checks if check.accepted], start=len(keys)):
+        unlisted = f"IF({check.row_failure}, `{check.column}`, NULL)"
+        yield _Slot(domain, 1, check.table, unlisted, check)
+
+
+def _value_findings(read: Reader, checks: Sequence[Check]) -> DataFrame:
+    slots = list(_slots(checks))
     cells = defaultdict(list)
-    for domain, slots in enumerate(domains.values()):
-        for slot, source in enumerate(slots):
-            if source:
-                table, value = source
-                cells[table].append(f"({domain}, {slot}, CAST({value} AS STRING))")
+    for slot in slots:
+        cells[slot.table].append(slot.cell)
     values = union_all(
-        read(table).selectExpr(f"inline(array({', '.join(rows)})) AS (domain, slot, value)")
-        for table, rows in cells.items()
+        read(table).selectExpr(f"inline(array({', '.join(row)})) AS (domain, slot, value)")
+        for table, row in cells.items()
     )
-    width = max(map(len, domains.values()))
+    numbers = range(max(slot.number for slot in slots) + 1)
+    findings = ", ".join(slot.finding for slot in slots if slot.check)
     return (
         values.where("value IS NOT NULL")
         .groupBy("domain", "value")
-        .agg(*[F.expr(f"count_if(slot = {slot}) AS rows_{slot}") for slot in range(width)])
+        .agg(*[F.expr(f"count_if(slot = {number}) AS rows_{number}") for number in numbers])
         .where("rows_0 <> 1")
-        .selectExpr(f"inline(array({', '.join(verdicts)}))")
+        .selectExpr(f"inline(array({findings}))")
         .where("check IS NOT NULL")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.cleaning import text_literal
+from spokehouse.sources.tables import PATCH, REPLACE, ParquetTable
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
@@ -20,7 +21,7 @@ def create_database(spark: SparkSession, name: str, folder: str) -> None:
 def define_table(
     spark: SparkSession, name: str, schema: StructType, folder: str, in_parts: bool = False
 ) -> None:
-    """Define a table anew: over `folder`, or `in_parts`, which `update_parts` then supplies."""
+    """Define a table anew: over the files of `folder`, or `in_parts` that are added later."""
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     layout = "PARTITIONED BY (part STRING) " if in_parts else ""
     location = f"LOCATION {text_literal(folder)}"
@@ -28,8 +29,27 @@ def define_table(
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}{location}")
 
 
-def update_parts(
-    spark: SparkSession, name: str, folders: Mapping[str, str], moved: Collection[str] = ()
+def mirror(table: ParquetTable, name: str) -> None:
+    """Bring the catalog entry `name` in line with a table's committed files.
+
+    A table that is written piece by piece shows its folders as a partition column `part`.
+    """
+    spark, schema, history = table.spark, table.read().schema, table.history()
+    if all(batch.mode == REPLACE for batch in history):
+        define_table(spark, name, schema, table.location(history[-1]))
+        return
+    # The write before the last counts too, in case its job stopped before it got here.
+    recent = history[-2:]
+    starts_over = len(history) == 1 or any(batch.mode == REPLACE for batch in recent)
+    if starts_over or not spark.catalog.tableExists(name):
+        define_table(spark, name, schema, table.path, in_parts=True)
+    patches = tuple(table.location(batch) for batch in recent if batch.mode == PATCH)
+    parts = table.parts()
+    _update_parts(spark, name, parts, [part for part in parts if parts[part].startswith(patches)])
+
+
+def _update_parts(
+    spark: SparkSession, name: str, folders: Mapping[str, str], moved: Collection[str]
 ) -> None:
     """Make the named `folders` the table's partitions: add new ones and repoint the `moved`."""
     known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}

@@ -85,34 +85,34 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     Adds the columns of `schema` and `reason`, which is null for a readable line and otherwise
     says what is wrong with it. Empty fields, quoted or not, become null.
     """
-    record = F.regexp_replace("line_text", r"\r\z", "")
+    typed = [field for field in schema if type(field.dataType) in SPELLINGS]
+    converted = _split_fields(lines, schema.names).withColumns(
+        {f"_{field.name}": F.expr(_value_or_null(field)) for field in typed}
+    )
+    reason = F.when(F.isnotnull("_malformed"), "wrong number of fields")
+    for name in (field.name for field in typed):
+        is_unreadable = F.expr(f"`{name}` IS NOT NULL AND `_{name}` IS NULL")
+        reason = reason.when(is_unreadable, f"unreadable {name}")
+    values = {field.name: F.col(f"_{field.name}") for field in typed}
+    parsed = converted.withColumns({**values, "reason": reason})
+    return parsed.select(*lines.columns, *schema.names, "reason")
+
+
+def _split_fields(lines: DataFrame, names: list[str]) -> DataFrame:
+    """The records of `lines` with their fields as text; `_malformed` is set on a wrong count."""
+    text = F.col("line_text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     # Spark fails the job on a record of very many fields, so such a line is parsed as a short one.
-    separators = F.regexp_count(F.regexp_replace(record, '(?<![^,])("[^"]*")++', ""), F.lit(","))
-    is_flooded = (F.length(record) >= MAX_FIELDS) & (separators >= len(schema))
+    separators = F.regexp_count(F.regexp_replace(text, '(?<![^,])("[^"]*")++', ""), F.lit(","))
+    is_flooded = (F.octet_length(text) >= MAX_FIELDS) & (separators >= len(names))
     fields = F.from_csv(
         F.when(is_flooded, ",").otherwise(record),
-        _all_text([*schema.names, "_malformed"]).toDDL(),
+        _all_text([*names, "_malformed"]).toDDL(),
         {**DIALECT, "maxColumns": str(MAX_FIELDS), "columnNameOfCorruptRecord": "_malformed"},
     )
+    records = lines.where((F.col("line_no") > 1) & ~text.isin("", "\r"))
     # Unpacking with a generator keeps later filters from copying the parse once per field.
-    split = lines.where((F.col("line_no") > 1) & (record != "")).select(
-        *lines.columns, F.inline(F.array(fields))
-    )
-    unreadable = " ".join(
-        f"WHEN `{field.name}` IS NOT NULL AND {_value_or_null(field)} IS NULL "
-        f"THEN {text_literal(f'unreadable {field.name}')}"
-        for field in schema
-        if type(field.dataType) in SPELLINGS
-    )
-    reason = f"CASE WHEN _malformed IS NOT NULL THEN 'wrong number of fields' {unreadable} END"
-    return project_rename(
-        split,
-        {
-            **{name: name for name in lines.columns},
-            **{field.name: _value_or_null(field) for field in schema},
-            "reason": reason,
-        },
-    )
+    return records.select(*lines.columns, F.inline(F.array(fields)))
 
 
 def _all_text(names: list[str]) -> T.StructType:

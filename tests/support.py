@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from spokehouse.jobs import folder_jobs
 from spokehouse.session import build_session
 from spokehouse.sources.schemas import SCHEMAS
 from tests.samples import awkward_tables
@@ -96,6 +98,12 @@ def query(folder: str, sql: str):
     return connection.sql(sql)
 
 
+def expected_sql(job: str) -> str:
+    """The DuckDB statement that lies beside a job, under the job's name."""
+    package = folder_jobs()[job].__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.expected_sql"), job.upper())
+
+
 def assert_matches_sql(result: pa.Table, folder: str, sql: str) -> None:
     expected = query(folder, sql)
     assert result.column_names == expected.columns

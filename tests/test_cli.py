@@ -43,6 +43,8 @@ def test_ride_files_reach_gold_once(site, tmp_path):
         assert run(site, "load-rides", tmp_path / "csv") == 0
         assert run(site, "run", "fct_rides", "--upstream") == 0
         assert site.read("raw_rides").count() == site.read("fct_rides").count() == 1
+    assert run(site, "report", "--only", "ride_chains") == 0
+    assert values(site.read("rpt_ride_chains"), "legs") == [1]
 
 
 @pytest.mark.parametrize("table", STREAMS)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-
 import pytest
 
 from spokehouse.jobs import folder_jobs
 from spokehouse.session import background
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, expected_sql
 
 JOBS = folder_jobs()
 
@@ -28,11 +26,6 @@ WITHOUT_ONE_EXACT_ANSWER = {
 }
 
 
-def expected_sql(job: str) -> str:
-    package = JOBS[job].__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.expected_sql"), job.upper())
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected cases, run side by side, as each is too small to keep the cores busy."""

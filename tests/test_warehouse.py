@@ -185,6 +185,19 @@ def test_an_environment_must_be_a_plain_name(spark, tmp_path, environment):
         Warehouse(spark, environment, str(tmp_path))
 
 
+def test_a_view_follows_files_that_another_system_adds_to_bronze(spark, tmp_path):
+    def arrive(code):
+        rows = raw(spark, "raw_rides", ride(codigo_promo=code))
+        rows.write.parquet(str(tmp_path / "raw_rides.parquet"), mode="append")
+
+    warehouse = Warehouse.scratch(spark, bronze_dir=str(tmp_path))
+    arrive("a")
+    run_models(warehouse, with_upstream("dim_promotion"))
+    arrive("b")
+    assert values(warehouse.read("stg_promotions"), "promo_code") == ["A", "B"]
+    assert values(warehouse.read("dim_promotion"), "promo_code") == ["A"]
+
+
 def test_bronze_that_is_read_in_place_is_never_written(spark, folders):
     with pytest.raises(ValueError, match="cannot be written"):
         deliver(Warehouse.scratch(spark, bronze_dir=folders["empty"]), raw_rides=[ride()])
