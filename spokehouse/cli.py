@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -78,6 +78,7 @@ def _build(args: Namespace) -> int:
         args.run_at,
         stop_on_error=not args.keep_going,
         severities=dict.fromkeys(args.warn, WARN),
+        check_since=args.check_since,
         full_refresh=args.full_refresh,
         loaded_before=args.loaded_before,
     )
@@ -113,7 +114,7 @@ def _check(args: Namespace) -> int:
     warehouse, gates = _warehouse(args), {}
     for layer, suite in graded_suites(dict.fromkeys(args.warn, WARN)).items():
         if checks := [check for check in suite if chosen & {layer, check.table}]:
-            gates[layer] = run_checks(warehouse, layer, checks, args.run_at)
+            gates[layer] = run_checks(warehouse, layer, checks, args.run_at, args.check_since)
     return _conclude(BuildResult(gates))
 
 
@@ -208,6 +209,9 @@ def _parser() -> ArgumentParser:
         metavar="PATTERN",
         help="lower the checks named like table.column.kind to warnings; may be repeated",
     )
+    grading.add_argument(
+        "--check-since", type=date.fromisoformat, metavar="DAY", help="skip earlier events"
+    )
 
     parser = ArgumentParser(prog="spokehouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,10 @@ from spokehouse.plans.layers import run_marts, run_silver
 from spokehouse.plans.snapshot import run_snapshot, snapshot_times
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.quality.checks import ERROR, Check, Gate, quality_gate, quality_report
+from spokehouse.quality.recent import recent_quality_report
 from spokehouse.quality.suites import SUITES, graded_suites
 from spokehouse.session import background, concurrently
+from spokehouse.sources.tables import MissingTable
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,7 @@ def build(
     *,
     stop_on_error: bool = True,
     severities: Mapping[str, str] | None = None,
+    check_since: date | None = None,
     full_refresh: bool = False,
     loaded_before: datetime | None = None,
 ) -> BuildResult:
@@ -52,6 +55,7 @@ def build(
         run_at: The time of the user snapshot. Restart a stopped build with the same one.
         stop_on_error: Leave the layers behind a failed error check unwritten.
         severities: Overrides by check name pattern, such as `{"raw_*": "warn"}`.
+        check_since: Check only the rides and payments from this day on, not their whole history.
         full_refresh, loaded_before: As in `run_models`. The user history is never refreshed.
     """
 
@@ -70,16 +74,30 @@ def build(
     with background(warehouse.spark) as submit:
         for layer, jobs in steps.items():
             concurrently(warehouse.spark, lambda job: job(), jobs)
-            gates[layer] = submit(run_checks, warehouse, layer, suites[layer], run_at)
+            gates[layer] = submit(run_checks, warehouse, layer, suites[layer], run_at, check_since)
             if stop_on_error and gates[layer].result().outcome == ERROR:
                 break
     return BuildResult({layer: gate.result() for layer, gate in gates.items()})
 
 
-def run_checks(warehouse: Warehouse, layer: str, checks: Sequence[Check], run_at: datetime) -> Gate:
-    """Run checks on a layer and record the results."""
-    report = quality_report(warehouse.read, checks)
-    results = report.select(time_literal(run_at).alias("run_at"), F.lit(layer).alias("layer"), "*")
+def run_checks(
+    warehouse: Warehouse,
+    layer: str,
+    checks: Sequence[Check],
+    run_at: datetime,
+    since: date | None = None,
+) -> Gate:
+    """Run checks on a layer, or on its events from the day `since` on, and record the results."""
+    if since:
+        report = recent_quality_report(warehouse.read, checks, since)
+    else:
+        report = quality_report(warehouse.read, checks)
+    results = report.select(
+        time_literal(run_at).alias("run_at"),
+        F.lit(layer).alias("layer"),
+        "*",
+        F.lit(since).cast("date").alias("events_since"),
+    )
     table = warehouse.table(_results_table(layer))
     return quality_gate(table.read_batch(table.append(results)))
 
@@ -87,7 +105,10 @@ def run_checks(warehouse: Warehouse, layer: str, checks: Sequence[Check], run_at
 def check_results(warehouse: Warehouse) -> DataFrame:
     """Every check result recorded so far, with its `run_at` and `layer`."""
     tables = [warehouse.table(_results_table(layer)) for layer in SUITES]
-    return union_all(table.read() for table in [t for t in tables if t.exists()] or tables)
+    written = [table.read() for table in tables if table.exists()]
+    if not written:
+        raise MissingTable(f"No check has been run in {warehouse.environment} yet.")
+    return union_all(written)
 
 
 def _results_table(layer: str) -> str:

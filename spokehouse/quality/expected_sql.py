@@ -185,6 +185,29 @@ QUALITY_REPORT_BRONZE = LAYER_REPORTS["bronze"]
 QUALITY_REPORT_SILVER = over_models(LAYER_REPORTS["silver"])
 QUALITY_REPORT_GOLD = over_models(LAYER_REPORTS["gold"])
 
+_RECENT_REPORT = _report(
+    {"new_rides": REQUIRED_IN_RIDES, "new_payments": "* EXCLUDE loaded_at"},
+    ("any_rides.ride_id", "any_payments.payment_id"),
+    {
+        "new_rides.es_ida_vuelta": _FLAG,
+        "new_rides.segmento_viaje": SEGMENTS,
+        "new_payments.payment_status": _STATUS,
+        "new_payments.payment_method": _METHOD,
+    },
+    {
+        "new_rides.user_id": "raw_users.user_id",
+        "new_rides.rideable_type": "raw_bikes.rideable_type",
+        "new_payments.ride_id": "raw_rides.ride_id",
+    },
+)
+
+QUALITY_REPORT_RECENT = f"""
+    WITH new_rides AS (FROM raw_rides WHERE loaded_at >= '2023-01-01'),
+    new_payments AS (FROM raw_payments WHERE loaded_at >= '2023-01-01'),
+    any_rides AS (FROM raw_rides SEMI JOIN new_rides USING (ride_id)),
+    any_payments AS (FROM raw_payments SEMI JOIN new_payments USING (payment_id))
+    SELECT * REPLACE ('raw' || table_name[4:] AS table_name) FROM ({_RECENT_REPORT})"""
+
 QUALITY_BY_TABLE = over_models(f"""
     SELECT table_name, count(*) FILTER (status = 'pass') passed,
         count(*) FILTER (status = 'warn') warned, count(*) FILTER (status = 'error') errored,

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.models.registry import DataFolder
-from spokehouse.quality import checks, freshness
+from spokehouse.quality import checks, freshness, recent
 from spokehouse.quality.quarantine import quarantine
 from spokehouse.quality.suites import BRONZE_CHECKS, SILVER_CHECKS, SUITES, select
 from spokehouse.sources.scratch import scratch_dir
@@ -43,6 +43,14 @@ def quality_report_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_report(spark, data_dir, "gold")
 
 
+def quality_report_recent(
+    spark: SparkSession, data_dir: str, since: date = date(2023, 1, 1)
+) -> DataFrame:
+    """Check only the raw rides and payments loaded since a day, with keys held against all."""
+    on_events = [check for check in BRONZE_CHECKS if check.table in recent.CLOCKS]
+    return recent.recent_quality_report(DataFolder(spark, data_dir).read, on_events, since)
+
+
 def quality_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 284 checks in one pass, and show which tables would hold up which gate."""
     every_check = [check for suite in SUITES.values() for check in suite]

@@ -160,7 +160,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return pick(["0", "0.005", "0.4949", "0.5", "1.005", "2.495", "2.4951", "2.5", "-2.505"])
 
     def flag() -> str:
-        return pick(["sí", "sí", "no", "SÍ", "si", " sí", "sí", ""])
+        return pick(["sí", "sí", "no", "SÍ", "si", " sí", "si\u0301", ""])
 
     def day_text(time: datetime) -> str:
         return pick([f"{time:%F}", f"{time:%F}", f"{time:%F %T}", f" {time:%F} "])
@@ -250,7 +250,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     clean = {name: rows[0] for name, rows in clean_tables().items()}
     exports = ["2022-01-01", "2022-03-13 02:15", "2022-06-01", "2022-10-01", "2023-01-01"]
     lines = [
-        "﻿header",
+        "\ufeffheader",
         csv_line(),
         csv_line() + "\r",
         "",

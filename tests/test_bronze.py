@@ -74,7 +74,7 @@ def test_one_misfit_fails_the_whole_landing(warehouse, tmp_path, text):
 
 
 def test_byte_order_mark_is_not_part_of_the_header(warehouse, tmp_path):
-    folder = deliver(tmp_path, "raw_weather", f"﻿{WEATHER_HEADER}\r\n2,a,b,1.50\r\n")
+    folder = deliver(tmp_path, "raw_weather", f"\ufeff{WEATHER_HEADER}\r\n2,a,b,1.50\r\n")
     land_sources(warehouse, folder, ["raw_weather"])
     assert values(warehouse.read("raw_weather")) == [(2, "a", "b", 1.5)]
 

@@ -22,7 +22,7 @@ RULES = [
     (cleaning.normalize_lower, {" A@Mail.Example": " a@mail.example"}),
     (
         cleaning.flag_to_boolean,
-        {"sí": True, "SÍ": True, "si": False, "sí": False, " sí": False, None: False},
+        {"sí": True, "SÍ": True, "si": False, "si\u0301": False, " sí": False, None: False},
     ),
     (cleaning.sentinel_to_null, {"ninguna": None, "NINGUNA ": "NINGUNA ", "otoño5": "OTOÑO5"}),
     (cleaning.is_not_sentinel, {"Ninguna": False, "": True, None: None}),

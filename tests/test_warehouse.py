@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -15,11 +15,12 @@ from spokehouse.models.registry import (
     with_upstream,
 )
 from spokehouse.operators.incremental import rows_above_mark
-from spokehouse.plans.build import build, check_results
+from spokehouse.plans.build import build, check_results, run_checks
 from spokehouse.plans.keyed import merge_rides
 from spokehouse.plans.layers import recover_late_events, run_marts, run_models, run_silver
 from spokehouse.plans.warehouse import Destination, Warehouse
 from spokehouse.quality.checks import Gate
+from spokehouse.quality.suites import SILVER_CHECKS
 from spokehouse.sources.tables import ParquetTable
 from tests.samples import clean_tables, payment, ride
 from tests.support import plan_of, raw, values, write_folder
@@ -82,6 +83,22 @@ def test_an_error_leaves_later_layers_unwritten(warehouse):
     assert written == {"stg_users", "stg_memberships", "stg_rides", "stg_payments"}
 
 
+def test_recent_checks_forgive_old_faults_but_hold_keys_against_all_history(warehouse):
+    old = [ride("faulty", "2022-01-01", weather_id=None), ride("reused", "2022-01-01")]
+    recent = [ride("reused", "2022-06-01 00:00"), ride("untimed", None, fecha_inicio="2022-06-01")]
+    paid = [payment("faulty"), payment("reused", "2022-01-01"), payment("untimed")]
+    deliver(warehouse, **clean_tables() | {"raw_rides": old + recent, "raw_payments": paid})
+    run_silver(warehouse)
+    run_checks(warehouse, "silver", SILVER_CHECKS, FIRST_RUN, since=date(2022, 6, 1))
+    results = check_results(warehouse)
+    assert results.count() == 107
+    assert values(results.where("failures > 0"), "table_name", "column_name", "kind") == [
+        ("stg_rides", "ended_at", "not_null"),
+        ("stg_rides", "ride_id", "unique"),
+        ("stg_rides", "started_at", "not_null"),
+    ]
+
+
 def test_a_mistyped_override_or_model_is_refused_before_any_write(warehouse):
     deliver(warehouse, **clean_tables())
     with pytest.raises(ValueError, match="rwa_"):
