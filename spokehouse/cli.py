@@ -131,6 +131,13 @@ def _report(args: Namespace) -> None:
     publish_reports(_warehouse(args), args.only)
 
 
+def _compact(args: Namespace) -> None:
+    """Merge a table's appends into one batch, and list the folders it no longer uses."""
+    table = _warehouse(args).table(args.table)
+    table.compact()
+    print("\n".join(table.unused_folders()))
+
+
 def _stream(args: Namespace) -> None:
     """Maintain a table from the Parquet files arriving in FOLDER/<raw table>."""
     job = _stream_job(args.table, _warehouse(args), args.folder)
@@ -242,6 +249,7 @@ def _parser() -> ArgumentParser:
     add(_freshness, place, clock)
     sub = add(_report, place)
     sub.add_argument("--only", nargs="+", choices=GOLD_REPORTS, default=list(GOLD_REPORTS))
+    add(_compact, place).add_argument("table")
     sub = add(_stream, place)
     sub.add_argument("table", choices=STREAMS)
     sub.add_argument("folder")

@@ -35,6 +35,7 @@ from spokehouse.operators.projection import (
 
 
 def ride_columns(whole_units: bool = False) -> Columns:
+    """The columns of `stg_rides` and `fct_rides`."""
     return {
         "ride_id": normalize_upper("ride_id"),
         "user_id": normalize_upper("user_id"),
@@ -60,6 +61,7 @@ def ride_columns(whole_units: bool = False) -> Columns:
 
 
 def membership_columns(whole_units: bool = False) -> Columns:
+    """The columns of `stg_memberships`."""
     return {
         "membership_id": normalize_upper("membership_id"),
         "user_id": normalize_upper("user_id"),
@@ -70,6 +72,7 @@ def membership_columns(whole_units: bool = False) -> Columns:
 
 
 def bike_columns(whole_units: bool = False) -> Columns:
+    """The columns of `stg_bikes` and `dim_bike`."""
     return {
         "bike_type_id": normalize_upper("rideable_type"),
         "bike_type_name": normalize_upper("nombre_tipo_bici"),
@@ -165,6 +168,7 @@ STATION = {
 
 
 def price_columns(whole_units: bool = False) -> Columns:
+    """The prices that a payment takes from its raw ride."""
     return {name: round_decimal(raw, whole_units) for name, raw in PRICES.items()}
 
 

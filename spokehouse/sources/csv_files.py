@@ -38,7 +38,9 @@ def read_delivery(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
     """
     # Left to guess the line ending, Spark rewrites the line breaks inside quoted values.
     header = spark.read.text(folder, lineSep="\n").first()
-    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    if header is None:
+        raise ValueError(f"{folder} holds no CSV file; even an empty table needs its header.")
+    line_end = "\r\n" if header.value.endswith("\r") else "\n"
     text = spark.read.csv(
         folder,
         _all_text(schema.names),
@@ -57,14 +59,17 @@ def read_delivery(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's files as `file_name`, `line_no` from 1 and `line_text`.
 
-    Large files are read in parallel splits. A first pass counts each split's lines, which tells
-    every split where its numbering starts.
+    Large files are read in parallel splits, and the line counts of a file's earlier splits tell
+    each one where its numbering starts.
     """
-    lines = spark.read.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+    # Stored, because a second scan could be split differently once executors have come or gone.
+    lines = materialize(
+        spark.read.text(folder, lineSep="\n").select(
+            F.col("_metadata.file_name").alias("file_name", metadata={}),
+            F.col("_metadata.file_block_start").alias("split", metadata={}),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
     )
     lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     splits = (

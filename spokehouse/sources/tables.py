@@ -82,7 +82,7 @@ class ParquetTable:
 
     def history(self) -> list[Batch]:
         """Every committed write, oldest first."""
-        markers = files.find(self.spark, f"{self.path}/_commits")
+        markers = files.find(self.spark, f"{self.path}/_commits", "[0-9]*")
         return [Batch.from_marker(marker) for marker in markers]
 
     def batches(self) -> list[Batch]:
@@ -92,9 +92,11 @@ class ParquetTable:
         return history[max(replacements, default=0) :]
 
     def exists(self) -> bool:
+        """Whether anything, even an empty batch, has been committed."""
         return bool(self.history())
 
     def has_label(self, label: str) -> bool:
+        """Whether a write was ever committed under `label`, superseded since or not."""
         return any(batch.label == label for batch in self.history())
 
     def location(self, batch: Batch) -> str:
@@ -129,6 +131,7 @@ class ParquetTable:
         return self._read([self.location(batch)])
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of those of the given partitions that exist."""
         parts = self.parts()
         folders = [parts[name] for name in map(str, values) if name in parts]
         return self._read(folders) if folders else self.read().where(F.lit(False))
@@ -140,6 +143,12 @@ class ParquetTable:
         """Swap in new contents. `rows` may be computed from this very table."""
         return self.commit(self.stage(rows, REPLACE, label))
 
+    def compact(self) -> None:
+        """Rewrite many small appends as one batch, keeping every row and every stored column."""
+        batches = self.batches()
+        if len(batches) > 1 and batches[-1].mode == APPEND:
+            self.replace(self.spark.read.parquet(*self._folders(), mergeSchema=True))
+
     def replace_partitions(self, rows: DataFrame, by: str, label: str = "") -> Batch:
         """Replace the rows of each value of the non-null date column `by` that `rows` has.
 
@@ -160,6 +169,7 @@ class ParquetTable:
         return batch
 
     def commit(self, batch: Batch) -> Batch:
+        """Make a staged batch visible, unless the table has changed since it was begun."""
         if batch.number != len(self.history()) + 1:
             raise ConcurrentWrite(f"{self.path} changed during the write; run the job again.")
         files.create_marker(self.spark, f"{self.path}/_commits/{batch.marker}")

@@ -10,7 +10,7 @@ import pytest
 from spokehouse.plans.bronze import REJECTED_LINES, land_sources, load_ride_lines, rides_from_files
 from spokehouse.sources.csv_files import read_lines
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
-from tests.samples import awkward_tables, csv_line
+from tests.samples import awkward_tables, csv_line, ride
 from tests.support import arrow_table, raw, setting, values
 
 NOW = datetime(2023, 3, 1)
@@ -73,6 +73,12 @@ def test_one_misfit_fails_the_whole_landing(warehouse, tmp_path, text):
     assert not warehouse.table("raw_bikes").exists()
 
 
+def test_a_folder_without_files_does_not_empty_its_table(warehouse, tmp_path):
+    (tmp_path / "raw_weather").mkdir()
+    with pytest.raises(ValueError, match="holds no CSV file"):
+        land_sources(warehouse, str(tmp_path), ["raw_weather"])
+
+
 def test_byte_order_mark_is_not_part_of_the_header(warehouse, tmp_path):
     folder = deliver(tmp_path, "raw_weather", f"\ufeff{WEATHER_HEADER}\r\n2,a,b,1.50\r\n")
     land_sources(warehouse, folder, ["raw_weather"])
@@ -128,3 +134,12 @@ def test_no_file_loads_twice_even_after_a_stop_between_the_writes(spark, warehou
     load_ride_lines(warehouse, lines_of(spark, **files, b=[csv_line()]), NOW)
     assert values(rides_from_files(warehouse), "file_name") == ["a", "a", "b"]
     assert values(warehouse.read(REJECTED_LINES), "file_name") == ["a", "all_junk"]
+
+
+def test_compaction_keeps_the_memory_of_loaded_files(spark, warehouse):
+    warehouse.append("raw_rides", raw(spark, "raw_rides", ride("earlier")))
+    for _ in range(2):
+        load_ride_lines(warehouse, lines_of(spark, a=[csv_line()]), NOW)
+        warehouse.table("raw_rides").compact()
+    assert len(warehouse.table("raw_rides").parts()) == 1
+    assert values(spark.table(warehouse.sql_name("raw_rides")), "ride_id") == ["earlier", "r1"]
