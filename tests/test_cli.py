@@ -3,6 +3,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timedelta
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
@@ -47,6 +48,25 @@ def test_ride_files_reach_gold_once(site, tmp_path):
     assert values(site.read("rpt_ride_chains"), "legs") == [1]
 
 
+def test_a_warehouse_can_be_kept_step_by_step(site, tmp_path, capsys):
+    def land(folder, **tables):
+        for name, rows in tables.items():
+            (folder / name).mkdir(parents=True)
+            pyarrow.csv.write_csv(arrow_table(name, rows), folder / name / "part.csv")
+        assert run(site, "land", folder, "--tables", *tables) == 0
+
+    land(tmp_path / "first", **clean_tables())
+    assert run(site, "run", "silver", "marts") == 0
+    assert run(site, "snapshot", "--run-at", "2022-06-02") == 0
+    assert values(site.read("dim_user"), "valid_from") == [datetime(2022, 6, 2)]
+
+    land(tmp_path / "second", raw_rides=[ride(), ride("late", "2022-05-30")])
+    assert run(site, "recover", "--days", "7") == 0
+    assert run(site, "compact", "fct_rides") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert values(site.read("fct_rides"), "ride_id") == ["LATE", "R1"]
+
+
 @pytest.mark.parametrize("table", STREAMS)
 def test_every_stream_maintains_a_warehouse_table(site, tmp_path, table):
     exports = {
