@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokehouse.jobs import folder_jobs
 from spokehouse.members.exports import export_times
-from spokehouse.models.registry import MODELS, DataFolder
+from spokehouse.models.registry import MODELS, DataFolder, with_upstream
 from spokehouse.plans.layers import run_models
 from spokehouse.plans.snapshot import snapshot_exports
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.reports.gold import GOLD_REPORTS, publish_reports
-from tests.support import assert_matches_sql, expected_sql, plan_of
+from tests.support import assert_matches_sql, expected_sql, plan_of, setting
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,21 @@ def test_report_from_stored_gold_equals_the_one_from_raw_tables(published, folde
     assert_matches_sql(report.toArrow(), folders["awkward"], expected_sql(name))
 
 
+@pytest.mark.parametrize("fact", ["fct_rides", "fct_payments"])
+def test_each_day_of_a_fact_lies_together_in_one_sorted_file(spark, folders, fact):
+    warehouse, cursor = Warehouse.scratch(spark, bronze_dir=folders["typical"]), MODELS[fact].cursor
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        run_models(warehouse, with_upstream(fact))
+    files = [
+        pq.read_table(file)[cursor].drop_null().to_pylist()
+        for file in warehouse.read(fact).inputFiles()
+    ]
+    days = [{f"{time:%F}" for time in times} for times in files]
+    assert len(files) > 1
+    assert all(times == sorted(times) for times in files)
+    assert sum(map(len, days)) == len(set().union(*days))
+
+
 def test_flagship_reads_only_the_ride_columns_it_needs(spark, folders):
     plan = plan_of(folder_jobs()["star_revenue"](spark, folders["typical"]))
     scans = re.findall(r"FileScan parquet \[(.*?)\].*raw_rides", plan)
