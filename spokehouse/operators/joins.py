@@ -4,14 +4,16 @@ Adaptive execution splits a skewed join only if both sides are fresh shuffles, w
 when the dimension has just been aggregated by the join key. So skew is handled here instead:
 
 1. A dimension within the session's broadcast limit is broadcast.
-2. Otherwise one pass over the fact's key column looks for hot keys.
-3. The fact rows of hot keys are dealt over all shuffle partitions, and only those keys' dimension
-   rows are copied to meet them. Without hot keys the join is a plain one.
+2. Otherwise one pass over the fact's key column looks for hot keys: those that alone would fill
+   more than a quarter of an average shuffle partition.
+3. The fact rows of a hot key are dealt over as many salts as its size calls for, and only its
+   dimension rows are copied to meet them. Without hot keys the join is a plain one.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,12 +22,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it holds more than one in this many fact rows, which also bounds their number.
-MAX_HOT_KEYS = 200
-
 # Salts are hashed to partitions, so there must be several per partition for an even load.
 SALTS_PER_PARTITION = 4
 
+# The most keys that Spark's frequent-items sketch can track.
+SKETCH_LIMIT = 1_000_000
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -52,8 +54,8 @@ def join_dimensions(facts: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
         dimension, keys = lookup.dimension, [lookup.on] if isinstance(lookup.on, str) else lookup.on
         if fits_broadcast(dimension):
             dimension = F.broadcast(dimension)
-        elif (is_hot := _hot_key_test(facts, keys)) is not None:
-            joined, dimension = _salted(joined, dimension, is_hot)
+        elif (ways := _salts_needed(facts, keys)) is not None:
+            joined, dimension = _salted(joined, dimension, ways)
             keys = [*keys, "_salt"]
         twins = {key: f"_dimension_{key}" for key in keys}
         terms = [F.col(key) == F.col(twin) for key, twin in twins.items()]
@@ -93,32 +95,44 @@ def fits_broadcast(df: DataFrame) -> bool:
     return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the hot keys of `facts`, or None if it has none.
+def hot_key_salt(df: DataFrame, *keys: str) -> Column:
+    """A column for `df` that tells apart the rows of each hot key, and is 0 for all others."""
+    ways = _salts_needed(df, keys)
+    return F.lit(0) if ways is None else F.spark_partition_id() % ways
+
+
+def _salts_needed(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many ways each key of `facts` must be split, or None if no key is hot.
 
-    One scan of the key columns fills fixed-size sketches, which 32 tasks merge.
+    One scan of the key columns fills sketches, which 32 tasks merge. Their size, like the number
+    of hot keys and of all salts together, follows the number of shuffle partitions, not the data.
     """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(SALTS_PER_PARTITION * partitions, SKETCH_LIMIT)
+    tracked = min(max(8 * shares, 1500), SKETCH_LIMIT)
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     sketches = (
         facts.selectExpr(f"{fingerprint} AS key", "spark_partition_id() % 32 AS share")
         .groupBy("share")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, 1500) AS top"))
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(key, {shares}, {tracked}) AS top"))
         .collect()
     )
     counts = Counter()
     for sketch in sketches:
         counts.update(dict(sketch.top))
-    threshold = sum(sketch.rows for sketch in sketches) / MAX_HOT_KEYS
-    hot = [f"{key}L" for key, rows in counts.items() if rows > max(threshold, 1)]
-    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
+    rows_per_salt = max(sum(sketch.rows for sketch in sketches) / shares, 1)
+    hot = defaultdict(list)
+    for key, rows in counts.items():
+        if rows > rows_per_salt:
+            hot[2 ** math.ceil(math.log2(rows / rows_per_salt))].append(f"{key}L")
+    cases = [f"WHEN {fingerprint} IN ({', '.join(hot[ways])}) THEN {ways}" for ways in hot]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+def _salted(facts: DataFrame, dimension: DataFrame, ways: Column) -> tuple[DataFrame, DataFrame]:
     # The salt comes from the number of the task that a row started in, not from a random draw: a
     # task that is run again must send its rows the same way, and identical rows must be spread too.
     if "_origin" not in facts.columns:
         facts = facts.withColumn("_origin", F.spark_partition_id())
-    ways = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(is_hot, F.col("_origin") % ways).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    return facts.withColumn("_salt", salt), dimension.withColumn("_salt", F.explode(salts))
+    salts = F.explode(F.sequence(F.lit(0), ways - 1))
+    return facts.withColumn("_salt", F.col("_origin") % ways), dimension.withColumn("_salt", salts)
