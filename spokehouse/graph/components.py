@@ -8,6 +8,8 @@ long chain needs only a logarithmic number of passes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +17,19 @@ from spokehouse.operators.joins import Lookup, join_dimensions
 from spokehouse.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, elect: Callable[[DataFrame, int], DataFrame] | None = None
+) -> DataFrame:
     """Map each `node` that shares an edge (`source`, `target`) with another to its `component`.
 
-    A component is named after an arbitrary one of its nodes.
+    A component is named after an arbitrary one of its nodes. `elect(edges, pass)` may look further
+    than the neighbours for the `leader` of each `node`, which saves passes.
     """
+    elect = elect or _leaders
     levels: list[DataFrame] = []
     edges = _undirected(edges)
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(levels)))
+        leaders = materialize(elect(edges, len(levels)))
         levels.append(leaders)
         edges = _undirected(_follow(edges, leaders, "source", "target"))
     # Joining from the smallest level outwards touches each level once.
