@@ -14,6 +14,10 @@ from __future__ import annotations
 YES = "sí"
 NO_PROMOTION = "NINGUNA"
 
+# A date, at times followed by a time of day.
+TIME_OF_DAY = r"([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?"
+DATE_TEXT = rf"\A *\d\d\d\d-\d\d-\d\d([ T]{TIME_OF_DAY})?\s*\z"
+
 
 def text_literal(value: str) -> str:
     """Quote text for use in Spark SQL."""
@@ -74,9 +78,10 @@ def cast_timestamp(column: str) -> str:
 def try_cast_date(column: str) -> str:
     """The date in `YYYY-MM-DD` text, without any time of day; null if there is none.
 
-    The shape is tested first because Spark's cast also reads `2022` as 1 January.
+    The shape is tested first because Spark's cast reads `2022` as 1 January, and ignores whatever
+    follows a date.
     """
-    return f"IF(trim({column}) LIKE '____-__-__%', try_cast({column} AS DATE), NULL)"
+    return f"IF({column} RLIKE {text_literal(DATE_TEXT)}, try_cast({column} AS DATE), NULL)"
 
 
 def cast_date(column: str) -> str:

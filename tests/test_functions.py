@@ -34,6 +34,7 @@ RULES = [
     (cleaning.cast_timestamp, {"2022-03-13 02:30:00": datetime(2022, 3, 13, 2, 30)}),
     (cleaning.cast_date, {" 2022-03-01 10:00:00": date(2022, 3, 1), None: None}),
     (cleaning.try_cast_date, {"2022": None, "2022-02-30": None, "31/12/2022": None, "": None}),
+    (cleaning.try_cast_date, {"2022-01-05T9:30": date(2022, 1, 5), "2022-01-05 25:00": None}),
 ]
 
 
@@ -44,10 +45,11 @@ def test_cleaning_rule(spark, rule, expected):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_unreadable_date_fails_the_job(spark, ansi):
+@pytest.mark.parametrize("text", ["31/12/2022", "2022-01-05 junk", "2022-01-05Tno", "2022-01-5 x"])
+def test_unreadable_date_fails_the_job(spark, ansi, text):
     with setting(spark, "spark.sql.ansi.enabled", ansi):
-        texts = literal_table(spark, [("31/12/2022",)], "fecha string")
-        with pytest.raises(PySparkException, match="Unreadable date in fecha: 31/12/2022"):
+        texts = literal_table(spark, [(text,)], "fecha string")
+        with pytest.raises(PySparkException, match=f"Unreadable date in fecha: {text}"):
             texts.selectExpr(cleaning.cast_date("fecha")).collect()
 
 
