@@ -34,16 +34,17 @@ RIDE_COLUMNS = (
     *(column for column, _ in SIGNALS.values()),
 )
 
-# A route's own median counts half when it has this many rides.
+# A route's own median counts half when it has this many rides besides the one being scored.
 ROUTE_PRIOR_RIDES = 5
 
 # No spread is taken to be under 5%, so that near-identical rides make no outlier of a tiny change.
 MIN_SPREAD = 0.05
 
-# Riders often pause, so one tail is far longer than the quartiles suggest. With enough peers, each
-# side's spread is widened until its own tail quantile is where a normal curve would have it.
+# Riders often pause, so one tail is far longer than the quartiles suggest. Each side's spread is
+# widened towards where its own tail quantile would be on a normal curve. Among few peers that
+# quantile may be a fault itself, so it gains trust slowly, and counts half with this many.
 QUANTILES = (0.02, 0.25, 0.5, 0.75, 0.98)
-MIN_RIDES_FOR_TAILS = 200
+TAIL_PRIOR_RIDES = 150
 
 
 def score_rides(
@@ -60,14 +61,13 @@ def score_rides(
         F.count("*").alias("peer_rides"),
         *[F.percentile_approx(s, QUANTILES, 1000).alias(f"{s}_quantiles") for s in SIGNALS],
     )
-    # With fewer than three rides, a median would be the very ride being scored.
     route_norms = (
         readings.groupBy("route")
         .agg(
             F.count("*").alias("route_rides"),
             *[F.percentile_approx(s, 0.5, 200).alias(f"{s}_median") for s in SIGNALS],
         )
-        .where(F.isnotnull("route") & (F.col("route_rides") >= 3))
+        .where(F.isnotnull("route"))
     )
     norms = {"peer": peer_norms, "route": route_norms}
     scored = join_dimensions(
@@ -116,14 +116,12 @@ def _readings(rides: DataFrame, stations: DataFrame, bikes: DataFrame) -> DataFr
 def _deviation(signal: str) -> Column:
     quantiles = F.col(f"{signal}_quantiles")
     lowest, lower, peer_median, upper, highest = (quantiles[at] for at in range(len(QUANTILES)))
-    trust = F.col("route_rides") / (F.col("route_rides") + ROUTE_PRIOR_RIDES)
+    trust = (F.col("route_rides") - 1) / (F.col("route_rides") - 1 + ROUTE_PRIOR_RIDES)
     normal = peer_median + F.zeroifnull(trust * (F.col(f"{signal}_median") - peer_median))
     offset = F.col(signal) - normal
     quartile_z, tail_z = map(NormalDist().inv_cdf, QUANTILES[-2:])
     tail = F.when(offset > 0, highest - peer_median).otherwise(peer_median - lowest)
-    spread = F.greatest(
-        (upper - lower) / (2 * quartile_z),
-        F.when(F.col("peer_rides") >= MIN_RIDES_FOR_TAILS, tail / tail_z),
-        F.lit(MIN_SPREAD),
-    )
+    core = F.greatest((upper - lower) / (2 * quartile_z), F.lit(MIN_SPREAD))
+    tail_trust = 1 / (1 + (TAIL_PRIOR_RIDES / F.col("peer_rides")) ** 2)
+    spread = core + tail_trust * F.greatest(tail / tail_z - core, F.lit(0.0))
     return (offset / spread).alias(f"{signal}_deviation")

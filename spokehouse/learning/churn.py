@@ -24,11 +24,12 @@ def member_features(members: DataFrame, rides: DataFrame, times: Sequence[dateti
     `activity` is unknown at an export that precedes all rides, so that missing history does not
     pass for an idle member.
     """
-    exported_at = F.col("exported_at")
+    exported_at, started_at = F.col("exported_at"), F.col("started_at")
+    soon_after = F.filter(
+        time_array(times), lambda at: (at > started_at) & (at <= later_by(started_at, LOOK_BACK))
+    )
     recent = (
-        rides.withColumn("exported_at", F.explode(time_array(times)))
-        .where(F.col("started_at") < exported_at)
-        .where(later_by("started_at", LOOK_BACK) >= exported_at)
+        rides.withColumn("exported_at", F.explode(soon_after))
         .groupBy("user_id", "exported_at")
         .agg(F.count("*").alias("recent_rides"))
     )

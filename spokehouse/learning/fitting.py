@@ -60,7 +60,7 @@ def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 def report_classifier(scored: DataFrame, outcome: str, probability: str, output_dir: str) -> None:
     """Store how well probabilities rank and match the boolean outcomes of held-out examples."""
     rows = scored.select(F.col(outcome).cast("double").alias("label"), probability)
-    area = BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(rows)
+    area = BinaryClassificationEvaluator(rawPredictionCol=probability, numBins=0).evaluate(rows)
     quality = rows.agg(
         F.count("*").alias("examples"),
         F.avg("label").alias("observed_share"),

@@ -4,16 +4,16 @@ A single station's days are too noisy to model on their own, so the forecast is
 
     system level  x  weekday factor  x  the station's share of that kind of day
 
-The level follows the season, as a line through the recent daily totals that flattens out with
-distance. Shares are kept apart for weekdays and weekends, and lean on the station's overall share
-where its own history is thin.
+The level follows the season, as a line through all daily totals that favours the recent ones and
+flattens out with distance. Shares are kept apart for weekdays and weekends, and lean on the
+station's overall share where its own history is thin.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import day_of, on_weekend, weekday_of
@@ -21,8 +21,12 @@ from spokehouse.operators.joins import join_dimension
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import publish
 
-# The level is fitted to this many whole weeks, and its slope fades by this factor per day ahead.
-TREND_DAYS = 56
+# A day's weight in the level halves in this many days.
+LEVEL_HALF_LIFE_DAYS = 10
+
+# The slope counts half when the weighted days spread this far, which takes about five weeks of
+# history, and it fades by this factor per day ahead.
+SLOPE_PRIOR_SPREAD = 1000
 TREND_DAMPING = 0.97
 
 # A departure's weight in its station's share halves in this many days.
@@ -47,11 +51,10 @@ def forecast_departures(
     )
     history = daily.where(F.col("day") < first_day)
     system = materialize(_system_days(history, first_day))
-    weekday_factors = system.groupBy(weekday_of("day").alias("weekday")).agg(
-        (F.avg("rides") / system.agg(F.avg("rides")).scalar()).alias("weekday_factor")
-    )
+    weekday_factors = _weekday_factors(system)
     share = F.when(on_weekend("day"), F.col("weekend_share")).otherwise(F.col("workday_share"))
-    predicted = _level(system, F.col("ahead")) * F.coalesce("weekday_factor", F.lit(1.0)) * share
+    level = _level(join_dimension(system, weekday_factors, "weekday"), F.col("ahead"))
+    predicted = level * F.coalesce("weekday_factor", F.lit(1.0)) * share
     rows = (
         _station_shares(history, first_day)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
@@ -88,19 +91,25 @@ def _system_days(history: DataFrame, first_day: date) -> DataFrame:
         .unionByName(quiet_days)
         .groupBy("day")
         .agg(F.sum("rides").alias("rides"))
-        .withColumn("ahead", F.datediff("day", F.lit(first_day)))
+        .withColumns({"ahead": F.datediff("day", F.lit(first_day)), "weekday": weekday_of("day")})
     )
 
 
+def _weekday_factors(system: DataFrame) -> DataFrame:
+    """How each weekday compares with the weeks around it, which leaves the season out of it."""
+    # This window has one row per calendar day.
+    week = F.avg("rides").over(Window.orderBy("ahead").rangeBetween(-3, 3))
+    factor = F.try_divide(F.sum("rides"), F.sum("week")).alias("weekday_factor")
+    return system.withColumn("week", week).groupBy("weekday").agg(factor)
+
+
 def _level(system: DataFrame, ahead: Column) -> Column:
     """The whole system's expected departures on an average weekday `ahead` days from now."""
-    days, mean, middle, slope = (
-        system.where(F.col("ahead") >= -TREND_DAYS)
-        .agg(F.count("*"), F.avg("rides"), F.avg("ahead"), F.regr_slope("rides", "ahead"))
-        .first()
-    )
-    if days < TREND_DAYS:
-        return F.lit(mean or 0.0)
+    weight = F.pow(F.lit(2), F.col("ahead") / LEVEL_HALF_LIFE_DAYS) * F.col("weekday_factor")
+    x, y = F.col("ahead").cast("double"), F.try_divide("rides", "weekday_factor")
+    means = [F.try_divide(F.sum(weight * term), F.sum(weight)) for term in (x, y, x * x, x * y)]
+    total, middle, mean, xx, xy = (v or 0.0 for v in system.agg(F.sum(weight), *means).first())
+    slope = total * (xy - middle * mean) / (total * (xx - middle**2) + SLOPE_PRIOR_SPREAD)
     damped_days = (1 - F.pow(F.lit(TREND_DAMPING), ahead)) / (1 - TREND_DAMPING)
     return F.greatest(mean + slope * (damped_days - middle), F.lit(0.0))
 

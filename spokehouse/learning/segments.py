@@ -20,6 +20,7 @@ TRAITS = {"log_rides": "ln(rides)", "avg_minutes": "avg_minutes", "weekend_share
 
 # k-means can settle on a poor division, so the best of several starts is kept.
 SEEDS = (1, 2, 3)
+MAX_ITERATIONS = 1000
 
 
 def rider_habits(rides: DataFrame) -> DataFrame:
@@ -52,7 +53,10 @@ def fit_segments(habits: DataFrame, segments: int) -> DataFrame:
         points = habits.select(array_to_vector(point).alias("features"))
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, seed=seed, maxIter=100, tol=0.002).fit(points)
+            model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.002).fit(points)
+            if model.summary.numIter >= MAX_ITERATIONS:
+                raise RuntimeError(f"The segments did not settle in {MAX_ITERATIONS} iterations.")
+            return model
 
         fits = concurrently(habits.sparkSession, fit, SEEDS)
         best = min(fits, key=lambda model: model.summary.trainingCost)

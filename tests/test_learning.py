@@ -75,7 +75,7 @@ def test_failure_model_ranks_and_is_calibrated(spark, large, tmp_path):
     area = roc_area(scored.failed, scored.failure_probability)
     assert area >= 0.66
     assert scored.failure_probability.mean() == pytest.approx(scored.failed.mean(), abs=0.01)
-    assert stored(spark, tmp_path, "quality").first().roc_area == pytest.approx(area, abs=0.005)
+    assert stored(spark, tmp_path, "quality").first().roc_area == pytest.approx(area)
 
 
 def test_held_out_statuses_do_not_reach_the_failure_model(awkward, tmp_path):
@@ -119,6 +119,21 @@ def test_forecast_beats_a_flat_mean(spark, large, tmp_path):
     assert quality.model_mse < 0.8 * quality.baseline_mse
 
 
+def test_the_forecast_trusts_a_trend_gradually_as_history_grows(spark, tmp_path):
+    def predicted(days):
+        """The next day's forecast after `days` days that each had one ride more, up to 99."""
+        history = spark.range(1, days + 1).selectExpr(
+            "1L AS start_station_id",
+            f"CAST(DATE '{DECEMBER}' - int(id) AS TIMESTAMP_NTZ) AS started_at",
+            "explode(sequence(1, 100 - id))",
+        )
+        folder = str(tmp_path / str(days))
+        return forecast.forecast_departures(history, DECEMBER, 1, folder).first().predicted_rides
+
+    assert predicted(1) == pytest.approx(99)
+    assert 90 < predicted(55) == pytest.approx(predicted(56), rel=0.02)
+
+
 def test_later_rides_do_not_reach_the_forecast(awkward, tmp_path):
     def job(rides, output):
         return forecast.forecast_departures(rides, DECEMBER, 14, output)
@@ -152,7 +167,7 @@ def test_identical_riders_share_one_segment(spark, tmp_path):
     ]
 
 
-def test_anomalies_are_relative_to_the_route(spark, tmp_path):
+def scores_with_three_faults(spark, tmp_path, per_route):
     def trip(name, end, minutes, km):
         readings = {"distancia_km": f"{km:.2f}", "velocidad_kmh": f"{60 * km / minutes:.2f}"}
         return ride(name, end_station_id=end, ride_length_mins=minutes, **readings)
@@ -160,7 +175,7 @@ def test_anomalies_are_relative_to_the_route(spark, tmp_path):
     rng = random.Random(0)
     normal = [
         trip("normal", end, round(5 * km * rng.uniform(0.85, 1.15)), km * rng.uniform(0.95, 1.05))
-        for end, km in [(2, 2), (3, 12)] * 40
+        for end, km in [(2, 2), (3, 12)] * per_route
     ]
     # The faults are made up. The detour would be an ordinary ride on the longer route.
     faults = [trip("detour", 2, 60, 12), trip("no_gps", 2, 10, 0), trip("by_van", 3, 8, 12)]
@@ -170,7 +185,17 @@ def test_anomalies_are_relative_to_the_route(spark, tmp_path):
         raw_stations=[station(1), station(2, lat="31.415"), station(3, lat="31.49")],
         raw_bikes=clean_tables()["raw_bikes"],
     )
-    scores = queries.ride_anomaly_scores(spark, folder)
+    return queries.ride_anomaly_scores(spark, folder)
+
+
+def test_among_many_peers_exactly_the_faults_are_anomalies(spark, tmp_path):
+    scores = scores_with_three_faults(spark, tmp_path, per_route=1000)
+    assert values(scores.where("is_anomaly"), "ride_id") == ["BY_VAN", "DETOUR", "NO_GPS"]
+    assert max(values(scores.where("ride_id = 'NORMAL'"), "anomaly_score")) < 3
+
+
+def test_anomalies_are_relative_to_the_route(spark, tmp_path):
+    scores = scores_with_three_faults(spark, tmp_path, per_route=40)
     assert scores.count() == 84
     assert values(scores.where("is_anomaly"), "ride_id", "reason") == [
         ("BY_VAN", "duration_low"),
@@ -180,3 +205,12 @@ def test_anomalies_are_relative_to_the_route(spark, tmp_path):
     by_van = scores.where("ride_id = 'BY_VAN'").first()
     assert by_van.anomaly_score == -by_van.duration_deviation >= by_van.speed_deviation > 5
     assert abs(by_van.distance_deviation) < 1
+
+
+def test_one_more_peer_hardly_moves_a_score(spark, tmp_path):
+    def score_of_a_pause(peers):
+        rides = [ride("pause", ride_length_mins=60)] * 10 + [ride()] * (peers - 10)
+        folder = write_folder(tmp_path / str(peers), raw_rides=rides)
+        return queries.ride_anomaly_scores(spark, folder).agg(F.max("anomaly_score")).first()[0]
+
+    assert 1 < score_of_a_pause(199) == pytest.approx(score_of_a_pause(200), rel=0.01)
