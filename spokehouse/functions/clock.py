@@ -47,6 +47,12 @@ def hour_of(time: Column | str) -> Column:
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def period_of(time: Column | str, span: timedelta) -> Column:
+    """A timestamp cut to the start of its period, with periods of `span` counted from midnight."""
+    midnight, length = day_of(time).cast("timestamp_ntz"), F.lit(span)
+    return midnight + length * F.call_function("div", _column(time) - midnight, length)
+
+
 def weekday_of(time: Column | str) -> Column:
     """The day of the week, from Monday = 1 to Sunday = 7."""
     return (F.weekday(day_of(time)) + 1).cast("long")

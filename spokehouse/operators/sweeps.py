@@ -1,8 +1,9 @@
 """Ordered passes over the events of a key, without giving the whole key to one task.
 
 A window over `user_id` would sort all rides of a shared account on one core. These operators cut
-the ordering into blocks, such as hours. Each block is worked on by itself, and only one summary
-row per block travels to the task that links the blocks.
+the ordering into blocks. Each block is worked on by itself, and only one summary row per block
+travels to the task that links the blocks. A block is an hour unless `block` says otherwise, which
+changes no result: shorten it if one key has too many events in an hour.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import hour_of, later_by
+from spokehouse.functions.clock import later_by, period_of
+
+DEFAULT_BLOCK = timedelta(hours=1)
 
 Aggregate = tuple[Callable[[str], Column], str]
 
@@ -61,10 +64,11 @@ def merge_intervals(
     end: str,
     max_gap: timedelta,
     sums: Sequence[str],
+    block: timedelta = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Fuse each key's intervals that overlap or lie at most `max_gap` apart, adding up `sums`.
 
-    Intervals are first fused within the hour they start in. What remains of an hour is more than
+    Intervals are first fused within the block they start in. What remains of it is more than
     `max_gap` apart, so the final pass over a key is bounded by the calendar, not by its rows.
     """
     totals = [F.max(end).alias(end), *[F.sum(name).alias(name) for name in sums]]
@@ -80,11 +84,13 @@ def merge_intervals(
             .agg(*totals)
         )
 
-    by_start = df.groupBy(*keys, start).agg(*totals).withColumn("_block", hour_of(start))
+    by_start = df.groupBy(*keys, start).agg(*totals).withColumn("_block", period_of(start, block))
     return fuse(fuse(by_start, [*keys, "_block"]), keys)
 
 
-def count_overlaps(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+def count_overlaps(
+    df: DataFrame, keys: Sequence[str], start: str, end: str, block: timedelta = DEFAULT_BLOCK
+) -> DataFrame:
     """Add `overlap_count`: how many other half-open intervals of the same key each one meets.
 
     No pairs are formed. An interval meets those that start before its end, less those that have
@@ -100,32 +106,32 @@ def count_overlaps(df: DataFrame, keys: Sequence[str], start: str, end: str) ->
     counts = {name: (F.sum, name) for name in ("_started", "_ended")}
     term = F.when(F.col("_edge._opens") == 1, -F.col("_ended")).otherwise(F.col("_started"))
     return (
-        aggregate_earlier(edges, keys, "_edge", hour_of("_edge._at"), counts)
+        aggregate_earlier(edges, keys, "_edge", period_of("_edge._at", block), counts)
         .groupBy(*df.columns)
         .agg((F.sum(term) - 1).alias("overlap_count"))
     )
 
 
-def hourly_balances(
-    events: DataFrame, keys: Sequence[str], time: str, sums: Sequence[str] = ()
+def block_balances(
+    events: DataFrame, keys: Sequence[str], time: str, block: timedelta, sums: Sequence[str] = ()
 ) -> DataFrame:
-    """Reduce events that each move a balance by `step` to one row per key and `hour`.
+    """Reduce events that each move a balance by `step` to one row per key and `block`.
 
-    The events of one instant apply together. Counted from zero at the start of the hour, the
+    The events of one instant apply together. Counted from zero at the start of a block, the
     balance ends at `step`, falls as far as `low`, and first reaches its `high` at `high_at`.
-    `first_at` is the hour's first event, and `sums` are further columns to add up.
+    `first_at` is the block's first event, and `sums` are further columns to add up.
     """
     totals = [F.sum(name).alias(name) for name in ("step", *sums)]
-    so_far = Window.partitionBy(*keys, "hour").orderBy(time)
+    so_far = Window.partitionBy(*keys, "block").orderBy(time)
     balance = F.col("balance")
-    is_record = ~(balance <= F.max(balance).over(_earlier_rows([*keys, "hour"], time)))
+    is_record = ~(balance <= F.max(balance).over(_earlier_rows([*keys, "block"], time)))
     return (
         events.groupBy(*keys, time)
         .agg(*totals)
-        .withColumn("hour", hour_of(time))
+        .withColumn("block", period_of(time, block))
         .withColumn("balance", F.sum("step").over(so_far))
         .withColumn("record_at", F.when(is_record, F.col(time)))
-        .groupBy(*keys, "hour")
+        .groupBy(*keys, "block")
         .agg(
             *totals,
             F.min(balance).alias("low"),

@@ -1,30 +1,32 @@
 """How many bikes and docks the system needs, and where.
 
-Both reports follow a running balance. It is swept hour by hour, and the hours are then chained by
-the balance each one opened with, so no task sees more than an hour of a station or bike type.
+Both reports follow a running balance. It is swept in blocks of time, which are then chained by the
+balance each one opened with, so no task sees more than one `block` of a station or bike type.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import day_of
 from spokehouse.functions.ordering import first_row
-from spokehouse.operators.sweeps import hourly_balances
+from spokehouse.operators.sweeps import DEFAULT_BLOCK, block_balances
 
 
-def station_daily_flow(rides: DataFrame) -> DataFrame:
+def station_daily_flow(rides: DataFrame, block: timedelta = DEFAULT_BLOCK) -> DataFrame:
     """Each station's departures and arrivals per day, and the stock it needed to serve them."""
     events = rides.selectExpr(
         "stack(2, start_station_id, started_at, -1, 1, 0, end_station_id, ended_at, 1, 0, 1) "
         "AS (station_id, at, step, departures, arrivals)"
     ).dropna()
-    day_so_far = Window.partitionBy("station_id", "flow_date").orderBy("hour")
+    day_so_far = Window.partitionBy("station_id", "flow_date").orderBy("block")
     opening = F.col("opening")
     return (
-        hourly_balances(events, ["station_id"], "at", ["departures", "arrivals"])
-        .withColumn("flow_date", day_of("hour"))
+        block_balances(events, ["station_id"], "at", block, ["departures", "arrivals"])
+        .withColumn("flow_date", day_of("block"))
         .withColumn("opening", F.sum("step").over(day_so_far) - F.col("step"))
         .groupBy("station_id", "flow_date")
         .agg(
@@ -37,25 +39,25 @@ def station_daily_flow(rides: DataFrame) -> DataFrame:
     )
 
 
-def peak_concurrency(rides: DataFrame) -> DataFrame:
+def peak_concurrency(rides: DataFrame, block: timedelta = DEFAULT_BLOCK) -> DataFrame:
     """The most rides in progress at once per bike type and day, and when it was first reached."""
     events = rides.where(F.col("ended_at") > F.col("started_at")).selectExpr(
         "bike_type_id", "stack(2, started_at, 1, ended_at, -1) AS (at, step)"
     )
-    so_far = Window.partitionBy("bike_type_id").orderBy("hour")
-    hours = hourly_balances(events, ["bike_type_id"], "at").withColumns(
+    so_far = Window.partitionBy("bike_type_id").orderBy("block")
+    blocks = block_balances(events, ["bike_type_id"], "at", block).withColumns(
         {"closing": F.sum("step").over(so_far), "next_event": F.lead("first_at").over(so_far)}
     )
     closing, next_event = F.col("closing"), F.col("next_event")
-    # Rides still under way after an hour's last event also count at every midnight until the next.
-    days = F.when(closing > 0, F.sequence(day_of("hour"), day_of(next_event))).otherwise(F.array())
+    # Rides still under way after a block's last event also count at every midnight until the next.
+    days = F.when(closing > 0, F.sequence(day_of("block"), day_of(next_event))).otherwise(F.array())
     midnights = F.filter(
-        days.cast("array<timestamp_ntz>"), lambda at: (at > F.col("hour")) & (at < next_event)
+        days.cast("array<timestamp_ntz>"), lambda at: (at > F.col("block")) & (at < next_event)
     )
     high = closing - F.col("step") + F.col("high")
     in_progress = F.when(F.col("peak_at") == F.col("high_at"), high).otherwise(closing)
     return (
-        hours.withColumn("peak_at", F.explode(F.array_append(midnights, F.col("high_at"))))
+        blocks.withColumn("peak_at", F.explode(F.array_append(midnights, F.col("high_at"))))
         .withColumn("peak_rides", in_progress)
         .where(F.col("peak_rides") > 0)
         .groupBy("bike_type_id", day_of("peak_at").alias("ride_date"))

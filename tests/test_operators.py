@@ -36,6 +36,7 @@ def intervals():
 
 
 INTERVAL = "key string, n long, start timestamp_ntz, end timestamp_ntz"
+BLOCKS = [timedelta(hours=1), timedelta(minutes=7)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -68,6 +69,13 @@ def test_even_keys_are_not_salted(spark, without_broadcast):
     assert "_salt" not in plan_of(join_dimension(even, even, "key"))
 
 
+def test_what_counts_as_hot_follows_the_size_of_a_partition(spark, without_broadcast):
+    facts = spark.range(100_000).selectExpr("IF(id % 250 = 0, 0, id) AS key")
+    assert "_salt" not in plan_of(join_dimension(facts, facts, "key"))
+    with setting(spark, "spark.sql.shuffle.partitions", "1000"):
+        assert "_salt" in plan_of(join_dimension(facts, facts, "key"))
+
+
 def test_aggregate_earlier_carries_across_blocks(spark):
     rows = [(key, at, at * 7 % 11) for key in ("a", None) for at in range(-20, 40, 3)]
     df = literal_table(spark, rows, "key string, at long, x long")
@@ -79,15 +87,18 @@ def test_aggregate_earlier_carries_across_blocks(spark):
         assert (row.total, row.peak) == ((sum(earlier), max(earlier)) if earlier else (None, None))
 
 
-def test_count_overlaps_equals_comparing_all_pairs(spark, intervals):
-    counted = count_overlaps(literal_table(spark, intervals, INTERVAL), ["key"], "start", "end")
+@pytest.mark.parametrize("block", BLOCKS)
+def test_count_overlaps_equals_comparing_all_pairs(spark, intervals, block):
+    df = literal_table(spark, intervals, INTERVAL)
+    counted = count_overlaps(df, ["key"], "start", "end", block)
     assert values(counted, "n", "overlap_count") == [
         (n, sum(k == key and s < end and start < e for k, _, s, e in intervals) - 1)
         for key, n, start, end in intervals
     ]
 
 
-def test_merge_intervals_equals_one_sorted_pass(spark, intervals):
+@pytest.mark.parametrize("block", BLOCKS)
+def test_merge_intervals_equals_one_sorted_pass(spark, intervals, block):
     gap, expected = timedelta(minutes=15), []
     for key, n, start, end in sorted(intervals, key=lambda row: (row[0], row[2])):
         if expected and expected[-1][0] == key and start <= expected[-1][2] + gap:
@@ -95,7 +106,7 @@ def test_merge_intervals_equals_one_sorted_pass(spark, intervals):
             end, n = max(end, reach), n + so_far
         expected.append((key, start, end, n))
     df = literal_table(spark, intervals, INTERVAL)
-    assert values(merge_intervals(df, ["key"], "start", "end", gap, ["n"])) == expected
+    assert values(merge_intervals(df, ["key"], "start", "end", gap, ["n"], block)) == expected
 
 
 def test_histogram_quantiles_are_exact(spark):
