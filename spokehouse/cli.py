@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from spokehouse.jobs import folder_jobs, job_options, parse_options
 from spokehouse.models import registry
-from spokehouse.plans import bronze, layers
-from spokehouse.plans.build import BuildResult, build, run_checks
+from spokehouse.plans import bronze, layers, maintenance
+from spokehouse.plans.build import BuildResult, build, build_selection, run_checks
 from spokehouse.plans.snapshot import run_snapshot
-from spokehouse.plans.warehouse import Warehouse
+from spokehouse.plans.warehouse import Destination, Warehouse
 from spokehouse.quality.checks import WARN, quality_gate
 from spokehouse.quality.freshness import EVENT_CLOCKS, grade_freshness
 from spokehouse.quality.suites import SUITES, graded_suites
@@ -21,14 +21,15 @@ from spokehouse.reports.gold import GOLD_REPORTS, publish_reports
 from spokehouse.session import build_session
 from spokehouse.sources.csv_files import read_lines
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
-from spokehouse.sources.tables import ParquetTable
+from spokehouse.sources.tables import DEFAULT_FILE_BYTES, ParquetTable
 from spokehouse.streaming import accounts, payments, rides
 from spokehouse.streaming.runner import StreamJob, read_arrivals, read_arrived
+from spokehouse.streaming.warehouse import feed_rides
 
-MODEL_GROUPS = {"silver": registry.SILVER_MODELS, "marts": registry.MART_MODELS}
 CHECKED_TABLES = sorted({check.table for suite in SUITES.values() for check in suite})
 STREAMS = (
-    "stg_ride_log",
+    "stg_rides",
+    "fct_rides",
     "first_arrivals",
     "station_demand",
     "load_quality",
@@ -50,13 +51,29 @@ def _warehouse(args: Namespace) -> Warehouse:
         args.root,
         bronze_dir=args.bronze_dir,
         whole_units=args.whole_units,
+        routes=dict(args.route),
     )
 
 
+def _route(text: str) -> tuple[str, Destination]:
+    relation, place = text.split("=")
+    return relation, Destination(*place.split("."))
+
+
+def _loading(args: Namespace) -> dict[str, object]:
+    return {key: vars(args)[key] for key in ("full_refresh", "loaded_before", "stable_zone_keys")}
+
+
+def _selection(args: Namespace, choices: Sequence[str]) -> list[str]:
+    return registry.select_relations(*choices, upstream=args.upstream, downstream=args.downstream)
+
+
 def _conclude(result: BuildResult) -> int:
     for layer, gate in result.gates.items():
         counts = f"{gate.passed} passed, {gate.warned} warned, {gate.errored} errored"
         print(f"{layer}: {gate.outcome} ({counts})")
+    for name in result.skipped:
+        print(f"{name}: skipped")
     return 0 if result.succeeded else 1
 
 
@@ -72,30 +89,23 @@ def _load_rides(args: Namespace) -> None:
 
 
 def _build(args: Namespace) -> int:
-    """Build and check every layer, and snapshot the users."""
-    result = build(
-        _warehouse(args),
-        args.run_at,
-        stop_on_error=not args.keep_going,
-        severities=dict.fromkeys(args.warn, WARN),
-        check_since=args.check_since,
-        full_refresh=args.full_refresh,
-        loaded_before=args.loaded_before,
-    )
-    return _conclude(result)
+    """Build and check every layer, or only selected relations, and snapshot the users."""
+    options = {
+        "stop_on_error": not args.keep_going,
+        "severities": dict.fromkeys(args.warn, WARN),
+        "check_since": args.check_since,
+        **_loading(args),
+    }
+    if args.select:
+        relations = _selection(args, args.select)
+        return _conclude(build_selection(_warehouse(args), relations, args.run_at, **options))
+    return _conclude(build(_warehouse(args), args.run_at, **options))
 
 
 def _run(args: Namespace) -> None:
     """Run chosen models, without checks."""
-    names = [name for choice in args.models for name in MODEL_GROUPS.get(choice, [choice])]
-    upstream = registry.with_upstream(*names) if args.upstream else []
-    downstream = registry.with_downstream(*names) if args.downstream else []
-    layers.run_models(
-        _warehouse(args),
-        {*names, *upstream, *downstream},
-        full_refresh=args.full_refresh,
-        loaded_before=args.loaded_before,
-    )
+    models = registry.MODELS.keys() & _selection(args, args.models)
+    layers.run_models(_warehouse(args), models, **_loading(args))
 
 
 def _recover(args: Namespace) -> None:
@@ -132,10 +142,15 @@ def _report(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Merge a table's appends into one batch, and list the folders it no longer uses."""
-    table = _warehouse(args).table(args.table)
-    table.compact()
-    print("\n".join(table.unused_folders()))
+    """Merge the batches of tables into few files, and list the folders that can be removed."""
+    print("\n".join(maintenance.compact_tables(_warehouse(args), args.tables, args.file_mb << 20)))
+
+
+def _erase(args: Namespace) -> None:
+    """Erase the names, emails and cards of accounts, and list the folders that must be removed."""
+    warehouse = _warehouse(args)
+    erased = warehouse.spark.read.parquet(args.accounts)
+    print("\n".join(maintenance.erase_accounts(warehouse, erased)))
 
 
 def _stream(args: Namespace) -> None:
@@ -156,8 +171,10 @@ def _stream_job(name: str, warehouse: Warehouse, folder: str) -> StreamJob:
 
     target = warehouse.table(name)
     match name:
-        case "stg_ride_log":
-            return rides.append_rides(arrivals("raw_rides"), target)
+        case "stg_rides":
+            return rides.append_rides(arrivals("raw_rides"), target, warehouse.whole_units)
+        case "fct_rides":
+            return feed_rides(arrivals("raw_rides"), warehouse)
         case "first_arrivals":
             return rides.first_arrivals(arrivals("raw_rides"), target)
         case "station_demand":
@@ -203,11 +220,22 @@ def _parser() -> ArgumentParser:
     place.add_argument("--root", required=True, help="the folder that holds all environments")
     place.add_argument("--bronze-dir", help="use this folder of raw tables as Bronze, in place")
     place.add_argument("--whole-units", **switch, help="round amounts to whole numbers")
+    place.add_argument(
+        "--route",
+        type=_route,
+        action="append",
+        default=[],
+        metavar="RELATION=DATABASE.SCHEMA",
+        help="keep a relation apart from its layer; either name may be empty; may be repeated",
+    )
     clock = ArgumentParser(add_help=False)
     clock.add_argument("--run-at", **time, default=datetime.now(), help="default: now")
     loading = ArgumentParser(add_help=False)
     loading.add_argument("--full-refresh", **switch, help="rebuild incremental tables")
     loading.add_argument("--loaded-before", **time, help="ignore later deliveries")
+    loading.add_argument("--stable-zone-keys", **switch, help="never renumber zones from now on")
+    loading.add_argument("--upstream", **switch, help="add the models that the chosen ones read")
+    loading.add_argument("--downstream", **switch, help="add the models that read the chosen ones")
     grading = ArgumentParser(add_help=False)
     grading.add_argument(
         "--warn",
@@ -217,7 +245,7 @@ def _parser() -> ArgumentParser:
         help="lower the checks named like table.column.kind to warnings; may be repeated",
     )
     grading.add_argument(
-        "--check-since", type=date.fromisoformat, metavar="DAY", help="skip earlier events"
+        "--check-since", type=date.fromisoformat, metavar="DAY", help="skip events loaded earlier"
     )
 
     parser = ArgumentParser(prog="spokehouse", description=__doc__)
@@ -237,10 +265,9 @@ def _parser() -> ArgumentParser:
     add(_load_rides, place, clock).add_argument("folder", help="holds the ride CSV files")
     sub = add(_build, place, clock, loading, grading)
     sub.add_argument("--keep-going", **switch, help="write later layers even if a check errors")
+    sub.add_argument("--select", nargs="+", choices=["silver", "marts", "gold", *registry.LINEAGE])
     sub = add(_run, place, loading)
-    sub.add_argument("models", nargs="+", choices=[*MODEL_GROUPS, *registry.MODELS])
-    sub.add_argument("--upstream", **switch, help="also run the models they read")
-    sub.add_argument("--downstream", **switch, help="also run the models that read them")
+    sub.add_argument("models", nargs="+", choices=["silver", "marts", *registry.MODELS])
     add(_recover, place).add_argument("--days", type=int, default=60, help="how far to look back")
     add(_snapshot, place, clock)
     sub = add(_check, place, clock, grading)
@@ -249,7 +276,10 @@ def _parser() -> ArgumentParser:
     add(_freshness, place, clock)
     sub = add(_report, place)
     sub.add_argument("--only", nargs="+", choices=GOLD_REPORTS, default=list(GOLD_REPORTS))
-    add(_compact, place).add_argument("table")
+    sub = add(_compact, place)
+    sub.add_argument("tables", nargs="+")
+    sub.add_argument("--file-mb", type=int, default=DEFAULT_FILE_BYTES >> 20, help="size of a file")
+    add(_erase, place).add_argument("accounts", help="a Parquet table with the column user_id")
     sub = add(_stream, place)
     sub.add_argument("table", choices=STREAMS)
     sub.add_argument("folder")

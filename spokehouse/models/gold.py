@@ -77,9 +77,10 @@ def accepted_members(sightings: DataFrame) -> DataFrame:
     return sightings.where(F.col("source_rows") == 1).drop("source_rows")
 
 
-def rejected_members(rows: DataFrame, sightings: DataFrame) -> DataFrame:
+def rejected_members(rows: DataFrame) -> DataFrame:
     """The `member_rows` that a snapshot sets aside, each with its `reason`."""
-    repeated = sightings.where(F.col("source_rows") > 1).select("user_id", "run_at")
+    pairings = rows.groupBy("user_id", "run_at").agg(F.sum("plan_rows").alias("source_rows"))
+    repeated = pairings.where(F.col("source_rows") > 1).drop("source_rows")
     keyless = rows.where(F.isnull("user_id"))
     ambiguous = join_dimension(rows, repeated, ["user_id", "run_at"], "left_semi")
     reason = F.when(F.isnull("user_id"), "null_key").otherwise("repeated_key")

@@ -73,24 +73,46 @@ MODELS = {**SILVER_MODELS, **MART_MODELS}
 
 # dim_user is no function of its inputs alone, so `spokehouse.plans.snapshot` maintains it.
 RELATION_KINDS = {**{name: model.kind for name, model in MODELS.items()}, "dim_user": SNAPSHOT}
+SNAPSHOT_INPUTS = ("stg_users", "stg_memberships")
+
+# What each of the relations reads, in build order.
+LINEAGE = {**{name: model.inputs for name, model in MODELS.items()}, "dim_user": SNAPSHOT_INPUTS}
+
+# The event tables of all three layers, and the column by which each tells new rows from old.
+CURSORS = {
+    "raw_rides": "started_at",
+    "raw_payments": "fecha_pago",
+    **{name: model.cursor for name, model in MODELS.items() if model.cursor},
+}
+
+
+def select_relations(*choices: str, upstream: bool = False, downstream: bool = False) -> list[str]:
+    """Relations by name or by the groups `silver`, `marts` and `gold`, in build order.
+
+    `upstream` adds those that they read, and `downstream` those that read them.
+    """
+    groups = {"silver": SILVER_MODELS, "marts": MART_MODELS, "gold": [*MART_MODELS, "dim_user"]}
+    named = {name for choice in choices for name in groups.get(choice, [choice])}
+    if unknown := named - {*LINEAGE, *SCHEMAS}:
+        raise ValueError(f"Unknown relations: {', '.join(sorted(unknown))}")
+    above, below = set(named), set(named)
+    for name in reversed(LINEAGE):
+        if upstream and name in above:
+            above.update(LINEAGE[name])
+    for name in LINEAGE:
+        if downstream and below.intersection(LINEAGE[name]):
+            below.add(name)
+    return [name for name in LINEAGE if name in above | below]
 
 
 def with_upstream(*names: str) -> list[str]:
     """The named models and those they read, in build order."""
-    wanted = set(names)
-    for name in reversed(MODELS):
-        if name in wanted:
-            wanted.update(MODELS[name].inputs)
-    return [name for name in MODELS if name in wanted]
+    return [name for name in select_relations(*names, upstream=True) if name in MODELS]
 
 
 def with_downstream(*names: str) -> list[str]:
     """The named models and those that read the named relations, in build order."""
-    wanted = set(names)
-    for name, model in MODELS.items():
-        if wanted.intersection(model.inputs):
-            wanted.add(name)
-    return [name for name in MODELS if name in wanted]
+    return [name for name in select_relations(*names, downstream=True) if name in MODELS]
 
 
 @dataclass(frozen=True)

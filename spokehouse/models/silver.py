@@ -259,6 +259,20 @@ def zones_view(raw_stations: str) -> str:
     return f"SELECT {surrogate_key(list(ZONE))} AS zone_id, * FROM ({catalog})"
 
 
+def new_zone_keys(raw_stations: str, zone_keys: str) -> str:
+    """The zones that `zone_keys` lacks, numbered by name from its next unused id."""
+    unseen = f"{distinct_catalog_query(raw_stations, ZONE)} EXCEPT SELECT {', '.join(ZONE)}"
+    last_id = f"(SELECT coalesce(max(zone_id), 0) FROM {zone_keys})"
+    zone_id = f"{last_id} + {surrogate_key(list(ZONE))}"
+    return f"SELECT {zone_id} AS zone_id, * FROM ({unseen} FROM {zone_keys})"
+
+
+def stable_zones_view(raw_stations: str, zone_keys: str) -> str:
+    """The zones seen on any station, under the ids that `zone_keys` keeps for them for good."""
+    same_zone = " AND ".join(f"{name} <=> {rule}" for name, rule in ZONE.items())
+    return f"SELECT * FROM {zone_keys} SEMI JOIN {raw_stations} ON {same_zone}"
+
+
 def stations_view(raw_stations: str, stg_zones: str) -> str:
     """Stations with their zone's key.
 

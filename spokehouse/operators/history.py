@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.clock import time_literal
+
 HISTORY_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
 
@@ -21,6 +25,16 @@ class Versioning:
     key: str
     tracked: tuple[str, ...]
 
+    # Makes the history from stored `changes`, where a closed version supersedes its open form.
+    RULE: ClassVar[str] = """
+        SELECT * FROM {stored} WHERE valid_to IS NOT NULL
+        UNION ALL
+        SELECT * FROM {stored} AS opened
+        WHERE valid_to IS NULL AND NOT EXISTS (
+            SELECT 1 FROM {stored} AS closed
+            WHERE closed.scd_id = opened.scd_id AND closed.valid_to IS NOT NULL)
+    """
+
     def versions(self, observations: DataFrame) -> DataFrame:
         """The history that any number of runs leaves behind, in one shuffle.
 
@@ -42,12 +56,14 @@ class Versioning:
             )
         )
 
-    def merge(self, history: DataFrame, observations: DataFrame) -> DataFrame:
-        """`history` after later runs. Closed versions pass through without being shuffled."""
-        is_open = F.isnull("valid_to")
-        current = history.where(is_open).withColumn("run_at", F.col("valid_from"))
-        continued = self.versions(current.drop(*HISTORY_COLUMNS).unionByName(observations))
-        return history.where(~is_open).unionByName(continued)
+    def changes(self, stored: DataFrame, observations: DataFrame, last_run: datetime) -> DataFrame:
+        """The versions that runs after `last_run` open or close.
+
+        `stored` is a history, with or without earlier changes. Its closed versions are not read.
+        """
+        openings = stored.where(F.isnull("valid_to")).withColumn("run_at", F.col("valid_from"))
+        continued = self.versions(openings.drop(*HISTORY_COLUMNS).unionByName(observations))
+        return continued.where(F.coalesce("valid_to", "valid_from") > time_literal(last_run))
 
     def column_changes(self, history: DataFrame) -> DataFrame:
         """One row per version and tracked column that differs from the version before."""

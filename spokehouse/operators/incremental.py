@@ -14,10 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import time_literal
-from spokehouse.sources.tables import ParquetTable
-
-# The label of an append of `rows_skipped`, which lies wholly below the mark.
-RECOVERY = "recovery"
+from spokehouse.sources.tables import EMPTY, ParquetTable
 
 
 @dataclass(frozen=True)
@@ -28,25 +25,31 @@ class Mark:
     latest: date | None = None
 
     def admits(self, cursor: str) -> Column:
-        """The rows a load takes. The mark is a literal, so it reaches the Parquet scan."""
+        """The rows a load takes."""
         if self.is_empty:
             return F.lit(True)
         if self.latest is None:
             return F.isnotnull(cursor)
         return F.isnotnull(cursor) & (F.col(cursor) > time_literal(self.latest))
 
+    def covers(self, cursor: str, look_back: timedelta) -> Column:
+        """The rows from `look_back` before the mark up to the mark."""
+        if self.latest is None:
+            return F.lit(False)
+        return F.col(cursor).between(*map(time_literal, (self.latest - look_back, self.latest)))
+
 
 def high_water_mark(table: ParquetTable, cursor: str) -> Mark:
-    """The mark of a table that is loaded only through this module.
+    """The greatest cursor of a whole table, whoever appended to it and in whatever order.
 
-    Every regular append is later than all before it, so only the newest one with rows is scanned.
+    It comes from the commit markers. Only batches that were written without a cursor are scanned.
     """
-    for batch in reversed(table.batches()):
-        if batch.label != RECOVERY:
-            rows, latest = table.read_batch(batch).agg(F.count("*"), F.max(cursor)).first()
-            if rows:
-                return Mark(is_empty=False, latest=latest)
-    return Mark()
+    batches = table.batches()
+    known = [batch for batch in batches if batch.reach and table.cursor == cursor]
+    if unknown := set(batches).difference(known):
+        known.append(table.measured(list(unknown), cursor))
+    latest = max((batch.latest for batch in known if batch.latest), default=None)
+    return Mark(is_empty=all(batch.reach == EMPTY for batch in known), latest=latest)
 
 
 def rows_above_mark(source: DataFrame, target: ParquetTable, cursor: str) -> DataFrame:
@@ -54,16 +57,10 @@ def rows_above_mark(source: DataFrame, target: ParquetTable, cursor: str) -> Dat
     return source.where(high_water_mark(target, cursor).admits(cursor))
 
 
-def rows_skipped(
-    source: DataFrame, target: ParquetTable, cursor: str, look_back: timedelta
-) -> DataFrame:
-    """The rows of `source` that `target` lacks, from `look_back` before its mark up to the mark.
+def rows_skipped(offered: DataFrame, stored: DataFrame, window: Column) -> DataFrame:
+    """The offered rows within a window below the mark that are not stored.
 
     There is no key, so whole rows are compared and repeats are counted. Only the window is
-    shuffled. Append the result under the label `RECOVERY`.
+    shuffled.
     """
-    latest = high_water_mark(target, cursor).latest
-    if latest is None:
-        return source.where(F.lit(False))
-    in_window = F.col(cursor).between(time_literal(latest - look_back), time_literal(latest))
-    return source.where(in_window).exceptAll(target.read().where(in_window))
+    return offered.where(window).exceptAll(stored.where(window))

@@ -22,6 +22,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.sources.files import size_of
+
 # Salts are hashed to partitions, so there must be several per partition for an even load.
 SALTS_PER_PARTITION = 4
 
@@ -91,8 +93,12 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: str, time: Column) ->
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether `df`, sized from the files it reads, is within `autoBroadcastJoinThreshold`."""
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size_of(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def has_hot_keys(df: DataFrame, *keys: str) -> bool:
+    """Whether shuffling `df` by `keys` as it is would give one task too much."""
+    return not fits_broadcast(df) and _salts_needed(df, keys) is not None
 
 
 def hot_key_salt(df: DataFrame, *keys: str) -> Column:

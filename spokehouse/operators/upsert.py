@@ -1,13 +1,12 @@
-"""Merging deliveries into a keyed table."""
+"""Merging deliveries into a keyed table, at a cost that follows the delivery and not the table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from spokehouse.sources.scratch import materialize
+from spokehouse.operators.projection import Columns, projection_query
 from spokehouse.sources.tables import ParquetTable
 
 
@@ -15,37 +14,35 @@ def upsert(
     table: ParquetTable,
     changes: DataFrame,
     keys: Sequence[str],
-    combine: Sequence[Column],
-    partition: str,
+    combine: Columns,
     label: str,
+    compact_every: int = 500,
 ) -> None:
     """Insert the new keys of `changes` and update the known ones, once per `label`.
 
-    `changes` may have any number of rows per non-null key. `combine` holds an aggregate for every
-    column of the table but `keys` and the date column `partition`, and reduces a key's stored and
-    incoming rows to one. Being aggregates, they collapse a hot key before the shuffle.
+    `changes` may have any number of rows per key. `combine` gives every other column the SQL
+    aggregate that reduces a key's rows to one, and must give the same result if applied in steps.
+    Being aggregates, they collapse a hot key before the shuffle.
 
-    A key stays in the partition it was inserted into. Only partitions that gain a key or hold a
-    changed one are rewritten, and their other rows are copied without being aggregated.
+    Only the reduced changes are written, and readers combine them with the stored rows. After
+    `compact_every` deliveries the combined rows are stored in their place.
     """
     if table.has_label(label):
         return
-    keys = list(keys)
+    columns = {key: key for key in keys} | dict(combine)
+    rule = f"{projection_query('{stored}', columns)} GROUP BY {', '.join(keys)}"
+    table.merge(changes.sparkSession.sql(rule, stored=changes), rule, label)
+    if len(table.batches()) > compact_every:
+        table.compact()
 
-    def merged(rows: DataFrame) -> DataFrame:
-        home = F.coalesce(F.min("_stored_in"), F.min(partition)).alias(partition)
-        return rows.groupBy(*keys).agg(*combine, home)
 
-    incoming = changes.withColumn("_stored_in", F.lit(None))
-    if not table.exists():
-        table.replace_partitions(merged(incoming), partition, label)
-        return
-    # Updates are usually few. Stored, they can be seen to be, and are then broadcast.
-    updated = materialize(
-        table.read().select(*keys, partition).join(changes.select(keys).distinct(), keys, "semi")
-    )
-    touched = updated.select(partition).union(changes.select(partition)).distinct().collect()
-    stored = table.read_partitions(row[partition] for row in touched)
-    previous = stored.join(updated, keys, "semi").withColumn("_stored_in", F.col(partition))
-    rows = merged(previous.unionByName(incoming, allowMissingColumns=True))
-    table.replace_partitions(rows.unionByName(stored.join(updated, keys, "anti")), partition, label)
+def winning_row(order: Sequence[str], columns: Sequence[str]) -> Columns:
+    """Aggregates for `columns` of a key's first row by `order`, ascending with nulls last."""
+    rank = ", ".join(f"{key} IS NULL, {key}" for key in order)
+    winner = f"min(struct(struct({rank}) AS _rank, {', '.join(columns)}))"
+    return {name: f"{winner}.{name}" for name in columns}
+
+
+def newest(time: str) -> str:
+    """A key for `winning_row` under which later dates or timestamps come first."""
+    return f"(TIMESTAMP_NTZ '1970-01-01' - CAST({time} AS TIMESTAMP_NTZ))"

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spokehouse.functions.clock import time_literal
 from spokehouse.operators.joins import join_dimension
@@ -20,8 +20,9 @@ from spokehouse.sources.tables import REPLACE, Batch, ParquetTable
 
 REJECTED_LINES = "rejected_ride_lines"
 
-# Rides loaded from CSV keep their origin in two columns that the Bronze schema does not show.
-_ORIGIN = [SCHEMAS["ride_csv_lines"][name] for name in ("file_name", "line_no")]
+# Rides loaded from CSV keep their origin in three columns that the Bronze schema does not show.
+_FILE = ["file_name", "file_hash"]
+_ORIGIN = [*SCHEMAS["ride_csv_lines"][:2], StructField("file_hash", LongType())]
 _TRACED_RIDES = StructType(_ORIGIN + BRONZE_SCHEMAS["raw_rides"].fields)
 
 
@@ -45,8 +46,12 @@ def load_ride_lines(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime)
     """Append the readable lines of ride files to Bronze, and quarantine the others.
 
     Bronze and the quarantine each remember which files their rows came from and skip those, so
-    no file loads twice, even if an earlier run stopped between the two writes.
+    no file loads twice, even if an earlier run stopped between the two writes. A file is known by
+    its name and a hash of its lines, so one that reuses a name for other content loads in full.
     """
+    file_hash = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("file_hash")
+    hashes = materialize(lines.groupBy("file_name").agg(file_hash))
+    lines = join_dimension(lines, hashes, "file_name")
     new_lines = _from_new_files(lines, _traced_rides(warehouse))
     with cached(parse_lines(new_lines, RIDE_RECORD)) as parsed:
         rejected = parsed.where(F.isnotnull("reason")).select(*lines.columns, "reason")
@@ -57,7 +62,7 @@ def load_ride_lines(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime)
 
 def rides_from_files(warehouse: Warehouse) -> DataFrame:
     """The Bronze rides that `load_ride_lines` loaded, with their file and line."""
-    return _traced_rides(warehouse).read().where(F.isnotnull("file_name"))
+    return _traced_rides(warehouse).read().where(F.isnotnull("file_name")).drop("file_hash")
 
 
 def _traced_rides(warehouse: Warehouse) -> ParquetTable:
@@ -67,5 +72,5 @@ def _traced_rides(warehouse: Warehouse) -> ParquetTable:
 def _from_new_files(rows: DataFrame, table: ParquetTable) -> DataFrame:
     if not table.exists():
         return rows
-    seen = table.read().select("file_name").where(F.isnotnull("file_name")).distinct()
-    return join_dimension(rows, materialize(seen), "file_name", "left_anti")
+    seen = table.read().select(_FILE).where(F.isnotnull("file_name")).distinct()
+    return join_dimension(rows, materialize(seen), _FILE, "left_anti")

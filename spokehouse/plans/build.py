@@ -8,7 +8,7 @@ Every step commits on its own and can be repeated, so a build that stopped is si
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import time_literal
+from spokehouse.models.registry import LINEAGE, MODELS
 from spokehouse.operators.projection import union_all
-from spokehouse.plans.layers import run_marts, run_silver
-from spokehouse.plans.snapshot import run_snapshot, snapshot_times
-from spokehouse.plans.warehouse import Warehouse
+from spokehouse.plans.layers import run_marts, run_models, run_silver
+from spokehouse.plans.snapshot import is_snapshot_due, run_snapshot
+from spokehouse.plans.warehouse import Warehouse, layer_of
 from spokehouse.quality.checks import ERROR, Check, Gate, quality_gate, quality_report
-from spokehouse.quality.recent import recent_quality_report
+from spokehouse.quality.recent import loaded_since, recent_quality_report
 from spokehouse.quality.suites import SUITES, graded_suites
 from spokehouse.session import background, concurrently
 from spokehouse.sources.tables import MissingTable
@@ -29,9 +30,10 @@ from spokehouse.sources.tables import MissingTable
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The gate of each layer that the build reached."""
+    """The gate of each layer or relation that a build reached, and the relations it `skipped`."""
 
     gates: Mapping[str, Gate]
+    skipped: Collection[str] = ()
 
     @property
     def succeeded(self) -> bool:
@@ -46,8 +48,7 @@ def build(
     stop_on_error: bool = True,
     severities: Mapping[str, str] | None = None,
     check_since: date | None = None,
-    full_refresh: bool = False,
-    loaded_before: datetime | None = None,
+    **options,
 ) -> BuildResult:
     """Bring all 18 relations up to date from Bronze and record the result of every check.
 
@@ -55,21 +56,17 @@ def build(
         run_at: The time of the user snapshot. Restart a stopped build with the same one.
         stop_on_error: Leave the layers behind a failed error check unwritten.
         severities: Overrides by check name pattern, such as `{"raw_*": "warn"}`.
-        check_since: Check only the rides and payments from this day on, not their whole history.
-        full_refresh, loaded_before: As in `run_models`. The user history is never refreshed.
+        check_since: Check only the rides and payments loaded from this day on.
+        options: Those of `run_models`. The user history is never refreshed.
     """
-
-    def snapshot() -> None:
-        if snapshot_times(warehouse)[-1:] != [run_at]:
-            run_snapshot(warehouse, run_at)
-
-    options = {"full_refresh": full_refresh, "loaded_before": loaded_before}
+    suites, gates = graded_suites(severities or {}), {}
     steps = {
         "bronze": [],
         "silver": [lambda: run_silver(warehouse, **options)],
-        "gold": [lambda: run_marts(warehouse, **options), snapshot],
+        "gold": [lambda: run_marts(warehouse, **options)],
     }
-    suites, gates = graded_suites(severities or {}), {}
+    if is_snapshot_due(warehouse, run_at):
+        steps["gold"].append(lambda: run_snapshot(warehouse, run_at))
     # Unless they are to stop it, a layer's checks run while the next layer is being written.
     with background(warehouse.spark) as submit:
         for layer, jobs in steps.items():
@@ -80,6 +77,48 @@ def build(
     return BuildResult({layer: gate.result() for layer, gate in gates.items()})
 
 
+def build_selection(
+    warehouse: Warehouse,
+    relations: Collection[str],
+    run_at: datetime,
+    *,
+    stop_on_error: bool = True,
+    severities: Mapping[str, str] | None = None,
+    check_since: date | None = None,
+    **options,
+) -> BuildResult:
+    """Write and check only some relations, such as those of `select_relations`.
+
+    Each has a gate of its own. One that reads a failed or skipped relation is skipped, and like an
+    unselected one stays as it is. Bronze is not checked, and the tables that foreign keys point at
+    must have been built before if they are not selected. The options are those of `build`.
+    """
+    if unknown := set(relations) - set(LINEAGE):
+        raise ValueError(f"Unknown relations: {', '.join(sorted(unknown))}")
+    suites = graded_suites(severities or {})
+    own_checks = {r: [c for c in suites[layer_of(r)] if c.table == r] for r in relations}
+    parents = {r: {c.parent[0] for c in own_checks[r] if c.parent} for r in relations}
+    snapshots = "dim_user" in relations and is_snapshot_due(warehouse, run_at)
+    unwritten, unchecked, skipped, gates = set(relations), set(), set(), {}
+    while unwritten or unchecked:
+        failed = {name for name, gate in gates.items() if stop_on_error and gate.outcome == ERROR}
+        due = {name for name in unwritten if (unwritten | unchecked).isdisjoint(LINEAGE[name])}
+        ready = {name for name in due if (failed | skipped).isdisjoint(LINEAGE[name])}
+        run_models(warehouse, ready & MODELS.keys(), **options)
+        if snapshots and "dim_user" in ready:
+            run_snapshot(warehouse, run_at)
+        unwritten, unchecked, skipped = unwritten - due, unchecked | ready, skipped | due - ready
+        # A foreign key is checked only when this run has finished with the table it points at.
+        settled = {name for name in unchecked if unwritten.isdisjoint(parents[name])}
+        for layer in suites:
+            names = [name for name in settled if layer_of(name) == layer]
+            checks = [check for name in names for check in own_checks[name]]
+            results = checks and _recorded(warehouse, layer, checks, run_at, check_since).collect()
+            gates |= {n: Gate.of(r.status for r in results if r.table_name == n) for n in names}
+        unchecked -= settled
+    return BuildResult({name: gates[name] for name in LINEAGE if name in gates}, sorted(skipped))
+
+
 def run_checks(
     warehouse: Warehouse,
     layer: str,
@@ -87,9 +126,29 @@ def run_checks(
     run_at: datetime,
     since: date | None = None,
 ) -> Gate:
-    """Run checks on a layer, or on its events from the day `since` on, and record the results."""
+    """Run checks on a layer, or on the events it loaded from `since` on, and record the results."""
+    return quality_gate(_recorded(warehouse, layer, checks, run_at, since))
+
+
+def check_results(warehouse: Warehouse) -> DataFrame:
+    """Every check result recorded so far, with its `run_at` and `layer`."""
+    tables = [warehouse.table(_results_table(layer)) for layer in SUITES]
+    written = [table.read() for table in tables if table.exists()]
+    if not written:
+        raise MissingTable(f"No check has been run in {warehouse.environment} yet.")
+    return union_all(written)
+
+
+def _recorded(
+    warehouse: Warehouse, layer: str, checks: Sequence[Check], run_at: datetime, since: date | None
+) -> DataFrame:
+    def read_recent(name: str) -> DataFrame:
+        if layer_of(name) == "bronze":
+            return loaded_since(warehouse.read(name), since)
+        return warehouse.table(name).written_since(since)
+
     if since:
-        report = recent_quality_report(warehouse.read, checks, since)
+        report = recent_quality_report(warehouse.read, read_recent, checks)
     else:
         report = quality_report(warehouse.read, checks)
     results = report.select(
@@ -99,16 +158,7 @@ def run_checks(
         F.lit(since).cast("date").alias("events_since"),
     )
     table = warehouse.table(_results_table(layer))
-    return quality_gate(table.read_batch(table.append(results)))
-
-
-def check_results(warehouse: Warehouse) -> DataFrame:
-    """Every check result recorded so far, with its `run_at` and `layer`."""
-    tables = [warehouse.table(_results_table(layer)) for layer in SUITES]
-    written = [table.read() for table in tables if table.exists()]
-    if not written:
-        raise MissingTable(f"No check has been run in {warehouse.environment} yet.")
-    return union_all(written)
+    return table.read_batch(table.append(results))
 
 
 def _results_table(layer: str) -> str:

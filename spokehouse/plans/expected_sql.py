@@ -264,3 +264,121 @@ RIDES_UPSERT = """
     QUALIFY 1 = row_number() OVER (
         PARTITION BY upper(ride_id)
         ORDER BY loaded_at DESC, precio_neto_usd, distancia_km, started_at)"""
+
+_PLACES = {
+    "silver": ("DEV_SILVER_DB", "STAGING"),
+    "gold": ("DEV_GOLD_DB", "MARTS"),
+    "stg_users": ("DEV_SILVER_DB", "PRIVATE"),
+    "stg_zones": ("DEV_SILVER_DB", "GEO"),
+    "stg_payments": ("DEV_FINANCE_DB", "STAGING"),
+    "fct_payments": ("DEV_FINANCE_DB", "LEDGER"),
+}
+_MODEL_CHECKS = union_of([LAYER_REPORTS["silver"], LAYER_REPORTS["gold"]])
+
+WAREHOUSE_MODEL_ROUTING = over_models(
+    union_of(
+        f"""SELECT '{database}' database_name, '{schema}' schema_name, '{name}' relation,
+            count(*) row_count, count(DISTINCT #1) key_count,
+            (SELECT count(*) FROM failing WHERE table_name = '{name}') failed_checks FROM {name}"""
+        for layer, name, _ in _RELATIONS
+        for database, schema in [_PLACES.get(name, _PLACES[layer])]
+    ),
+    failing=f"FROM ({_MODEL_CHECKS}) WHERE failures > 0",
+)
+
+_READS = {
+    "stg_stations": ["stg_zones"],
+    "dim_station": ["stg_zones", "stg_stations"],
+    "dim_user": ["stg_users", "stg_memberships"],
+    "dim_weather": ["stg_weather"],
+    **{f"dim_{name}": [f"stg_{name}s"] for name in ("bike", "date", "promotion")},
+    **{f"fct_{feed}": [f"stg_{feed}"] for feed in FEEDS},
+}
+
+
+def _is_skipped(run: int, name: str) -> str:
+    outcomes = [f"(SELECT outcome FROM gate_{run}_{read})" for read in _READS.get(name, ())]
+    return f"list_has_any([{', '.join(outcomes)}], ['error', 'skipped'])"
+
+
+def _selected_runs() -> str:
+    """Three gated runs, played through steps such as `gate_2_fct_rides`."""
+    steps, rows = runs(("2023-01-01", "infinity")), []
+    held = {f"{layer}_{feed}": f"{layer}_{feed}_1" for layer in ("stg", "fct") for feed in FEEDS}
+    for run, suffix, severe in ((1, "rides", "error"), (2, "", "error"), (3, "rides", "")):
+        for layer in ("silver", "gold"):
+            names = [name for at, name, _ in _RELATIONS if at == layer and name.endswith(suffix)]
+            skipped = {name: _is_skipped(run, name) for name in names}
+            for name in held.keys() & names:
+                steps[f"held_{run}_{name}"] = f"""
+                    FROM {held[name]} WHERE {skipped[name]}
+                    UNION ALL FROM {name}_2 WHERE NOT {skipped[name]}"""
+                held[name] = f"held_{run}_{name}"
+            as_left = ", ".join(f"{name} AS (FROM {step})" for name, step in held.items())
+            steps[f"report_{run}_{layer}"] = f"WITH {as_left} FROM ({LAYER_REPORTS[layer]})"
+            for name in names:
+                steps[f"gate_{run}_{name}"] = f"""
+                    SELECT count(*) FILTER (status = 'pass') passed,
+                        count(*) FILTER (status = '{severe}') errored,
+                        count(*) - passed - errored warned,
+                        CASE WHEN {skipped[name]} THEN 'skipped' WHEN errored THEN 'error'
+                            WHEN warned THEN 'warn' ELSE 'pass' END outcome
+                    FROM report_{run}_{layer}
+                    WHERE table_name = '{name}' AND NOT {skipped[name]}"""
+                rows.append(f"""
+                    SELECT {run}::BIGINT run_no, '{name}' relation, outcome, passed, warned,
+                        errored, (SELECT count(*) FROM {held.get(name, name)}) row_count
+                    FROM gate_{run}_{name}""")
+    return over_models(union_of(rows), **steps)
+
+
+WAREHOUSE_SELECTED_BUILD = _selected_runs()
+
+# How many files hold a table is no function of its rows, so that column is left out.
+WAREHOUSE_COMPACTION = over_models(
+    union_of(
+        f"""SELECT '{layer}_{feed}' relation, '{stage}' stage, count(*) row_count,
+            count(DISTINCT #1) key_count, max({FEEDS[feed][1]})::TIMESTAMP mark,
+            sum({amount})::DECIMAL(28, 2) total FROM {layer}_{feed}_{run}"""
+        for feed, amount in (("rides", "distance_km"), ("payments", "net_price_usd"))
+        for layer in ("stg", "fct")
+        for stage, run in (("before", 2), ("after", 2), ("final", 3))
+    ),
+    **runs(THREE_RUNS),
+)
+
+STABLE_ZONE_KEYS = """
+    WITH builds AS (
+        SELECT exported_at, row_number() OVER (ORDER BY exported_at) build_no
+        FROM (SELECT exported_at FROM station_exports UNION SELECT 'infinity'::TIMESTAMP)),
+    present AS (
+        SELECT build_no, upper(zona) zone_name, upper(cuadrante) quadrant, count(*) station_rows,
+            rank() OVER (PARTITION BY build_no ORDER BY zone_name, quadrant) plain_zone_id
+        FROM (FROM station_exports UNION ALL SELECT *, 'infinity'::TIMESTAMP FROM raw_stations)
+            JOIN builds USING (exported_at)
+        GROUP BY 1, 2, 3),
+    zones AS (
+        SELECT zone_name, quadrant, min(build_no) first_build_no,
+            rank() OVER (ORDER BY first_build_no, zone_name, quadrant) zone_id
+        FROM present GROUP BY 1, 2)
+    SELECT b.build_no, zone_id, z.zone_name, z.quadrant, first_build_no,
+        coalesce(station_rows, 0) station_rows, plain_zone_id
+    FROM builds b JOIN zones z ON first_build_no <= b.build_no
+        LEFT JOIN present p ON p.build_no = b.build_no
+            AND (p.zone_name, p.quadrant) IS NOT DISTINCT FROM (z.zone_name, z.quadrant)"""
+
+CLOSED_ACCOUNT_ERASURE = over_models(
+    """
+    SELECT relation, user_id, recorded_at, valid_to,
+        EXISTS (FROM closed WHERE closed.user_id = recorded.user_id) is_erased,
+        if(user_id IN (FROM closed), 0, list_count(personal)) personal_values
+    FROM recorded""",
+    closed="""
+        SELECT upper(user_id) user_id FROM user_exports WHERE user_id NOTNULL
+        EXCEPT SELECT upper(user_id) FROM raw_users""",
+    recorded="""
+        SELECT 'dim_user' relation, user_id, valid_from recorded_at, valid_to,
+            [customer_name, customer_email, card_last4] personal FROM history
+        UNION ALL SELECT 'user_exports', upper(user_id), exported_at, NULL,
+            [nombre_cliente, email_cliente, numero_tarjeta] FROM user_exports""",
+)

@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import month_of
-from spokehouse.functions.ordering import first_row, latest_first
 from spokehouse.models.silver import PENDING, clean_payments
-from spokehouse.operators.upsert import upsert
+from spokehouse.operators.upsert import newest, upsert, winning_row
 from spokehouse.sources.tables import ParquetTable
 
 
@@ -28,14 +26,11 @@ def merge_rides(
     if not keyless.has_label(batch_name):
         keyless.append(raw_rides.where(F.isnull("ride_id")), batch_name)
     changes = raw_rides.where(F.isnotnull("ride_id")).withColumns(
-        {"ride_id": F.upper("ride_id"), "deliveries": F.lit(1), "load_month": month_of("loaded_at")}
+        {"ride_id": F.upper("ride_id"), "deliveries": F.lit(1)}
     )
-    order = [latest_first("loaded_at"), "precio_neto_usd", "distancia_km", "started_at"]
-    combine = [
-        *first_row(order, raw_rides.drop("ride_id").columns),
-        F.sum("deliveries").alias("deliveries"),
-    ]
-    upsert(table, changes, ["ride_id"], combine, "load_month", batch_name)
+    order = [newest("loaded_at"), "precio_neto_usd", "distancia_km", "started_at"]
+    winner = winning_row(order, raw_rides.drop("ride_id").columns)
+    upsert(table, changes, ["ride_id"], {**winner, "deliveries": "sum(deliveries)"}, batch_name)
 
 
 def merge_payments(table: ParquetTable, raw_payments: DataFrame, batch_name: str) -> None:
@@ -53,21 +48,15 @@ def merge_payments(table: ParquetTable, raw_payments: DataFrame, batch_name: str
                 "last_loaded_at": F.col("loaded_at"),
                 "deliveries": F.lit(1),
                 "was_pending": F.col("payment_status").eqNullSafe(PENDING),
-                "load_month": month_of("loaded_at"),
             }
         )
     )
-    order = [
-        latest_first("last_loaded_at"),
-        "payment_status",
-        latest_first("payment_date"),
-        -F.col("amount_usd"),
-    ]
-    combine = [
-        *first_row(order, ["payment_status", "payment_date", "amount_usd"]),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-        F.sum("deliveries").alias("deliveries"),
-        F.bool_or("was_pending").alias("was_pending"),
-    ]
-    upsert(table, changes, ["payment_id"], combine, "load_month", batch_name)
+    order = [newest("last_loaded_at"), "payment_status", newest("payment_date"), "-amount_usd"]
+    combine = {
+        **winning_row(order, ["payment_status", "payment_date", "amount_usd"]),
+        "first_loaded_at": "min(first_loaded_at)",
+        "last_loaded_at": "max(last_loaded_at)",
+        "deliveries": "sum(deliveries)",
+        "was_pending": "bool_or(was_pending)",
+    }
+    upsert(table, changes, ["payment_id"], combine, batch_name)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Collection
+from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import day_of, time_literal
 from spokehouse.models.registry import INCREMENTAL, MART_MODELS, MODELS, SILVER_MODELS, VIEW
-from spokehouse.operators.incremental import RECOVERY, high_water_mark, rows_skipped
-from spokehouse.plans.warehouse import Warehouse
+from spokehouse.models.silver import new_zone_keys, zones_view
+from spokehouse.operators.incremental import high_water_mark, rows_skipped
+from spokehouse.plans.warehouse import ZONE_KEYS, Warehouse
 from spokehouse.session import concurrently
 from spokehouse.sources.scratch import materialize
 
@@ -34,6 +36,7 @@ def run_models(
     *,
     full_refresh: bool = False,
     loaded_before: datetime | None = None,
+    stable_zone_keys: bool = False,
 ) -> None:
     """Bring the named models up to date, Silver before Gold; others are read as they stand.
 
@@ -41,17 +44,22 @@ def run_models(
         full_refresh: Rebuild incremental tables from all their input instead of appending.
         loaded_before: Ignore rides and payments that reached Bronze at or after this time, so
             that both feeds are read as of one moment while deliveries continue.
+        stable_zone_keys: From this run on, keep every zone's id instead of renumbering by name.
     """
     if unknown := set(names) - set(MODELS):
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
 
     def store(name: str) -> None:
-        inputs = _inputs(warehouse, name, loaded_before)
         if MODELS[name].kind == INCREMENTAL and not full_refresh:
-            warehouse.append(name, _laid_out(name, _new_rows(warehouse, name, inputs)))
+            mark = high_water_mark(warehouse.table(name), MODELS[name].cursor)
+            wanted = None if mark.is_empty else mark.admits
+            rows = _offered(warehouse, name, loaded_before, mark.latest, wanted)
+            warehouse.append(name, laid_out(name, rows))
         else:
-            warehouse.replace(name, _laid_out(name, _compute(warehouse, name, inputs)))
+            warehouse.replace(name, laid_out(name, _offered(warehouse, name, loaded_before)))
 
+    if "stg_zones" in names and (stable_zone_keys or warehouse.stores(ZONE_KEYS)):
+        _assign_zone_keys(warehouse)
     for layer in (SILVER_MODELS, MART_MODELS):
         selected = [name for name in layer if name in names]
         for name in selected:
@@ -78,44 +86,55 @@ def recover_late_events(warehouse: Warehouse, look_back: timedelta) -> None:
     """
 
     def recover(name: str) -> None:
-        offered = _compute(warehouse, name, _inputs(warehouse, name))
-        skipped = rows_skipped(offered, warehouse.table(name), MODELS[name].cursor, look_back)
-        warehouse.append(name, _laid_out(name, skipped), RECOVERY)
+        mark = high_water_mark(warehouse.table(name), MODELS[name].cursor)
+        window = partial(mark.covers, look_back=look_back)
+        after = mark.latest and mark.latest - look_back - timedelta(days=1)
+        offered = _offered(warehouse, name, after=after, wanted=window)
+        stored = offered if mark.is_empty else warehouse.read(name, after)
+        skipped = rows_skipped(offered, stored, window(MODELS[name].cursor))
+        warehouse.append(name, laid_out(name, skipped))
 
     for layer in (SILVER_MODELS, MART_MODELS):
         concurrently(warehouse.spark, recover, [n for n in layer if layer[n].kind == INCREMENTAL])
 
 
-def _inputs(
-    warehouse: Warehouse, name: str, loaded_before: datetime | None = None
-) -> list[DataFrame]:
-    return [
-        delivered(df, before=loaded_before) if "loaded_at" in df.columns else df
-        for df in map(warehouse.read, MODELS[name].inputs)
-    ]
-
-
-def _compute(warehouse: Warehouse, name: str, inputs: Sequence[DataFrame]) -> DataFrame:
-    return MODELS[name].definition(warehouse.whole_units)(*inputs)
-
-
-def _new_rows(warehouse: Warehouse, name: str, inputs: Sequence[DataFrame]) -> DataFrame:
-    model, (feed, *others) = MODELS[name], inputs
-    mark = high_water_mark(warehouse.table(name), model.cursor)
-    if model.feed_cursor and not mark.is_empty:
-        # Spark sizes a filtered scan as the whole table. Once the new rows are stored it can tell
-        # whether they are few enough to broadcast, which spares shuffling all of the other side.
-        feed = materialize(feed.where(mark.admits(model.feed_cursor)))
-    return _compute(warehouse, name, [feed, *others]).where(mark.admits(model.cursor))
-
-
-def _laid_out(name: str, rows: DataFrame) -> DataFrame:
+def laid_out(name: str, rows: DataFrame) -> DataFrame:
     """Cluster a Gold fact by day, so that a report on a period skips the other row groups.
 
     Unlike a repartition, the rebalance splits a busy day and merges quiet ones into even files.
     """
-    cursor = MODELS[name].cursor
-    if name not in MART_MODELS or cursor is None:
+    cursor = MART_MODELS[name].cursor if name in MART_MODELS else None
+    if cursor is None:
         return rows
     by_day = rows.withColumn("_day", day_of(cursor)).hint("rebalance", "_day").drop("_day")
     return by_day.sortWithinPartitions(cursor)
+
+
+def _offered(
+    warehouse: Warehouse,
+    name: str,
+    loaded_before: datetime | None = None,
+    after: date | None = None,
+    wanted: Callable[[str], Column] | None = None,
+) -> DataFrame:
+    """A model's rows, or only those with a `wanted` cursor, which all lie later than `after`."""
+    model = MODELS[name]
+    feed, *others = (
+        delivered(df, before=loaded_before) if "loaded_at" in df.columns else df
+        for df in (warehouse.read(model.inputs[0], after), *map(warehouse.read, model.inputs[1:]))
+    )
+    if wanted and model.feed_cursor:
+        # Spark sizes a filtered scan as the whole table. Once the wanted rows are stored it can
+        # tell whether they are few enough to broadcast, which spares shuffling the other side.
+        feed = materialize(feed.where(wanted(model.feed_cursor)))
+    rows = model.definition(warehouse.whole_units)(feed, *others)
+    return rows.where(wanted(model.cursor)) if wanted else rows
+
+
+def _assign_zone_keys(warehouse: Warehouse) -> None:
+    tables = {"stations": warehouse.read("raw_stations")}
+    query = zones_view("{stations}")
+    if warehouse.stores(ZONE_KEYS):
+        tables["keys"] = warehouse.read(ZONE_KEYS)
+        query = new_zone_keys("{stations}", "{keys}")
+    warehouse.append(ZONE_KEYS, warehouse.spark.sql(query, **tables))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from spokehouse.models.registry import MART_MODELS, RELATION_KINDS, SILVER_MODELS, with_upstream
 from spokehouse.operators.profiling import exact_profile
 from spokehouse.plans import bronze
-from spokehouse.plans.build import build
+from spokehouse.plans.build import build, check_results
 from spokehouse.plans.layers import run_marts, run_models, run_silver
 from spokehouse.plans.snapshot import run_snapshot
-from spokehouse.plans.warehouse import Warehouse, layer_of
+from spokehouse.plans.warehouse import Destination, Warehouse, layer_of
 from spokehouse.quality.checks import WARN
 from spokehouse.quality.suites import SUITES
 from spokehouse.session import concurrently
@@ -30,6 +30,15 @@ DEFAULT_RUN_AT = datetime(2023, 2, 1)
 # Severity overrides, from the strictest gates to none.
 GATE_POLICIES = {"declared": {}, "bronze_warn": {"raw_*": WARN}, "all_warn": {"*": WARN}}
 
+# An example of routing: personal, geographic and financial relations each in a place of their own.
+EXAMPLE_ROUTES = {
+    "dim_user": Destination("dev_GOLD_DB", "marts"),
+    "stg_users": Destination(schema=" private"),
+    "stg_zones": Destination(schema="Geo"),
+    "stg_payments": Destination(database="dev_finance_db "),
+    "fct_payments": Destination("Dev_Finance_DB", "ledger"),
+}
+
 
 def first_load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Publish one model, and those it reads, and read it back."""
@@ -155,6 +164,24 @@ def warehouse_full_build(
     return inventory(warehouse)
 
 
+def warehouse_model_routing(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_AT
+) -> DataFrame:
+    """Build with some relations in a database or schema of their own, and show where all lie."""
+    warehouse = Warehouse.scratch(spark, bronze_dir=data_dir, routes=EXAMPLE_ROUTES)
+    build(warehouse, as_of, stop_on_error=False)
+    failing = check_results(warehouse).where("failures > 0")
+    failed = dict(failing.groupBy("table_name").count().collect())
+    places = literal_table(
+        spark,
+        [(*astuple(warehouse.destination(r)), r, failed.get(r, 0)) for r in RELATION_KINDS],
+        "database_name string, schema_name string, relation string, failed_checks long",
+    )
+    return places.join(inventory(warehouse), "relation").select(
+        "database_name", "schema_name", "relation", "row_count", "key_count", "failed_checks"
+    )
+
+
 def warehouse_gated_build(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_AT
 ) -> DataFrame:

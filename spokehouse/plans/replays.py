@@ -19,16 +19,18 @@ from spokehouse.functions.cleaning import round_decimal
 from spokehouse.functions.clock import month_of, time_literal
 from spokehouse.functions.measures import total
 from spokehouse.members.exports import export_times
-from spokehouse.models.registry import MODELS, DataFolder, with_upstream
-from spokehouse.operators.projection import union_all
+from spokehouse.models.registry import MODELS, DataFolder, select_relations, with_upstream
+from spokehouse.models.silver import ZONE, clean_stations
+from spokehouse.operators.projection import surrogate_key, union_all
+from spokehouse.plans import maintenance
 from spokehouse.plans.bronze import load_ride_lines
-from spokehouse.plans.build import build, check_results
+from spokehouse.plans.build import build, build_selection, check_results
 from spokehouse.plans.keyed import merge_rides
 from spokehouse.plans.layers import delivered, recover_late_events, run_models
 from spokehouse.plans.queries import DEFAULT_RUN_AT
 from spokehouse.plans.snapshot import run_snapshot, snapshot_exports
-from spokehouse.plans.warehouse import Warehouse
-from spokehouse.quality.checks import RELATIONSHIPS
+from spokehouse.plans.warehouse import ZONE_KEYS, Warehouse
+from spokehouse.quality.checks import RELATIONSHIPS, WARN
 from spokehouse.session import concurrently
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
 from spokehouse.sources.scratch import literal_table, materialize
@@ -40,6 +42,7 @@ FEEDS = ("rides", "payments")
 RAW_EVENTS = tuple(f"raw_{feed}" for feed in FEEDS)
 SILVER_EVENTS = tuple(f"stg_{feed}" for feed in FEEDS)
 FACTS = tuple(f"fct_{feed}" for feed in FEEDS)
+FEED_MEASURES = {"rides": ("ride_id", "distance_km"), "payments": ("payment_id", "net_price_usd")}
 
 
 def replay(
@@ -139,6 +142,86 @@ def warehouse_incremental_build(
     )
 
 
+def warehouse_selected_build(
+    spark: SparkSession, data_dir: str, cutoff: datetime = NEW_YEAR
+) -> DataFrame:
+    """After a full build and later deliveries, build three selections behind their own gates."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    _deliver(data, warehouse, BRONZE_SCHEMAS, before=cutoff)
+    build(warehouse, DEFAULT_RUN_AT, stop_on_error=False)
+    _deliver(data, warehouse, RAW_EVENTS, since=cutoff)
+    runs = [
+        (select_relations("stg_rides", downstream=True), {}),
+        (select_relations("silver", "gold"), {}),
+        (select_relations("fct_rides", upstream=True), {"*": WARN}),
+    ]
+    states = []
+    for run_no, (relations, severities) in enumerate(runs, start=1):
+        run_at = DEFAULT_RUN_AT + timedelta(days=run_no)
+        gates = build_selection(warehouse, relations, run_at, severities=severities).gates
+        graded = {name: (gate.outcome, *astuple(gate)) for name, gate in gates.items()}
+        counts = concurrently(spark, lambda name: warehouse.read(name).count(), relations)
+        for name, rows in zip(relations, counts, strict=True):
+            states.append((run_no, name, *graded.get(name, ("skipped", 0, 0, 0)), rows))
+    return literal_table(
+        spark,
+        states,
+        "run_no long, relation string, outcome string, passed long, warned long, errored long, "
+        "row_count long",
+    )
+
+
+def warehouse_compaction(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Compact the event tables before the last run, and show that only their files change."""
+    warehouse, tables = Warehouse.scratch(spark, bronze_dir=data_dir), (*SILVER_EVENTS, *FACTS)
+
+    def state(name: str, stage: str) -> DataFrame:
+        rows, (key, amount) = warehouse.read(name), FEED_MEASURES[name.partition("_")[2]]
+        return rows.agg(
+            F.lit(name).alias("relation"),
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(key).alias("key_count"),
+            F.max(MODELS[name].cursor).cast("timestamp_ntz").alias("mark"),
+            total(amount).alias("total"),
+            F.lit(len(rows.inputFiles())).cast("long").alias("data_files"),
+        )
+
+    for cutoff in cutoffs:
+        run_models(warehouse, tables, loaded_before=cutoff)
+    states = [state(name, "before") for name in tables]
+    maintenance.compact_tables(warehouse, tables)
+    states += [state(name, "after") for name in tables]
+    run_models(warehouse, tables)
+    return union_all([*states, *(state(name, "final") for name in tables)])
+
+
+def stable_zone_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the stations export by export with stable zone ids, beside the plain numbering."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    exports, keys = data.read("station_exports"), warehouse.table(ZONE_KEYS)
+    times = map(time_literal, export_times(exports))
+    earlier = [exports.where(F.col("exported_at") == time) for time in times]
+    zone, builds = F.struct(*ZONE).alias("zone"), []
+    for build_no, stations in enumerate([*earlier, data.read("raw_stations")], start=1):
+        warehouse.replace("raw_stations", stations.drop("exported_at"))
+        run_models(warehouse, with_upstream("dim_station"), stable_zone_keys=True)
+        assigned = union_all(
+            keys.read_batch(batch).selectExpr("*", f"{batch.number}L AS first_build_no")
+            for batch in keys.batches()
+        ).selectExpr(f"{build_no}L AS build_no", "*")
+        present = (
+            clean_stations(stations)
+            .groupBy(*ZONE)
+            .agg(F.count("*").alias("station_rows"))
+            .select(zone, "station_rows", F.expr(surrogate_key(list(ZONE))).alias("plain_zone_id"))
+        )
+        builds.append(assigned.select("*", zone).join(present, "zone", "left").drop("zone"))
+    return union_all(builds).fillna({"station_rows": 0})
+
+
 def environment_publish(
     spark: SparkSession, data_dir: str, cutoff: datetime = MIDYEAR
 ) -> DataFrame:
@@ -230,8 +313,8 @@ def dim_user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every archived account export, oldest first, into the stored user history."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
     users, memberships = data.read("user_exports"), data.read("membership_exports")
-    for run_at in export_times(users) or [DEFAULT_RUN_AT]:
-        snapshot_exports(warehouse, users, memberships, [run_at])
+    times = export_times(users) or [DEFAULT_RUN_AT]
+    snapshot_exports(warehouse, users, memberships, times, commit_each=True)
     return warehouse.read("dim_user")
 
 
@@ -246,6 +329,30 @@ def dim_user(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_A
     return warehouse.read("dim_user")
 
 
+def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase closed accounts from the user history and the stored exports, and show what is left."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    users, memberships = data.read("user_exports"), data.read("membership_exports")
+    warehouse.replace("user_exports", users)
+    snapshot_exports(warehouse, users, memberships, export_times(users) or [DEFAULT_RUN_AT])
+    closed = materialize(maintenance.closed_accounts(users, data.read("raw_users")))
+    maintenance.erase_accounts(warehouse, closed)
+
+    def remains(name: str, recorded_at: str, valid_to: str) -> DataFrame:
+        personal = ", ".join(maintenance.PERSONAL_COLUMNS[name])
+        return maintenance.flag_erased(warehouse.read(name), closed).selectExpr(
+            f"'{name}' AS relation",
+            "upper(user_id) AS user_id",
+            f"{recorded_at} AS recorded_at",
+            f"{valid_to} AS valid_to",
+            "is_erased",
+            f"bigint(size(array_compact(array({personal})))) AS personal_values",
+        )
+
+    versions = remains("dim_user", "valid_from", "valid_to")
+    return versions.union(remains("user_exports", "exported_at", "NULL"))
+
+
 def _deliver(
     data: DataFolder, warehouse: Warehouse, tables: Iterable[str], **period: datetime | None
 ) -> None:

@@ -5,13 +5,22 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import astuple, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.models.registry import MODELS, RELATION_KINDS, VIEW
+from spokehouse.models.registry import CURSORS, MODELS, RELATION_KINDS, VIEW
+from spokehouse.models.silver import stable_zones_view
 from spokehouse.sources import catalog, files
-from spokehouse.sources.schemas import BRONZE_SCHEMAS, SCHEMAS, read_source, source_path
+from spokehouse.sources.schemas import (
+    BRONZE_SCHEMAS,
+    SCHEMAS,
+    read_rides_from,
+    read_source,
+    source_path,
+)
 from spokehouse.sources.scratch import scratch_dir
 from spokehouse.sources.tables import ParquetTable
 
@@ -19,10 +28,13 @@ from spokehouse.sources.tables import ParquetTable
 LAYER_BY_PREFIX = {"raw": "bronze", "stg": "silver", "dim": "gold", "fct": "gold", "rpt": "gold"}
 LAYER_SCHEMAS = {"bronze": "RAW", "silver": "STAGING", "gold": "MARTS"}
 
+# Once an environment has this table, its zones keep their ids from build to build.
+ZONE_KEYS = "zone_keys"
+
 
 def layer_of(relation: str) -> str | None:
     """Bronze, Silver or Gold; None for bookkeeping tables such as check results."""
-    return LAYER_BY_PREFIX.get(relation.partition("_")[0])
+    return "bronze" if relation in SCHEMAS else LAYER_BY_PREFIX.get(relation.partition("_")[0])
 
 
 def _identifier(name: str) -> str:
@@ -34,10 +46,15 @@ def _identifier(name: str) -> str:
 
 @dataclass(frozen=True)
 class Destination:
-    """A logical database and schema, such as DEV_GOLD_DB and MARTS."""
+    """A logical database and schema, such as DEV_GOLD_DB and MARTS. Either may be left open."""
+
+    database: str | None = None
+    schema: str | None = None
 
-    database: str
-    schema: str
+    def over(self, fallback: Destination) -> Destination:
+        """These names, trimmed and upper-cased, with those of `fallback` for any left open."""
+        pairs = zip(astuple(self), astuple(fallback), strict=True)
+        return Destination(*(_identifier(own) if own else other for own, other in pairs))
 
 
 class Warehouse:
@@ -54,6 +71,7 @@ class Warehouse:
             in place and never written. Without it, Bronze is stored under `root`.
         whole_units: Keep amounts, distances and speeds as whole numbers instead of cents.
         default: Where relations of no layer go; `<ENVIRONMENT>_OPS_DB.PUBLIC` if not given.
+        routes: A database or schema of their own for single relations, in place of the layer's.
         catalog_prefix: Put before database names, so that several roots can share a catalog.
     """
 
@@ -65,7 +83,8 @@ class Warehouse:
         *,
         bronze_dir: str | None = None,
         whole_units: bool = False,
-        default: Destination | None = None,
+        default: Destination = Destination(),
+        routes: Mapping[str, Destination] | None = None,
         catalog_prefix: str = "",
     ):
         self.spark = spark
@@ -74,9 +93,10 @@ class Warehouse:
         self.bronze_dir = bronze_dir and files.qualified(spark, bronze_dir)
         self.whole_units = whole_units
         self.catalog_prefix = catalog_prefix
-        default = default or Destination(f"{self.environment}_OPS_DB", "PUBLIC")
-        self._default = Destination(_identifier(default.database), _identifier(default.schema))
+        self._default = default.over(Destination(f"{self.environment}_OPS_DB", "PUBLIC"))
+        self._routes = {name: own.over(self._usual(name)) for name, own in (routes or {}).items()}
         self._tables: dict[str, ParquetTable] = {}
+        self._mirrored: dict[str, int] = {}
         self._catalog_lock = threading.RLock()
 
     @classmethod
@@ -87,10 +107,8 @@ class Warehouse:
         return cls(spark, environment, root, catalog_prefix=prefix, **options)
 
     def destination(self, name: str) -> Destination:
-        layer = layer_of(name)
-        if layer is None:
-            return self._default
-        return Destination(f"{self.environment}_{layer.upper()}_DB", LAYER_SCHEMAS[layer])
+        """Where a relation lives: by its own route, else with its layer, else at the default."""
+        return self._routes.get(name) or self._usual(name)
 
     def table(self, name: str) -> ParquetTable:
         """The storage of a relation, written yet or not. Each commit updates the catalog."""
@@ -98,15 +116,26 @@ class Warehouse:
             raise ValueError(f"{name} is read from {self.bronze_dir} and cannot be written.")
         place = self.destination(name)
         path = f"{self.root}/{place.database.lower()}/{place.schema.lower()}/{name}"
-        table = ParquetTable(self.spark, path, SCHEMAS.get(name), lambda: self._register(name))
+        table = ParquetTable(
+            self.spark, path, SCHEMAS.get(name), lambda: self._register(name), CURSORS.get(name)
+        )
         return self._tables.setdefault(name, table)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now, or a view, which follows Bronze."""
+    def stores(self, name: str) -> bool:
+        """Whether a table has been written under this warehouse's root."""
+        return not self._is_external(name) and self.table(name).exists()
+
+    def read(self, name: str, after: date | None = None) -> DataFrame:
+        """A table as it is now, or a view, which follows Bronze.
+
+        Given `after`, an event table leaves out files that are known to hold no later cursor.
+        """
         if self._is_external(name):
+            if after and name == "raw_rides":
+                return read_rides_from(self.spark, self.bronze_dir, after.date())
             return read_source(self.spark, self.bronze_dir, name)
         if RELATION_KINDS.get(name) != VIEW:
-            return self.table(name).read()
+            return self.table(name).read_after(after) if after else self.table(name).read()
         view = self.sql_name(name)
         # Spark remembers a table's files, and another system may have added to them since.
         for source in filter(self._is_external, MODELS[name].inputs):
@@ -129,9 +158,13 @@ class Warehouse:
         with self._catalog_lock:
             for source in BRONZE_SCHEMAS.keys() & model.inputs:
                 self._register(source)
-            query = model.definition(self.whole_units)(*map(self.sql_name, model.inputs))
+            inputs = [self.sql_name(source) for source in model.inputs]
+            if name == "stg_zones" and self.stores(ZONE_KEYS):
+                query = stable_zones_view(*inputs, self.sql_name(ZONE_KEYS))
+            else:
+                query = model.definition(self.whole_units)(*inputs)
             self._create_database(name)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
+            catalog.define_view(self.spark, self._qualified(name), query)
 
     def replace(self, name: str, rows: DataFrame, label: str = "") -> None:
         """Create a table, or replace it in full."""
@@ -141,6 +174,12 @@ class Warehouse:
         """Create a table, or add to it."""
         self.table(name).append(rows, label)
 
+    def _usual(self, name: str) -> Destination:
+        layer = layer_of(name)
+        if layer is None:
+            return self._default
+        return Destination(f"{self.environment}_{layer.upper()}_DB", LAYER_SCHEMAS[layer])
+
     def _is_external(self, name: str) -> bool:
         return bool(self.bronze_dir) and name in BRONZE_SCHEMAS
 
@@ -159,9 +198,12 @@ class Warehouse:
     def _register(self, name: str) -> None:
         target = self._qualified(name)
         with self._catalog_lock:
-            self._create_database(name)
+            if not self.spark.catalog.tableExists(target):
+                self._create_database(name)
+                self._mirrored[name] = 0
             if self._is_external(name):
                 folder = source_path(self.bronze_dir, name)
                 catalog.define_table(self.spark, target, SCHEMAS[name], folder)
             else:
-                catalog.mirror(self.table(name), target)
+                table, shown = self.table(name), self._mirrored.get(name, 0)
+                self._mirrored[name] = catalog.mirror(table, self._database(name), name, shown)

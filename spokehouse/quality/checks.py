@@ -9,7 +9,7 @@ the map side.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import cache
@@ -75,6 +75,11 @@ class Gate:
     warned: int
     errored: int
 
+    @classmethod
+    def of(cls, statuses: Iterable[str]) -> Gate:
+        counts = Counter(statuses)
+        return cls(counts[PASS], counts[WARN], counts[ERROR])
+
     @property
     def outcome(self) -> str:
         return ERROR if self.errored else WARN if self.warned else PASS
@@ -122,8 +127,7 @@ def quality_report(read: Reader, checks: Sequence[Check]) -> DataFrame:
 
 def quality_gate(report: DataFrame) -> Gate:
     """Sum up a quality report, which has one row per declared check."""
-    statuses = Counter(row.status for row in report.select("status").collect())
-    return Gate(statuses[PASS], statuses[WARN], statuses[ERROR])
+    return Gate.of(row.status for row in report.select("status").collect())
 
 
 def failing_values(read: Reader, checks: Sequence[Check]) -> DataFrame:

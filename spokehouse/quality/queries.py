@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.models.registry import DataFolder
-from spokehouse.quality import checks, freshness, recent
+from spokehouse.models.registry import CURSORS, DataFolder
+from spokehouse.quality import checks, freshness
 from spokehouse.quality.quarantine import quarantine
+from spokehouse.quality.recent import loaded_since, recent_quality_report
 from spokehouse.quality.suites import BRONZE_CHECKS, SILVER_CHECKS, SUITES, select
-from spokehouse.sources.scratch import scratch_dir
+from spokehouse.sources.scratch import materialize, scratch_dir
 from spokehouse.sources.tables import publish
 
 DEFAULT_AS_OF = datetime(2023, 2, 5)
 
 
+def _first_load(spark: SparkSession, data_dir: str) -> checks.Reader:
+    """Reads a folder's relations, joining payments to rides once for all checks that need it."""
+    data = DataFolder(spark, data_dir)
+    payments = cache(lambda: materialize(data.read("stg_payments")))
+    return lambda name: payments() if name in ("stg_payments", "fct_payments") else data.read(name)
+
+
 def _stored_report(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
-    report = checks.quality_report(DataFolder(spark, data_dir).read, SUITES[layer])
+    report = checks.quality_report(_first_load(spark, data_dir), SUITES[layer])
     return publish(report, scratch_dir(spark, f"quality-{layer}"))
 
 
@@ -47,14 +56,15 @@ def quality_report_recent(
     spark: SparkSession, data_dir: str, since: date = date(2023, 1, 1)
 ) -> DataFrame:
     """Check only the raw rides and payments loaded since a day, with keys held against all."""
-    on_events = [check for check in BRONZE_CHECKS if check.table in recent.CLOCKS]
-    return recent.recent_quality_report(DataFolder(spark, data_dir).read, on_events, since)
+    read = DataFolder(spark, data_dir).read
+    on_events = [check for check in BRONZE_CHECKS if check.table in CURSORS]
+    return recent_quality_report(read, lambda name: loaded_since(read(name), since), on_events)
 
 
 def quality_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 284 checks in one pass, and show which tables would hold up which gate."""
     every_check = [check for suite in SUITES.values() for check in suite]
-    report = checks.quality_report(DataFolder(spark, data_dir).read, every_check)
+    report = checks.quality_report(_first_load(spark, data_dir), every_check)
     tallies = {"passed": checks.PASS, "warned": checks.WARN, "errored": checks.ERROR}
     return (
         report.groupBy("table_name")

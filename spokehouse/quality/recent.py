@@ -1,4 +1,4 @@
-"""Checking only the recent rows of the event tables.
+"""Checking only the recently loaded rows of the event tables.
 
 Stored events never change, so a frequent build need not grade the whole history again. Keys are
 still held against all of it: a recent row fails if its id repeats one of any age, and its parent
@@ -16,34 +16,23 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.models.registry import MODELS
+from spokehouse.models.registry import CURSORS
 from spokehouse.operators.joins import join_dimension
 from spokehouse.quality.checks import UNIQUE, Check, Reader, quality_report
 from spokehouse.sources.scratch import materialize
 
-# The event tables, and the column that tells whether a row of theirs is recent.
-CLOCKS = {
-    "raw_rides": "loaded_at",
-    "raw_payments": "loaded_at",
-    **{name: model.cursor for name, model in MODELS.items() if model.cursor},
-}
 
+def loaded_since(raw_events: DataFrame, day: date) -> DataFrame:
+    """The rows of a feed that reached Bronze on `day` or later."""
+    return raw_events.where(F.col("loaded_at") >= F.lit(day).cast("timestamp_ntz"))
 
-def recent_quality_report(read: Reader, checks: Sequence[Check], since: date) -> DataFrame:
-    """`quality_report` on the events from the day `since` on, or without a time at all.
+
+def recent_quality_report(read: Reader, read_recent: Reader, checks: Sequence[Check]) -> DataFrame:
+    """`quality_report` on those rows of the event tables that `read_recent` gives.
 
     Other tables are checked whole.
     """
-    read = cache(read)
-
-    @cache
-    def examined(table: str) -> DataFrame:
-        rows = read(table)
-        if table not in CLOCKS:
-            return rows
-        clock = rows.schema[CLOCKS[table]]
-        is_recent = F.col(clock.name) >= F.lit(since).cast(clock.dataType)
-        return rows.where(is_recent | F.isnull(clock.name))
+    read, examined = cache(read), cache(read_recent)
 
     def history_of(check: Check, table: str, key: str) -> DataFrame:
         """The values of `table.key`, of any age, that the check's examined rows carry."""
@@ -59,12 +48,12 @@ def recent_quality_report(read: Reader, checks: Sequence[Check], since: date) ->
     def narrowed(check: Check) -> Check:
         """The check, pointed at stand-ins that hold only the rows which can decide it."""
         table, parent = check.table, check.parent
-        if table not in CLOCKS:
+        if table not in CURSORS:
             return check
         if check.kind == UNIQUE:
             holders = history_of(check, table, check.column)
             return replace(check, table=stand_in(table, check.name, holders))
-        if parent and parent[0] in CLOCKS:
+        if parent and parent[0] in CURSORS:
             parent = stand_in(parent[0], check.name, history_of(check, *parent)), parent[1]
         return replace(check, table=stand_in(table, "recent", examined(table)), parent=parent)
 

@@ -5,60 +5,77 @@ All tables are external, so redefining or dropping one never touches a file.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.cleaning import text_literal
-from spokehouse.sources.tables import PATCH, REPLACE, ParquetTable
+from spokehouse.sources.tables import REPLACE, ParquetTable
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {text_literal(folder)}")
 
 
-def define_table(
-    spark: SparkSession, name: str, schema: StructType, folder: str, in_parts: bool = False
-) -> None:
-    """Define a table anew: over the files of `folder`, or `in_parts` that are added later."""
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    layout = "PARTITIONED BY (part STRING) " if in_parts else ""
+def define_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:
+    """Point a table at the files of `folder`. Unless its columns change, it is never absent."""
     location = f"LOCATION {text_literal(folder)}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}{location}")
+    if spark.catalog.tableExists(name):
+        if _columns(spark.table(name).schema) == _columns(schema):
+            spark.sql(f"ALTER TABLE {name} SET {location}")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet {location}")
+
 
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view, or change it in one step."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "VIEW":
+            spark.sql(f"ALTER VIEW {name} AS {query}")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE VIEW {name} AS {query}")
 
-def mirror(table: ParquetTable, name: str) -> None:
-    """Bring the catalog entry `name` in line with a table's committed files.
 
-    A table that is written piece by piece shows its folders as a partition column `part`.
+def mirror(table: ParquetTable, database: str, name: str, mirrored: int = 0) -> int:
+    """Bring a catalog entry that shows the first `mirrored` commits of a table up to date.
+
+    A table that is written piece by piece appears as a view with exactly its columns. Beneath the
+    view lies a table named `_<name>_<first batch>` with a partition for each batch. Returns how
+    many commits the entry now shows.
     """
-    spark, schema, history = table.spark, table.read().schema, table.history()
-    if all(batch.mode == REPLACE for batch in history):
-        define_table(spark, name, schema, table.location(history[-1]))
-        return
-    # The write before the last counts too, in case its job stopped before it got here.
-    recent = history[-2:]
-    starts_over = len(history) == 1 or any(batch.mode == REPLACE for batch in recent)
-    if starts_over or not spark.catalog.tableExists(name):
-        define_table(spark, name, schema, table.path, in_parts=True)
-    patches = tuple(table.location(batch) for batch in recent if batch.mode == PATCH)
-    parts = table.parts()
-    _update_parts(spark, name, parts, [part for part in parts if parts[part].startswith(patches)])
-
-
-def _update_parts(
-    spark: SparkSession, name: str, folders: Mapping[str, str], moved: Collection[str]
-) -> None:
-    """Make the named `folders` the table's partitions: add new ones and repoint the `moved`."""
-    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    additions = []
-    for part, folder in folders.items():
-        partition, location = f"PARTITION (part = {text_literal(part)})", text_literal(folder)
-        if f"part={part}" not in known:
-            additions.append(f"{partition} LOCATION {location}")
-        elif part in moved:
-            spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {location}")
-    if additions:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
+    history, batches = table.history(), table.batches()
+    if history and mirrored == len(history):
+        return mirrored
+    spark, public = table.spark, f"`{database}`.`{name}`"
+    schema = table.read_batch(*batches[-1:]).schema
+    if not table.cursor and all(batch.mode == REPLACE for batch in history):
+        define_table(spark, public, schema, table.location(batches[-1]))
+        return len(history)
+
+    def storage(first: int) -> str:
+        return f"`{database}`.`_{name}_{first}`"
+
+    first, rule = batches[0].number, table.rule_of(batches[-1])
+    if first > mirrored:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {storage(first)} ({_columns(schema)}) USING parquet "
+            f"PARTITIONED BY (_batch INT) LOCATION {text_literal(table.path)}"
+        )
+    partitions = [
+        f"PARTITION (_batch = {batch.number}) LOCATION {text_literal(table.location(batch))}"
+        for batch in batches
+        if batch.number > mirrored
+    ]
+    spark.sql(f"ALTER TABLE {storage(first)} ADD IF NOT EXISTS {' '.join(partitions)}")
+    if first > mirrored or rule != table.rule_of(history[mirrored - 1]):
+        stored = f"(SELECT * EXCEPT (_batch) FROM {storage(first)})"
+        define_view(spark, public, (rule or "{stored}").format(stored=stored))
+    if first > max(mirrored, 1):
+        earlier = [batch.number for batch in history[: first - 1] if batch.mode == REPLACE]
+        spark.sql(f"DROP TABLE IF EXISTS {storage(max(earlier, default=1))}")
+    return len(history)
+
+
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)

@@ -6,8 +6,9 @@ There is deliberately no way to delete or rename here.
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -37,7 +38,21 @@ def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
+def create(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that must not exist yet."""
     file_system, location = _open(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        if text:
+            stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def size_of(df: DataFrame) -> int:
+    """The bytes of `df`, as Spark estimates them from the files that it reads."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

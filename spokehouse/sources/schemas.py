@@ -5,6 +5,8 @@ Every column is nullable and no key is enforced, so that bad rows reach the qual
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -130,9 +132,14 @@ SCHEMAS = {
     **BRONZE_SCHEMAS,
     "user_exports": _extended(BRONZE_SCHEMAS["raw_users"], exported_at=TIME),
     "membership_exports": _extended(BRONZE_SCHEMAS["raw_memberships"], exported_at=TIME),
+    "station_exports": _extended(BRONZE_SCHEMAS["raw_stations"], exported_at=TIME),
     "ride_csv_lines": _schema(file_name=TEXT, line_no=WHOLE, line_text=TEXT),
 }
 
+# Spark skips Parquet data by dates but not by wall-clock timestamps. A Bronze that another system
+# keeps may therefore add this column, the day of `started_at`, and be partitioned or sorted by it.
+RIDE_DAY = "started_on"
+
 
 def source_path(data_dir: str, name: str) -> str:
     """Where a raw table lies in a data folder: one Parquet file, or a folder of them."""
@@ -141,4 +148,12 @@ def source_path(data_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table of a data folder, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(source_path(data_dir, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(source_path(data_dir, name))
+    return rows.drop(RIDE_DAY) if name == "raw_rides" else rows
+
+
+def read_rides_from(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    """The raw rides, less those that the column `started_on` shows to start before `day`."""
+    schema = _extended(SCHEMAS["raw_rides"], **{RIDE_DAY: T.DateType()})
+    rows = spark.read.schema(schema).parquet(source_path(data_dir, "raw_rides"))
+    return rows.where(f"{RIDE_DAY} IS NULL OR {RIDE_DAY} >= DATE '{day}'").drop(RIDE_DAY)

@@ -29,13 +29,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/spokehouse/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute `df` once into the shared folder and read it back.
 
-    This cuts the lineage, and gives Spark the result's true size to plan later joins with.
+    This cuts the lineage, and gives Spark the result's true size to plan later joins with. A
+    filter on the column `split_by` reads only the files of the values it asks for.
     """
     path = scratch_dir(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=split_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

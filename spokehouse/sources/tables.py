@@ -3,12 +3,12 @@
 A plain Parquet append that dies halfway leaves some of its files behind, and those could raise a
 high-water mark past rows that were never written. A plain overwrite deletes the old rows before
 the new ones exist. So every write here goes to a new folder, and counts only once an empty marker
-file of the same name exists:
+file of the same name exists. In an event table the marker also names the batch's latest cursor:
 
-    fct_rides/_commits/00000001.replace.5f0c9a1e
-    fct_rides/_commits/00000002.append.b2d47c03
-    fct_rides/00000001.replace.5f0c9a1e/part-*.parquet
-    fct_rides/00000002.append.b2d47c03/part-*.parquet
+    fct_payments/_commits/00000001.replace.5f0c9a1e@2022-06-30
+    fct_payments/_commits/00000002.append.b2d47c03@2022-07-01
+    fct_payments/00000001.replace.5f0c9a1e/part-*.parquet
+    fct_payments/00000002.append.b2d47c03/part-*.parquet
 
 Nothing is renamed or deleted, so this holds on object stores too, and a DataFrame keeps showing
 the rows the table had when it was read. A table has one writer at a time.
@@ -16,9 +16,11 @@ the rows the table had when it was read. A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,15 @@ from pyspark.sql.types import StructType
 
 from spokehouse.sources import files
 
-APPEND, REPLACE, PATCH = "append", "replace", "patch"
+APPEND, REPLACE, MERGE = "append", "replace", "merge"
+
+# The reach of a batch without rows, and of one whose rows have no cursor.
+EMPTY, UNTIMED = "empty", "untimed"
+
+# A full folder of markers never changes, so a write lists only the last one.
+MARKERS_PER_FOLDER = 256
+
+DEFAULT_FILE_BYTES = 256 << 20
 
 
 class MissingTable(LookupError):
@@ -40,17 +50,22 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Batch:
-    """One write. Its `label` lets a caller recognise, after a restart, work already done."""
+    """One write. Its `label` lets a caller recognise, after a restart, work already done.
+
+    `reach` is its latest cursor as text, `EMPTY` or `UNTIMED`, or blank if it was not recorded.
+    """
 
     number: int
     mode: str
     token: str
     label: str = ""
+    reach: str = ""
 
     @classmethod
     def from_marker(cls, marker: str) -> Batch:
-        number, *rest = marker.split(".", 3)
-        return cls(int(number), *map(unquote, rest))
+        name, _, reach = marker.partition("@")
+        number, *rest = name.split(".", 3)
+        return cls(int(number), *map(unquote, rest), reach=unquote(reach))
 
     @property
     def folder(self) -> str:
@@ -58,13 +73,21 @@ class Batch:
 
     @property
     def marker(self) -> str:
-        return f"{self.folder}.{quote(self.label, safe='')}" if self.label else self.folder
+        label, reach = (quote(text, safe="") for text in (self.label, self.reach))
+        return self.folder + (label and f".{label}") + (reach and f"@{reach}")
+
+    @property
+    def latest(self) -> date | None:
+        if self.reach in ("", EMPTY, UNTIMED):
+            return None
+        return (datetime if "T" in self.reach else date).fromisoformat(self.reach)
 
 
 class ParquetTable:
-    """A table that is replaced in full and appended to, or else kept by partition.
+    """A table that is replaced in full, and in between either appended to or merged into.
 
-    `on_commit` is called after every write that has become visible.
+    `on_commit` is called after every write that has become visible. `cursor` names a date or
+    timestamp column whose greatest value is recorded with every batch.
     """
 
     def __init__(
@@ -73,17 +96,25 @@ class ParquetTable:
         path: str,
         schema: StructType | None = None,
         on_commit: Callable[[], None] | None = None,
+        cursor: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.cursor = cursor
         self._declared_schema = schema
         self._written_schemas: dict[str, StructType] = {}
         self._on_commit = on_commit
+        self._settled: list[Batch] = []
 
     def history(self) -> list[Batch]:
         """Every committed write, oldest first."""
-        markers = files.find(self.spark, f"{self.path}/_commits", "[0-9]*")
-        return [Batch.from_marker(marker) for marker in markers]
+        history = self._settled
+        while True:
+            markers = files.find(self.spark, self._marker_folder(len(history) + 1), "[0-9]*")
+            history = history + [Batch.from_marker(marker) for marker in markers]
+            if len(markers) < MARKERS_PER_FOLDER:
+                return history
+            self._settled = history
 
     def batches(self) -> list[Batch]:
         """The writes that make up the table now: the last replacement and all after it."""
@@ -102,39 +133,42 @@ class ParquetTable:
     def location(self, batch: Batch) -> str:
         return f"{self.path}/{batch.folder}"
 
-    def parts(self) -> dict[str, str]:
-        """The plain Parquet folders that hold the current rows, for any tool to read.
-
-        Each is named by its batch number or, in a partitioned table, by its partition value.
-        """
-        batches = self.batches()
-        if all(batch.mode != PATCH for batch in batches):
-            return {str(batch.number): self.location(batch) for batch in batches}
-        committed = {batch.folder for batch in batches}
-        # The paths come in batch order, so the newest version of each partition is kept.
-        return {
-            path.partition("/part=")[2]: f"{self.path}/{path}"
-            for path in files.find(self.spark, self.path, f"*.{PATCH}.*/part=*")
-            if self._batch_of(path) in committed
-        }
-
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which a retention policy may remove between runs."""
-        live = set(map(self._batch_of, self._folders()))
-        written = files.find(self.spark, self.path, "[0-9]*.{append,replace,patch}.*")
+        live = {batch.folder for batch in self.batches()}
+        written = files.find(self.spark, self.path, "[0-9]*.{append,replace,merge}.*")
         return [f"{self.path}/{name}" for name in written if name not in live]
 
     def read(self) -> DataFrame:
-        return self._read(self._folders())
+        """The table's rows."""
+        batches = self.batches()
+        stored, rule = self.read_batch(*batches), self.rule_of(batches[-1])
+        return self.spark.sql(rule, stored=stored) if rule else stored
 
-    def read_batch(self, batch: Batch) -> DataFrame:
-        return self._read([self.location(batch)])
+    def read_batch(self, *batches: Batch) -> DataFrame:
+        """The rows of the given batches as they were written."""
+        if not batches:
+            raise MissingTable(f"Nothing has been written to {self.path}.")
+        # A known schema saves the job that would read it from a file.
+        schema = self._declared_schema or self._written_schemas.get(batches[-1].folder)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*map(self.location, batches))
+
+    def read_after(self, time: date) -> DataFrame:
+        """The batches that can hold a cursor later than `time`. No other file is opened."""
+        batches = self.batches()
+        later = [b for b in batches if not b.reach or (b.latest and b.latest > time)]
+        return self.read_batch(*later) if later else self.read_batch(*batches[-1:]).limit(0)
 
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows of those of the given partitions that exist."""
-        parts = self.parts()
-        folders = [parts[name] for name in map(str, values) if name in parts]
-        return self._read(folders) if folders else self.read().where(F.lit(False))
+    def written_since(self, day: date) -> DataFrame:
+        """The rows that were stored on `day` or later, however old their events are."""
+        return self.read().where(F.col("_metadata.file_modification_time") >= F.lit(day))
+
+    def rule_of(self, batch: Batch) -> str | None:
+        """The SQL that makes the table's rows from those `{stored}` up to a merge batch."""
+        if batch.mode != MERGE:
+            return None
+        return files.read_text(self.spark, f"{self.location(batch)}/_rule.sql")
 
     def append(self, rows: DataFrame, label: str = "") -> Batch:
         return self.commit(self.stage(rows, APPEND, label))
@@ -143,60 +177,53 @@ class ParquetTable:
         """Swap in new contents. `rows` may be computed from this very table."""
         return self.commit(self.stage(rows, REPLACE, label))
 
-    def compact(self) -> None:
-        """Rewrite many small appends as one batch, keeping every row and every stored column."""
-        batches = self.batches()
-        if len(batches) > 1 and batches[-1].mode == APPEND:
-            self.replace(self.spark.read.parquet(*self._folders(), mergeSchema=True))
-
-    def replace_partitions(self, rows: DataFrame, by: str, label: str = "") -> Batch:
-        """Replace the rows of each value of the non-null date column `by` that `rows` has.
+    def merge(self, changes: DataFrame, rule: str, label: str = "") -> Batch:
+        """Store changes without touching a stored row.
 
-        This is dynamic partition overwrite made atomic: a partition is read from the newest
-        committed write that holds it.
+        Readers get the result of the SQL `rule` over all that is `{stored}`, until `compact`
+        stores that result itself.
         """
-        batch = self._next_batch(rows, PATCH, label)
-        rows.withColumn("part", F.col(by)).write.parquet(self.location(batch), partitionBy="part")
-        if not files.find(self.spark, self.location(batch), "part=*"):
-            # Without any partition Spark writes no file, which would leave the schema unknown.
-            rows.where(F.lit(False)).write.parquet(self.location(batch), mode="append")
+        batch = self.stage(changes, MERGE, label)
+        files.create(self.spark, f"{self.location(batch)}/_rule.sql", rule)
         return self.commit(batch)
 
+    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+        """Rewrite several batches as one, in fewer files, keeping every row and stored column."""
+        batches = self.batches()
+        if len(batches) < 2:
+            return
+        stored = self.spark.read.parquet(*map(self.location, batches), mergeSchema=True)
+        n_files = min(math.ceil(files.size_of(stored) / file_bytes), len(stored.inputFiles()))
+        rows = (self.read() if batches[-1].mode == MERGE else stored).coalesce(n_files)
+        self.replace(rows.sortWithinPartitions(self.cursor) if self.cursor else rows)
+
     def stage(self, rows: DataFrame, mode: str, label: str = "") -> Batch:
         """Write rows that no reader sees until they are committed."""
-        batch = self._next_batch(rows, mode, label)
+        history = self.history()
+        if mode == APPEND and history and history[-1].mode == MERGE:
+            raise ValueError(f"{self.path} is merged into, and cannot also be appended to.")
+        batch = Batch(len(history) + 1, mode, uuid.uuid4().hex[:8], label)
+        self._written_schemas = {batch.folder: rows.schema}
         rows.write.parquet(self.location(batch))
-        return batch
+        return self.measured([batch], self.cursor) if self.cursor else batch
 
     def commit(self, batch: Batch) -> Batch:
         """Make a staged batch visible, unless the table has changed since it was begun."""
         if batch.number != len(self.history()) + 1:
             raise ConcurrentWrite(f"{self.path} changed during the write; run the job again.")
-        files.create_marker(self.spark, f"{self.path}/_commits/{batch.marker}")
+        files.create(self.spark, f"{self._marker_folder(batch.number)}/{batch.marker}")
         if self._on_commit:
             self._on_commit()
         return batch
 
-    def _next_batch(self, rows: DataFrame, mode: str, label: str) -> Batch:
-        history = self.history()
-        if history and (history[-1].mode == PATCH) != (mode == PATCH):
-            raise ValueError(f"{self.path} must be written by partition either always or never.")
-        batch = Batch(len(history) + 1, mode, uuid.uuid4().hex[:8], label)
-        self._written_schemas[batch.folder] = rows.schema
-        return batch
-
-    def _folders(self) -> list[str]:
-        return list(self.parts().values()) or [self.location(b) for b in self.history()[-1:]]
+    def measured(self, batches: Sequence[Batch], cursor: str) -> Batch:
+        """The last of some batches with the reach of them all, found by scanning one column."""
+        rows, latest = self.read_batch(*batches).agg(F.count("*"), F.max(cursor)).first()
+        reach = latest.isoformat() if latest else UNTIMED if rows else EMPTY
+        return replace(batches[-1], reach=reach)
 
-    def _batch_of(self, folder: str) -> str:
-        return folder.removeprefix(f"{self.path}/").partition("/")[0]
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            raise MissingTable(f"Nothing has been written to {self.path}.")
-        # A known schema saves the job that would read it from a file.
-        schema = self._declared_schema or self._written_schemas.get(self._batch_of(folders[-1]))
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+    def _marker_folder(self, number: int) -> str:
+        return f"{self.path}/_commits{(number - 1) // MARKERS_PER_FOLDER or ''}"
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import as_instant, seconds_between
+from spokehouse.functions.clock import EPOCH, as_instant, seconds_between
 from spokehouse.models.silver import PAYMENT_COLUMNS, PRICES, clean_payments, clean_rides
 from spokehouse.plans.keyed import merge_payments
+from spokehouse.sources.scratch import cached
 from spokehouse.sources.tables import ParquetTable
-from spokehouse.streaming.runner import StreamJob, appending
+from spokehouse.streaming.runner import StreamJob
+
+DEFAULT_SPREAD = 4
+
+
+class OutOfOrder(RuntimeError):
+    """Rows arrived so late that their counterparts may no longer be held."""
 
 
 def match_payments(
@@ -21,18 +28,19 @@ def match_payments(
     table: ParquetTable,
     within: timedelta = timedelta(days=30),
     disorder: timedelta = timedelta(days=1),
-    spread: int = 1,
+    spread: int = DEFAULT_SPREAD,
 ) -> StreamJob:
     """Append Silver payments, holding a payment or a ride until its counterpart arrives.
 
     The two match if they were loaded at most `within` apart, which is what bounds the state.
     Watermarks follow the load time, not the event's own, so an old ride that is delivered late
     still matches, and the slower feed sets the pace. Each feed's files must arrive in load order,
-    give or take `disorder`.
+    give or take `disorder`. A batch with a row that is later still is not stored, but fails the
+    job with `OutOfOrder`; stream into a new table with a greater `disorder` to take it in.
 
-    If one ride id may flood the payments, a `spread` above 1 deals each id's payments over that
-    many state partitions, at the price of holding each ride as many times. It is part of the
-    state's layout, so it must stay the same for the life of the table.
+    So that no ride id can flood one task, its payments are dealt over `spread` state partitions,
+    at the price of holding each ride as many times. That is part of the state's layout, so it must
+    stay the same for the life of the table.
     """
 
     def clocked(rows: DataFrame, name: str) -> DataFrame:
@@ -40,7 +48,7 @@ def match_payments(
         renamed = timed.withColumnRenamed("loaded_at", f"{name}_loaded_at")
         return renamed.withWatermark(f"{name}_clock", f"{disorder.total_seconds():.0f} seconds")
 
-    lane = F.pmod(F.hash("payment_id", "loaded_at"), F.lit(spread))
+    lane = F.pmod(F.hash("payment_id", "loaded_at", F.spark_partition_id()), F.lit(spread))
     payments = clean_payments(raw_payments).drop("amount_usd").withColumn("lane", lane)
     fares = clean_rides(raw_rides).select(
         F.col("ride_id").alias("fare_id"),
@@ -57,9 +65,33 @@ def match_payments(
     in_reach = F.col("payment_clock").between(ride_clock - reach, ride_clock + reach)
     apart = F.abs(seconds_between("ride_loaded_at", "payment_loaded_at"))
     matches = clocked(payments, "payment").join(clocked(fares, "ride"), same_ride & in_reach)
-    return appending(matches.where(apart <= within.total_seconds()).select(*PAYMENT_COLUMNS), table)
+    rows = matches.where(apart <= within.total_seconds()).select(*PAYMENT_COLUMNS)
+    # Spark drops late rows before the join, so their load times travel beside it.
+    for feed, raw in enumerate((raw_payments, raw_rides)):
+        loads = raw.select(F.lit(feed).alias("feed"), "loaded_at")
+        rows = rows.unionByName(loads, allowMissingColumns=True)
+    return StreamJob(rows, table, partial(_append_in_order, table, disorder))
 
 
 def payment_statuses(raw_payments: DataFrame, table: ParquetTable) -> StreamJob:
     """Keep one row per payment with its current status, as pending payments settle."""
     return StreamJob(raw_payments, table, partial(merge_payments, table))
+
+
+def _append_in_order(table: ParquetTable, disorder: timedelta, rows: DataFrame, label: str) -> None:
+    """Append a batch's matches, under a label that also says how far each feed has come."""
+    labels = [batch.label for batch in table.history() if batch.label]
+    last_label, *times = labels[-1].split("_") if labels else ("", str(EPOCH), str(EPOCH))
+    reached = [datetime.fromisoformat(time) for time in times]
+    released = min(reached) - disorder
+    with cached(rows):
+        # This computes even a replayed batch, which a stateful query needs to save its state.
+        spans = rows.groupBy("feed").agg(F.min("loaded_at"), F.max("loaded_at")).dropna().collect()
+        if label == last_label:
+            return
+        for feed, earliest, latest in spans:
+            if earliest <= released:
+                raise OutOfOrder(f"A row loaded at {earliest} came after all up to {released}.")
+            reached[feed] = max(reached[feed], latest)
+        matches = rows.where(F.isnull("feed")).select(*PAYMENT_COLUMNS)
+        table.append(matches, "_".join([label, *map(datetime.isoformat, reached)]))

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import hour_of, later_by, month_of
+from spokehouse.functions.clock import hour_of, later_by
 from spokehouse.functions.ordering import first_row
 from spokehouse.models.silver import clean_rides, stg_rides
 from spokehouse.operators.joins import Lookup, join_dimensions
@@ -18,32 +18,29 @@ from spokehouse.sources.tables import ParquetTable
 from spokehouse.streaming.runner import StreamJob, appending
 
 
-def append_rides(raw_rides: DataFrame, table: ParquetTable) -> StreamJob:
+def append_rides(raw_rides: DataFrame, table: ParquetTable, whole_units: bool = False) -> StreamJob:
     """Clean every arriving ride into a Silver table, late and repeated ones included."""
-    return appending(stg_rides(raw_rides), table)
+    return appending(stg_rides(raw_rides, whole_units), table)
 
 
 def first_arrivals(raw_rides: DataFrame, table: ParquetTable) -> StreamJob:
     """Append each ride id once, as first delivered. Loads must arrive whole and in order.
 
-    A copy may come any time later, so no id can ever be forgotten. The table itself is the
-    memory, which spares the executors a state store that would only grow.
+    A copy may come any time later, so every id stays in the job's keyed state for good. A batch
+    looks up only its own ids there, and never reads the table.
     """
     values = ["user_id", "started_at", "loaded_at"]
-    rides = clean_rides(raw_rides).where(F.isnotnull("ride_id")).select("ride_id", *values)
-
-    def append_unseen(batch: DataFrame, label: str) -> None:
-        if table.has_label(label):
-            return
-        earliest = first_row(["loaded_at", "started_at", "user_id"], values)
-        arrivals = batch.groupBy("ride_id").agg(*earliest)
-        if table.exists():
-            # Narrowed to the batch's ids first, the table is scanned but need not be shuffled.
-            seen = table.read().join(batch.select("ride_id").distinct(), "ride_id", "left_semi")
-            arrivals = arrivals.join(seen, "ride_id", "left_anti")
-        table.append(arrivals, label)
-
-    return StreamJob(rides, table, append_unseen)
+    earliest = first_row(["loaded_at", "started_at", "user_id"], values)
+    # In a stream the current time is that of the batch, and stays the same if it is replayed.
+    is_new = F.min("batch_time") == F.max("batch_time")
+    arrivals = (
+        clean_rides(raw_rides)
+        .where(F.isnotnull("ride_id"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("ride_id")
+        .agg(*earliest, is_new.alias("is_new"))
+    )
+    return appending(arrivals.where("is_new").drop("is_new"), table, output_mode="update")
 
 
 def station_demand(
@@ -57,12 +54,11 @@ def station_demand(
         F.lit(1).alias("rides"),
         F.col("ride_length_mins").alias("total_minutes"),
         (F.col("loaded_at") > later_by("started_at", late_after)).cast("long").alias("late_rides"),
-        month_of("started_at").alias("month"),
     )
-    sums = [F.sum(name).alias(name) for name in ("rides", "total_minutes", "late_rides")]
+    sums = {name: f"sum({name})" for name in ("rides", "total_minutes", "late_rides")}
 
     def add(batch: DataFrame, label: str) -> None:
-        upsert(table, batch, keys, sums, "month", label)
+        upsert(table, batch, keys, sums, label)
 
     return StreamJob(departures, table, add)
 
@@ -75,8 +71,11 @@ def quality_monitor(raw_rides: DataFrame, read: checks.Reader, table: ParquetTab
     """
     errors = ["null_rows", "unlisted_rows", "unknown_user_rows"]
     counts = ["row_count", *errors, "off_calendar_rows"]
-    status = checks.outcome(sum(map(F.sum, errors)), warnings=F.sum("off_calendar_rows"))
-    combine = [*[F.sum(name).alias(name) for name in counts], status.alias("status")]
+    status = (
+        f"CASE WHEN sum({' + '.join(errors)}) > 0 THEN '{checks.ERROR}' "
+        f"WHEN sum(off_calendar_rows) > 0 THEN '{checks.WARN}' ELSE '{checks.PASS}' END"
+    )
+    combine = {**{name: f"sum({name})" for name in counts}, "status": status}
 
     def fails_any(kind: str) -> Column:
         return F.expr(" OR ".join(c.row_failure for c in select(BRONZE_CHECKS, "raw_rides", kind)))
@@ -90,13 +89,13 @@ def quality_monitor(raw_rides: DataFrame, read: checks.Reader, table: ParquetTab
                 Lookup.presence(read("raw_users"), "user_id", "known_user"),
             ],
         )
-        tallies = rides.groupBy("loaded_at", month_of("loaded_at").alias("month")).agg(
+        tallies = rides.groupBy("loaded_at").agg(
             F.count("*").alias("row_count"),
             F.count_if(fails_any(checks.NOT_NULL)).alias("null_rows"),
             F.count_if(fails_any(checks.ACCEPTED_VALUES)).alias("unlisted_rows"),
             F.count_if(F.isnotnull("user_id") & F.isnull("known_user")).alias("unknown_user_rows"),
             F.count_if(F.isnotnull("day") & F.isnull("known_day")).alias("off_calendar_rows"),
         )
-        upsert(table, tallies, ["loaded_at"], combine, "month", label)
+        upsert(table, tallies, ["loaded_at"], combine, label)
 
     return StreamJob(raw_rides, table, grade)

@@ -306,4 +306,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for name in ("a.csv", "b.csv")
             for number, text in enumerate(lines, start=1)
         ],
+        "station_exports": spoiled(
+            [
+                station(n, key("peña", 6), cuadrante=pick("nNs"), exported_at=time)
+                for time in exports[:3]
+                for n in range(8)
+            ]
+        ),
     }

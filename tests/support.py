@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -107,6 +107,7 @@ def expected_sql(job: str) -> str:
 def assert_matches_sql(result: pa.Table, folder: str, sql: str) -> None:
     expected = query(folder, sql)
     assert result.column_names == expected.columns
+    assert duckdb.connect().from_arrow(result).types == expected.types
     found = _ordered(zip(*(column.to_pylist() for column in result.columns)))
     wanted = [
         tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row)
@@ -120,6 +121,18 @@ def plan_of(df: DataFrame) -> str:
         return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files while `action` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     previous = spark.conf.get(key)

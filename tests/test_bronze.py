@@ -114,7 +114,7 @@ def test_each_line_is_skipped_loaded_or_rejected_with_a_reason(spark, warehouse)
         ("#2", "u1", None, NOW),
         ('a,"b"', None, " x\r", NOW),
     ]
-    assert values(warehouse.read(REJECTED_LINES)) == [
+    assert values(warehouse.read(REJECTED_LINES).drop("file_hash")) == [
         ("a", 4, " ", "wrong number of fields"),
         ("a", 5, lines[3], "wrong number of fields"),
         ("a", 6, lines[4], "unreadable distancia_km"),
@@ -136,10 +136,17 @@ def test_no_file_loads_twice_even_after_a_stop_between_the_writes(spark, warehou
     assert values(warehouse.read(REJECTED_LINES), "file_name") == ["a", "all_junk"]
 
 
+def test_a_reused_name_with_other_lines_is_a_new_file(spark, warehouse):
+    for day in ("monday", "tuesday", "monday"):
+        load_ride_lines(warehouse, lines_of(spark, rides=[csv_line(ride_id=day), day]), NOW)
+    assert values(warehouse.read("raw_rides"), "ride_id") == ["monday", "tuesday"]
+    assert values(warehouse.read(REJECTED_LINES), "line_text") == ["monday", "tuesday"]
+
+
 def test_compaction_keeps_the_memory_of_loaded_files(spark, warehouse):
     warehouse.append("raw_rides", raw(spark, "raw_rides", ride("earlier")))
     for _ in range(2):
         load_ride_lines(warehouse, lines_of(spark, a=[csv_line()]), NOW)
         warehouse.table("raw_rides").compact()
-    assert len(warehouse.table("raw_rides").parts()) == 1
+    assert len(warehouse.table("raw_rides").batches()) == 1
     assert values(spark.table(warehouse.sql_name("raw_rides")), "ride_id") == ["earlier", "r1"]

@@ -30,6 +30,12 @@ def test_exit_status_follows_the_gates(site, tmp_path, capsys):
     assert run(site, "build", *bronze) == 1
     assert capsys.readouterr().out == "bronze: error (95 passed, 0 warned, 1 errored)\n"
     assert run(site, "build", *bronze, "--warn", "*.unique") == 0
+    capsys.readouterr()
+    assert run(site, "build", *bronze, "--select", "fct_rides", "--upstream") == 1
+    assert capsys.readouterr().out.splitlines() == [
+        "stg_rides: error (27 passed, 0 warned, 1 errored)",
+        "fct_rides: skipped",
+    ]
     assert run(site, "check", "stg_bikes", "--downstream", *bronze, "--run-at", "2001-01-01") == 0
     latest = check_results(site).where("year(run_at) = 2001")
     assert set(values(latest, "table_name")) == {"stg_bikes", "dim_bike"}
@@ -66,6 +72,12 @@ def test_a_warehouse_can_be_kept_step_by_step(site, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2
     assert values(site.read("fct_rides"), "ride_id") == ["LATE", "R1"]
 
+    assert run(site, "run", "dim_bike", "--route", "dim_bike=.fleet") == 0
+    assert list(tmp_path.glob("root/*_gold_db/fleet/dim_bike"))
+    pq.write_table(arrow_table("raw_users", [user()]), tmp_path / "closed.parquet")
+    assert run(site, "erase", tmp_path / "closed.parquet") == 0
+    assert values(site.read("dim_user"), "user_id", "customer_email") == [("U1", None)]
+
 
 @pytest.mark.parametrize("table", STREAMS)
 def test_every_stream_maintains_a_warehouse_table(site, tmp_path, table):

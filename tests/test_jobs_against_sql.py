@@ -25,13 +25,16 @@ WITHOUT_ONE_EXACT_ANSWER = {
     "station_rank",
 }
 
+# Columns that describe how rows are stored, which SQL over the rows cannot know.
+STORAGE_COLUMNS = {"warehouse_compaction": ["data_files"]}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected cases, run side by side, as each is too small to keep the cores busy."""
 
     def run(job: str, tables: str):
-        return JOBS[job](spark, folders[tables]).toArrow()
+        return JOBS[job](spark, folders[tables]).drop(*STORAGE_COLUMNS.get(job, ())).toArrow()
 
     selected = [item.callspec for item in request.session.items if item.module is request.module]
     cases = [(case.params["job"], case.params["tables"]) for case in selected]

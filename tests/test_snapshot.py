@@ -1,15 +1,17 @@
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
+from spokehouse.functions.clock import later_by
 from spokehouse.members.exports import change_set, user_history
 from spokehouse.plans.snapshot import REJECTED_MEMBERS, StaleSnapshot, snapshot_exports
 from tests.samples import membership, user
 from tests.support import raw, values
 
 RUNS = T1, T2, T3 = [datetime(2022, month, 1) for month in (1, 4, 7)]
+DAY = timedelta(days=1)
 CASUAL = {"membership_id": None}
 
 # How each user differs from the standard account at each of the three runs.
@@ -55,6 +57,22 @@ def test_three_runs(warehouse, exports):
     assert values(history) == values(user_history(*exports))
 
 
+def test_a_run_writes_only_the_versions_it_opens_or_closes(spark, warehouse, exports):
+    table, expected = warehouse.table("dim_user"), values(user_history(*exports))
+    snapshot_exports(warehouse, *exports, [T1, T2], commit_each=True)
+    assert values(table.read_batch(table.batches()[-1]), "user_id", "valid_from", "valid_to") == [
+        ("JOINER", T2, None),
+        ("MOVER", T1, T2),
+        ("MOVER", T2, None),
+    ]
+    table.compact()
+    snapshot_exports(warehouse, *exports, [T3])
+    later = [export.withColumn("exported_at", later_by("exported_at", DAY)) for export in exports]
+    snapshot_exports(warehouse, *later, [T3 + DAY])
+    assert table.read_batch(table.batches()[-1]).isEmpty()
+    assert values(table.read()) == values(spark.table(warehouse.sql_name("dim_user"))) == expected
+
+
 def test_change_set_explains_every_version(exports):
     actions = change_set(*exports)
     openings = actions.where("action IN ('inserted', 'changed')")

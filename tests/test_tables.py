@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.operators.incremental import high_water_mark
 from spokehouse.operators.upsert import upsert
+from spokehouse.sources import files, tables
 from spokehouse.sources.scratch import literal_table, materialize, scratch_dir
 from spokehouse.sources.tables import APPEND, ConcurrentWrite, MissingTable, ParquetTable
-from tests.support import values
+from tests.support import rows_scanned, values
 
 JANUARY, FEBRUARY, MARCH = (date(2022, month, 1) for month in (1, 2, 3))
 
@@ -61,28 +63,45 @@ def test_labels_outlive_a_replacement_and_may_be_any_text(spark, table):
     assert not table.has_label("another")
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
-    totals = ParquetTable(spark, str(tmp_path))
-
+def test_an_upsert_neither_reads_nor_rewrites_stored_rows_until_compaction(spark, table):
     def merge(label, *rows):
-        changes = literal_table(spark, rows, "key string, n long, month date")
-        upsert(totals, changes, ["key"], [F.sum("n").alias("n")], "month", label)
+        changes = literal_table(spark, rows, "key string, n long")
+        upsert(table, changes, ["key"], {"n": "sum(n)"}, label, compact_every=3)
 
     merge("empty")
-    assert ParquetTable(spark, totals.path).read().columns == ["key", "n", "month"]
-    merge("first", ("a", 1, JANUARY), ("b", 1, FEBRUARY), ("b", 1, FEBRUARY), ("c", 1, FEBRUARY))
-    first = set(totals.parts().values())
-    merge("second", ("b", 5, MARCH), ("d", 1, MARCH))
-    merge("second", ("b", 5, MARCH), ("d", 1, MARCH))
-    assert values(totals.read()) == [
-        ("a", 1, JANUARY),
-        ("b", 7, FEBRUARY),
-        ("c", 1, FEBRUARY),
-        ("d", 1, MARCH),
-    ]
-    assert [Path(kept).name for kept in first & set(totals.parts().values())] == ["part=2022-01-01"]
-    with pytest.raises(ValueError, match="by partition"):
-        totals.append(totals.read())
+    assert ParquetTable(spark, table.path).read().columns == ["key", "n"]
+    merge("first", ("a", 1), ("b", 1), ("b", 1), ("c", 1))
+    for _ in range(2):
+        assert rows_scanned(spark, lambda: merge("second", ("b", 2), ("b", 3), ("d", 1))) == 0
+    assert values(table.read_batch(table.batches()[-1])) == [("b", 5), ("d", 1)]
+    assert dict(values(ParquetTable(spark, table.path).read())) == {"a": 1, "b": 7, "c": 1, "d": 1}
+    with pytest.raises(ValueError, match="merged into"):
+        table.append(table.read())
+
+    merge("third", ("a", 1))
+    assert dict(values(table.read_batch(*table.batches()))) == {"a": 2, "b": 7, "c": 1, "d": 1}
+    merge("fourth", ("a", 1))
+    assert values(table.read(), "n") == [1, 1, 3, 7]
+
+
+def test_a_commit_lists_only_the_newest_markers(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MARKERS_PER_FOLDER", 2)
+    for number in range(5):
+        table.append(spark.range(number, number + 1), f"delivery {number}")
+    listed, find = set(), files.find
+    monkeypatch.setattr(files, "find", lambda *args: listed.add(args[1]) or find(*args))
+    table.append(spark.range(5, 6))
+    assert listed == {f"{table.path}/_commits2"}
+    reopened = ParquetTable(spark, table.path)
+    assert reopened.has_label("delivery 0") and values(reopened.read(), "id") == list(range(6))
+
+
+def test_the_mark_covers_batches_written_with_and_without_a_cursor(spark, table):
+    timed = ParquetTable(spark, table.path, cursor="day")
+    for writer, day in [(timed, FEBRUARY), (table, MARCH), (timed, JANUARY), (timed, None)]:
+        writer.append(literal_table(spark, [(day,)], "day date"))
+    assert high_water_mark(timed, "day").latest == high_water_mark(table, "day").latest == MARCH
+    assert values(timed.read_after(JANUARY), "day") == [FEBRUARY, MARCH]
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

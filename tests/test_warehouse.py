@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from urllib.parse import urlparse
 
 import pytest
 
 from spokehouse.models.registry import (
     MART_MODELS,
     RELATION_KINDS,
-    DataFolder,
+    select_relations,
     with_downstream,
     with_upstream,
 )
-from spokehouse.operators.incremental import rows_above_mark
-from spokehouse.plans.build import build, check_results, run_checks
+from spokehouse.plans.build import build, build_selection, check_results, run_checks
 from spokehouse.plans.keyed import merge_rides
 from spokehouse.plans.layers import recover_late_events, run_marts, run_models, run_silver
+from spokehouse.plans.maintenance import PERSONAL_COLUMNS, compact_tables, erase_accounts
+from spokehouse.plans.snapshot import StaleSnapshot
 from spokehouse.plans.warehouse import Destination, Warehouse
 from spokehouse.quality.checks import Gate
 from spokehouse.quality.suites import SILVER_CHECKS
 from spokehouse.sources.tables import ParquetTable
-from tests.samples import clean_tables, payment, ride
-from tests.support import plan_of, raw, values, write_folder
+from tests.samples import clean_tables, membership, payment, ride, station, user
+from tests.support import raw, rows_scanned, values
 
 FIRST_RUN, SECOND_RUN = datetime(2023, 2, 1), datetime(2023, 2, 2)
 EVENTS = with_upstream("fct_rides", "fct_payments")
@@ -44,6 +47,10 @@ def load(warehouse, *rides, **options):
     return values(warehouse.read("fct_rides"), "ride_id")
 
 
+def commits(warehouse):
+    return {name: len(warehouse.table(name).history()) for name in RELATION_KINDS}
+
+
 def reopened(warehouse):
     """The same folders as a new process would find them: with nothing in the catalog."""
     prefix = f"{warehouse.catalog_prefix}again_"
@@ -71,7 +78,8 @@ def test_rides_beyond_the_calendar_load_with_a_warning(warehouse):
     for session in (warehouse, reopened(warehouse)):
         for name in RELATION_KINDS:
             by_sql = session.spark.sql(f"SELECT * FROM {session.sql_name(name)}")
-            assert values(by_sql.drop("part")) == values(warehouse.read(name))
+            assert by_sql.dtypes == warehouse.read(name).dtypes
+            assert values(by_sql) == values(warehouse.read(name))
 
 
 def test_an_error_leaves_later_layers_unwritten(warehouse):
@@ -84,21 +92,50 @@ def test_an_error_leaves_later_layers_unwritten(warehouse):
 
 
 def test_recent_checks_forgive_old_faults_but_hold_keys_against_all_history(warehouse):
-    old = [ride("faulty", "2022-01-01", weather_id=None), ride("reused", "2022-01-01")]
-    recent = [ride("reused", "2022-06-01 00:00"), ride("untimed", None, fecha_inicio="2022-06-01")]
-    paid = [payment("faulty"), payment("reused", "2022-01-01"), payment("untimed")]
-    deliver(warehouse, **clean_tables() | {"raw_rides": old + recent, "raw_payments": paid})
+    old = [ride("faulty", weather_id=None), ride("reused")]
+    paid = [payment("faulty"), payment("reused")]
+    deliver(warehouse, **clean_tables() | {"raw_rides": old, "raw_payments": paid})
     run_silver(warehouse)
-    run_checks(warehouse, "silver", SILVER_CHECKS, FIRST_RUN, since=date(2022, 6, 1))
+    for name in ("stg_rides", "stg_payments"):
+        for file in warehouse.read(name).inputFiles():
+            os.utime(urlparse(file).path, (0, 0))
+
+    deliver(warehouse, raw_rides=[ride("reused", "2022-06-01 09:00", ended_at=None)])
+    recover_late_events(warehouse, timedelta(days=7))
+    run_checks(warehouse, "silver", SILVER_CHECKS, FIRST_RUN, since=date(2023, 1, 1))
     results = check_results(warehouse)
     assert results.count() == 107
     assert values(results.where("failures > 0"), "table_name", "column_name", "kind") == [
+        ("stg_payments", "payment_id", "unique"),
         ("stg_rides", "ended_at", "not_null"),
         ("stg_rides", "ride_id", "unique"),
-        ("stg_rides", "started_at", "not_null"),
     ]
 
 
+def test_a_selected_build_stops_at_its_own_gate_and_touches_nothing_else(warehouse):
+    deliver(warehouse, **clean_tables())
+    assert build_selection(warehouse, select_relations("silver", "gold"), FIRST_RUN).succeeded
+    before = commits(warehouse)
+    deliver(warehouse, raw_rides=[ride("unpaid", "2022-06-01 11:00")])
+    result = build_selection(warehouse, select_relations("stg_rides", downstream=True), SECOND_RUN)
+    assert (result.gates, result.skipped) == ({"stg_rides": Gate(27, 0, 1)}, ["fct_rides"])
+    assert not result.succeeded
+    assert commits(warehouse) == before | {"stg_rides": 2}
+
+
+def test_a_run_time_that_does_not_advance_is_refused_before_any_write(warehouse):
+    deliver(warehouse, **clean_tables())
+    for _ in range(2):
+        build_selection(warehouse, select_relations("dim_user", upstream=True), SECOND_RUN)
+    before = commits(warehouse)
+    with pytest.raises(StaleSnapshot):
+        build(warehouse, FIRST_RUN)
+    warehouse.replace("raw_users", raw(warehouse.spark, "raw_users", user(ciudad_registro="Otra")))
+    with pytest.raises(StaleSnapshot):
+        build(warehouse, SECOND_RUN)
+    assert commits(warehouse) == before
+
+
 def test_a_mistyped_override_or_model_is_refused_before_any_write(warehouse):
     deliver(warehouse, **clean_tables())
     with pytest.raises(ValueError, match="rwa_"):
@@ -109,14 +146,11 @@ def test_a_mistyped_override_or_model_is_refused_before_any_write(warehouse):
 
 
 def test_each_layer_can_run_without_touching_the_other(warehouse):
-    def commits():
-        return {name: len(warehouse.table(name).history()) for name in RELATION_KINDS}
-
     deliver(warehouse, **clean_tables())
     run_silver(warehouse)
-    after_silver = commits()
+    after_silver = commits(warehouse)
     run_marts(reopened(warehouse))
-    changed = {name for name, count in commits().items() if count > after_silver[name]}
+    changed = {name for name, count in commits(warehouse).items() if count > after_silver[name]}
     assert all(name.startswith("stg_") for name, count in after_silver.items() if count)
     assert changed == set(MART_MODELS)
 
@@ -153,17 +187,27 @@ def test_recovery_fills_its_window_once_and_does_not_lower_the_mark(warehouse):
         assert values(warehouse.read("fct_payments"), "ride_id") == ["A", "A"]
 
 
-def test_the_mark_is_pushed_into_the_bronze_scan(spark, tmp_path):
-    folder = write_folder(tmp_path, **clean_tables())
-    warehouse = Warehouse.scratch(spark, bronze_dir=folder)
-    run_models(warehouse, ["stg_rides", "stg_payments"])
-    for name, cursor, raw_cursor in [
-        ("stg_rides", "started_at", "started_at"),
-        ("stg_payments", "payment_date", "fecha_pago"),
-    ]:
-        offered = DataFolder(spark, folder).read(name)
-        pending = rows_above_mark(offered, warehouse.table(name), cursor)
-        assert f"GreaterThan({raw_cursor},2022-06-01" in plan_of(pending)
+def test_a_load_scans_only_what_is_new(spark, warehouse):
+    def run():
+        run_models(warehouse, with_upstream("fct_rides"))
+
+    deliver(warehouse, raw_rides=[ride(f"old{number}") for number in range(500)])
+    assert rows_scanned(spark, run) >= 1000
+    assert rows_scanned(spark, run) == 0
+    deliver(warehouse, raw_rides=[ride("new", "2022-06-01 10:01")])
+    assert rows_scanned(spark, run) <= 4
+    assert warehouse.read("fct_rides").count() == 501
+
+
+def test_a_bronze_in_place_is_pruned_by_its_day_column(spark, tmp_path):
+    rides = [*(ride(f"old{number}", "2022-05-01") for number in range(500)), ride("newest")]
+    by_day = raw(spark, "raw_rides", *rides).selectExpr("*", "date(started_at) AS started_on")
+    by_day.write.parquet(str(tmp_path / "raw_rides.parquet"), partitionBy="started_on")
+    warehouse = Warehouse.scratch(spark, bronze_dir=str(tmp_path))
+    run_models(warehouse, ["stg_rides", "stg_promotions"])
+    assert rows_scanned(spark, lambda: run_models(warehouse, ["stg_rides"])) == 1
+    assert warehouse.read("stg_rides").count() == 501
+    assert spark.table(warehouse.sql_name("raw_rides")).count() == 501
 
 
 @pytest.mark.parametrize("stopped_at", ["stg_payments", "fct_rides"])
@@ -247,6 +291,67 @@ def test_current_rides_take_corrections_in_any_order_and_only_once(spark, wareho
     assert keyless.read().count() == 1
 
 
+def test_a_routed_relation_lies_only_at_its_destination(spark):
+    routes = {"stg_zones": Destination(schema=" geo"), "dim_station": Destination("maps")}
+    warehouse = Warehouse.scratch(spark, routes=routes)
+    deliver(warehouse, raw_stations=[station()])
+    run_models(warehouse, with_upstream("dim_station"))
+    prefix = warehouse.catalog_prefix
+    listed = {
+        (database.name.removeprefix(prefix), table.name)
+        for database in spark.catalog.listDatabases(f"{prefix}*")
+        for table in spark.catalog.listTables(database.name, "stg*|dim*")
+    }
+    assert listed == {
+        ("dev_silver_db__geo", "stg_zones"),
+        ("dev_silver_db__staging", "stg_stations"),
+        ("maps__marts", "dim_station"),
+    }
+    assert values(warehouse.read("dim_station"), "zone_name") == ["CENTRO"]
+
+
+def test_stable_zone_ids_survive_an_earlier_zone_and_a_new_process(spark, warehouse):
+    def zones_after(site, names, **options):
+        site.replace("raw_stations", raw(spark, "raw_stations", *(station(1, n) for n in names)))
+        run_models(site, with_upstream("dim_station"), **options)
+        return dict(values(site.read("dim_station"), "zone_name", "zone_id"))
+
+    assert zones_after(warehouse, "zm", stable_zone_keys=True) == {"M": 1, "Z": 2}
+    assert zones_after(warehouse, "az", stable_zone_keys=True) == {"A": 3, "Z": 2}
+    assert zones_after(reopened(warehouse), "amz") == {"A": 3, "M": 1, "Z": 2}
+
+
+def test_compaction_merges_files_and_a_stopped_one_changes_nothing(warehouse, monkeypatch):
+    load(warehouse, ride("a"), ride("b", None))
+    load(warehouse, ride("c", "2022-06-02"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse.table("fct_rides"), "commit", lambda batch: 1 / 0)
+        compact_tables(warehouse, ["fct_rides"])
+    assert len(warehouse.read("fct_rides").inputFiles()) == 2
+    assert len(compact_tables(warehouse, ["fct_rides"])) == 3
+    assert len(warehouse.read("fct_rides").inputFiles()) == 1
+    assert load(warehouse, ride("late"), ride("d", "2022-06-03")) == ["A", "B", "C", "D"]
+    assert warehouse.spark.table(warehouse.sql_name("fct_rides")).count() == 4
+
+
+def test_erasure_reaches_every_table_and_changes_nothing_else(spark, warehouse):
+    names = ("gone", "twice", "twice", "stays")
+    deliver(warehouse, raw_users=map(user, names), raw_memberships=map(membership, set(names)))
+    build_selection(
+        warehouse, select_relations("dim_user", upstream=True), FIRST_RUN, stop_on_error=False
+    )
+    tables = {name: columns for name, columns in PERSONAL_COLUMNS.items() if name != "user_exports"}
+    before = {name: values(warehouse.read(name).drop(*tables[name])) for name in tables}
+    for _ in range(2):
+        superseded = erase_accounts(warehouse, raw(spark, "raw_users", user("Gone"), user("twice")))
+        for name, personal in tables.items():
+            rows = warehouse.read(name)
+            assert values(rows.drop(*personal)) == before[name]
+            named = values(rows.dropna("all", subset=personal), "user_id")
+            assert [key.lower() for key in named] == ["stays"] * (name != "rejected_members")
+            assert any(f"/{name}/00000001." in folder for folder in superseded)
+
+
 def test_selecting_models_by_lineage():
     assert with_upstream("dim_station") == ["stg_zones", "stg_stations", "dim_station"]
     assert with_downstream("raw_payments") == ["stg_payments", "fct_payments"]
