@@ -22,8 +22,8 @@ def _net_payments(data: DataFolder, *by: str) -> DataFrame:
 def star_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rides and net revenue of completed payments by month, start zone and bike type."""
     data = DataFolder(spark, data_dir)
-    relations = map(data.read, ("fct_rides", "dim_date", "dim_station", "dim_bike"))
-    return star.revenue(_net_payments(data), *relations)
+    dimensions = map(data.read, ("dim_date", "dim_station", "dim_bike"))
+    return star.revenue_of_feeds(data.payments(), data.rides(), *dimensions)
 
 
 def star_rides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,17 @@ row per combination of keys rather than every ride. Repeated keys multiply as in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import total
 from spokehouse.functions.ordering import smallest
 from spokehouse.models.silver import COMPLETED
-from spokehouse.operators.joins import Lookup, join_dimension, join_dimensions
+from spokehouse.operators.joins import Lookup, has_hot_keys, join_dimension, join_dimensions
 from spokehouse.reports.billing import completed
 
+_REVENUE_KEYS = ("start_date", "start_station_id", "bike_type_id")
+
 
 def _zone_at(stations: DataFrame, end: str) -> DataFrame:
     return stations.select(
@@ -27,12 +29,42 @@ def revenue(
 ) -> DataFrame:
     """Rides and net revenue of completed payments by ride month, start zone and bike type."""
     sums = [F.sum(name).alias(name) for name in ("payments", "net_price_usd")]
-    keys = ["start_date", "start_station_id", "bike_type_id"]
     paid = completed(payments).groupBy("ride_id").agg(*sums)
+    earned = join_dimension(rides.select("ride_id", *_REVENUE_KEYS), paid, "ride_id", "inner")
+    return _by_month_zone_and_bike(earned, dates, stations, bikes)
+
+
+def revenue_of_feeds(
+    attempts: DataFrame, rides: DataFrame, dates: DataFrame, stations: DataFrame, bikes: DataFrame
+) -> DataFrame:
+    """`revenue` straight from the cleaned feeds, whose rides still carry their prices.
+
+    The facts are joined once. Every ride of an id earns what all its completed attempts would be
+    billed for all its rides, so a repeated ride multiplies twice, as it does in the star.
+    """
+    paid = attempts.where(F.col("payment_status") == COMPLETED).groupBy("ride_id").count()
+    rides = rides.where(F.isnotnull("ride_id")).select("ride_id", *_REVENUE_KEYS, "net_price_usd")
+    # One shuffle serves the totals, the join and the window. A hot id must be totalled before it.
+    if not has_hot_keys(rides, "ride_id"):
+        rides = rides.repartition("ride_id")
+    fares = rides.groupBy("ride_id", *_REVENUE_KEYS).agg(
+        F.count("*").alias("copies"), F.sum("net_price_usd").alias("price")
+    )
+    times, same_id = F.col("count") * F.col("copies"), Window.partitionBy("ride_id")
+    earned = fares.join(paid, "ride_id").select(
+        *_REVENUE_KEYS,
+        (times * F.sum("copies").over(same_id)).alias("payments"),
+        (times * F.sum("price").over(same_id)).alias("net_price_usd"),
+    )
+    return _by_month_zone_and_bike(earned, dates, stations, bikes)
+
+
+def _by_month_zone_and_bike(
+    earned: DataFrame, dates: DataFrame, stations: DataFrame, bikes: DataFrame
+) -> DataFrame:
     return (
-        join_dimension(rides.select("ride_id", *keys), paid, "ride_id", "inner")
-        .groupBy(*keys)
-        .agg(*sums)
+        earned.groupBy(*_REVENUE_KEYS)
+        .agg(*[F.sum(name).alias(name) for name in ("payments", "net_price_usd")])
         .join(dates, F.col("start_date") == F.col("date_id"))
         .join(_zone_at(stations, "start"), "start_station_id")
         .join(bikes, "bike_type_id")

@@ -13,8 +13,10 @@ from spokehouse.models.registry import MODELS, DataFolder, with_upstream
 from spokehouse.plans.layers import run_models
 from spokehouse.plans.snapshot import snapshot_exports
 from spokehouse.plans.warehouse import Warehouse
+from spokehouse.quality import checks
 from spokehouse.reports.gold import GOLD_REPORTS, publish_reports
-from tests.support import assert_matches_sql, expected_sql, plan_of, setting
+from tests.samples import clean_tables, payment, ride
+from tests.support import assert_matches_sql, expected_sql, plan_of, setting, values, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -49,13 +51,33 @@ def test_each_day_of_a_fact_lies_together_in_one_sorted_file(spark, folders, fac
     assert sum(map(len, days)) == len(set().union(*days))
 
 
-def test_flagship_reads_only_the_ride_columns_it_needs(spark, folders):
+def test_flagship_scans_shuffles_and_joins_each_fact_once(spark, folders, without_broadcast):
     plan = plan_of(folder_jobs()["star_revenue"](spark, folders["typical"]))
-    scans = re.findall(r"FileScan parquet \[(.*?)\].*raw_rides", plan)
-    assert sorted(re.sub(r"#\w+", "", columns) for columns in scans) == [
-        "ride_id,precio_neto_usd",
-        "ride_id,rideable_type,start_station_id,fecha_inicio",
-    ]
+    (scan,) = re.findall(r"FileScan parquet \[(.*?)\].*raw_rides", plan)
+    needed = "ride_id,rideable_type,start_station_id,fecha_inicio,precio_neto_usd"
+    assert re.sub(r"#\w+", "", scan) == needed
+    assert len(re.findall(r"Join \[ride_id", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(ride_id", plan)) == 2
+
+
+def test_flagship_totals_a_hot_ride_id_before_its_shuffle(spark, tmp_path, without_broadcast):
+    tables = clean_tables() | {"raw_rides": [ride()] * 30, "raw_payments": [payment()] * 2}
+    report = folder_jobs()["star_revenue"](spark, write_folder(tmp_path, **tables))
+    assert "REPARTITION" not in plan_of(report)
+    assert values(report) == [(2022, 6, "CENTRO", "CITY", 2 * 30 * 30, 2 * 30 * 30 * 2.5)]
+
+
+@pytest.mark.parametrize("job", ["quality_report_gold", "quality_by_table"])
+def test_checks_of_a_first_load_do_not_join_the_facts_again(spark, folders, monkeypatch, job):
+    plans, report = [], checks.quality_report
+
+    def recorded(*arguments):
+        plans.append(plan_of(report(*arguments)))
+        return report(*arguments)
+
+    monkeypatch.setattr(checks, "quality_report", recorded)
+    folder_jobs()[job](spark, folders["awkward"])
+    assert len(plans) == 1 and not re.search(r"Join \[ride_id", plans[0])
 
 
 @pytest.mark.parametrize(
