@@ -16,10 +16,10 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 # A source belongs to the web unless it is listed here. Within a language, sources weigh the same.
 DOMAIN_OF_SOURCE = {
-    **dict.fromkeys(["src1", "src2", "src3"], "reference"),
+    **dict.fromkeys(["src1", "src2", "src3"], "books"),
     **dict.fromkeys(["src4", "src5", "src6", "src7", "src8"], "news"),
 }
-DOMAIN_WEIGHTS = {"web": 0.55, "news": 0.25, "reference": 0.2}
+DOMAIN_WEIGHTS = {"web": 0.55, "news": 0.25, "books": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.14}
 OTHER_LANGUAGE_WEIGHT = 0.02
 
