@@ -38,11 +38,11 @@ def define_view(spark: SparkSession, name: str, query: str) -> None:
 
 
 def mirror(table: ParquetTable, database: str, name: str, mirrored: int = 0) -> int:
-    """Bring a catalog entry that shows the first `mirrored` commits of a table up to date.
+    """Bring a table's catalog entry in line with its committed files.
 
     A table that is written piece by piece appears as a view with exactly its columns. Beneath the
     view lies a table named `_<name>_<first batch>` with a partition for each batch. Returns how
-    many commits the entry now shows.
+    many commits those partitions cover; passed back as `mirrored`, it spares adding them again.
     """
     history, batches = table.history(), table.batches()
     if history and mirrored == len(history):
@@ -51,7 +51,7 @@ def mirror(table: ParquetTable, database: str, name: str, mirrored: int = 0) ->
     schema = table.read_batch(*batches[-1:]).schema
     if not table.cursor and all(batch.mode == REPLACE for batch in history):
         define_table(spark, public, schema, table.location(batches[-1]))
-        return len(history)
+        return 0
 
     def storage(first: int) -> str:
         return f"`{database}`.`_{name}_{first}`"

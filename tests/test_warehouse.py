@@ -227,6 +227,13 @@ def test_a_stopped_build_is_simply_run_again(warehouse, monkeypatch, stopped_at)
     assert restarted.read("dim_user").count() == 1
 
 
+def test_the_catalog_follows_any_order_of_replacements_and_appends(spark, warehouse):
+    writes = ["replace", "replace", "append", "append", "replace", "append"]
+    for number, write in enumerate(writes):
+        getattr(warehouse, write)("notes", spark.range(number, number + 1))
+        assert values(spark.table(warehouse.sql_name("notes"))) == values(warehouse.read("notes"))
+
+
 def test_environments_share_nothing(spark, tmp_path):
     dev = Warehouse(spark, " dev", str(tmp_path), catalog_prefix="twin_")
     pro = Warehouse(spark, "Pro", str(tmp_path), catalog_prefix="twin_")
