@@ -304,7 +304,11 @@ def _is_skipped(run: int, name: str) -> str:
 def _selected_runs() -> str:
     """Three gated runs, played through steps such as `gate_2_fct_rides`."""
     steps, rows = runs(("2023-01-01", "infinity")), []
-    held = {f"{layer}_{feed}": f"{layer}_{feed}_1" for layer in ("stg", "fct") for feed in FEEDS}
+    steps["dim_promotion_1"] = """
+        SELECT DISTINCT upper(codigo_promo) promo_code, descuento_promo_pct promo_discount_pct
+        FROM raw_rides WHERE promo_code <> 'NINGUNA' AND loaded_at < '2023-01-01'"""
+    steps["dim_promotion_2"] = "FROM stg_promotions"
+    held = {step.removesuffix("_1"): step for step in steps if step.endswith("_1")}
     for run, suffix, severe in ((1, "rides", "error"), (2, "", "error"), (3, "rides", "")):
         for layer in ("silver", "gold"):
             names = [name for at, name, _ in _RELATIONS if at == layer and name.endswith(suffix)]
