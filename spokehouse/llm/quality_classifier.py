@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from spokehouse.llm.arrays import (
     ODD,
     mix,
-    offsets_of,
     ranges,
     row_sums,
     run_offsets,
