@@ -7,7 +7,9 @@ towards the corpus's own beta prior before it is compared with the limit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,37 +126,41 @@ def text_measures(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
+    """Hashes narrow the windows down to suspects, and only those are compared word for word."""
     count = F.size(words) - (WINDOW_WORDS - 1)
-    shifted = [F.slice(words, shift + 1, count) for shift in range(WINDOW_WORDS)]
 
-    def covered(windows: Column) -> Column:
-        def by_hash(hashes: Column) -> Column:
-            entries = F.transform(
-                hashes,
-                lambda hashed, i: F.struct(
-                    hashed.alias("hashed"), windows[i].alias("window"), i.alias("start")
-                ),
-            )
-            # Most texts repeat nothing, which their hashes prove without a sort.
-            repeats = F.size(F.array_distinct(hashes)) < count
-            return F.when(repeats, let(F.sort_array(entries), _words_in_twins)).otherwise(0)
+    def rolled(hashes: Column) -> Column:
+        shifted = (F.slice(hashes, shift + 1, count) for shift in range(WINDOW_WORDS))
+        return reduce(partial(F.zip_with, f=lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b)), shifted)
 
-        return let(F.transform(windows, lambda window: F.xxhash64(window)), by_hash)
+    def window_at(tag: Column) -> Column:
+        start = tag.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", *(words[start + shift] for shift in range(WINDOW_WORDS)))
+        places = F.sequence(start, start + (WINDOW_WORDS - 1))
+        return F.struct(text.alias("text"), places.alias("places"))
 
-    return F.when(count > 1, let(F.arrays_zip(*shifted), covered)).otherwise(0)
+    def covered(hashes: Column) -> Column:
+        # A tag is half a window's hash followed by its start, so sorting needs no structs.
+        tags = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32) + start)
+        suspects = F.transform(_with_twin(tags, lambda tag: F.shiftright(tag, 32)), window_at)
+        repeated = _with_twin(suspects, lambda window: window["text"])
+        n_words = F.size(F.array_distinct(F.flatten(repeated["places"])))
+        return F.when(F.size(F.array_distinct(hashes)) < count, n_words).otherwise(0)
 
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), rolled)
+    return F.when(count > 1, let(hashes, covered)).otherwise(0)
 
-def _words_in_twins(entries: Column) -> Column:
-    """How many words lie in those of the sorted windows that equal a neighbour."""
 
-    def has_twin(entry: Column, i: Column) -> Column:
-        before, after = F.get(entries, i - 1), F.get(entries, i + 1)
-        return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their `key`, by which they must sort, with another."""
 
-    def places(entry: Column) -> Column:
-        return F.sequence(entry["start"], entry["start"] + (WINDOW_WORDS - 1))
+    def beside_twin(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
+        )
 
-    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(entries, has_twin), places))))
+    return let(F.sort_array(items), beside_twin)
 
 
 def _judged(docs: DataFrame, carried: Column, host: Column | str, rules: Rules) -> DataFrame:
