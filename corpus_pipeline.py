@@ -6,14 +6,18 @@ starts. All but the last return the columns they were given.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.llm import recipes
-from spokehouse.llm.frames import read_table, store
+from spokehouse.llm.frames import read_table, store, write_table
 from spokehouse.llm.host_rules import keep_passing
 from spokehouse.llm.jaccard import JaccardJoin
 from spokehouse.llm.mixing import mix_to_weights
 from spokehouse.llm.quality_classifier import keep_predicted
+from spokehouse.session import build_session
 
 # Nothing is repeated once the copies are gone, so the weights are met by leaving this much.
 MIXTURE_SHARE = 0.8
@@ -69,9 +73,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a folder. An empty table gives an empty result."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a folder. An empty table gives an empty result.
+
+    The stages are written under their names into `output_dir`, or else to the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        kept = stage(spark, docs, sf_dir)
+        docs = write_table(kept, f"{output_dir}/{name}") if output_dir else store(kept)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder, which gets one Parquet table per stage")
+    args = parser.parse_args(argv)
+    run(build_session(), args.folder, args.output)
+
+
+if __name__ == "__main__":
+    main()
