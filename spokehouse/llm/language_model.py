@@ -28,8 +28,6 @@ from spokehouse.llm.automaton import END, Automaton, Smoothing, Tape
 from spokehouse.llm.frames import doc_id, store, whole_text
 from spokehouse.llm.words import LOWER_CASE, Words, blocks
 
-TOKENS_PER_BUCKET = 1 << 19
-
 _TAPES = """
     doc_ids array<long>, held_out array<boolean>, n_tokens long, tokens binary, token_hashes binary
 """
@@ -48,6 +46,7 @@ def score_corpus(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     tape_bytes: int = 2 << 20,
+    bucket_tokens: int = 1 << 19,
 ) -> DataFrame:
     """Score every row of `docs` with a model learned from the rows where `held_out` is not true.
 
@@ -56,6 +55,9 @@ def score_corpus(
     log10 probability under the add-one unigram model), `score` (that under the model of the given
     `order`) and `perplexity`. To score one corpus by another, unite them and hold the first out.
 
+    A task holds one tape of about `tape_bytes` of text, or one bucket of about `bucket_tokens`
+    n-grams. A tape sends one row to each bucket, so on a large corpus raise both as memory allows.
+
     A null or empty text is the end token alone, and a long one is scored whole. Every repeated row
     is counted and scored, and null ids pass through. Without training rows every score is 0.
     Other columns are ignored.
@@ -65,7 +67,7 @@ def score_corpus(
     texts = docs.select(doc_id(), whole_text(), held_out.eqNullSafe(True).alias("held_out"))
     recorded = texts.mapInArrow(lambda batches: map(_record, blocks(batches, tape_bytes)), _TAPES)
     tapes = store(recorded.withColumn("tape", F.monotonically_increasing_id()))
-    buckets = math.ceil((tapes.agg(F.sum("n_tokens")).first()[0] or 1) / TOKENS_PER_BUCKET)
+    buckets = math.ceil((tapes.agg(F.sum("n_tokens")).first()[0] or 1) / bucket_tokens)
     answers = [_count(tapes, n, buckets).withColumn("order", F.lit(n)) for n in range(1, order + 1)]
     unigrams = answers[0].select("bucket", "bucket_tokens", "bucket_grams").distinct()
     totals = unigrams.agg(F.sum("bucket_tokens"), F.sum("bucket_grams")).first()

@@ -61,9 +61,9 @@ def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_mixture(spark: SparkSession, data_dir: str, max_epochs: int = 2) -> DataFrame:
-    """The draws that give a mixture as large as the corpus, but with the target weights."""
-    docs = _documents(spark, data_dir).select("doc_id", "text", "lang", "source")
-    return mix_to_weights(docs, recipes.mixture_levels(), max_epochs=max_epochs).drop("text")
+    """A mixture of the documents that is as large as the corpus, but has the target weights."""
+    levels = recipes.mixture_levels()
+    return mix_to_weights(_documents(spark, data_dir), levels, max_epochs=max_epochs)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +72,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main licence of every document, with all that it announces and its number of notices."""
+    """Every document's main licence, all that it announces, and its notices as JSON text."""
     found = scan_licenses(_documents(spark, data_dir), train_license_model())
-    listed = {"licenses": F.array_join("licenses", ","), "n_notices": F.size("notices")}
-    return found.withColumns(listed).drop("notices")
+    as_text = {"licenses": F.array_join("licenses", ","), "notices": F.to_json("notices")}
+    return found.withColumns(as_text)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

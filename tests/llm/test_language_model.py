@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.llm import language_model, queries
+from spokehouse.llm import queries
 from spokehouse.llm.automaton import Smoothing
 from spokehouse.llm.language_model import score_corpus
 from tests.llm import corpus
@@ -62,12 +62,12 @@ def test_the_formula_is_a_distribution_after_any_history():
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
-def test_the_automaton_equals_the_formula_across_tapes_and_buckets(spark, monkeypatch, order):
-    monkeypatch.setattr(language_model, "TOKENS_PER_BUCKET", 9000)
+def test_the_automaton_equals_the_formula_across_tapes_and_buckets(spark, order):
     rows = corpus.odd_rows() + [(100 + i, corpus.prose(i, 300, vocabulary=12)) for i in range(30)]
     rows.append((200, "again " * 20_000))
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    scores = score_corpus(docs, F.col("doc_id") % 3 == 0, order=order, tape_bytes=5000)
+    held_out = F.col("doc_id") % 3 == 0
+    scores = score_corpus(docs, held_out, order=order, tape_bytes=5000, bucket_tokens=9000)
     corpus.assert_rows(scores, expected_scores(rows, lambda i: i is not None and i % 3 == 0, order))
 
 

@@ -40,4 +40,6 @@ def test_every_stage_takes_effect_on_given_and_odd_rows(spark):
 def test_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(corpus.given("sf0.001", name)[:0], tmp_path / f"{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "stages")])
+    for name, _ in corpus_pipeline.STAGES:
+        assert spark.read.parquet(str(tmp_path / "stages" / name)).isEmpty()
