@@ -8,7 +8,7 @@ is one pass over the corpus without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -96,10 +96,22 @@ def train(
     Null ids and labels other than 0 and 1 are ignored, and an id labelled both ways counts as 0.
     Without any example the model scores every text 0.5.
     """
-    sample = _sample(docs, labels, label, training)
-    features = (Features.of(block["text"]) for block in blocks(sample.to_batches()))
-    bags = [bag for some in features for bag in some.bags()]
-    return _descend(bags, sample["label"].to_numpy(), training)
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bags, classes = [], []
+        for block in blocks(batches):
+            bags.extend(Features.of(block["text"]).bags())
+            classes.extend(block["label"].to_pylist())
+        arrays = vars(_descend(bags, classes, training))
+        yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+    # The descent is sequential, so the bounded sample goes to a single task.
+    sample = _sample(docs, labels, label, training).repartition(1).sortWithinPartitions("draw")
+    fitted = sample.mapInArrow(fit, "vectors binary, output binary, bias binary").collect()
+    if not fitted:
+        return _descend([], [], training)
+    vectors, output, bias = (np.frombuffer(array, np.float32) for array in fitted[0])
+    return QualityModel(vectors.reshape(-1, training.dimensions), output.reshape(2, -1), bias)
 
 
 @dataclass(frozen=True)
@@ -166,8 +178,8 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (mix(hashes) >> (64 - BUCKET_BITS)).astype(np.int32)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> pa.Table:
-    """Whole texts with their `label`, in a seeded order and within both bounds of `training`."""
+def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> DataFrame:
+    """Whole texts with their `label` and a seeded `draw`, within both bounds of `training`."""
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     chosen = (
         labels.select(doc_id(), F.col(label).cast("int").alias("label"))
@@ -189,11 +201,11 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training)
         if n_bytes <= room:
             room -= n_bytes
             fitting.append(f"{drawn}L")
-    return examples.where(f"draw IN ({', '.join(fitting) or 'NULL'})").toArrow().sort_by("draw")
+    return examples.where(f"draw IN ({', '.join(fitting) or 'NULL'})")
 
 
 def _descend(
-    bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, training: Training
+    bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], training: Training
 ) -> QualityModel:
     """Minimise the cross-entropy one example at a time, with a rate that falls to zero."""
     random = np.random.default_rng(training.seed)

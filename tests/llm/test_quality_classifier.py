@@ -84,9 +84,9 @@ def test_unseen_words_are_judged_by_their_characters(spark, model):
 def test_the_sample_keeps_within_both_bounds_and_cuts_no_text(spark):
     docs = corpus.documents(spark, [(i, "x" * (5000 if i % 10 == 0 else 100)) for i in range(60)])
     marks = labels(spark, [(i, 1) for i in range(200)])
-    assert len(quality_classifier._sample(docs, marks, "quality", Training(max_examples=25))) == 25
+    few = quality_classifier._sample(docs, marks, "quality", Training(max_examples=25))
     small = quality_classifier._sample(docs, marks, "quality", Training(max_bytes=1050))
-    assert small["text"].to_pylist() == ["x" * 100] * 10
+    assert (few.count(), values(small, "text")) == (25, ["x" * 100] * 10)
 
 
 def test_without_examples_every_text_ties_at_one_half(spark):
