@@ -16,12 +16,13 @@ def feed_rides(raw_rides: DataFrame, warehouse: Warehouse) -> StreamJob:
     Each table remembers the batches it has, so a job that stopped between two of them makes up
     only the missing appends. A scheduled run then finds the streamed rides below every mark and
     adds none of them again. As a table has one writer at a time, let the stream catch up and stop
-    before such a run.
+    before such a run. A Bronze that is read in place is left to the system that keeps it.
     """
 
     def carry(batch: DataFrame, label: str) -> None:
         cleaned = stg_rides(batch, warehouse.whole_units)
-        for name, rows in {"raw_rides": batch, "stg_rides": cleaned, "fct_rides": cleaned}.items():
+        bronze = {} if warehouse.bronze_dir else {"raw_rides": batch}
+        for name, rows in {**bronze, "stg_rides": cleaned, "fct_rides": cleaned}.items():
             if not warehouse.table(name).has_label(f"feed-{label}"):
                 warehouse.append(name, laid_out(name, rows), f"feed-{label}")
 
