@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from spokehouse.llm.arrays import mix, offsets_of, ranges, run_offsets, sort_with_order
+from spokehouse.llm.arrays import offsets_of, ranges, run_offsets, sort_with_order
 
 # A rule stores two symbols and a length, so it pays from its fourth use.
 MIN_USES = 4
@@ -19,6 +19,9 @@ MIN_USES = 4
 # A decoder starts at the last mark before the wanted position, at most this many symbols early.
 SYMBOLS_PER_MARK = 256
 
+# Two of xxHash's 32-bit primes.
+_LEFT, _RIGHT = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -42,10 +45,10 @@ class Grammar:
         first_rule = int(symbols.max(initial=0)) + 1
         rules, lengths = np.empty(0, "<u4"), np.ones(first_rule, "<u4")
         while len(symbols) > 1:
-            places, numbers, pairs = _replacements(symbols, len(lengths))
-            gain = len(places) / len(symbols)
-            symbols[places] = len(lengths) + numbers
-            symbols = np.delete(symbols, places + 1)
+            places, numbers, pairs = _new_rules(symbols, _peaks(symbols), len(lengths))
+            gain, stays = len(places) / len(symbols), np.ones(len(symbols), bool)
+            symbols[places], stays[places + 1] = len(lengths) + numbers, False
+            symbols = symbols.take(np.flatnonzero(stays))
             rules = np.concatenate([rules, pairs])
             lengths = np.concatenate([lengths, lengths[pairs[::2]] + lengths[pairs[1::2]]])
             if gain <= min_gain:
@@ -70,7 +73,7 @@ class Grammar:
                 overlaps = (places < len(ids)) & (places + lengths.take(symbols) > 0)
                 symbols, places = symbols[overlaps], places[overlaps]
             # A rule is written too, and later overwritten by the first of its ids in the span.
-            ids.put(places, symbols, mode="clip")
+            ids[np.maximum(places, 0) if is_cut else places] = symbols
             nested = np.flatnonzero(symbols >= self.first_rule)
             left, right = self.rules.reshape(-1, 2).take(symbols[nested] - self.first_rule, 0).T
             symbols, places = np.concatenate([left, right]), places[nested]
@@ -78,30 +81,36 @@ class Grammar:
         return ids
 
 
-def _replacements(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where one pass replaces a pair, by which of its new rules, and those rules' symbols."""
-    adjacent = np.multiply(symbols[:-1], alphabet, dtype=np.uint64)
-    adjacent += symbols[1:]
-    ordered, origins = sort_with_order(adjacent)
-    runs = run_offsets(ordered)
-    counts = np.diff(runs)
-    frequent = np.flatnonzero(counts >= MIN_USES)
-    # Ties fall by a hash, so a long repeated passage shrinks by a third in every pass.
-    frequent = frequent[np.lexsort((mix(ordered[runs[frequent]]), counts[frequent]))]
-    ranks = np.zeros(len(counts), np.int32)
-    ranks[frequent] = 1 + np.arange(len(frequent))
-
-    priority = np.zeros(len(adjacent) + 2, np.int32)
-    own = priority[1:-1]
-    own[origins] = np.repeat(ranks, counts)
+def _peaks(symbols: np.ndarray) -> np.ndarray:
+    """The places of the frequent pairs that are more frequent than both pairs overlapping them.
+
+    Pairs are counted by their hashes. A collision can raise a count, which costs at most a poorer
+    choice, since rules are then made from the pairs themselves.
+    """
+    bits = max(len(symbols).bit_length() - 1, 10)
+    slots = (symbols[:-1] * _LEFT + symbols[1:]) * _RIGHT >> (32 - bits)
+    places = slots.astype(np.intp)
+    counts = np.bincount(places).astype(np.uint32).take(places)
+    # Ties fall by the hash, so a long repeated passage shrinks by a third in every pass.
+    is_tied = counts[:-1] == counts[1:]
+    beats_next = (counts[:-1] > counts[1:]) | (is_tied & (slots[:-1] >= slots[1:]))
     # Within a run of one symbol a pair overlaps itself, so every second occurrence stands back.
-    again = np.flatnonzero(adjacent[1:] == adjacent[:-1]) + 1
-    streaks = np.diff(run_offsets(again - np.arange(len(again))))
-    own[again[ranges(0, streaks) % 2 == 0]] = 0
-    places = np.flatnonzero((own > priority[:-2]) & (own > priority[2:]))
-
-    chosen = own[places] - 1
-    pays = np.bincount(chosen, minlength=len(frequent)) >= MIN_USES
-    kept = pays[chosen]
-    pairs = np.column_stack(np.divmod(ordered[runs[frequent[pays]]], alphabet))
-    return places[kept], offsets_of(pays)[chosen[kept]], pairs.astype("<u4").ravel()
+    again = np.flatnonzero(slots[:-1] == slots[1:])
+    beats_next[again] = ranges(0, np.diff(run_offsets(again - np.arange(len(again))))) % 2 == 0
+    is_peak = counts >= MIN_USES
+    is_peak[:-1] &= beats_next
+    is_peak[1:] &= ~beats_next
+    return np.flatnonzero(is_peak)
+
+
+def _new_rules(
+    symbols: np.ndarray, places: np.ndarray, alphabet: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `places` whose pair pays for a rule, that rule's number, and the rules' symbols."""
+    pairs = np.multiply(symbols.take(places), alphabet, dtype=np.uint64) + symbols[1:].take(places)
+    pairs, order = sort_with_order(pairs)
+    runs = run_offsets(pairs)
+    paying = np.flatnonzero(np.diff(runs) >= MIN_USES)
+    firsts, uses = runs[paying], runs[paying + 1] - runs[paying]
+    rules = np.column_stack(np.divmod(pairs[firsts], alphabet)).astype("<u4").ravel()
+    return places[order[ranges(firsts, uses)]], np.repeat(np.arange(len(uses)), uses), rules

@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spokehouse.llm.arrays import offsets_of, ranges
+from spokehouse.llm.arrays import offsets_of, ranges, row_sums
 from spokehouse.llm.words import Words
 
-# A worker forgets the words it has met when they hold this many ids, which is about 80 MB.
-REMEMBERED_IDS = 8_000_000
+# A memory starts afresh when it holds this many words and ids, which is about 60 MB.
+REMEMBERED_IDS = 10_000_000
 
 _TEXTS_PER_CALL = 16
 _WORDS_PER_TEXT = 32
 _DIVIDER = "\x01"
-_WHITE_SPACE_PROBE = " It's  one,\ttwo\n\n3 4\r\nfive\x0b!\x0c? End "
+
+# A word of Latin-1 letters, with whatever marks close it.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?]*)$"
+
+# What a tokenizer makes of this text shows which shortcuts it allows.
+_PROBE = " It's  One,\ttwo\n\n3 4\r\nfive\x0b!\x0c? ÉCOLE... Straße?! end; so: end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,51 +35,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-class Encoder:
-    """Turns whole texts into the ids that the library gives them, without added special tokens.
+class WordMemory:
+    """Encodes texts word by word, asking `encode_new` only for words whose hash it has not met.
 
-    If the tokenizer drops white space, a word's ids do not depend on its neighbours. The library
-    then sees each word only once, and its ids are remembered under its 64-bit hash.
+    Both give the ids laid end to end, and how many belong to each text or word.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, _ = self.encode_each([_WHITE_SPACE_PROBE])
-        by_word, _ = self.encode_each(_WHITE_SPACE_PROBE.split())
-        self.drops_white_space = np.array_equal(whole, by_word)
+    def __init__(self, encode_new: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self._encode_new = encode_new
         self._forget()
 
-    def encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The library's ids of all texts laid end to end, and how many each text has."""
-        ids, counts = [np.empty(0, "<u4")], []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            rows = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(rows), "<u4"))
-            counts.extend(map(len, rows))
-        return np.concatenate(ids), np.array(counts, np.int64)
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id`, and how many that makes per text."""
-        if self.drops_white_space:
-            ids, offsets = self._encode_by_word(Words.of(texts))
-        else:
-            ids, counts = self.encode_each(texts.fill_null("").to_pylist())
-            offsets = offsets_of(counts)
-        return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-
-    def _encode_by_word(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._ids) + len(self._hashes) > REMEMBERED_IDS:
             self._forget()
+        words = Words.of(texts)
         numbers, hashes, occurrences = words.distinct()
         order = np.argsort(hashes)
         starts, counts = np.empty((2, len(order)), np.int32)
         starts[order], counts[order] = self._look_up(hashes[order], words, occurrences[order])
-        counts = counts[numbers]
-        return self._ids[ranges(starts[numbers], counts)], offsets_of(counts)[words.offsets]
+        counts = counts.take(numbers)
+        ids = self._ids.take(ranges(starts.take(numbers), counts))
+        return ids, row_sums(counts, words.offsets, np.int64)
 
     def _look_up(
         self, hashes: np.ndarray, words: Words, occurrences: np.ndarray
@@ -82,7 +64,8 @@ class Encoder:
         places = np.searchsorted(self._hashes, hashes)
         is_new = places == len(self._hashes)
         is_new[~is_new] = self._hashes[places[~is_new]] != hashes[~is_new]
-        ids, counts = self._encode_words(words.spelled(occurrences[is_new]).split(" ")[:-1])
+        spelled = pc.split_pattern(words.spelled(occurrences[is_new]), " ").values
+        ids, counts = self._encode_new(spelled[:-1])
         starts = len(self._ids) + offsets_of(counts)[:-1]
         self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
         self._starts = np.insert(self._starts, places[is_new], starts)
@@ -91,8 +74,70 @@ class Encoder:
         places += offsets_of(is_new)[:-1]
         return self._starts[places], self._counts[places]
 
-    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _forget(self) -> None:
+        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, "<u4")
+        self._starts, self._counts = np.empty((2, 0), np.int32)
+
+
+class Encoder:
+    """Turns whole texts into the ids that the library gives them, without added special tokens.
+
+    If the tokenizer drops white space, a word's ids do not depend on its neighbours, and the
+    library sees each word only once. If it also ignores case and cuts off punctuation, it sees
+    `word`, `Word` and `word,` as one.
+    """
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.upper, added)])
+        whole, by_word = (self.encode_each(texts)[0].tolist() for texts in ([probe], probe.split()))
+        self.drops_white_space = whole == by_word
+        self._memory = WordMemory(self._encode_words)
+        if self.drops_white_space:
+            stems = WordMemory(self._encode_stems)
+            by_stem = WordMemory(lambda words: stems.encode(_stems(words)))
+            if by_stem.encode(pa.array([probe]))[0].tolist() == whole:
+                self._memory = by_stem
+
+    def encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of all texts laid end to end, and how many each text has."""
+        ids, counts = [np.empty(0, "<u4")], []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            rows = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(rows), "<u4"))
+            counts.extend(map(len, rows))
+        return np.concatenate(ids), np.array(counts, np.int64)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by `end_id`, and how many that makes per text."""
+        if self.drops_white_space:
+            ids, counts = self._memory.encode(texts)
+        else:
+            ids, counts = self.encode_each(texts.fill_null("").to_pylist())
+        return np.insert(ids, np.cumsum(counts), end_id), counts + 1
+
+    def _encode_stems(self, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """`_encode_words`, but a word of a to z is a pre-token and goes straight to the model."""
+        is_ready = np.array(pc.match_substring_regex(stems, "^[a-z]+$"))
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for stem in stems.filter(is_ready).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(stem)]
+            ends.append(len(ids))
+        counts = np.empty(len(stems), np.int64)
+        other_ids, counts[~is_ready] = self._encode_words(stems.filter(~is_ready))
+        counts[is_ready] = np.diff(ends)
+        merged, from_model = np.empty(counts.sum(), "<u4"), np.repeat(is_ready, counts)
+        merged[from_model], merged[~from_model] = ids, other_ids
+        return merged, counts
+
+    def _encode_words(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """`encode_each` for words. Strung together they spare the library its work per text."""
+        words = spelled.to_numpy(zero_copy_only=False).tolist()
         strung = [
             f" {_DIVIDER} ".join([*words[start : start + _WORDS_PER_TEXT], ""])
             for start in range(0, len(words), _WORDS_PER_TEXT)
@@ -103,10 +148,6 @@ class Encoder:
             return self.encode_each(words)
         return np.delete(ids, dividers), np.diff(dividers, prepend=-1) - 1
 
-    def _forget(self) -> None:
-        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, "<u4")
-        self._starts, self._counts = np.empty((2, 0), np.int32)
-
 
 class SharedTokenizer:
     """A vocabulary file that is read once and broadcast, so executors need no copy of it."""
@@ -128,3 +169,9 @@ class SharedTokenizer:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             local["encoder"] = Encoder(self.definition)
         return local["encoder"]
+
+
+def _stems(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their closing marks, and all others as they are."""
+    letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    return pc.coalesce(pc.binary_join_element_wise(pc.utf8_lower(letters), marks, " "), words)

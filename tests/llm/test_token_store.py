@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from itertools import accumulate
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from tokenizers import Tokenizer
 
 from spokehouse.llm import queries, tokenizing
 from spokehouse.llm.grammar import Grammar
@@ -60,6 +62,19 @@ def test_remembered_words_encode_as_the_library_does_and_may_be_forgotten(monkey
         assert lengths.tolist() == [len(ended_ids(text)), 2]
 
 
+@pytest.mark.parametrize("ignores_case", [True, False])
+def test_variants_of_a_word_encode_as_the_library_does(ignores_case):
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY))
+    if not ignores_case:
+        tokenizer.normalizer = None
+    draw = random.Random(0)
+    parts = [*map(chr, range(0xBF, 0x101)), *"aJs.,;:!?'1\u030c" * 6, *" " * 40]
+    texts = ["".join(draw.choices(parts, k=40)) for _ in range(2000)]
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array(texts), end_id=1)
+    encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert ids.tolist() == [token for encoding in encodings for token in (*encoding.ids, 1)]
+
+
 def test_given_documents(spark):
     digests = queries.stored_token_digests(spark, given_tables("sf0.001"))
     assert digests.dtypes == [(c, "bigint") for c in ("doc_id", "start", "n_tokens", "ids_crc32")]
