@@ -2,28 +2,33 @@
 
 A tokenizer first cuts a text into pre-tokens and never merges across them. So each distinct
 pre-token of the corpus is encoded once, and a document's count is the sum over its pre-tokens of
-frequency times pieces. Only the distinct pre-tokens ever leave the JVM.
+frequency times pieces.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.frames import doc_id, let, most_frequent, row_key, store, whole_text, words_of
+from spokehouse.llm.arrays import owners, row_sums, run_offsets
+from spokehouse.llm.frames import doc_id, most_frequent, row_key, store, whole_text
+from spokehouse.llm.pre_tokens import byte_level_pre_tokens, special_strings
 from spokehouse.llm.tokenizing import SharedTokenizer
+from spokehouse.llm.words import Words, blocks
 from spokehouse.operators.joins import join_dimension
 
-# The split pattern of byte-level BPE, with Unicode white space.
-BYTE_LEVEL = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# Those of its cuts that do not depend on what is a letter or a digit.
-BYTE_LEVEL_WORDS = r"(?U) ?\S+|\s+(?!\S)|\s+"
-
-LONGEST_BROADCAST_BYTES = 64
+_SIGHTINGS = "pre_token string, hash long, occurrences long"
+_SUBTOTALS = """
+    doc_id long, row_key long, n_bytes long, common_tokens long,
+    rare array<struct<pre_token: string, frequency: long>>
+"""
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_rows: int = 300_000) -> DataFrame:
@@ -33,95 +38,81 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_rows: int = 300
     no truncation. A special token's string inside a text is one token. The tokenizer must be a
     plain byte-level one, or one that drops white space.
 
-    The `broadcast_rows` most frequent pre-tokens of up to 64 bytes are joined where the text is
-    read. That leaves no hot key for the shuffle that joins all the others.
+    The `broadcast_rows` most frequent pre-tokens are joined by their 64-bit hashes where the text
+    is read. That leaves no hot key for the shuffle that joins all the others.
 
     A null or empty text has 0 bytes and 0 tokens, and a long one is counted whole. Null and
     repeated ids pass through, one result per input row. Other columns are ignored.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
-    pre_tokens = _pre_tokens(whole_text(), tokenizer)
-    occurrences = docs.select(F.explode(pre_tokens).alias("pre_token"))
-    vocabulary = store(_vocabulary(occurrences, tokenizer))
-    short = vocabulary.where(F.octet_length("pre_token") <= LONGEST_BROADCAST_BYTES)
-    common = most_frequent(short, "occurrences", broadcast_rows).drop("occurrences")
-
-    frequencies = docs.select(row_key(), "text").select(
-        "row_key", F.inline(_frequencies(pre_tokens))
-    )
-    # A document keeps one row for all its common pre-tokens, and one for each of its rare ones.
-    subtotals = store(
-        frequencies.join(F.broadcast(common), "pre_token", "left")
-        .groupBy("row_key", F.when(F.isnull("n_pieces"), F.col("pre_token")).alias("pre_token"))
-        .agg(F.sum(F.col("frequency") * F.coalesce("n_pieces", F.lit(1))).alias("amount"))
-    )
-    n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
-    rows = store(docs.select(doc_id(), n_bytes, row_key()))
-    rare = subtotals.join(vocabulary, "pre_token")
-    # Repeated rows share a key, under which each of them has added its pieces.
+    split = Words.of
+    if not tokenizer.encoder().drops_white_space:
+        split = partial(byte_level_pre_tokens, special=special_strings(tokenizer.definition))
+    texts = docs.select(doc_id(), row_key(), F.make_valid_utf8(whole_text()).alias("text"))
+
+    def sight(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_sightings(split(block["text"])) for block in blocks(batches))
+
+    vocabulary = store(_vocabulary(texts.select("text").mapInArrow(sight, _SIGHTINGS), tokenizer))
+    common = most_frequent(vocabulary, "occurrences", broadcast_rows).select("hash", "n_pieces")
+    shared = docs.sparkSession.sparkContext.broadcast(common.toArrow())
+
+    def subtotal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = shared.value.to_pandas().set_index("hash")["n_pieces"]
+        return (_subtotals(block, split(block["text"]), pieces) for block in blocks(batches))
+
+    rows = store(texts.mapInArrow(subtotal, _SUBTOTALS))
+    rare = rows.select("row_key", F.inline("rare")).join(vocabulary, "pre_token")
+    # Repeated rows share a key, under which each of them adds its pieces.
     totals = (
-        rows.selectExpr("row_key", "1 AS copies", "0 AS amount")
-        .union(subtotals.where(F.isnull("pre_token")).selectExpr("row_key", "0", "amount"))
-        .union(rare.selectExpr("row_key", "0", "amount * n_pieces"))
+        rows.selectExpr("row_key", "1 AS copies", "0 AS pieces")
+        .union(rare.selectExpr("row_key", "0", "frequency * n_pieces"))
         .groupBy("row_key")
-        .agg(F.expr("sum(amount) DIV sum(copies) AS n_tokens"))
+        .agg(F.expr("sum(pieces) DIV sum(copies) AS rare_tokens"))
+    )
+    return join_dimension(rows.drop("rare"), totals, "row_key").selectExpr(
+        "doc_id", "n_bytes", "common_tokens + rare_tokens AS n_tokens"
     )
-    return join_dimension(rows, totals, "row_key").select(
-        "doc_id", "n_bytes", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")
+
+
+def _sightings(pre_tokens: Words) -> pa.RecordBatch:
+    numbers, hashes, occurrences = pre_tokens.distinct()
+    return pa.record_batch(
+        {
+            "pre_token": pre_tokens.strings(occurrences),
+            "hash": hashes.view(np.int64),
+            "occurrences": np.bincount(numbers),
+        }
     )
 
 
-def _vocabulary(occurrences: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+def _vocabulary(sightings: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     @F.arrow_udf("long")
     def n_pieces(pre_tokens: pa.Array) -> pa.Array:
         return pa.array(tokenizer.encoder().encode_each(pre_tokens.to_pylist())[1])
 
-    distinct = occurrences.groupBy("pre_token").agg(F.count("*").alias("occurrences"))
-    return distinct.withColumn("n_pieces", n_pieces("pre_token"))
-
-
-def _pre_tokens(text: Column, tokenizer: SharedTokenizer) -> Column:
-    """The parts of a text that the tokenizer encodes independently of each other."""
-    if tokenizer.encoder().drops_white_space:
-        return words_of(text)
-    definition = json.loads(tokenizer.definition)
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    if (
-        definition["normalizer"]
-        or splitter.get("type") != "ByteLevel"
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
-    ):
-        raise ValueError("The tokenizer is neither plain byte-level nor drops white space.")
-    if not added:
-        return _byte_level_split(text)
-    longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-    special = "|".join(rf"\Q{content}\E" for content in longest_first)
-    ordinary = F.flatten(F.transform(F.split(text, special), _byte_level_split))
-    return F.concat(ordinary, F.regexp_extract_all(text, F.lit(special), 0))
-
-
-def _byte_level_split(text: Column) -> Column:
-    # Characters newer than Java's Unicode tables may be letters to the tokenizer, so a text that
-    # has any is cut at white space only and the tokenizer makes the remaining cuts.
-    pattern = F.when(text.rlike(r"\p{Cn}"), BYTE_LEVEL_WORDS).otherwise(BYTE_LEVEL)
-    return F.regexp_extract_all(text, pattern, 0)
-
-
-def _frequencies(pre_tokens: Column) -> Column:
-    """Each distinct `pre_token` of an array with its `frequency`, found by sorting the array."""
-
-    def runs(items: Column) -> Column:
-        marks = F.transform(items, lambda item, i: F.when(~item.eqNullSafe(F.get(items, i + 1)), i))
-
-        def measured(ends: Column) -> Column:
-            def run(end: Column, i: Column) -> Column:
-                frequency = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
-                return F.struct(items[end].alias("pre_token"), frequency.alias("frequency"))
-
-            return F.transform(ends, run)
-
-        return let(F.filter(marks, lambda mark: mark.isNotNull()), measured)
-
-    return let(F.sort_array(pre_tokens), runs)
+    totals = F.min("hash").alias("hash"), F.sum("occurrences").alias("occurrences")
+    return sightings.groupBy("pre_token").agg(*totals).withColumn("n_pieces", n_pieces("pre_token"))
+
+
+def _subtotals(block: pa.RecordBatch, pre_tokens: Words, common: pd.Series) -> pa.RecordBatch:
+    """Each document's tokens from the `common` pre-tokens, and the frequencies of its others."""
+    numbers, hashes, occurrences = pre_tokens.distinct()
+    cells = np.sort(owners(pre_tokens.offsets) << 32 | numbers)
+    runs = run_offsets(cells)
+    number, frequency = cells.take(runs[:-1]) & 0xFFFFFFFF, np.diff(runs)
+    offsets = np.searchsorted(runs, pre_tokens.offsets)
+    pieces = common.reindex(hashes.view(np.int64), fill_value=-1).to_numpy().take(number)
+    rare = np.flatnonzero(pieces < 0)
+    listed = pa.record_batch(
+        {"pre_token": pre_tokens.strings(occurrences[number[rare]]), "frequency": frequency[rare]}
+    )
+    return pa.record_batch(
+        {
+            "doc_id": block["doc_id"],
+            "row_key": block["row_key"],
+            "n_bytes": pc.binary_length(block["text"]).cast(pa.int64()),
+            "common_tokens": row_sums(frequency * np.maximum(pieces, 0), offsets),
+            "rare": pa.ListArray.from_arrays(rare.searchsorted(offsets), listed.to_struct_array()),
+        }
+    )

@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spokehouse.llm.arrays import ODD, from_binary, mix, offsets_of, ranges, row_sums
+from spokehouse.llm.arrays import ODD, from_binary, mix, offsets_of, ranges, row_sums, to_binary
 
 # Working arrays take some twenty times the text they describe.
 BLOCK_BYTES = 2 << 20
@@ -53,7 +53,7 @@ def by_blocks(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Ar
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: their runs of bytes other than ASCII white space.
+    """The words of some texts: usually their runs of bytes other than ASCII white space.
 
     Word `i` is `data[starts[i]:starts[i] + lengths[i]]`, and `offsets` cuts the words into texts.
     """
@@ -95,6 +95,12 @@ class Words:
         occurrences[numbers] = np.arange(len(numbers))
         return numbers, hashes, occurrences
 
+    def strings(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen words."""
+        lengths = self.lengths[chosen]
+        data = self.data.take(ranges(self.starts[chosen], lengths))
+        return to_binary(data, offsets_of(lengths)).view(pa.string())
+
     def spelled(self, chosen: np.ndarray) -> str:
         """The chosen words, each followed by one space."""
         lengths = self.lengths[chosen] + 1

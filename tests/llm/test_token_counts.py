@@ -2,11 +2,16 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spokehouse.llm import queries
+from spokehouse.llm.pre_tokens import byte_level_pre_tokens
 from spokehouse.llm.recipes import BYTE_VOCABULARY, WORD_VOCABULARY
 from spokehouse.llm.token_counts import count_tokens
 from spokehouse.llm.tokenizing import tokenizer_file
@@ -35,6 +40,21 @@ def test_odd_rows_count_as_the_library_does(spark, vocabulary, broadcast_rows):
     corpus.assert_rows(counts, library_counts(rows, vocabulary))
 
 
+def test_pre_tokens_are_those_of_the_library():
+    def library_split(text):
+        for part in re.split("(<end>)", text):
+            spans = [span for _, span in ByteLevel(add_prefix_space=False).pre_tokenize_str(part)]
+            yield from [part] if part == "<end>" else (part[start:stop] for start, stop in spans)
+
+    draw = random.Random(0)
+    anything = [chr(draw.choice([draw.randrange(0xD800), 0x1E000 + code])) for code in range(3000)]
+    parts = [*"   \n\t\x1c\x85\xa0\u2003\u3000''stlrevdmé1.<", "<end>"] * 500 + anything
+    texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(20_000)]
+    found = byte_level_pre_tokens(pa.array(texts), [b"<end>"])
+    by_text = pa.ListArray.from_arrays(found.offsets, found.strings(np.arange(len(found.starts))))
+    assert by_text.to_pylist() == [list(library_split(text)) for text in texts]
+
+
 def test_given_documents(spark):
     counts = queries.token_counts(spark, given_tables("sf0.001"))
     assert counts.schema.simpleString() == (
