@@ -88,12 +88,15 @@ def _peaks(symbols: np.ndarray) -> np.ndarray:
     choice, since rules are then made from the pairs themselves.
     """
     bits = max(len(symbols).bit_length() - 1, 10)
-    slots = (symbols[:-1] * _LEFT + symbols[1:]) * _RIGHT >> (32 - bits)
-    places = slots.astype(np.intp)
-    counts = np.bincount(places).astype(np.uint32).take(places)
+    slots = symbols[:-1] * _LEFT
+    slots += symbols[1:]
+    slots *= _RIGHT
+    slots >>= 32 - bits
+    places, counts = slots.astype(np.intp), np.zeros(1 << bits, np.uint32)
+    np.add.at(counts, places, np.uint32(1))
+    counts = counts.take(places)
     # Ties fall by the hash, so a long repeated passage shrinks by a third in every pass.
-    is_tied = counts[:-1] == counts[1:]
-    beats_next = (counts[:-1] > counts[1:]) | (is_tied & (slots[:-1] >= slots[1:]))
+    beats_next = counts[:-1] + (slots[:-1] >= slots[1:]) > counts[1:]
     # Within a run of one symbol a pair overlaps itself, so every second occurrence stands back.
     again = np.flatnonzero(slots[:-1] == slots[1:])
     beats_next[again] = ranges(0, np.diff(run_offsets(again - np.arange(len(again))))) % 2 == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Sequence
 from itertools import chain
 from pathlib import Path
@@ -23,11 +24,12 @@ _TEXTS_PER_CALL = 16
 _WORDS_PER_TEXT = 32
 _DIVIDER = "\x01"
 
-# A word of Latin-1 letters, with whatever marks close it.
-_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?]*)$"
+# The lower-case letters of Latin-1, and a word of them in any case with the marks that close it.
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}{_LETTERS.upper()}]+)(?P<marks>[[:punct:]]*)$"
 
 # What a tokenizer makes of this text shows which shortcuts it allows.
-_PROBE = " It's  One,\ttwo\n\n3 4\r\nfive\x0b!\x0c? ÉCOLE... Straße?! end; so: end. "
+_PROBE = f" It's  One,\ttwo\n\n3 4\r\nfive\x0b!\x0c? ÉCOLE... {_LETTERS}?! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -92,11 +94,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added, *map(str.upper, added)])
+        closed = [f"word{mark}" for mark in string.punctuation]
+        probe = " ".join([_PROBE, *closed, *added, *map(str.upper, added)])
         whole, by_word = (self.encode_each(texts)[0].tolist() for texts in ([probe], probe.split()))
         self.drops_white_space = whole == by_word
         self._memory = WordMemory(self._encode_words)
-        if self.drops_white_space:
+        if self.drops_white_space and (splitter := self._tokenizer.pre_tokenizer) is not None:
+            self._spelling = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in _LETTERS}
             stems = WordMemory(self._encode_stems)
             by_stem = WordMemory(lambda words: stems.encode(_stems(words)))
             if by_stem.encode(pa.array([probe]))[0].tolist() == whole:
@@ -122,11 +126,12 @@ class Encoder:
         return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
     def _encode_stems(self, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """`_encode_words`, but a word of a to z is a pre-token and goes straight to the model."""
-        is_ready = np.array(pc.match_substring_regex(stems, "^[a-z]+$"))
+        """`_encode_words`, but a word of letters alone is a pre-token, and goes to the model."""
+        is_ready = np.array(pc.match_substring_regex(stems, f"^[{_LETTERS}]+$"))
         tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
         for stem in stems.filter(is_ready).to_numpy(zero_copy_only=False):
-            ids += [token.id for token in tokenize(stem)]
+            for token in tokenize(stem.translate(self._spelling)):
+                ids.append(token.id)
             ends.append(len(ids))
         counts = np.empty(len(stems), np.int64)
         other_ids, counts[~is_ready] = self._encode_words(stems.filter(~is_ready))

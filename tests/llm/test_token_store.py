@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import string
 from itertools import accumulate
 from pathlib import Path
 
@@ -68,7 +69,7 @@ def test_variants_of_a_word_encode_as_the_library_does(ignores_case):
     if not ignores_case:
         tokenizer.normalizer = None
     draw = random.Random(0)
-    parts = [*map(chr, range(0xBF, 0x101)), *"aJs.,;:!?'1\u030c" * 6, *" " * 40]
+    parts = [*map(chr, range(0xBF, 0x101)), *string.punctuation, *"aJs.'1\u030c" * 9, *" " * 40]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(2000)]
     ids, _ = Encoder(tokenizer.to_str()).encode(pa.array(texts), end_id=1)
     encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
