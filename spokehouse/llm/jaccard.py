@@ -7,6 +7,8 @@
 4. Within a tile, bitmap signatures bound every overlap from above, and the pairs that remain are
    intersected as sorted arrays (see `shingles`). Every pair lies in exactly one tile.
 5. A tile returns link counts and a spanning forest, never the pairs.
+6. In a large group of near copies, the tiles whose outcome the triangle inequality already
+   fixes are counted instead of built (see `zones`).
 
 Shingles and sets are identified by 64-bit hashes.
 """
@@ -19,9 +21,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.llm import zones
 from spokehouse.llm.arrays import from_binary, run_offsets, to_binary
 from spokehouse.llm.components import components
 from spokehouse.llm.families import count_confused, find_families
@@ -69,19 +72,21 @@ class JaccardJoin:
         nothing, and a long one is compared whole. Repeated rows link with each other. A row with a
         null id links like any other but names no component. Other columns are ignored.
         """
-        return self._classified(docs).select("doc_id", "n_shingles", "component_id", "n_links")
+        classified = self._classified(docs, count_links=True)
+        return classified.select("doc_id", "n_shingles", "component_id", "n_links")
 
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
         """Of each component exactly one row, with the smallest id and with all its columns.
 
         Wordless documents all stay, though rows equal in id and text do so only once.
         """
-        classified = self._classified(docs)
+        classified = self._classified(docs, count_links=False)
         keepers = store(classified.where("keeper = row_key").select("row_key").distinct())
         rows = docs.select(row_key(), F.struct("*").alias("document")).dropDuplicates(["row_key"])
         return rows.join(keepers, "row_key", "left_semi").select("document.*")
 
-    def _classified(self, docs: DataFrame) -> DataFrame:
+    def _classified(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        """Every row's class. Without `count_links`, `n_links` tells only whether it has any."""
         texts = docs.select(doc_id(), row_key(), whole_text())
         summary = partial(_summary, width=self.width)
         rows = store(texts.mapInArrow(lambda batches: map(summary, blocks(batches)), _SUMMARIES))
@@ -97,7 +102,7 @@ class JaccardJoin:
         )
         families = find_families(texts, sets, self._hot_shingles(rows), self.width, self.percent)
         members = self._with_shingles(sets.join(families, "set_id"), texts)
-        classes = store(_classes(sets, store(self._forests(members))))
+        classes = store(_classes(sets, store(self._forests(members, count_links))))
         return join_dimension(rows.drop("frequent"), classes, "set_id").withColumns(
             {
                 "component_id": F.coalesce("first.doc_id", "doc_id"),
@@ -133,23 +138,41 @@ class JaccardJoin:
         columns = ("set_id", "copies", "n_shingles", "family", band.alias("band"))
         return store(with_text.select(*columns, shingles("text").alias("shingles")))
 
-    def _forests(self, members: DataFrame) -> DataFrame:
-        """By tile, each linked set (`source`), the root of its tree (`target`) and its links."""
+    def _cells_needed(self) -> Column:
         load = F.greatest(F.count("*") / self.cell_sets, F.sum("n_shingles") / self.cell_shingles)
-        cells = F.transform(
-            F.sequence(F.lit(0), F.col("parts") - 1),
-            lambda part: F.struct("band", part.alias("part")),
-        )
+        return F.ceil(load)
+
+    def _forests(self, members: DataFrame, count_links: bool) -> DataFrame:
+        """By tile or core, each linked set (`source`), its tree's root (`target`) and its links."""
+        centres = zones.find_centres(members, self._cells_needed(), self.percent)
+        if centres.isEmpty():
+            return self._tile_forests(members.withColumn("zone", F.lit(zones.BEYOND)))
+        # Within half the reach of any centre, all pairs link. Within the whole reach of a member,
+        # all sets link with that member, which is enough to make them one component.
+        reach = 100 - self.percent
+        if count_links:
+            placed = zones.assign_zones(members, centres, reach / 2, reach)
+        else:
+            hubs = zones.nearest_members(members, centres)
+            placed = zones.assign_zones(members, hubs, reach, reach)
+        zoned = members.join(placed.select("set_id", "zone"), "set_id", "left")
+        tiled = self._tile_forests(zoned.fillna({"zone": zones.BEYOND}))
+        return tiled.union(zones.core_forests(placed))
+
+    def _tile_forests(self, members: DataFrame) -> DataFrame:
         adjoining = Window.partitionBy("family").orderBy("band").rangeBetween(-1, 1)
-        bands = (
-            members.groupBy("family", "band")
-            .agg(F.ceil(load).alias("parts"))
-            .withColumn("nearby", F.flatten(F.collect_list(cells).over(adjoining)))
+        bands = store(
+            members.groupBy("family", "band", "zone")
+            .agg(self._cells_needed().alias("parts"))
+            .withColumn("nearby", F.collect_list(F.struct("band", "zone", "parts")).over(adjoining))
         )
-        cell = F.struct("band", F.pmod("set_id", "parts").alias("part"))
+        cell = F.struct("band", "zone", F.pmod("set_id", "parts").alias("part"))
         tiles = (
-            join_dimension(members, bands, ["family", "band"], "inner")
-            .withColumn("other", F.explode("nearby"))
+            join_dimension(members, bands, ["family", "band", "zone"], "inner")
+            .withColumn("near", F.explode("nearby"))
+            .where(zones.must_compare("zone", "near.zone"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("near.parts") - 1)))
+            .withColumn("other", F.struct("near.band", "near.zone", "part"))
             .select(
                 *("family", "set_id", "copies", "shingles"),
                 F.least(cell, "other").alias("lower"),

@@ -58,8 +58,8 @@ class ShingleSets:
         return self.take(np.unique(self.ids(), return_index=True)[1])
 
     def signatures(self) -> np.ndarray:
-        """A bitmap for each set, in which every shingle sets one of at least twice as many bits."""
-        bits = max(64, 2 << int(self.sizes.max()).bit_length())
+        """A sparse bitmap for each set. A lone giant among the sets does not widen them all."""
+        bits = max(64, 2 << int(min(self.sizes.max(), 2 * self.sizes.mean())).bit_length())
         bitmaps = np.zeros((len(self.sizes), bits), bool)
         bitmaps[owners(self.offsets), self.hashes & (bits - 1)] = True
         return np.packbits(bitmaps, axis=1).view(np.uint64)

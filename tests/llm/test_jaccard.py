@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spokehouse.llm import expected_sql, queries
+from spokehouse.llm import expected_sql, jaccard, queries
 from spokehouse.llm.components import components
 from spokehouse.llm.jaccard import JaccardJoin
 from spokehouse.llm.shingles import ShingleSets
@@ -68,6 +68,55 @@ def test_odd_and_tangled_rows_equal_brute_force(spark, without_broadcast, join):
     corpus.assert_rows(groups, brute_force(rows, join.width, join.percent))
 
 
+def near_copies(count, edits, n_words=200):
+    """A text, and others that each have one of the numbers `edits` of its words replaced."""
+    draw, original = random.Random(count), corpus.prose(9, n_words)
+    texts = [original]
+    for copy in range(1, count):
+        words = original.split()
+        for place in draw.sample(range(n_words), draw.choice(edits)):
+            words[place] = f"edit{copy}"
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.fixture
+def tiled_sets(spark, monkeypatch):
+    """Counts the sets that are sent to tiles."""
+    total, forest = spark.sparkContext.accumulator(0), jaccard._forest
+
+    def counted(tile, percent):
+        total.add(len(tile))
+        return forest(tile, percent)
+
+    monkeypatch.setattr(jaccard, "_forest", counted)
+    return total
+
+
+def test_close_copies_have_their_links_counted_without_tiles(spark, tiled_sets):
+    docs = corpus.documents(spark, enumerate(near_copies(1500, edits=[1, 2])))
+    assert set(values(JaccardJoin().groups(docs), "component_id", "n_links")) == {(0, 1499)}
+    assert tiled_sets.value == 0
+
+
+def test_copies_that_link_only_through_their_original_are_dropped_without_tiles(spark, tiled_sets):
+    docs = corpus.documents(spark, enumerate(reversed(near_copies(1500, edits=[5]))))
+    assert values(JaccardJoin().keep_one_per_group(docs), "doc_id") == [0]
+    assert tiled_sets.value == 0
+
+
+def test_copies_at_every_distance_from_their_original_equal_brute_force(spark, tiled_sets):
+    texts = near_copies(250, edits=range(1, 9))
+    stream = f"{texts[0]} {corpus.prose(10, 300)}".split()
+    texts += texts[:20] + [" ".join(stream[start : start + 200]) for start in range(0, 300, 13)]
+    rows = list(enumerate(reversed(texts)))
+    docs, join = corpus.documents(spark, rows), JaccardJoin(cell_sets=32)
+    expected = list(brute_force(rows))
+    corpus.assert_rows(join.groups(docs), expected)
+    assert values(join.keep_one_per_group(docs), "doc_id") == sorted({row[2] for row in expected})
+    assert tiled_sets.value > 0
+
+
 def test_given_documents_match_sql(spark):
     groups = queries.near_duplicate_groups(spark, given_tables("sf0.01"))
     table = corpus.given("sf0.01", "documents")
