@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -20,11 +20,15 @@ from spokehouse.sources.tables import REPLACE, Batch, ParquetTable
 
 REJECTED_LINES = "rejected_ride_lines"
 
-# Rides loaded from CSV keep their origin in three columns that the Bronze schema does not show.
-_FILE = ["file_name", "file_hash"]
-_ORIGIN = [*SCHEMAS["ride_csv_lines"][:2], StructField("file_hash", LongType())]
+# Rides loaded from CSV keep their origin in four columns that the Bronze schema does not show.
+_VERSION = ["file_hash", "file_lines"]
+_ORIGIN = [*SCHEMAS["ride_csv_lines"][:2], *(StructField(name, LongType()) for name in _VERSION)]
 _TRACED_RIDES = StructType(_ORIGIN + BRONZE_SCHEMAS["raw_rides"].fields)
 
+# Lines are hashed in blocks, so testing a file against an earlier version rereads just one block.
+LINES_PER_BLOCK = 4096
+_LINES_HASH = "bit_xor(xxhash64(line_no, line_text))"
+
 
 def land_sources(
     warehouse: Warehouse, delivery_dir: str, tables: Sequence[str] = tuple(BRONZE_SCHEMAS)
@@ -47,30 +51,69 @@ def load_ride_lines(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime)
 
     Bronze and the quarantine each remember which files their rows came from and skip those, so
     no file loads twice, even if an earlier run stopped between the two writes. A file is known by
-    its name and a hash of its lines, so one that reuses a name for other content loads in full.
+    its name and a hash of its lines. One that has only grown since it was loaded gives just its
+    further lines, and one that reuses a name for other content loads in full.
     """
-    file_hash = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("file_hash")
-    hashes = materialize(lines.groupBy("file_name").agg(file_hash))
-    lines = join_dimension(lines, hashes, "file_name")
-    new_lines = _from_new_files(lines, _traced_rides(warehouse))
-    with cached(parse_lines(new_lines, RIDE_RECORD)) as parsed:
-        rejected = parsed.where(F.isnotnull("reason")).select(*lines.columns, "reason")
-        warehouse.append(REJECTED_LINES, _from_new_files(rejected, warehouse.table(REJECTED_LINES)))
+    blocks = materialize(
+        lines.groupBy("file_name", _block_of("line_no")).agg(
+            F.expr(_LINES_HASH).alias("block_hash"), F.max("line_no").alias("last")
+        )
+    )
+    versions = blocks.groupBy("file_name").agg(
+        F.bit_xor("block_hash").alias("file_hash"), F.max("last").alias("file_lines")
+    )
+
+    def not_yet_in(name: str, rows: DataFrame) -> DataFrame:
+        origins = ParquetTable(warehouse.spark, warehouse.table(name).path, StructType(_ORIGIN))
+        if not origins.exists():
+            return rows
+        marked = join_dimension(rows, _known_lines(lines, blocks, origins.read()), "file_name")
+        return marked.where("known_lines IS NULL OR line_no > known_lines").drop("known_lines")
+
+    traced = join_dimension(lines, versions, "file_name")
+    with cached(parse_lines(not_yet_in("raw_rides", traced), RIDE_RECORD)) as parsed:
+        rejected = parsed.where(F.isnotnull("reason")).select(*traced.columns, "reason")
+        warehouse.append(REJECTED_LINES, not_yet_in(REJECTED_LINES, rejected))
         rides = parsed.where(F.isnull("reason")).withColumn("loaded_at", time_literal(loaded_at))
         warehouse.append("raw_rides", rides.select(*_TRACED_RIDES.names))
 
 
 def rides_from_files(warehouse: Warehouse) -> DataFrame:
     """The Bronze rides that `load_ride_lines` loaded, with their file and line."""
-    return _traced_rides(warehouse).read().where(F.isnotnull("file_name")).drop("file_hash")
+    return _traced_rides(warehouse).read().where(F.isnotnull("file_name")).drop(*_VERSION)
 
 
 def _traced_rides(warehouse: Warehouse) -> ParquetTable:
     return ParquetTable(warehouse.spark, warehouse.table("raw_rides").path, _TRACED_RIDES)
 
 
-def _from_new_files(rows: DataFrame, table: ParquetTable) -> DataFrame:
-    if not table.exists():
-        return rows
-    seen = table.read().select(_FILE).where(F.isnotnull("file_name")).distinct()
-    return join_dimension(rows, materialize(seen), _FILE, "left_anti")
+def _block_of(line_number: str) -> Column:
+    return F.expr(f"{line_number} DIV {LINES_PER_BLOCK}").alias("block")
+
+
+def _known_lines(lines: DataFrame, blocks: DataFrame, origins: DataFrame) -> DataFrame:
+    """By `file_name`, the `known_lines`: the length of the longest loaded version that begins it.
+
+    A version that was stored without its length is recognised only as the whole file.
+    """
+    lengths = blocks.groupBy("file_name").agg(F.max("last").alias("length"))
+    loaded = materialize(
+        origins.select("file_name", *_VERSION)
+        .distinct()
+        .join(lengths, "file_name")
+        .withColumn("file_lines", F.coalesce("file_lines", "length"))
+        .select("file_name", *_VERSION, _block_of("file_lines"))
+    )
+    through = F.bit_xor("block_hash").over(Window.partitionBy("file_name").orderBy("block"))
+    before = blocks.withColumn("before", through.bitwiseXOR(F.col("block_hash")))
+    keys = ["file_name", "block"]
+    return materialize(
+        join_dimension(lines.select("*", _block_of("line_no")), loaded, keys, "inner")
+        .where("line_no <= file_lines")
+        .groupBy(*keys, *_VERSION)
+        .agg(F.expr(_LINES_HASH).alias("within"))
+        .join(before, keys)
+        .where("(before ^ within) = file_hash")
+        .groupBy("file_name")
+        .agg(F.max("file_lines").alias("known_lines"))
+    )

@@ -114,7 +114,7 @@ def test_each_line_is_skipped_loaded_or_rejected_with_a_reason(spark, warehouse)
         ("#2", "u1", None, NOW),
         ('a,"b"', None, " x\r", NOW),
     ]
-    assert values(warehouse.read(REJECTED_LINES).drop("file_hash")) == [
+    assert values(warehouse.read(REJECTED_LINES).drop("file_hash", "file_lines")) == [
         ("a", 4, " ", "wrong number of fields"),
         ("a", 5, lines[3], "wrong number of fields"),
         ("a", 6, lines[4], "unreadable distancia_km"),
@@ -143,6 +143,21 @@ def test_a_reused_name_with_other_lines_is_a_new_file(spark, warehouse):
     assert values(warehouse.read(REJECTED_LINES), "line_text") == ["monday", "tuesday"]
 
 
+def test_a_file_that_has_grown_gives_only_its_further_lines(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("spokehouse.plans.bronze.LINES_PER_BLOCK", 3)
+    log = [csv_line(ride_id="a"), "junk", *(csv_line(ride_id=key) for key in "bab"), "more junk"]
+    edited = [csv_line(ride_id="c"), *log[1:4]]
+    load_ride_lines(warehouse, lines_of(spark, grown=log[:3], edited=log[:3]), NOW)
+    for _ in range(2):
+        load_ride_lines(warehouse, lines_of(spark, grown=log, edited=edited), NOW)
+    assert values(rides_from_files(warehouse), "file_name", "ride_id") == [
+        *(("edited", key) for key in "aabbc"),
+        *(("grown", key) for key in "aabb"),
+    ]
+    rejected = values(warehouse.read(REJECTED_LINES), "file_name", "line_no")
+    assert rejected == [("edited", 3), ("edited", 3), ("grown", 3), ("grown", 7)]
+
+
 def test_compaction_keeps_the_memory_of_loaded_files(spark, warehouse):
     warehouse.append("raw_rides", raw(spark, "raw_rides", ride("earlier")))
     for _ in range(2):
