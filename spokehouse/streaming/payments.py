@@ -8,15 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import EPOCH, as_instant, seconds_between
+from spokehouse.functions.clock import EPOCH, as_instant, day_of, seconds_between
 from spokehouse.models.silver import PAYMENT_COLUMNS, PRICES, clean_payments, clean_rides
 from spokehouse.plans.keyed import merge_payments
+from spokehouse.sources import files
 from spokehouse.sources.scratch import cached
-from spokehouse.sources.tables import ParquetTable
+from spokehouse.sources.tables import APPEND, ParquetTable
 from spokehouse.streaming.runner import StreamJob
 
 DEFAULT_SPREAD = 4
 
+PAYMENTS, RIDES = 0, 1
+FARE_COLUMNS = ("ride_id", "user_id", *PRICES)
+
+# The earliest and latest load time of each feed that has rows in a batch.
+Spans = dict[int, tuple[datetime, datetime]]
+
 
 class OutOfOrder(RuntimeError):
     """Rows arrived so late that their counterparts may no longer be held."""
@@ -28,21 +35,99 @@ def match_payments(
     table: ParquetTable,
     within: timedelta = timedelta(days=30),
     disorder: timedelta = timedelta(days=1),
-    spread: int = DEFAULT_SPREAD,
+    spread: int | None = None,
 ) -> StreamJob:
     """Append Silver payments, holding a payment or a ride until its counterpart arrives.
 
-    The two match if they were loaded at most `within` apart, which is what bounds the state.
-    Watermarks follow the load time, not the event's own, so an old ride that is delivered late
-    still matches, and the slower feed sets the pace. Each feed's files must arrive in load order,
-    give or take `disorder`. A batch with a row that is later still is not stored, but fails the
-    job with `OutOfOrder`; stream into a new table with a greater `disorder` to take it in.
+    The two match if they were loaded at most `within` apart. That is the load time, not the
+    event's own, so an old ride that is delivered late still matches, and the slower feed sets the
+    pace. Each feed's files must arrive in load order, give or take `disorder`. A batch with a row
+    that is later still is not stored, but fails the job with `OutOfOrder`; stream into a new table
+    with a greater `disorder` to take it in.
 
-    So that no ride id can flood one task, its payments are dealt over `spread` state partitions,
-    at the price of holding each ride as many times. That is part of the state's layout, so it must
-    stay the same for the life of the table.
+    Rows wait as Parquet in the table's folder. A batch is joined with itself and with the earlier
+    rows within its reach, so a backlog costs what a batch join does, and adaptive execution splits
+    a hot ride id.
+
+    With `spread`, rows wait in Spark's state store instead. That frees their storage as they
+    expire, but every row passes through it, which suits only small batches. A ride id's payments
+    are dealt over `spread` state partitions, and each ride is held as many times. The choice must
+    stay the same for the life of the table; one that already has state goes on with it.
     """
+    held = ParquetTable(table.spark, f"{table.path}/_held", cursor="loaded_at")
+    if spread is not None and held.exists():
+        raise ValueError(f"{table.path} holds its rows in files, and cannot take a `spread`.")
+    if spread is None and files.find(table.spark, table.path, "_checkpoint/state/*"):
+        spread = DEFAULT_SPREAD
+    if spread is not None:
+        return _match_in_state(raw_payments, raw_rides, table, within, disorder, spread)
+    payments = clean_payments(raw_payments).drop("amount_usd").withColumn("feed", F.lit(PAYMENTS))
+    fares = clean_rides(raw_rides).select(*FARE_COLUMNS, "loaded_at", F.lit(RIDES).alias("feed"))
+    # Spark skips Parquet data by dates but not by wall-clock timestamps.
+    rows = payments.unionByName(fares, allowMissingColumns=True).withColumn(
+        "loaded_on", day_of("loaded_at")
+    )
+    return StreamJob(rows, table, partial(_match_batch, table, held, within, disorder))
+
+
+def payment_statuses(raw_payments: DataFrame, table: ParquetTable) -> StreamJob:
+    """Keep one row per payment with its current status, as pending payments settle."""
+    return StreamJob(raw_payments, table, partial(merge_payments, table))
+
+
+def _match_batch(
+    table: ParquetTable,
+    held: ParquetTable,
+    within: timedelta,
+    disorder: timedelta,
+    rows: DataFrame,
+    label: str,
+) -> None:
+    """Hold a batch of both feeds, and append every pair of which it brings the later half."""
+    last_label, reached = _progress(table)
+    if label == last_label:
+        return
+    is_held = held.has_label(label)
+    batch = held.history()[-1] if is_held else held.stage(rows, APPEND, label)
+    arrived = held.read_batch(batch)
+    spans = _spans(arrived)
+    next_label = _advanced(label, reached, spans, disorder)
+    if not is_held:
+        held.commit(batch)
+    earlier = [old for old in held.history()[:-1] if old.latest]
+
+    def in_reach_of(feed: int) -> DataFrame:
+        """The rows of earlier batches that were loaded near this batch's rows of a feed."""
+        near = [old for old in earlier if feed in spans and spans[feed][0] - old.latest <= within]
+        if not near:
+            return arrived.limit(0)
+        first, last = (F.lit(time.date()) for time in spans[feed])
+        days = within.days + 1
+        return held.read_batch(*near).where(F.col("loaded_on").between(first - days, last + days))
+
+    of_new_payments = _pairs(arrived, arrived.unionByName(in_reach_of(PAYMENTS)), within)
+    of_held_payments = _pairs(in_reach_of(RIDES), arrived, within)
+    table.append(of_new_payments.union(of_held_payments), next_label)
+
+
+def _pairs(paying: DataFrame, riding: DataFrame, within: timedelta) -> DataFrame:
+    """The payments among some held rows, each with its rides among some others."""
+    payments = paying.where(F.col("feed") == PAYMENTS).drop("user_id", *PRICES)
+    fares = riding.where(F.col("feed") == RIDES).select(
+        *FARE_COLUMNS, F.col("loaded_at").alias("ride_loaded_at")
+    )
+    is_near = (F.col("loaded_at") - F.col("ride_loaded_at")).between(-within, within)
+    return payments.join(fares, "ride_id").where(is_near).select(*PAYMENT_COLUMNS)
+
 
+def _match_in_state(
+    raw_payments: DataFrame,
+    raw_rides: DataFrame,
+    table: ParquetTable,
+    within: timedelta,
+    disorder: timedelta,
+    spread: int,
+) -> StreamJob:
     def clocked(rows: DataFrame, name: str) -> DataFrame:
         timed = rows.withColumn(f"{name}_clock", as_instant("loaded_at"))
         renamed = timed.withColumnRenamed("loaded_at", f"{name}_loaded_at")
@@ -73,25 +158,34 @@ def match_payments(
     return StreamJob(rows, table, partial(_append_in_order, table, disorder))
 
 
-def payment_statuses(raw_payments: DataFrame, table: ParquetTable) -> StreamJob:
-    """Keep one row per payment with its current status, as pending payments settle."""
-    return StreamJob(raw_payments, table, partial(merge_payments, table))
+def _append_in_order(table: ParquetTable, disorder: timedelta, rows: DataFrame, label: str) -> None:
+    """Append the matches that the state store found for a batch."""
+    last_label, reached = _progress(table)
+    with cached(rows):
+        # This computes even a replayed batch, which a stateful query needs to save its state.
+        spans = _spans(rows)
+        if label != last_label:
+            matches = rows.where(F.isnull("feed")).select(*PAYMENT_COLUMNS)
+            table.append(matches, _advanced(label, reached, spans, disorder))
 
 
-def _append_in_order(table: ParquetTable, disorder: timedelta, rows: DataFrame, label: str) -> None:
-    """Append a batch's matches, under a label that also says how far each feed has come."""
+def _progress(table: ParquetTable) -> tuple[str, list[datetime]]:
+    """The label of the last batch stored, and the load time that each feed had reached by then."""
     labels = [batch.label for batch in table.history() if batch.label]
     last_label, *times = labels[-1].split("_") if labels else ("", str(EPOCH), str(EPOCH))
-    reached = [datetime.fromisoformat(time) for time in times]
-    released = min(reached) - disorder
-    with cached(rows):
-        # This computes even a replayed batch, which a stateful query needs to save its state.
-        spans = rows.groupBy("feed").agg(F.min("loaded_at"), F.max("loaded_at")).dropna().collect()
-        if label == last_label:
-            return
-        for feed, earliest, latest in spans:
-            if earliest <= released:
-                raise OutOfOrder(f"A row loaded at {earliest} came after all up to {released}.")
-            reached[feed] = max(reached[feed], latest)
-        matches = rows.where(F.isnull("feed")).select(*PAYMENT_COLUMNS)
-        table.append(matches, "_".join([label, *map(datetime.isoformat, reached)]))
+    return last_label, [datetime.fromisoformat(time) for time in times]
+
+
+def _spans(rows: DataFrame) -> Spans:
+    spans = rows.groupBy("feed").agg(F.min("loaded_at"), F.max("loaded_at")).dropna().collect()
+    return {feed: (earliest, latest) for feed, earliest, latest in spans}
+
+
+def _advanced(label: str, reached: list[datetime], spans: Spans, disorder: timedelta) -> str:
+    """The label of a batch that is in order, extended by how far each feed has come with it."""
+    released, reached = min(reached) - disorder, list(reached)
+    for feed, (earliest, latest) in spans.items():
+        if earliest <= released:
+            raise OutOfOrder(f"A row loaded at {earliest} came after all up to {released}.")
+        reached[feed] = max(reached[feed], latest)
+    return "_".join([label, *map(datetime.isoformat, reached)])
