@@ -123,6 +123,16 @@ def plan_of(df: DataFrame) -> str:
 
 def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows Spark's tasks read from files while `action` runs."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows Spark's tasks send to other tasks while `action` runs."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The metrics of every stage that `action` runs."""
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()
     action()
@@ -130,7 +140,7 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager
