@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.clock import time_literal
 from spokehouse.models.registry import LINEAGE, MODELS
 from spokehouse.operators.projection import union_all
+from spokehouse.plans.id_counts import running_counts
 from spokehouse.plans.layers import run_marts, run_models, run_silver
 from spokehouse.plans.snapshot import is_snapshot_due, run_snapshot
 from spokehouse.plans.warehouse import Warehouse, layer_of
@@ -147,17 +149,18 @@ def _recorded(
             return loaded_since(warehouse.read(name), since)
         return warehouse.table(name).written_since(since)
 
+    table = warehouse.table(_results_table(layer))
     if since:
         report = recent_quality_report(warehouse.read, read_recent, checks)
     else:
-        report = quality_report(warehouse.read, checks)
+        count_ids = partial(running_counts, warehouse, f"{table.path}/_id_counts")
+        report = quality_report(warehouse.read, checks, count_ids)
     results = report.select(
         time_literal(run_at).alias("run_at"),
         F.lit(layer).alias("layer"),
         "*",
         F.lit(since).cast("date").alias("events_since"),
     )
-    table = warehouse.table(_results_table(layer))
     return table.read_batch(table.append(results))
 
 
