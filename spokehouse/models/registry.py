@@ -23,6 +23,7 @@ class Model:
         cursor: The column by which an incremental table tells new rows from old.
         feed_cursor: Its name in the first input, if the model joins that input to others.
         has_amounts: Whether `define` takes the option `whole_units`.
+        join_key: SQL for the value on which the first input is joined, the same in every input.
     """
 
     kind: str
@@ -31,6 +32,7 @@ class Model:
     cursor: str | None = None
     feed_cursor: str | None = None
     has_amounts: bool = False
+    join_key: str | None = None
 
     def definition(self, whole_units: bool = False) -> Callable:
         return partial(self.define, whole_units=whole_units) if self.has_amounts else self.define
@@ -56,6 +58,7 @@ SILVER_MODELS = {
         cursor="payment_date",
         feed_cursor="fecha_pago",
         has_amounts=True,
+        join_key=silver.PAYMENT_ATTEMPT["ride_id"],
     ),
 }
 
