@@ -11,8 +11,12 @@ from spokehouse.functions.cleaning import text_literal
 from spokehouse.models.silver import CLEANED_FROM
 from spokehouse.operators.projection import union_all
 from spokehouse.quality.checks import Reader
+from spokehouse.sources.files import partitions_for
 from spokehouse.sources.schemas import BRONZE_SCHEMAS
 
+# One task compares this much of a stored table, whose rows take many times that in memory.
+ROW_PARTITION_BYTES = 8 << 20
+
 
 def rule_effect(read: Reader, rule: Callable[[str], str]) -> DataFrame:
     """Every value that a cleaning rule produces, in every raw column that Silver applies it to.
@@ -62,6 +66,10 @@ def table_difference(first: DataFrame, second: DataFrame) -> DataFrame:
     sides = first.withColumn("_first", F.lit(True)).unionByName(
         second.withColumn("_first", F.lit(False))
     )
+    # Whole rows hardly repeat, so counting them before the shuffle would only fill memory.
+    usual = int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(partitions_for(first, ROW_PARTITION_BYTES), usual)
+    sides = sides.repartition(partitions, *first.columns)
     copies = sides.groupBy(*first.columns).agg(
         F.count_if("_first").alias("_left"), F.count_if(~F.col("_first")).alias("_right")
     )
